@@ -21,6 +21,7 @@ _KPSS_LIMIT = 0.463
 # Moving-average parts are searched as artanh of their two reflection coefficients, which is dense near the unit circle.
 _GRID_STEP = 0.3
 _GRID_LIMIT = 2.7
+_ORDERS_REFINED = 4
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,10 @@ class Fit:
     standard_error: np.ndarray
 
 
+def _bic(variance: float, count: int, parameters: int) -> float:
+    return count * np.log(max(variance, 1e-12)) + parameters * np.log(count)
+
+
 def _needs_differencing(residuals: np.ndarray) -> bool:
     count = len(residuals)
     width = int(12 * (count / 100) ** 0.25) + 1
@@ -84,22 +89,28 @@ class Fitter:
             variances.append(variances[-1] * (1 - last**2))
         return coefficients, np.array(variances)
 
-    def _choose_arma(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Choose the orders by BIC on the grid, then refine the moving-average part by halving the step."""
-        power = np.abs(np.fft.rfft(errors, self._size)) ** 2 + 1e-12
-        power[[0, -1]] /= 2
-        ma_orders = np.where(self._grid[:, 1] != 0, 2, self._grid[:, 0] != 0)
-        parameters = np.arange(MAX_AR_ORDER + 1)[:, None] + ma_orders
-        scores = len(errors) * np.log(self._autoregressions(power, self._grid_gains)[1]) + parameters * np.log(len(errors))
-        p, best = np.unravel_index(np.argmin(scores), scores.shape)
-        q, point = ma_orders[best], self._grid[best]
+    def _refine(self, power: np.ndarray, p: int, q: int, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Improve a grid point by halving the step; returns the innovation variance and the AR and MA coefficients."""
         moves = np.array(list(product(*([(0, -1, 1)] * q + [(0,)] * (2 - q)))))
         for halvings in range(1, 6 if q else 2):
             points = np.clip(point + moves * _GRID_STEP / 2**halvings, -_GRID_LIMIT, _GRID_LIMIT)
             coefficients, variances = self._autoregressions(power, self._inverse_gains(points))
             best = np.argmin(variances[p])
             point = points[best]
-        return coefficients[p][best], _ma_coefficients(point[None])[0, :q]
+        return variances[p, best], coefficients[p][best], _ma_coefficients(point[None])[0, :q]
+
+    def _choose_arma(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank the orders by BIC on the grid, refine the most promising ones, and take the best of those."""
+        power = np.abs(np.fft.rfft(errors, self._size)) ** 2 + 1e-12
+        power[[0, -1]] /= 2
+        variances = self._autoregressions(power, self._grid_gains)[1]
+        ma_orders = np.where(self._grid[:, 1] != 0, 2, self._grid[:, 0] != 0)
+        on_grid = []
+        for p, q in product(range(MAX_AR_ORDER + 1), range(3)):
+            best = np.argmin(np.where(ma_orders <= q, variances[p], np.inf))
+            on_grid.append((_bic(variances[p, best], len(errors), p + q), p, q, best))
+        refined = [self._refine(power, p, q, self._grid[best]) for _, p, q, best in sorted(on_grid)[:_ORDERS_REFINED]]
+        return min(refined, key=lambda fit: _bic(fit[0], len(errors), len(fit[1]) + len(fit[2])))[1:]
 
     def fit(self, series: np.ndarray, covariates: np.ndarray) -> Fit:
         """Fit a series and forecast it over the rows by which ``covariates`` is longer."""
@@ -114,11 +125,14 @@ class Fitter:
 
         table = np.column_stack([series, design[:count]])
         differences = int(long_enough and _needs_differencing(regress(table)[1]))
-        table = np.diff(table, differences, axis=0)
+        if differences:
+            # The level outside the series is taken from its first and last weeks, not from two single noisy days.
+            before, after = (part.mean(axis=0, keepdims=True) for part in (table[:MIN_DAYS], table[-MIN_DAYS:]))
+            table = np.diff(table, axis=0, prepend=before, append=after)
         ar, ma = self._choose_arma(regress(table)[1]) if long_enough else (np.empty(0), np.empty(0))
 
         whitening = np.fft.rfft([1, *-ar], self._size) / np.fft.rfft([1, *ma], self._size)
-        beta, shocks = regress(np.fft.irfft(np.fft.rfft(table.T, self._size) * whitening).T[: len(table)])
+        beta, shocks = regress(np.fft.irfft(np.fft.rfft(table.T, self._size) * whitening).T[:count])
         sigma2 = shocks @ shocks / len(shocks) if long_enough else max(series.var(), series.mean())
 
         quiet = [0.0] * MAX_AR_ORDER
@@ -127,6 +141,6 @@ class Fitter:
         response = np.array([1.0, *_extend([*quiet, 1.0], [*quiet, 1.0], ar, ma, horizon - 1)])
         if differences:
             ahead, response = errors[-1] + np.cumsum(ahead), np.cumsum(response)
-        parameters = len(ar) + len(ma) + np.count_nonzero(beta) + 1
-        bic = len(shocks) * np.log(max(sigma2, 1e-12)) + parameters * np.log(len(shocks))
-        return Fit(differences, ar, ma, beta, sigma2, bic, design[count:] @ beta + ahead, np.sqrt(sigma2 * np.cumsum(response**2)))
+        bic = _bic(sigma2, count, len(ar) + len(ma) + np.count_nonzero(beta) + 1)
+        standard_error = np.sqrt(sigma2 * np.cumsum(response**2))
+        return Fit(differences, ar, ma, beta, sigma2, bic, design[count:] @ beta + ahead, standard_error)

@@ -75,7 +75,7 @@ def station_arimax_models(
         raise ValueError("the horizon is at least one day")
     first_day, weather_end = weather.agg(F.min("weather_date"), F.max("weather_date")).first()
     trip_date = F.col("started_at").cast("date")
-    covered = trip_date.between(first_day or date.min, last_day or weather_end or date.max)
+    covered = trip_date.between(*(F.coalesce(F.lit(end), trip_date) for end in (first_day, last_day or weather_end)))
     counts, measured = materialise_measured(
         trips.where(F.isnotnull("start_station_id") & covered)
         .groupBy(F.col("start_station_id").alias("station_id"), F.unix_date(trip_date).alias("day"))

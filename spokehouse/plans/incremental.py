@@ -72,7 +72,10 @@ def decide_months(
 def append_months(staged: StagedFiles, chosen: DataFrame, table: TripTable, write_id: WriteId | None = None) -> int:
     """Append the staged records of the chosen ``object_key``, ``year`` and ``month`` values, all or none."""
     chosen = chosen.select(F.col("object_key").alias("source_file"), "year", "month", feed_of("object_key").alias("feed"))
-    records = Lookup(chosen, ["source_file", "year", "month"]).match(staged.records.withColumns(period_of_time()))
+    months = Lookup(chosen, ["source_file", "year", "month"])
+    if not months.row_count:
+        return 0
+    records = months.match(staged.records.withColumns(period_of_time()))
     return table.append(records.withColumn("member_casual", rider_type()), write_id)
 
 

@@ -31,11 +31,10 @@ class DownloadFolder:
         """
         if not self._register.exists():
             paths.make_folder(self.spark, self.path)
-            if held_files:
-                self._register.create(base=held_files)
-            else:
+            if not held_files:
                 present = list_files(self.spark, self.path).where(is_zip("object_key"))
                 self.record(present.withColumnRenamed("object_key", "file_name"))
+            self._register.create(base=held_files)
         return self
 
     def held(self) -> DataFrame:
@@ -53,6 +52,5 @@ class DownloadFolder:
 
     def record(self, fetched: DataFrame) -> None:
         """Enter fetched files in the register."""
-        self._register.append(
-            fetched.select("file_name", F.localtimestamp().alias("downloaded_at"), F.col("size").alias("size_bytes"))
-        )
+        if not fetched.isEmpty():
+            self._register.append(fetched.withColumns({"downloaded_at": F.localtimestamp(), "size_bytes": F.col("size")}))

@@ -3,14 +3,17 @@
 import io
 import math
 import zipfile
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokehouse.schema import RECORD_COLUMNS, TRIPS
+from spokehouse.sources import paths
 from spokehouse.sources.dataset import TABLE_SCHEMAS, table_path
 
 
@@ -75,6 +78,42 @@ def export(*starts):
     return "\n".join([",".join(RECORD_COLUMNS), *lines])
 
 
+def folder_with(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
+@contextmanager
+def stop_at_publish(table_folder, after=0, published=False):
+    """Expect the block to be stopped just before a table publishes a write, or just after, once ``after`` have passed."""
+    publish, remaining = paths.publish_text, [after]
+
+    def stopping(spark, path, text):
+        remaining[0] -= table_folder in path
+        if remaining[0] >= 0 or published:
+            publish(spark, path, text)
+        if remaining[0] < 0:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(paths, "publish_text", stopping)
+        yield
+
+
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def scan_metric(result, name):
+    """Run a query without shuffles, and return a metric of its one file scan."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
 def _order(row):
     """A sort key that puts exact values first, so that floating-point noise doesn't pair up the wrong rows."""
     values = [row[name] for name in sorted(row)]
