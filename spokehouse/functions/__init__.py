@@ -2,10 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import ParamSpec
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
+
+_Arguments = ParamSpec("_Arguments")
 
 
 def column(value: Column | str) -> Column:
     """A column, given either itself or its name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def reused(build: Callable[_Arguments, Column]) -> Callable[_Arguments, Column]:
+    """Build an expression over named columns only once per application.
+
+    Every operator in an expression costs several calls into the JVM, and a stream asks for the same ones in each batch.
+    """
+    remembered = lru_cache(maxsize=64)(lambda _context, *names: build(*names))
+
+    @wraps(build)
+    def expression(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> Column:
+        if kwargs or any(isinstance(value, Column) for value in args):
+            return build(*args, **kwargs)
+        return remembered(get_active_spark_context(), *args)
+
+    return expression

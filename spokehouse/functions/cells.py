@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions import column
+from spokehouse.functions import column, reused
 
 # The cell texts that stand for a missing value.
 MISSING_MARKERS = (
@@ -34,6 +34,7 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inner, F.regexp_extract(cell, _STILL_QUOTED, 2))).otherwise(cell)
 
 
+@reused
 def split_cells(record: Column | str) -> Column:
     """The unquoted cells of one complete record."""
     record = column(record)
@@ -47,12 +48,14 @@ def header_record(text: Column | str) -> Column:
     return F.nullif(F.regexp_replace(line, r"\r\z", ""), F.lit(""))
 
 
+@reused
 def present(cell: Column | str) -> Column:
     """The cell as written, or null if it stands for a missing value."""
     cell = column(cell)
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_MARKERS}"), cell), cell)
 
 
+@reused
 def parse_station_id(cell: Column | str) -> Column:
     """A station id as text. Spreadsheets turn ``31001`` into ``31001.0``, which is undone here."""
     cell = column(cell)
@@ -60,6 +63,7 @@ def parse_station_id(cell: Column | str) -> Column:
     return F.when(went_through_float, F.substring_index(cell, ".", 1)).otherwise(present(cell))
 
 
+@reused
 def parse_coordinate(cell: Column | str) -> Column:
     """A plain decimal number, or null."""
     cell = column(cell)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions import column
+from spokehouse.functions import column, reused
 
 EARTH_RADIUS_M = 6_371_000.0
 
 
+@reused
 def usable_point(lat: Column | str, lng: Column | str) -> Column:
     """Whether the point is on the globe and is not (0, 0), which a lock reports without a fix. Never null."""
     lat, lng = column(lat), column(lng)

@@ -1,15 +1,16 @@
-"""Finding the unified columns in a file's header. Positions start at 1, as in ``element_at``; null is no match."""
+"""Finding the unified columns in a file's header."""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HeaderRule = Callable[[Column, str], Column]
+from spokehouse.schema import RECORD_COLUMNS
+
+# Gives the SQL condition under which the header in ``name`` serves a unified column.
+HeaderRule = Callable[[str], str]
 
 # The header that each unified column had in the exports until March 2020.
 LEGACY_HEADERS = {
@@ -23,31 +24,30 @@ LEGACY_HEADERS = {
 }
 
 
-def _aliases(target: str) -> list[str]:
-    return [target, LEGACY_HEADERS[target]] if target in LEGACY_HEADERS else [target]
-
-
-def _leftmost(header: Column, matches: Callable[[Column], Column]) -> Column:
-    return F.nullifzero(F.array_position(F.transform(header, matches), True)).cast("int")
-
+def exact_headers(target: str) -> str:
+    """A header serves the target if it is the target's name or its legacy header, letter for letter."""
+    return f"name IN ('{target}', '{LEGACY_HEADERS.get(target, target)}')"
 
-def exact_position(header: Column, target: str) -> Column:
-    """The leftmost column headed by the target's name or its legacy header, letter for letter."""
-    return _leftmost(header, lambda name: name.isin(_aliases(target)))
 
-
-def loose_position(header: Column, target: str) -> Column:
-    """The leftmost column whose header contains the target's name or its legacy header, ignoring case.
+def loose_headers(target: str) -> str:
+    """A header serves the target if it contains the target's name or its legacy header, ignoring case.
 
     ``Start station number`` contains ``Start station``, so a station number is never taken for a station name. Targets
     without a legacy header have never drifted and are matched exactly.
     """
     if target not in LEGACY_HEADERS:
-        return exact_position(header, target)
+        return exact_headers(target)
+    found = f"name RLIKE '(?i){target}|{LEGACY_HEADERS[target]}'"
+    return f"{found} AND name NOT RLIKE '(?i)station number'" if target.endswith("_station_name") else found
+
 
-    def matches(name: Column) -> Column:
-        lowered = F.lower(name)
-        found = reduce(operator.or_, (lowered.contains(alias.lower()) for alias in _aliases(target)))
-        return found & ~lowered.contains("station number") if target.endswith("_station_name") else found
+def header_positions(header: str, rule: HeaderRule) -> Column:
+    """A struct with, for each record column, the leftmost place in the ``header`` array that serves it.
 
-    return _leftmost(header, matches)
+    Places start at 1, as in ``element_at``, and are null where no header matches.
+    """
+    places = (
+        f"nullifzero(int(array_position(transform({header}, name -> {rule(target)}), true))) AS {target}"
+        for target in RECORD_COLUMNS
+    )
+    return F.expr(f"struct({', '.join(places)})")

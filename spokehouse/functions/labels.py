@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions import column
+from spokehouse.functions import column, reused
 
 MAIN_RIDER_TYPES = ("casual", "member")
 
@@ -15,6 +15,7 @@ WHITE_SPACE = "".join(
 )
 
 
+@reused
 def rider_type(label: Column | str = "member_casual") -> Column:
     """The label lower-cased and stripped of surrounding white space.
 

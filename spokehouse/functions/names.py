@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions import column
+from spokehouse.functions import column, reused
 
 # How an export's name begins, in any case. Whatever follows is ignored.
 _NAMED_MONTH = r"(?i)^(\d{4})(0[1-9]|1[0-2])-[^-]*-tripdata"
@@ -22,6 +22,7 @@ def is_zip(key: Column | str) -> Column:
     return column(key).endswith(".zip")
 
 
+@reused
 def feed_of(key: Column | str) -> Column:
     """The text between the first two hyphens of the base name, lower-cased; empty if there are fewer."""
     return F.lower(F.regexp_extract(base_name(key), "^[^-]*-([^-]*)-", 1))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions import column
+from spokehouse.functions import column, reused
 
 Seasons = Mapping[str, Sequence[int]]
 
@@ -36,6 +36,7 @@ def month_label(year: Column | str = "year", month: Column | str = "month") -> C
     return F.format_string("%04d-%02d", year, month)
 
 
+@reused
 def month_index(year: Column | str = "year", month: Column | str = "month") -> Column:
     """Months since January of year 0, so that neighbouring months differ by one across years."""
     return column(year) * 12 + column(month) - 1

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions import column
+from spokehouse.functions import column, reused
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -23,6 +23,7 @@ _YEAR_FIRST = rf"^{_YEAR}-\d\d?-\d\d?{_CLOCK}\z"
 _MONTH_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR})({_CLOCK})\z"
 
 
+@reused
 def parse_time(text: Column | str) -> Column:
     """The time that a cell spells, or null. Each cell is judged alone, so a file may mix formats.
 
@@ -40,11 +41,13 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+@reused
 def has_both_times() -> Column:
     """Whether a typed row has a start and an end."""
     return F.isnotnull("started_at") & F.isnotnull("ended_at")
 
 
+@reused
 def duration_us(start: Column | str = "started_at", end: Column | str = "ended_at") -> Column:
     """End minus start in whole microseconds, which makes comparisons with a limit exact."""
     return ((column(end) - column(start)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,9 +20,12 @@ MIN_DAYS = 30
 # The 5% critical value of the KPSS test of level stationarity.
 _KPSS_LIMIT = 0.463
 # Moving-average parts are searched as artanh of their two reflection coefficients, which is dense near the unit circle.
-_GRID_STEP = 0.3
-_GRID_LIMIT = 2.7
-_ORDERS_REFINED = 4
+# The grid is fine for one term; for two terms it is coarse, and its best points are refined afterwards.
+_ONE_TERM_GRID = [(step / 20, 0) for step in range(-54, 55)]
+_TWO_TERM_STEP = 0.3
+_TWO_TERM_GRID = [(a * _TWO_TERM_STEP, b * _TWO_TERM_STEP) for a, b in product(range(-7, 8), (-3, -2, -1, 1, 2, 3))]
+# The search pools the spectrum into this many bands, narrow at both ends, where a unit root makes it steep.
+_BANDS = 256
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,12 @@ class Fit:
     standard_error: np.ndarray
 
 
+class _Arma(NamedTuple):
+    variance: float
+    ar: np.ndarray
+    ma: np.ndarray
+
+
 def _bic(variance: float, count: int, parameters: int) -> float:
     return count * np.log(max(variance, 1e-12)) + parameters * np.log(count)
 
@@ -67,10 +77,11 @@ class Fitter:
 
     def __init__(self, longest: int) -> None:
         self._size = 1 << (longest + 1024).bit_length()
-        angles = np.outer(np.arange(MAX_AR_ORDER + 1), np.linspace(0, np.pi, self._size // 2 + 1))
-        self._cosines = np.cos(angles)
-        reach = round(_GRID_LIMIT / _GRID_STEP)
-        self._grid = _GRID_STEP * np.array(list(product(range(-reach, reach + 1), range(-3, 4))))
+        edges = np.unique(np.round((self._size // 2 + 1) * np.sin(np.linspace(0, np.pi / 2, _BANDS + 1)) ** 2))
+        self._band_starts = edges[:-1].astype(int)
+        angles = np.pi * (edges[:-1] + edges[1:] - 1) / self._size
+        self._cosines = np.cos(np.outer(np.arange(MAX_AR_ORDER + 1), angles))
+        self._grid = np.array(_ONE_TERM_GRID + _TWO_TERM_GRID)
         self._grid_gains = self._inverse_gains(self._grid)
 
     def _inverse_gains(self, points: np.ndarray) -> np.ndarray:
@@ -89,28 +100,29 @@ class Fitter:
             variances.append(variances[-1] * (1 - last**2))
         return coefficients, np.array(variances)
 
-    def _refine(self, power: np.ndarray, p: int, q: int, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Improve a grid point by halving the step; returns the innovation variance and the AR and MA coefficients."""
-        moves = np.array(list(product(*([(0, -1, 1)] * q + [(0,)] * (2 - q)))))
-        for halvings in range(1, 6 if q else 2):
-            points = np.clip(point + moves * _GRID_STEP / 2**halvings, -_GRID_LIMIT, _GRID_LIMIT)
+    def _refine(self, power: np.ndarray, starts: np.ndarray) -> list[_Arma]:
+        """For each AR order, improve a two-term moving-average part by looking around it in ever smaller steps."""
+        moves = np.array(list(product((0, -1, 1), repeat=2)))
+        for halvings in range(1, 5):
+            points = (starts[:, None] + moves * _TWO_TERM_STEP / 2**halvings).reshape(-1, 2)
             coefficients, variances = self._autoregressions(power, self._inverse_gains(points))
-            best = np.argmin(variances[p])
-            point = points[best]
-        return variances[p, best], coefficients[p][best], _ma_coefficients(point[None])[0, :q]
+            best = variances.argmin(axis=1)
+            starts = points[best]
+        return [_Arma(variances[p, best[p]], coefficients[p][best[p]], ma) for p, ma in enumerate(_ma_coefficients(starts))]
 
-    def _choose_arma(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank the orders by BIC on the grid, refine the most promising ones, and take the best of those."""
+    def _choose_arma(self, errors: np.ndarray) -> _Arma:
+        """The ARMA model of least BIC."""
         power = np.abs(np.fft.rfft(errors, self._size)) ** 2 + 1e-12
         power[[0, -1]] /= 2
-        variances = self._autoregressions(power, self._grid_gains)[1]
-        ma_orders = np.where(self._grid[:, 1] != 0, 2, self._grid[:, 0] != 0)
-        on_grid = []
-        for p, q in product(range(MAX_AR_ORDER + 1), range(3)):
-            best = np.argmin(np.where(ma_orders <= q, variances[p], np.inf))
-            on_grid.append((_bic(variances[p, best], len(errors), p + q), p, q, best))
-        refined = [self._refine(power, p, q, self._grid[best]) for _, p, q, best in sorted(on_grid)[:_ORDERS_REFINED]]
-        return min(refined, key=lambda fit: _bic(fit[0], len(errors), len(fit[1]) + len(fit[2])))[1:]
+        power = np.add.reduceat(power, self._band_starts)
+        coefficients, variances = self._autoregressions(power, self._grid_gains)
+        ma_parts = _ma_coefficients(self._grid)
+        candidates = []
+        for p, q in product(range(MAX_AR_ORDER + 1), (0, 1)):
+            best = np.argmin(np.where(self._grid[:, q:].any(axis=1), np.inf, variances[p]))
+            candidates.append(_Arma(variances[p, best], coefficients[p][best], ma_parts[best, :q]))
+        candidates += self._refine(power, self._grid[variances.argmin(axis=1)])
+        return min(candidates, key=lambda arma: _bic(arma.variance, len(errors), len(arma.ar) + len(arma.ma)))
 
     def fit(self, series: np.ndarray, covariates: np.ndarray) -> Fit:
         """Fit a series and forecast it over the rows by which ``covariates`` is longer."""
@@ -129,7 +141,7 @@ class Fitter:
             # The level outside the series is taken from its first and last weeks, not from two single noisy days.
             before, after = (part.mean(axis=0, keepdims=True) for part in (table[:MIN_DAYS], table[-MIN_DAYS:]))
             table = np.diff(table, axis=0, prepend=before, append=after)
-        ar, ma = self._choose_arma(regress(table)[1]) if long_enough else (np.empty(0), np.empty(0))
+        _, ar, ma = self._choose_arma(regress(table)[1]) if long_enough else _Arma(0.0, np.empty(0), np.empty(0))
 
         whitening = np.fft.rfft([1, *-ar], self._size) / np.fft.rfft([1, *ma], self._size)
         beta, shocks = regress(np.fft.irfft(np.fft.rfft(table.T, self._size) * whitening).T[:count])

@@ -6,7 +6,6 @@ many stations there are. A logistic regression then weighs the features against
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +18,7 @@ from spokehouse.functions.times import duration_us, has_both_times, seconds
 from spokehouse.models.evaluation import area_under_roc
 from spokehouse.operators.joins import Lookup
 from spokehouse.outcomes import log
-from spokehouse.sources.scratch import materialise
+from spokehouse.sources.scratch import materialise, materialise_measured
 
 # Each feature as SQL over a trip and its duration in seconds.
 FEATURES = {
@@ -49,13 +48,27 @@ def _key(feature: str) -> Column:
     return F.expr(f"xxhash64('{feature}', {FEATURES[feature]})")
 
 
-def _with_evidence(rides: DataFrame, counts: Lookup, casual_share: float, *, leave_own_out: bool) -> DataFrame:
+def _count_values(training: DataFrame) -> tuple[dict[str, Lookup], int, int]:
+    """Each feature's table of rides ``seen`` and ``casual`` rides per value, and those two totals, from one pass.
+
+    The station features get a table of their own, because only that one can grow too large to broadcast.
+    """
+    keyed = training.select("is_casual", F.posexplode(F.array(*map(_key, FEATURES))).alias("feature", "key"))
+    counts = keyed.groupBy("feature", "key").agg(F.sum("is_casual").alias("casual"), F.count("*").alias("seen"))
+    counts, sums = materialise_measured(counts, seen=F.sum("seen"), casual=F.sum("casual"))
+    at_station = F.col("feature").isin([place for place, name in enumerate(FEATURES) if name.endswith("_station")])
+    stations, others = (Lookup(counts.where(part).drop("feature"), ["key"]) for part in (at_station, ~at_station))
+    tables = {name: stations if name.endswith("_station") else others for name in FEATURES}
+    return tables, (sums["seen"] or 0) // len(FEATURES), (sums["casual"] or 0) // len(FEATURES)
+
+
+def _with_evidence(rides: DataFrame, counts: dict[str, Lookup], casual_share: float, *, leave_own_out: bool) -> DataFrame:
     """Add each feature's shift of the log-odds. In training, a ride's own label is taken out of its counts."""
     casual, seen = ("casual - is_casual", "seen - 1") if leave_own_out else ("zeroifnull(casual)", "zeroifnull(seen)")
     casual_evidence = f"({casual}) / {casual_share!r}D + {_PRIOR_RIDES}"
     member_evidence = f"(({seen}) - ({casual})) / {1 - casual_share!r}D + {_PRIOR_RIDES}"
     for feature in FEATURES:
-        joined = counts.attach(rides.withColumn("key", _key(feature)))
+        joined = counts[feature].attach(rides.withColumn("key", _key(feature)))
         shift = f"ln(({casual_evidence}) / ({member_evidence})) AS shift_{feature}"
         rides = joined.selectExpr("* EXCEPT (key, casual, seen)", shift)
     return rides
@@ -63,13 +76,11 @@ def _with_evidence(rides: DataFrame, counts: Lookup, casual_share: float, *, lea
 
 def _score(training: DataFrame, rides: DataFrame) -> DataFrame:
     """Learn from ``training`` and add ``casual_probability`` to ``rides``."""
-    total, casual = training.agg(F.count("*"), F.zeroifnull(F.sum("is_casual"))).first()
+    counts, total, casual = _count_values(training)
     casual_share = (casual + 1) / (total + 2)
     if casual in (0, total):
         return rides.withColumn("casual_probability", F.lit(casual_share))
 
-    keyed = training.select("is_casual", F.explode(F.array(*map(_key, FEATURES))).alias("key"))
-    counts = Lookup(keyed.groupBy("key").agg(F.sum("is_casual").alias("casual"), F.count("*").alias("seen")), ["key"])
     shifts = [f"shift_{feature}" for feature in FEATURES]
     cells = (
         _with_evidence(training, counts, casual_share, leave_own_out=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.cells import parse_coordinate, parse_station_id, present
-from spokehouse.functions.headers import LEGACY_HEADERS, HeaderRule
+from spokehouse.functions.headers import LEGACY_HEADERS, HeaderRule, header_positions
 from spokehouse.functions.names import feed_of
 from spokehouse.functions.periods import period_of_time
 from spokehouse.functions.times import parse_time
@@ -41,9 +41,9 @@ def with_parsed_times(raw: DataFrame) -> DataFrame:
     The times come out of a one-row generator. Spark doesn't push filters through that, so a later check for valid times
     doesn't parse every cell a second time.
     """
-    parsed = F.struct(parse_time("raw_start").alias("started_at"), parse_time("raw_end").alias("ended_at"))
+    parsed = F.struct(parse_time("raw_start"), parse_time("raw_end"))
     renamed = raw.withColumnsRenamed({"started_at": "raw_start", "ended_at": "raw_end"})
-    return renamed.select("*", F.inline(F.array(parsed)))
+    return renamed.select("*", F.inline(F.array(parsed)).alias("started_at", "ended_at"))
 
 
 def with_typed_cells(raw: DataFrame) -> DataFrame:
@@ -75,8 +75,7 @@ def type_blocks(blocks: DataFrame, rule: HeaderRule, *, synthetic_ids: bool) ->
     Returns ``source_file``, ``row_index``, ``fault`` and the record columns. With ``synthetic_ids``, a file without a
     ride id column gets ids by position.
     """
-    positions = F.struct(*(rule(F.col("header"), name).alias(name) for name in RECORD_COLUMNS))
-    records = block_records(blocks.withColumn("positions", positions))
+    records = block_records(blocks.withColumn("positions", header_positions("header", rule)))
     raw = records.selectExpr(
         "object_key AS source_file",
         "row_index",

@@ -29,6 +29,14 @@ def _row_bytes(schema: T.StructType) -> Column:
     return F.expr(" + ".join(terms))
 
 
+def _hot_keys(keys: DataFrame, rows_per_salt: int) -> DataFrame:
+    """The ``_salts`` that each frequent ``_key`` needs. An estimate does: it affects only the balance of a join."""
+    fraction = min(1.0, 100 / rows_per_salt)
+    salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int")
+    counted = keys.sample(fraction, seed=0).groupBy("_key").agg(salts.alias("_salts"))
+    return materialise(counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_HOT_KEYS))
+
+
 class Lookup:
     """A table with one row per key, computed once and measured so that it can be joined to any number of rows.
 
@@ -66,9 +74,7 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         key_hash = F.xxhash64(*self.keys)
-        salts = F.ceil(F.count("*") / self._setting(ROWS_PER_SALT, _DEFAULT_ROWS_PER_SALT)).cast("int")
-        counted = rows.groupBy(key_hash.alias("_key")).agg(salts.alias("_salts"))
-        hot = materialise(counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_HOT_KEYS))
+        hot = _hot_keys(rows.select(key_hash.alias("_key")), self._setting(ROWS_PER_SALT, _DEFAULT_ROWS_PER_SALT))
 
         def with_salts(frame: DataFrame) -> DataFrame:
             return frame.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left").fillna({"_salts": 1})

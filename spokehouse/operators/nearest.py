@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import cartesian_m, great_circle_m
 from spokehouse.operators.joins import Lookup
+from spokehouse.session import on_all_cores
 from spokehouse.sources.scratch import materialise
 
 SITES_PER_CUBE = 32
@@ -78,11 +79,11 @@ def with_nearest_site(
     Equal distances go to the lowest id. Both are null if no site is within ``radius_m`` by great-circle distance.
     """
     side = 2.0 * radius_m
-    candidates = _cubes_in_reach(sites, radius_m, side)
+    with on_all_cores(points.sparkSession):
+        candidates = materialise(_cubes_in_reach(sites, radius_m, side))
     points = points.withColumns(_cube(lat, lng, side))
     settled = []
     while True:
-        candidates = materialise(candidates)
         too_many = (F.col("count") > cube_sites) & F.lit(side > _SMALLEST_SIDE_M)
         crowded = Lookup(candidates.groupBy(_CUBE).count().where(too_many), _CUBE)
         listed = F.collect_list(F.struct("site.id", "site.lat", "site.lng")).alias("sites")
@@ -95,5 +96,6 @@ def with_nearest_site(
         points, smaller = materialise(crowded.keep(points)), _cube(lat, lng, side)
         part = F.struct(*(index.alias(name) for name, index in smaller.items())).alias("part")
         occupied = points.select(*_CUBE, part).distinct().groupBy(_CUBE).agg(F.collect_list("part").alias("parts"))
-        candidates = _drop_beaten(Lookup(occupied, _CUBE).match(candidates).select("site", F.inline("parts")), side)
+        inherited = Lookup(occupied, _CUBE).match(candidates).select("site", F.inline("parts"))
+        candidates = materialise(_drop_beaten(inherited, side))
         points = points.withColumns(smaller)

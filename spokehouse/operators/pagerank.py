@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import Lookup
+from spokehouse.session import on_all_cores
 from spokehouse.sources.scratch import materialise, materialise_measured
 
 EDGES_PER_SLICE = 100_000
-_PUSHES_PER_CYCLE = 8
+_PUSHES_PER_CYCLE = 10
 _TERMS = [f"term_{push}" for push in range(_PUSHES_PER_CYCLE + 1)]
 
 
@@ -24,12 +25,17 @@ def _combination(weights: np.ndarray) -> Column:
     return F.expr(" + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(weights, _TERMS)))
 
 
-def _push(state: DataFrame, links: DataFrame, push: int) -> DataFrame:
-    """Add the next term, A times the last. A node's link to itself marked ``stay`` carries its other columns along."""
-    sliced = state.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
-    carried = (F.expr(f"max(if(stay, {name}, NULL)) AS {name}") for name in ["slices", "x", *_TERMS[:push]])
-    arrived = F.expr(f"sum(share * {_TERMS[push - 1]}) AS {_TERMS[push]}")
-    return sliced.join(links, ["node", "slice"]).groupBy(F.col("target").alias("node")).agg(*carried, arrived)
+def _with_terms(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the further terms, each A times the one before. A node's ``stay`` link to itself carries its columns along."""
+    query = "SELECT * FROM {state}"
+    for push in range(1, len(_TERMS)):
+        carried = ", ".join(f"max({name}) FILTER (WHERE stay) AS {name}" for name in ["slices", "x", *_TERMS[:push]])
+        query = f"""
+            SELECT target AS node, {carried}, sum(share * {_TERMS[push - 1]}) AS {_TERMS[push]}
+            FROM (SELECT *, explode(sequence(0, slices - 1)) AS slice FROM ({query})) JOIN {{links}} USING (node, slice)
+            GROUP BY target
+        """
+    return state.sparkSession.sql(query, state=state, links=links)
 
 
 def _best_weights(gram: np.ndarray) -> np.ndarray:
@@ -41,10 +47,9 @@ def _best_weights(gram: np.ndarray) -> np.ndarray:
 
 def _cycle(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float, float]:
     """The state after one cycle, its largest residual and the sum of its x."""
-    for push in range(1, len(_TERMS)):
-        state = _push(state, links, push)
     products = ", ".join(f"sum({min(left, right)} * {max(left, right)})" for left in _TERMS for right in _TERMS)
-    state, measured = materialise_measured(state, gram=F.expr(f"array({products})"))
+    with on_all_cores(state.sparkSession):
+        state, measured = materialise_measured(_with_terms(state, links), gram=F.expr(f"array({products})"))
 
     # Plain iteration, which keeps only the last term, is sure to shrink the residual. The better of the two is taken.
     choices = [_best_weights(np.reshape(measured["gram"], (len(_TERMS), -1))), np.eye(len(_TERMS))[-1]]

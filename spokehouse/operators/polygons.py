@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import Lookup
 
-# The grid is as fine as it can be with about this many cells per zone, whatever the zones' sizes.
-_CELLS_PER_ZONE = 64
+# The grid gets one cell per this many points, within these numbers of cells per zone. A finer grid takes longer to
+# build, but more of its cells lie wholly inside a zone, where points need no test.
+_POINTS_PER_CELL = 40
+_CELLS_PER_ZONE = (16, 1024)
 
 
 def _edges(boundary: Column) -> Column:
@@ -38,10 +40,15 @@ def _contains(edges: str, x: str, y: str) -> str:
     return f"(size(filter({edges}, e -> {crosses})) % 2 = 1 OR exists({edges}, e -> {in_box} AND {side} = 0))"
 
 
-def _cell_size(zones: DataFrame) -> float:
+def _cell_size(zones: DataFrame, expected_points: int) -> float:
+    """A side for which the zones' bounding boxes cover about the wanted number of cells, whatever their shapes."""
     width, height = (F.array_max(f"boundary.{axis}") - F.array_min(f"boundary.{axis}") for axis in ("lng", "lat"))
-    area, extent = zones.agg(F.avg(width * height), F.avg(width + height)).first()
-    return max(math.sqrt(area / _CELLS_PER_ZONE), extent / _CELLS_PER_ZONE) if extent else 1.0
+    count, area, extent = zones.agg(F.count("*"), F.avg(width * height), F.avg(width + height)).first()
+    if not extent:
+        return 1.0
+    fewest, most = _CELLS_PER_ZONE
+    cells = min(max(expected_points / _POINTS_PER_CELL / count, fewest), most)
+    return max(math.sqrt(area / cells), extent / cells)
 
 
 def _grid(zones: DataFrame, size: float) -> DataFrame:
@@ -56,7 +63,8 @@ def _grid(zones: DataFrame, size: float) -> DataFrame:
     in_row = f"{cell('least(e.y1, e.y2)')} <= cell_y AND cell_y <= {cell('greatest(e.y1, e.y2)')}"
     centre_inside = _contains("edges", f"((cell_x + 0.5D) * {size!r}D)", f"((cell_y + 0.5D) * {size!r}D)")
     cells = (
-        zones.withColumn("edges", _edges(F.col("boundary")))
+        zones.repartition(zones.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("edges", _edges(F.col("boundary")))
         .selectExpr("zone_id", "edges", f"{span('lng')} AS columns", f"explode({span('lat')}) AS cell_y")
         .withColumn("edges", F.expr(f"filter(edges, e -> {in_row})"))
         .selectExpr("zone_id", "edges", "cell_y", "explode(columns) AS cell_x")
@@ -68,10 +76,19 @@ def _grid(zones: DataFrame, size: float) -> DataFrame:
     return cells.groupBy("cell_y", "cell_x").agg(F.sort_array(F.collect_list(candidate)).alias("zones"))
 
 
-def with_zone(points: DataFrame, lat: str, lng: str, zones: DataFrame) -> DataFrame:
-    """Add the lowest ``zone_id`` whose ``boundary`` contains the point, edges included; null if none does."""
-    size = _cell_size(zones)
+def with_zone(points: DataFrame, lat: str, lng: str, zones: DataFrame, expected_points: int) -> DataFrame:
+    """Add the lowest ``zone_id`` whose ``boundary`` contains the point, edges included; null if none does.
+
+    ``expected_points`` only tunes the grid and needn't be exact.
+    """
+    size = _cell_size(zones, expected_points)
     located = points.withColumns({"cell_y": F.floor(F.col(lat) / size), "cell_x": F.floor(F.col(lng) / size)})
-    candidates = Lookup(_grid(zones, size), ["cell_y", "cell_x"]).attach(located)
+    grid = _grid(zones, size).selectExpr(
+        "cell_y",
+        "cell_x",
+        "if(zones[0].edges IS NULL, zones[0].zone_id, NULL) AS covering_zone",
+        "if(zones[0].edges IS NULL, NULL, zones) AS zones",
+    )
     containing = f"filter(zones, zone -> zone.edges IS NULL OR {_contains('zone.edges', lng, lat)})"
-    return candidates.selectExpr(*points.columns, f"get({containing}, 0).zone_id AS zone_id")
+    zone_id = f"coalesce(covering_zone, get({containing}, 0).zone_id) AS zone_id"
+    return Lookup(grid, ["cell_y", "cell_x"]).attach(located).selectExpr(*points.columns, zone_id)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.headers import exact_position
+from spokehouse.functions.headers import exact_headers
 from spokehouse.functions.names import is_zip, regular_feed_month
 from spokehouse.functions.periods import month_index
 from spokehouse.operators.joins import Lookup
@@ -75,7 +75,7 @@ def _plan_steps(archives: DataFrame, step_bytes: int) -> list[tuple[int, int]]:
 
 
 def _load_step(archives: DataFrame, table: TripTable) -> DataFrame:
-    with stage_files(archives, exact_position, zipped=True, synthetic_ids=True) as staged:
+    with stage_files(archives, exact_headers, zipped=True, synthetic_ids=True) as staged:
         lower_names = Window.partitionBy(FEED_MONTH).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
         taken = F.sum("valid_rows").over(lower_names) > 0
         loaded = F.col("status") == LOADED

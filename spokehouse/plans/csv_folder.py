@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.headers import loose_position
+from spokehouse.functions.headers import loose_headers
 from spokehouse.functions.labels import rider_type
 from spokehouse.functions.names import feed_of
 from spokehouse.functions.periods import period_of_time
@@ -22,7 +22,7 @@ def load_csv_folder(csv_dir: str, table: TripTable) -> DataFrame:
     Records are stored under the month in which they start, with cleaned rider labels. Returns one row per file:
     ``file_name``, ``status``, ``rows_added`` and ``rows_dropped``.
     """
-    with stage_files(list_files(table.spark, csv_dir), loose_position, zipped=False, synthetic_ids=True) as staged:
+    with stage_files(list_files(table.spark, csv_dir), loose_headers, zipped=False, synthetic_ids=True) as staged:
         totals = staged.file_totals()
         sound = totals.where(F.col("valid_rows") > 0).select("source_file", feed_of("source_file").alias("feed"))
         records = Lookup(sound, ["source_file"]).match(staged.records)

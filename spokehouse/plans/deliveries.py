@@ -70,6 +70,30 @@ def clean_timestamps(legacy_rows: DataFrame, modern_rows: DataFrame) -> DataFram
     )
 
 
+def stated_duration_audit(legacy_rows: DataFrame, tolerance_sec: float = 1) -> DataFrame:
+    """Per legacy file, how the ``duration`` that loading discards compares with the one recomputed from the times.
+
+    Each row with two valid times is ``unstated`` (no whole number), ``agreeing``, ``clock_changed`` (an hour apart, as a
+    ride over a daylight-saving change is) or ``contradicting``.
+    """
+    timed = with_parsed_times(legacy_rows.withColumnsRenamed({"start_date": "started_at", "end_date": "ended_at"}))
+    stated = F.when(F.col("duration").rlike(r"^-?\d+\z"), F.col("duration")).try_cast("double")
+    gap = F.col("gap")
+    agrees, hour_apart = gap <= tolerance_sec, F.abs(gap - 3600) <= tolerance_sec
+    return (
+        timed.where(has_both_times())
+        .withColumn("gap", F.abs(stated - seconds(duration_us())))
+        .groupBy("source_file")
+        .agg(
+            F.count_if(gap.isNull()).alias("unstated"),
+            F.count_if(agrees).alias("agreeing"),
+            F.count_if(~agrees & hour_apart).alias("clock_changed"),
+            F.count_if(~agrees & ~hour_apart).alias("contradicting"),
+            F.max(gap).alias("largest_gap_sec"),
+        )
+    )
+
+
 def rejection_reason() -> Column:
     """Why a row with raw and parsed times can't be loaded; null if it can."""
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.headers import loose_position
+from spokehouse.functions.headers import loose_headers
 from spokehouse.functions.labels import rider_type
 from spokehouse.functions.names import feed_of, named_feed_month
 from spokehouse.functions.periods import period_of_time
@@ -38,7 +38,7 @@ def incremental_ingest(offered: DataFrame, store: DataFrame, downloads: Download
     """
     wanted = Lookup(pending_archives(offered, downloads.create().held()).drop("key_count"), ["object_key"])
     fetched = downloads.fetch(wanted, store)
-    with stage_files(fetched, loose_position, zipped=True, synthetic_ids=False) as staged:
+    with stage_files(fetched, loose_headers, zipped=True, synthetic_ids=False) as staged:
         named = named_feed_month("object_key")
         is_named_month = named["year"].eqNullSafe(F.col("year")) & named["month"].eqNullSafe(F.col("month"))
         report = materialise(decide_months(wanted.table, staged, table, [is_named_month.desc(), "object_key"]))
@@ -90,7 +90,7 @@ def retry_unloaded_downloads(store: DataFrame, downloads: DownloadFolder, table:
     due = Lookup(unloaded.withColumn("object_key", F.col("file_name")), ["object_key"])
     fetched = downloads.fetch(due, store)
 
-    with stage_files(fetched, loose_position, zipped=True, synthetic_ids=False) as staged:
+    with stage_files(fetched, loose_headers, zipped=True, synthetic_ids=False) as staged:
         named = named_feed_month("source_file")
         usable = F.isnull("fault") & (F.col("year") == named["year"]) & (F.col("month") == named["month"])
         found = staged.groups.groupBy(F.col("source_file").alias("object_key"), "fault").agg(

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import Lookup
 from spokehouse.plans import bulk, csv_folder, deliveries, full_run, incremental, repair
 from spokehouse.plans.summary import MonthlySummary
 from spokehouse.reports import audits, ridership
@@ -123,6 +122,11 @@ def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.clean_timestamps(*_delivered(spark, data_dir))
 
 
+def stated_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the durations that legacy files state agree with those recomputed from their times."""
+    return deliveries.stated_duration_audit(read_table(spark, data_dir, "legacy_rows"))
+
+
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the delivered rows into an accepted table and a quarantine, and return the quarantine."""
     accepted = Table(spark, scratch_path(spark, "accepted"), DELIVERED_TRIPS, monthly=True)
@@ -146,8 +150,9 @@ def upsert_revised_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips after the delivered rides are merged in, each marked as updated, inserted or kept."""
     table = dataset.trip_table(spark, data_dir)
     merged = repair.upsert_revised_rides(read_table(spark, data_dir, "modern_rows"), table)
-    marked = Lookup(merged, repair.RIDE_KEY).attach(table.trips())
-    return marked.select(*TRIP_COLUMNS, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
+    stored, was_delivered = table.read(), F.isnotnull("source_file")
+    kept = stored.where(~was_delivered).withColumn("outcome", F.lit("kept"))
+    return kept.unionByName(stored.where(was_delivered).join(merged, repair.RIDE_KEY)).select(*TRIP_COLUMNS, "outcome")
 
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:

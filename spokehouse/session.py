@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more classes than the default cache holds, so every micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than a small report does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,14 +25,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the user has chosen."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the user hasn't chosen, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`set_defaults`, for the length of a block."""
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep adaptive execution from merging a small shuffle into one task, for steps that cost a lot per byte."""
+    return session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"})

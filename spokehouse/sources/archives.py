@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from spokehouse import schema
 from spokehouse.schema import INT, LONG, STRING
 from spokehouse.sources import paths
-from spokehouse.sources.files import CHUNK_BYTES, TaskFiles, file_rows, inside, spread
+from spokehouse.sources.files import CHUNK_BYTES, TaskFiles, inside, spread
 from spokehouse.sources.scratch import materialise
 
 BAD_ARCHIVE = "bad_archive"
@@ -103,7 +103,7 @@ def unpack_archives(archives: DataFrame, output_dir: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         access = TaskFiles()
         for batch in batches:
-            outcomes = [_unpack(access, archive, output_dir) for archive in file_rows(batch)]
+            outcomes = [_unpack(access, archive, output_dir) for archive in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
 
     return materialise(spread(archives).mapInArrow(unpack, _INVENTORY))

@@ -38,8 +38,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's fact table."""
-    return read_table(spark, data_dir, "trips")
+    """The dataset's fact table: plain Parquet, or a table that the loaders keep in that place."""
+    stored = TripTable(spark, table_path(data_dir, "trips"))
+    return stored.trips() if stored.exists() else read_table(spark, data_dir, "trips")
 
 
 def archive_folder(spark: SparkSession, data_dir: str) -> str:
@@ -63,8 +64,12 @@ def new_trip_table(spark: SparkSession) -> TripTable:
 
 
 def trip_table(spark: SparkSession, data_dir: str) -> TripTable:
-    """A new table that starts with the dataset's trips."""
-    return new_trip_table(spark).create(base=table_path(data_dir, "trips"))
+    """A new table that starts with the dataset's trips. Plain Parquet is read in place; a stored table is copied."""
+    source, table = TripTable(spark, table_path(data_dir, "trips")), new_trip_table(spark)
+    if not source.exists():
+        return table.create(base=source.path)
+    table.append(source.trips())
+    return table
 
 
 def download_folder(spark: SparkSession, data_dir: str) -> DownloadFolder:

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 from spokehouse.functions.cells import RECORD_PATTERN, split_cells
 from spokehouse.schema import LONG, STRING, struct
 from spokehouse.sources.archives import BAD_ARCHIVE, NO_CSV, ArchiveCsv, FileFault
-from spokehouse.sources.files import CHUNK_BYTES, TaskFiles, file_rows, task_count
+from spokehouse.sources.files import CHUNK_BYTES, TaskFiles, task_count
 
 BAD_CSV = "bad_csv"
 MISSING_COLUMNS = "missing_columns"
@@ -40,19 +40,22 @@ _BATCH_RECORDS = 10_000
 _BLOCKS = struct(
     object_key=STRING, member_name=STRING, header=STRING, first_row=LONG, records=ArrayType(STRING), fault=STRING
 )
-_WHOLE_RECORD = re.compile(rf"{RECORD_PATTERN}\n")
-_RECORD_OR_REST = re.compile(rf"{RECORD_PATTERN}\n|(?s:.+)")
+_WHOLE_RECORD = re.compile(rf"({RECORD_PATTERN})\n")
+# The text up to the first quote that isn't closed on its own line. Within it, every line is a record.
+_ONE_LINE_RECORDS = re.compile(r'(?:[^"]++|(?<![^,\n])"(?:[^"\n]++|"")*+"|(?<=[^,\n])")*+')
 
 
 def _cut(text: str) -> tuple[list[str], str]:
     """The complete records at the start of a text, without line ends and empty lines, and the text that is left."""
-    if '"' not in text:
-        *lines, rest = text.replace("\r\n", "\n").split("\n")
-    else:
-        found = _RECORD_OR_REST.findall(text)
-        rest = "" if _WHOLE_RECORD.fullmatch(found[-1]) else found.pop()
-        lines = [line[:-2] if line.endswith("\r\n") else line[:-1] for line in found]
-    return list(filter(None, lines)), rest
+    records, start = [], 0
+    while True:
+        end = max(start, text.rfind("\n", start, _ONE_LINE_RECORDS.match(text, start).end()) + 1)
+        records += text[start:end].replace("\r\n", "\n").split("\n")
+        multi_line = _WHOLE_RECORD.match(text, end)
+        if not multi_line:
+            return list(filter(None, records)), text[end:]
+        records.append(multi_line[1].removesuffix("\r"))
+        start = multi_line.end()
 
 
 def record_lists(chunks: Iterator[bytes]) -> Iterator[list[str]]:
@@ -104,7 +107,7 @@ def _block_batches(batches: Iterator[pa.RecordBatch], zipped: bool) -> Iterator[
     access, arrow_schema = TaskFiles(), to_arrow_schema(_BLOCKS)
     pending, weight = [], 0
     for batch in batches:
-        for file in file_rows(batch):
+        for file in batch.to_pylist():
             for block in _file_blocks(access, file, zipped):
                 pending.append(block)
                 weight += 1 + len(block["records"])
@@ -157,9 +160,9 @@ def block_records(blocks: DataFrame) -> DataFrame:
 
 def fault_rank(fault: str = "fault") -> Column:
     """A fault's place in :data:`FAULTS`, from 1. The least rank among a file's rows is the file's fault."""
-    return F.array_position(F.lit(list(FAULTS)), F.col(fault)).cast("int")
+    return F.array_position(F.expr(f"array{FAULTS}"), F.col(fault)).cast("int")
 
 
 def fault_name(rank: Column) -> Column:
     """The inverse of :func:`fault_rank`."""
-    return F.try_element_at(F.lit(list(FAULTS)), rank)
+    return F.try_element_at(F.expr(f"array{FAULTS}"), rank)

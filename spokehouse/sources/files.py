@@ -111,12 +111,6 @@ class TaskFiles:
         store.move(draft, path)
 
 
-def file_rows(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
-    """The rows of a batch one by one, so that only one file's bytes are copied at a time."""
-    for position in range(batch.num_rows):
-        yield batch.slice(position, 1).to_pylist()[0]
-
-
 def inside(folder: str, name: str) -> str:
     """The location of a relative name below a folder. Names come from the data and must not lead out of it."""
     if {"", ".", ".."}.intersection(name.split("/")):
@@ -166,7 +160,7 @@ def save_files(files: DataFrame, name_column: str, folder: str) -> DataFrame:
         access = TaskFiles()
         for batch in batches:
             locations, sizes = [], []
-            for file in file_rows(batch):
+            for file in batch.to_pylist():
                 locations.append(inside(folder, file[name_column]))
                 with access.open(file) as source, access.create(locations[-1]) as target:
                     shutil.copyfileobj(source, target, CHUNK_BYTES)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.cells import header_record, present, split_cells
-from spokehouse.functions.headers import LEGACY_HEADERS, loose_position
+from spokehouse.functions.headers import LEGACY_HEADERS, header_positions, loose_headers
 from spokehouse.functions.names import regular_feed_month
 from spokehouse.operators.joins import Lookup
+from spokehouse.schema import FEED_MONTH
 from spokehouse.sources.exports import block_records, fault_name, fault_rank, read_blocks
 from spokehouse.sources.scratch import materialise
 
@@ -41,12 +42,10 @@ def resolve_headers(csv_files: DataFrame) -> DataFrame:
 
     ``accepted`` tells whether both time columns were found, without which a file can't be loaded.
     """
-    header = F.col("header")
-    positions = F.struct(*(loose_position(header, target).alias(target) for target in LEGACY_HEADERS))
     files = csv_files.select("file_name", header_record("body").alias("header"))
     matched = (
         files.withColumn("header", split_cells("header"))
-        .withColumn("positions", positions)
+        .withColumn("positions", header_positions("header", loose_headers))
         .select("file_name", "header", "positions.*")
         .withColumn("accepted", F.isnotnull("started_at") & F.isnotnull("ended_at"))
         .unpivot(["file_name", "header", "accepted"], list(LEGACY_HEADERS), "target_column", "position")
@@ -63,7 +62,8 @@ def resolve_headers(csv_files: DataFrame) -> DataFrame:
 def schema_drift_timeline(archives: DataFrame) -> DataFrame:
     """Each feed's first header and every later change to it, with the names that were added and removed.
 
-    Only regularly named archives without a fault take part. The window orders one row per archive, not per record.
+    Only regularly named archives without a fault take part. An archive's predecessor is looked up within its month, or
+    else among one header per month, so no window holds all the archives of a feed.
     """
     period = regular_feed_month("object_key")
     blocks = read_blocks(archives.where(period["feed"].isNotNull()), zipped=True)
@@ -76,8 +76,14 @@ def schema_drift_timeline(archives: DataFrame) -> DataFrame:
         .where(F.col("faults") == 0)
         .withColumns(period)
     )
-    in_time = Window.partitionBy("feed").orderBy("year", "month", "object_key")
-    changes = headers.withColumn("previous", F.coalesce(F.lag("header").over(in_time), F.array()))
+    headers = materialise(headers)
+    month_before = F.lag("closing").over(Window.partitionBy("feed").orderBy("year", "month"))
+    months = headers.groupBy(FEED_MONTH).agg(F.max_by("header", "object_key").alias("closing"))
+    changes = (
+        headers.withColumn("previous", F.lag("header").over(Window.partitionBy(FEED_MONTH).orderBy("object_key")))
+        .join(months.select(*FEED_MONTH, month_before.alias("opening")), FEED_MONTH)
+        .withColumn("previous", F.coalesce("previous", "opening", F.array()))
+    )
     return changes.where(F.col("header") != F.col("previous")).select(
         "object_key",
         "feed",

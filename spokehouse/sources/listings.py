@@ -6,23 +6,23 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import base_name, is_zip, regular_feed_month
 from spokehouse.schema import LONG, STRING, TIME, struct
 
-_ENTRIES = struct(listing_id=LONG, fetched_at=TIME, object_key=STRING, etag=STRING)
+_ENTRIES = struct(listing_id=LONG, fetched_at=TIME, object_key=STRING, etag=STRING, size=STRING)
 
 
-def _is(element: ElementTree.Element, local_name: str) -> bool:
-    return element.tag.rpartition("}")[2] == local_name
+def _local_name(element: ElementTree.Element) -> str:
+    return element.tag.rpartition("}")[2]
 
 
-def _page_entries(body: str | None) -> Iterator[tuple[str, str | None]]:
-    """The text of every ``Key``, with the ``ETag`` beside it if both belong to a ``Contents`` element.
+def _page_entries(body: str | None) -> Iterator[tuple[str, str | None, str | None]]:
+    """The text of every ``Key``, with the ``ETag`` and ``Size`` beside it if they belong to a ``Contents`` element.
 
-    Spark's ``xpath`` fails the job on a page that is cut off and ``from_xml`` accepts some, hence a parser in the task.
+    Spark's ``xpath`` fails the job on a page that is cut off, and ``from_xml`` needs a fixed nesting, hence a parser here.
     """
     document = ElementTree.Element("document")
     try:
@@ -30,32 +30,39 @@ def _page_entries(body: str | None) -> Iterator[tuple[str, str | None]]:
     except ElementTree.ParseError:
         return
     for parent in filter(len, document.iter()):
-        tags = [child for child in parent if _is(child, "ETag")] if _is(parent, "Contents") else []
-        for child in parent:
-            if _is(child, "Key"):
-                yield "".join(child.itertext()), "".join(tags[0].itertext()) if tags else None
+        named = ((_local_name(child), child) for child in parent)
+        texts = [(name, "".join(child.itertext())) for name, child in named if name in ("Key", "ETag", "Size")]
+        details = dict(reversed(texts)) if _local_name(parent) == "Contents" else {}
+        yield from ((text, details.get("ETag"), details.get("Size")) for name, text in texts if name == "Key")
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages, keys, etags = [], [], []
-        for page, body in enumerate(batch["body"]):
-            for key, etag in _page_entries(body.as_py()):
-                pages.append(page)
-                keys.append(key)
-                etags.append(etag)
-        entries = batch.select(["listing_id", "fetched_at"]).take(pa.array(pages, pa.int32()))
-        entries = entries.append_column("object_key", pa.array(keys, pa.string()))
-        yield entries.append_column("etag", pa.array(etags, pa.string()))
+        found = [(page, *entry) for page, body in enumerate(batch["body"]) for entry in _page_entries(body.as_py())]
+        if found:
+            pages, *texts = zip(*found)
+            origins = batch.select(["listing_id", "fetched_at"]).take(list(pages)).columns
+            yield pa.record_batch([*origins, *(pa.array(each, pa.string()) for each in texts)], names=_ENTRIES.names)
+
+
+def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder as listing pages, each taken as fetched when its file was last modified."""
+    return spark.read.text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("listing_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
 
 
 def listed_archives(listings: DataFrame) -> DataFrame:
-    """One row for each time that a page lists a ``.zip`` key, with its ``file_name`` and ``etag``.
+    """One row for each time that a page lists a ``.zip`` key, with its ``file_name``, ``etag`` and ``size``.
 
     Pages that are null or not well-formed list nothing. ``listings`` may be a stream.
     """
     entries = listings.select("listing_id", "fetched_at", "body").mapInArrow(_entries, _ENTRIES)
-    return entries.where(is_zip("object_key")).withColumn("file_name", base_name("object_key"))
+    return entries.where(is_zip("object_key")).withColumns(
+        {"file_name": base_name("object_key"), "size": F.col("size").try_cast("long")}
+    )
 
 
 def listing_manifest(listings: DataFrame) -> DataFrame:
@@ -106,3 +113,25 @@ def republished_archives(listings: DataFrame, held: DataFrame) -> DataFrame:
         F.col("current.since").alias("current_since"),
         F.coalesce(F.col("downloaded_at") < F.col("current.since"), F.lit(False)).alias("held_earlier"),
     )
+
+
+def download_integrity_audit(listings: DataFrame, held: DataFrame) -> DataFrame:
+    """The held files whose length isn't the one last listed for their name, so that they can be fetched again.
+
+    ``problem`` is ``outdated`` if an earlier listing had the held length, and ``cut_short`` or ``oversized`` if none had.
+    Files that were never listed with a size can't be checked and are left out.
+    """
+    entries = listed_archives(listings).where(F.isnotnull("size"))
+    sizes = entries.groupBy("file_name", "size").agg(F.max("fetched_at").alias("last_listed"))
+    same_size = F.col("size") == F.col("size_bytes")
+    files = (
+        held.join(sizes, "file_name")
+        .groupBy("file_name", "downloaded_at", "size_bytes")
+        .agg(
+            F.max_by("size", F.struct("last_listed", same_size, "size")).alias("listed_bytes"),
+            F.bool_or(same_size).alias("once_right"),
+        )
+    )
+    too_short = F.col("size_bytes") < F.col("listed_bytes")
+    problem = F.when(F.col("once_right"), "outdated").when(too_short, "cut_short").otherwise("oversized")
+    return files.where(F.col("size_bytes") != F.col("listed_bytes")).withColumn("problem", problem).drop("once_right")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +27,11 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, by name, that matches a glob pattern."""
-    filesystem, location = resolve(spark, pattern)
-    matches = filesystem.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The entries of a folder whose names match a glob pattern, from the last name to the first."""
+    filesystem, location = resolve(spark, f"{folder}/{pattern}")
+    for status in reversed(filesystem.globStatus(location) or ()):
+        yield status.getPath().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -28,6 +28,12 @@ def republished_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.republished_archives(pages, read_table(spark, data_dir, "held_files"))
 
 
+def download_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held files whose length differs from the listed one."""
+    pages = read_table(spark, data_dir, "bucket_listings")
+    return listings.download_integrity_audit(pages, read_table(spark, data_dir, "held_files"))
+
+
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every archive's CSV into a scratch folder and return the inventory."""
     return archives.unpack_archives(read_table(spark, data_dir, "trip_archives"), scratch_path(spark, "unpacked"))

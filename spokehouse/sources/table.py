@@ -22,12 +22,9 @@ from pyspark.sql.types import StructType
 
 from spokehouse.functions.periods import month_index
 from spokehouse.schema import STRING, struct
-from spokehouse.session import session_defaults
+from spokehouse.session import on_all_cores
 from spokehouse.sources import paths
 
-# A small write still opens a file for every month, so it is worth spreading over all cores.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 class WriteId(NamedTuple):
     """Names one write in a writer's sequence, so that the table can ignore it when it comes again."""
@@ -115,6 +112,15 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned by month")
         return self._change(self._distribute(rows), months, write_id)
 
+    def compact(self) -> int:
+        """Rewrite the rows as one batch, which keeps reads fast after many small writes."""
+        return self.replace(self.read())
+
+    def unused_folders(self) -> list[str]:
+        """The batch folders that were replaced or never published. They may be cleared once no job is using the table."""
+        used = set(map(self._batch_path, self._latest().batches))
+        return [folder for folder in paths.matches(self.spark, f"{self.path}/data", "batch=*") if folder not in used]
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """The rows in the columns of the files: absent columns become null and extra ones are dropped."""
         given = set(rows.columns)
@@ -166,9 +172,12 @@ class Table:
         months = F.collect_set(month_index() if self._partition_columns else F.lit(None).cast("int"))
         stored = stored.observe(observation, F.count("*").alias("rows"), months.alias("months"))
         if self._partition_columns:
-            stored = stored.sortWithinPartitions(*self._partition_columns, *self._sort_columns)
-        with session_defaults(self.spark, _WRITE_SETTINGS if self._partition_columns else {}):
-            stored.write.partitionBy(self._partition_columns).parquet(path)
+            # Even a small write opens a file for every month.
+            with on_all_cores(self.spark):
+                ordered = stored.sortWithinPartitions(*self._partition_columns, *self._sort_columns)
+                ordered.write.partitionBy(self._partition_columns).parquet(path)
+        else:
+            stored.write.parquet(path)
         measured = observation.get
         return measured["rows"], sorted(measured["months"])
 
@@ -176,7 +185,7 @@ class Table:
         return f"{self.path}/data/batch={name}"
 
     def _latest(self) -> _Entry:
-        latest = paths.last_match(self.spark, f"{self.path}/_ledger/*.json")
+        latest = next(paths.matches(self.spark, f"{self.path}/_ledger", "*.json"), None)
         return _Entry(**json.loads(paths.read_text(self.spark, latest))) if latest else _Entry()
 
     def _publish(self, entry: _Entry) -> None:

@@ -11,11 +11,13 @@ readers never see, let lookups pass over the rest:
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions import reused
 from spokehouse.functions.periods import month_index
 from spokehouse.functions.times import wall_clock
 from spokehouse.schema import BOOLEAN, DATE, FEED_MONTH, LONG, STRING, TRIP_COLUMNS, TRIPS, struct
@@ -28,8 +30,10 @@ TRACED_TRIPS = struct(TRIPS, source_file=STRING, row_index=LONG)
 NEAR_MONTHS = 3
 
 
-def _far_from_stored_month(time: str) -> Column:
-    return F.abs(month_index(F.year(time), F.month(time)) - month_index()) > NEAR_MONTHS
+@reused
+def _is_displaced() -> Column:
+    start, end = (F.abs(month_index(F.year(time), F.month(time)) - month_index()) for time in ("started_at", "ended_at"))
+    return F.greatest(start, end, F.lit(0)) > NEAR_MONTHS
 
 
 class TripTable(Table):
@@ -69,23 +73,19 @@ class TripTable(Table):
         """The trips with exactly this rider label."""
         return self._matching(F.col("member_casual") == label)
 
-    def arrange(self) -> int:
+    def arrange(self, rows_per_task: int = 2_000_000) -> int:
         """Rewrite the table so that each file covers one narrow range of month, label and start time.
 
         Appends sort only within their own files; this merges them all. No row changes, and it is safe to run again.
         The input split is the last range key, so even a mass of identical rows spreads over many tasks.
         """
-        keys = [*self._partition_columns, *self._sort_columns]
-        ranged = self._scan().withColumn("split", F.spark_partition_id()).repartitionByRange(*keys, "split")
+        rows, keys = self._scan(), [*self._partition_columns, *self._sort_columns]
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+        ranged = rows.withColumn("split", F.spark_partition_id()).repartitionByRange(tasks, *keys, "split")
         return self._change(ranged.drop("split"), None, None)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        displaced = _far_from_stored_month("started_at") | _far_from_stored_month("ended_at")
-        helpers = {
-            "start_day": F.col("started_at").cast("date"),
-            "end_day": F.col("ended_at").cast("date"),
-            "displaced": F.coalesce(displaced, F.lit(False)),
-        }
+        helpers = {"start_day": F.to_date("started_at"), "end_day": F.to_date("ended_at"), "displaced": _is_displaced()}
         return super()._as_stored(rows).withColumns(helpers)
 
     def _matching(self, condition: Column) -> DataFrame:

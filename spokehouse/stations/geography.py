@@ -28,7 +28,8 @@ def _with_destination(trips: DataFrame) -> DataFrame:
 def zone_destinations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Arrivals per year and postal zone, and their share of the year. Trips that end in no zone have a null zone."""
     points = _with_destination(trips).select("year", "end_lat", "end_lng")
-    arrivals = with_zone(points, "end_lat", "end_lng", zones).groupBy("year", "zone_id").agg(F.count("*").alias("arrivals"))
+    zoned = with_zone(points, "end_lat", "end_lng", zones, expected_points=trips.count())
+    arrivals = zoned.groupBy("year", "zone_id").agg(F.count("*").alias("arrivals"))
     share = F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("year"))
     named = arrivals.join(zones.select("zone_id", "zone_name"), "zone_id", "left")
     return named.select("year", "zone_id", "zone_name", "arrivals", share.alias("share"))

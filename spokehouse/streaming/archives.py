@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.functions.headers import loose_position
+from spokehouse.functions.headers import loose_headers
 from spokehouse.functions.names import is_zip
 from spokehouse.outcomes import ADDED, log_outcomes
 from spokehouse.plans.incremental import MONTH_REPORT, append_months, decide_months
@@ -61,7 +61,7 @@ def start_archive_ingest(landing: Landing, table: TripTable, report: Table) -> S
         if table.has_applied(write_id):
             return
         batch = f"{write_id.writer}/{write_id.number}"
-        with stage_files(archives, loose_position, zipped=True, synthetic_ids=False) as staged:
+        with stage_files(archives, loose_headers, zipped=True, synthetic_ids=False) as staged:
             arrival = F.coalesce("published_at", F.col("modified_at").cast("timestamp_ntz"))
             decided = decide_months(archives, staged, table, [arrival, "object_key"])
             report.append(decided.withColumn("micro_batch", F.lit(batch)), write_id)

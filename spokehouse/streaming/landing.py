@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spokehouse.session import session_defaults
+from spokehouse.session import session_defaults, set_defaults
 from spokehouse.sources import paths
 from spokehouse.sources.scratch import scratch_path, scratch_scope
 from spokehouse.sources.table import WriteId
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _STREAM_SETTINGS = {
     # State that is kept for good belongs on disk, not on the heap.
@@ -72,9 +73,10 @@ class Landing:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-        # Spark would otherwise start one task for each file of a batch, just to look it up.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism)}
-        with session_defaults(self.spark, _STREAM_SETTINGS | listing):
+        # The file source would start one task per file of a batch just to look it up. It reads this setting from the
+        # caller's session for as long as it runs.
+        set_defaults(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)})
+        with session_defaults(self.spark, _STREAM_SETTINGS):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def _reader(self) -> DataStreamReader:

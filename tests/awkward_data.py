@@ -56,6 +56,7 @@ def _delivered(rng, names, columns):
     choices = {"ride_id": ["R1", "R2", "R3", "r1", "N1", "N2", "NA", "", None], "member": LABELS + ["N/A"], "date": TIMES}
     choices |= {"_at": TIMES, "number": ["1.0", "1.00", "A.0", "null"], "station_id": ["1.0", "07.0", ".0", "2", ""]}
     choices |= dict.fromkeys(["_lat", "_lng"], ["44", "-33.6", "1e3", "4,5", "NaN", "Infinity", " 1", "1d", None])
+    choices["duration"] = ["0", "1200", "-1200", "3600", "4800", "12.5", "NA", None]
     rows = []
     for name in names:
         for line_no in sorted({-1, 0, 63, 64, 1 << 20, 1 << 40, *rng.sample(range(300), 30)}):
@@ -111,11 +112,14 @@ def _archives():
     }
 
 
-def _listings(keys):
-    def page(keys, etag, prefix="", declaration=""):
+def _listings(archives):
+    keys, sizes = list(archives), {key: len(content) for key, content in archives.items()}
+
+    def page(keys, etag, prefix="", declaration="", growth=0):
         entries = "".join(
             f"<{prefix}Contents><{prefix}Key>{key.replace('&', '&amp;')}</{prefix}Key>"
-            f"<{prefix}ETag>{etag}</{prefix}ETag></{prefix}Contents>"
+            f"<{prefix}ETag>{etag}</{prefix}ETag><{prefix}Size>{sizes.get(key, 9) + growth}</{prefix}Size>"
+            f"</{prefix}Contents>"
             for key in keys
         )
         return f'<?xml version="1.0" encoding="UTF-8"?><{prefix}List{declaration}>{entries}</{prefix}List>'
@@ -124,7 +128,7 @@ def _listings(keys):
         (1, page(keys[:12], "&quot;a&quot;")),
         (2, page(keys, "b", "s:", ' xmlns:s="urn:example"')),
         (2, page(keys[:4], "&quot;a&quot;", "", ' xmlns="urn:example"')),
-        (3, page(keys[:6] + ["gone.zip", "z/gone.zip", "index.html", "202006-thin-tripdata.zip"], "")),
+        (3, page(keys[:6] + ["gone.zip", "z/gone.zip", "index.html", "202006-thin-tripdata.zip"], "", growth=-5)),
         (3, "<Key> padded.zip</Key>"),
         (4, "<a><b><Key><![CDATA[in<side]]><!-- note -->.zip</Key></b><Key/><Key>x.zip </Key><key>y.zip</key></a>"),
         (4, page(["cut.zip"], "c")[:-3]),
@@ -155,7 +159,7 @@ def write(folder):
             {"object_key": key, "published_at": datetime(2026, 3, 8, rng.randrange(5), 30), "content": content}
             for key, content in archives.items()
         ],
-        bucket_listings=_listings(list(archives)),
+        bucket_listings=_listings(archives),
         held_files=[
             {"file_name": name, "downloaded_at": datetime(2026, 1, 1 + n % 2), "size_bytes": len(archives.get(name, b"")) - n % 2}
             for n, name in enumerate(held)

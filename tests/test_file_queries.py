@@ -53,6 +53,22 @@ def test_republished_archives(spark, data_dir):
     assert_same_rows(sources.republished_archives(spark, data_dir), expected)
 
 
+def test_download_integrity_audit(spark, data_dir):
+    listed, expected = defaultdict(list), []
+    for page, element in brute_force.listed_elements(data_dir, "Contents"):
+        texts = {child.localName: brute_force.xml_text(child) for child in element.childNodes}
+        if "Size" in texts:
+            listed[base_name(texts["Key"])].append((page["fetched_at"], int(texts["Size"])))
+    for name, held in brute_force.held_files(data_dir).items():
+        latest = [size for time, size in listed[name] if time == max(listed[name])[0]]
+        if latest and held["size_bytes"] not in latest:
+            problem = "cut_short" if held["size_bytes"] < max(latest) else "oversized"
+            once_right = any(size == held["size_bytes"] for _, size in listed[name])
+            expected.append(held | dict(listed_bytes=max(latest), problem="outdated" if once_right else problem))
+    assert expected
+    assert_same_rows(sources.download_integrity_audit(spark, data_dir), expected)
+
+
 def test_month_coverage_audit(spark, data_dir):
     listed, held = (
         {named_month(name, ".zip") for name in names if name.endswith(".zip")}

@@ -113,7 +113,16 @@ def test_models_cope_with_next_to_no_history(spark, weather, labels):
 
 
 @pytest.mark.parametrize(
-    "ar, differences, ma", [([], 0, []), ([0.6], 0, []), ([0.5, -0.3], 0, []), ([], 0, [0.4, 0.35]), ([0.7], 0, [0.4]), ([], 1, [-0.8])]
+    "ar, differences, ma",
+    [
+        ([], 0, []),
+        ([0.6], 0, []),
+        ([0.5, -0.3], 0, []),
+        ([], 0, [0.4, 0.35]),
+        ([], 0, [0.6, 0.45]),
+        ([0.7], 0, [0.4]),
+        ([], 1, [-0.8]),
+    ],
 )
 def test_arima_recovers_known_orders_and_coefficients(ar, differences, ma):
     rng = np.random.default_rng(0)

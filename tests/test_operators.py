@@ -147,7 +147,8 @@ def contains(corners, x, y):
     return winding != 0
 
 
-def test_with_zone_on_corners_edges_notches_and_overlaps(spark):
+@pytest.mark.parametrize("expected_points", [0, 10**12])
+def test_with_zone_on_corners_edges_notches_and_overlaps(spark, expected_points):
     zones = {
         5: [(-4, -4), (4, -4), (4, 4), (2, 4), (2, -2), (0, 3), (-2, -2), (-2, 4), (-4, 4)],
         2: [(3, 0), (5, 2), (7, 0), (5, -2)],
@@ -155,7 +156,8 @@ def test_with_zone_on_corners_edges_notches_and_overlaps(spark):
     }
     rows = [{"zone_id": key, "boundary": [{"lat": y, "lng": x} for x, y in corners]} for key, corners in zones.items()]
     points = [(x / 4, y / 4) for x in range(-34, 34) for y in range(-34, 34)]
-    found = with_zone(spark.createDataFrame(points, "x double, y double"), "y", "x", frame(spark, rows, POSTAL_ZONES))
+    boundaries = frame(spark, rows, POSTAL_ZONES)
+    found = with_zone(spark.createDataFrame(points, "x double, y double"), "y", "x", boundaries, expected_points)
     expected = [(x, y, min((key for key in zones if contains(zones[key], x, y)), default=None)) for x, y in points]
     assert sorted(found.collect()) == sorted(expected)
 

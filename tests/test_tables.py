@@ -66,6 +66,15 @@ def test_replacing_months_leaves_other_months_the_base_and_earlier_readers_alone
     assert ride_ids(spark.read.parquet(base)) == ["a1", "a2"]
 
 
+def test_compacting_keeps_the_rows_and_names_the_folders_that_are_no_longer_used(spark, table):
+    table.append(rides(spark, "a"))
+    table.append(rides(spark, "b"))
+    assert table.unused_folders() == []
+    table.compact()
+    assert ride_ids(table.trips()) == ["a1", "a2", "b1", "b2"]
+    assert [Path(folder).name[:12] for folder in table.unused_folders()] == ["batch=000002", "batch=000001"]
+
+
 def test_a_numbered_write_is_applied_once(spark, table):
     for write_id in [WriteId("x", 0), WriteId("x", 0), WriteId("x", 1), WriteId("x", 0), WriteId("y", 0)]:
         table.append(rides(spark, write_id.writer), write_id)
