@@ -36,15 +36,15 @@ _YEARLY_DECAY = 0.6
 def _relative_demand(history: DataFrame, test_year: int) -> Column:
     """Fit a Poisson regression of each day's trips relative to the mean day of its year, which takes out growth."""
     year_mean = F.avg("actual_trips").over(Window.partitionBy("year"))
-    training = history.withColumns(
-        {"offset": F.log(year_mean), "weight": F.pow(F.lit(_YEARLY_DECAY), F.least(test_year - 1 - F.col("year"), F.lit(20)))}
-    )
+    weight = F.pow(F.lit(_YEARLY_DECAY), F.least(test_year - 1 - F.col("year"), F.lit(20)))
+    training = history.withColumns({"offset": F.log(year_mean), "weight": weight})
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="actual_trips", offsetCol="offset", weightCol="weight", regParam=1e-4, tol=1e-3
     )
     model = regression.fit(assembler.transform(materialise(training.where(F.isnotnull("offset")))))
     terms = (f"{float(weight)!r}D * {name}" for weight, name in zip(model.coefficients, FEATURES))
+    # No day can have more than a whole year's trips, however far its weather lies outside what was seen.
     return F.expr(f"exp(least({model.intercept!r}D + {' + '.join(terms)}, {math.log(366)!r}D))")
 
 
@@ -57,8 +57,9 @@ def daily_demand_forecast(trips: DataFrame, weather: DataFrame, test_year: int)
     counts = trips.groupBy(F.col("started_at").cast("date").alias("trip_date")).agg(F.count("*").alias("actual_trips"))
     counts, measured = materialise_measured(counts, first_year=F.min(F.year("trip_date")))
     first_year = measured["first_year"] or test_year
+    first_day = date(min(first_year, test_year - 1), 1, 1)
     days = materialise(
-        complete_weather(weather, date(min(first_year, test_year - 1), 1, 1), date(test_year, 12, 31))
+        complete_weather(weather, first_day, date(test_year, 12, 31), known_until=date(test_year - 1, 12, 31))
         .join(counts, "trip_date", "left")
         .selectExpr(
             "trip_date",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ def _network_forecast(totals: dict[int, int], test_year: int) -> list[float]:
     return [expected * part / sum(shape) if expected else 0.0 for part in shape]
 
 
+def _month_weights(totals: dict[int, int], start: int) -> pa.Table:
+    """Per month ``index``: its ``weight``, and the network's weighted departures ``since`` and plain ones ``after`` it."""
+    index = np.array(sorted(totals, reverse=True), np.int32)
+    trips = np.array([totals[month] for month in index], np.int64)
+    weight = _MONTHLY_DECAY ** (start - 1 - index)
+    return pa.table({"index": index, "weight": weight, "since": np.cumsum(weight * trips), "after": trips.cumsum() - trips})
+
+
 def _poisson_median(mean: Column) -> Column:
     """The count with the least expected absolute error (the approximation of Choi, 1994)."""
     return F.when(mean > 0.5, F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")
@@ -46,17 +56,10 @@ def station_demand_forecast(trips: DataFrame, test_year: int) -> Backtest:
         .groupBy(F.col("start_station_id").alias("station_id"), month_index().alias("index"))
         .agg(F.count("*").alias("trips"))
     )
+    # The calendar bounds what is collected and broadcast here: one row per month.
     start = test_year * 12
     totals = dict(counts.where(F.col("index") < start).groupBy("index").agg(F.sum("trips")).collect())
-
-    # For each month: its weight, and the network's weighted departures from it on and plain departures after it.
-    calendar, since, after = [], 0.0, 0
-    for index in sorted(totals, reverse=True):
-        weight = _MONTHLY_DECAY ** (start - 1 - index)
-        since += weight * totals[index]
-        calendar.append((index, weight, since, after))
-        after += totals[index]
-    months = trips.sparkSession.createDataFrame(calendar, "index int, weight double, since double, after long")
+    months = trips.sparkSession.createDataFrame(_month_weights(totals, start))
 
     def twelve_months(first: int) -> Column:
         return F.expr(f"array({', '.join(f'sum(if(index = {first + month}, trips, 0))' for month in range(12))})")

@@ -87,7 +87,7 @@ def station_arimax_models(
     first_day = epoch + timedelta(measured["first"] or 0)
     last_day = last_day or epoch + timedelta(measured["last"] or 0)
 
-    days = complete_weather(weather, first_day, last_day + timedelta(horizon))
+    days = complete_weather(weather, first_day, last_day + timedelta(horizon), known_until=last_day)
     covariates = days.selectExpr("trip_date", *COVARIATES.values()).toArrow().sort_by("trip_date").drop_columns("trip_date")
     series = counts.withColumn("day", F.col("day") - (first_day - epoch).days)
     models = _fit_stations(series, np.column_stack(covariates.columns), horizon)

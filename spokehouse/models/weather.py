@@ -13,12 +13,18 @@ from spokehouse.reports.demand import with_weather
 PLAUSIBLE_READINGS = {"temp_c": (-60, 60), "precip_mm": (0, 1000), "wind_kph": (0, 300)}
 
 
-def complete_weather(weather: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """``trip_date`` and the readings for each day of a range. A missing reading is the mean of its calendar month."""
-    day = F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("trip_date")
-    days = weather.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).select(day)
+def complete_weather(weather: DataFrame, first_day: date, last_day: date, known_until: date) -> DataFrame:
+    """``trip_date`` and the readings for each day of a range.
+
+    A missing reading becomes the mean of its calendar month over the days up to ``known_until``, so that nothing from a
+    held-out period finds its way into training.
+    """
+    first = F.lit(first_day.isoformat()).cast("date")
+    days = weather.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
+    known, same_month = F.col("trip_date") <= known_until, Window.partitionBy(F.month("trip_date"))
     filled = {}
     for name, limits in PLAUSIBLE_READINGS.items():
         reading = F.when(F.col(name).between(*limits), F.col(name))
-        filled[name] = F.coalesce(reading, F.avg(reading).over(Window.partitionBy(F.month("trip_date"))), F.lit(0.0))
-    return with_weather(days, weather).withColumns(filled)
+        filled[name] = F.coalesce(reading, F.avg(F.when(known, reading)).over(same_month), F.lit(0.0))
+    dates = days.select(F.date_add(first, F.col("id").cast("int")).alias("trip_date"))
+    return with_weather(dates, weather).withColumns(filled)

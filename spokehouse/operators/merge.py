@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,25 +21,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def upsert(
-    table: Table,
-    changes: Lookup,
-    resolve: Callable[[DataFrame], DataFrame] | None = None,
-    write_id: WriteId | None = None,
+    table: Table, changes: DataFrame, keys: list[str], version: Sequence[str] = (), write_id: WriteId | None = None
 ) -> DataFrame:
-    """Put each change in the place of all stored rows with its key, in whatever month they are stored.
+    """Put each change in the place of all stored rows with its key, wherever they are stored; return the replaced keys.
 
-    With ``resolve``, the changes and the rows they meet are passed to it together, and what it returns is stored.
-    Returns the key, year and month of the stored rows that were met.
+    ``changes`` has one row per key and is read several times. With ``version`` columns, a change is ignored unless it is
+    newer than the stored row. Only months that lose a row are rewritten: the others just gain files.
     """
-    located = changes.keep(table.read().select(*changes.keys, "year", "month")).distinct()
-    met, measured = materialise_measured(located, months=F.collect_set(month_index()))
-    months = {*measured["months"], *months_of(changes.table)}
-    stored = table.read(months)
-    incoming = changes.table
-    if resolve and measured["months"]:
-        incoming = resolve(incoming.unionByName(changes.keep(stored)))
-    table.replace(changes.exclude(stored).unionByName(incoming, allowMissingColumns=True), months, write_id)
-    return met
+    row_version = F.struct(*version) if version else F.lit(None).cast("int")
+    offers = Lookup(changes.select(*keys, row_version.alias("offered")), keys)
+    outdated = F.coalesce(row_version < F.col("offered"), F.lit(True)).alias("outdated")
+    met = offers.match(table.read()).select(*keys, "year", "month", outdated).distinct()
+    met, measured = materialise_measured(
+        met, months=F.collect_set(F.when(F.col("outdated"), month_index())), ignored=F.count_if(~F.col("outdated"))
+    )
+
+    rows = changes.join(met.where("NOT outdated"), keys, "left_anti") if measured["ignored"] else changes
+    replaced = met.where("outdated").select(keys).distinct()
+    if measured["months"]:
+        rows = Lookup(replaced, keys).exclude(table.read(measured["months"])).unionByName(rows, allowMissingColumns=True)
+    table.replace(rows, measured["months"], write_id)
+    return replaced
 
 
 def add_counts(table: Table, increments: DataFrame, counts: Sequence[str], write_id: WriteId) -> None:

@@ -12,6 +12,7 @@ from spokehouse.operators.joins import Lookup
 from spokehouse.operators.merge import latest_per_key, upsert
 from spokehouse.plans.deliveries import valid_records
 from spokehouse.schema import FEED_MONTH, LONG, TRIP_COLUMNS, TRIPS, struct
+from spokehouse.sources.scratch import materialise
 from spokehouse.sources.table import months_of
 from spokehouse.sources.trip_table import TripTable
 
@@ -66,9 +67,9 @@ def upsert_revised_rides(modern_rows: DataFrame, table: TripTable) -> DataFrame:
     A ride's newest delivery replaces all its stored rows, also those under another month. Returns ``feed``, ``ride_id``
     and ``outcome`` (updated or inserted) of each merged ride.
     """
-    changes = Lookup(newest_versions(valid_records(modern_rows)).select(*TRIP_COLUMNS, "source_file"), RIDE_KEY)
-    updated = upsert(table, changes).select(RIDE_KEY).distinct().withColumn("outcome", F.lit("updated"))
-    return changes.table.select(RIDE_KEY).join(updated, RIDE_KEY, "left").fillna({"outcome": "inserted"})
+    changes = materialise(newest_versions(valid_records(modern_rows)).select(*TRIP_COLUMNS, "source_file"))
+    updated = upsert(table, changes, RIDE_KEY).withColumn("outcome", F.lit("updated"))
+    return changes.select(RIDE_KEY).join(updated, RIDE_KEY, "left").fillna({"outcome": "inserted"})
 
 
 def deduplicate_trips(trips: DataFrame) -> DataFrame:

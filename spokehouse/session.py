@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load generates more classes than the default cache holds, so every micro-batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Each new plan is described for the listeners, by default in the format that is slowest to write.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression takes longer than a small report does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -42,50 +42,50 @@ class FileFault(Exception):
         self.status = status
 
 
-class ArchiveCsv:
-    """The CSV of an archive: its first member ending ``.csv`` that isn't a macOS resource fork."""
+class Archive:
+    """An open ZIP file. Its CSV is the first member ending ``.csv`` that isn't a macOS resource fork."""
 
     def __init__(self, stream: BinaryIO) -> None:
         try:
-            self._archive = zipfile.ZipFile(stream)
+            self._zip = zipfile.ZipFile(stream)
         except _DAMAGE as error:
             raise FileFault(BAD_ARCHIVE) from error
-        members = self._archive.infolist()
+        members = self._zip.infolist()
+        csvs = (each for each in members if each.filename.endswith(".csv") and not each.filename.startswith("__MACOSX/"))
+        self._csv = next(csvs, None)
         self.member_count = len(members)
-        for member in members:
-            if member.filename.endswith(".csv") and not member.filename.startswith("__MACOSX/"):
-                self._member, self.name = member, member.filename
-                return
-        raise FileFault(NO_CSV)
-
-    def chunks(self) -> Iterator[bytes]:
-        """The unpacked bytes in bounded pieces. A wrong checksum shows only after the last one."""
+        self.csv_name = self._csv.filename if self._csv else None
+
+    def csv_chunks(self) -> Iterator[bytes]:
+        """The CSV's bytes in bounded pieces. A wrong checksum shows only with the last one."""
+        if not self._csv:
+            raise FileFault(NO_CSV)
         try:
-            with self._archive.open(self._member) as member:
+            with self._zip.open(self._csv) as member:
                 while chunk := member.read(CHUNK_BYTES):
                     yield chunk
         except _DAMAGE as error:
             raise FileFault(BAD_ARCHIVE) from error
 
 
-def _unpack(access: TaskFiles, archive: dict[str, Any], output_dir: str) -> dict[str, Any]:
-    key = archive["object_key"]
+def _unpack(access: TaskFiles, file: dict[str, Any], output_dir: str) -> dict[str, Any]:
     digest = hashlib.sha256()
     try:
-        with access.open(archive) as stream:
-            csv = ArchiveCsv(stream)
-            with access.create(inside(output_dir, f"{key}.csv")) as target:
-                for chunk in csv.chunks():
+        with access.open(file) as stream:
+            archive = Archive(stream)
+            if not archive.csv_name:
+                return {"status": NO_CSV, "member_count": archive.member_count}
+            with access.create(inside(output_dir, f"{file['object_key']}.csv")) as target:
+                for chunk in archive.csv_chunks():
                     digest.update(chunk)
                     target.write(chunk)
                 size = target.tell()
     except FileFault as fault:
-        return {"object_key": key, "status": fault.status}
+        return {"status": fault.status}
     return {
-        "object_key": key,
         "status": "unpacked",
-        "member_count": csv.member_count,
-        "member_name": csv.name,
+        "member_count": archive.member_count,
+        "member_name": archive.csv_name,
         "csv_bytes": size,
         "csv_sha256": digest.hexdigest(),
     }
@@ -95,7 +95,7 @@ def unpack_archives(archives: DataFrame, output_dir: str) -> DataFrame:
     """Write the CSV of every archive in a file frame, unchanged, to ``<output_dir>/<object_key>.csv``.
 
     Naming the output after the archive keeps equal member names apart and gives a hostile member name no say. Returns
-    the inventory: each archive's status and, if it was unpacked, the member's name, length and SHA-256.
+    the inventory: each archive's status and number of members, and the name, length and SHA-256 of what was unpacked.
     """
     output_dir = paths.make_folder(archives.sparkSession, output_dir)
     arrow_schema = to_arrow_schema(_INVENTORY)
@@ -103,7 +103,7 @@ def unpack_archives(archives: DataFrame, output_dir: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         access = TaskFiles()
         for batch in batches:
-            outcomes = [_unpack(access, archive, output_dir) for archive in batch.to_pylist()]
+            outcomes = [file | _unpack(access, file, output_dir) for file in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
 
     return materialise(spread(archives).mapInArrow(unpack, _INVENTORY))

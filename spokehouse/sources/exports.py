@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from spokehouse.functions.cells import RECORD_PATTERN, split_cells
 from spokehouse.schema import LONG, STRING, struct
-from spokehouse.sources.archives import BAD_ARCHIVE, NO_CSV, ArchiveCsv, FileFault
+from spokehouse.sources.archives import BAD_ARCHIVE, NO_CSV, Archive, FileFault
 from spokehouse.sources.files import CHUNK_BYTES, TaskFiles, task_count
 
 BAD_CSV = "bad_csv"
@@ -85,8 +85,8 @@ def _file_blocks(access: TaskFiles, file: dict[str, Any], zipped: bool) -> Itera
     try:
         with access.open(file) as stream:
             if zipped:
-                csv = ArchiveCsv(stream)
-                block["member_name"], chunks = csv.name, csv.chunks()
+                archive = Archive(stream)
+                block["member_name"], chunks = archive.csv_name, archive.csv_chunks()
             else:
                 chunks = iter(partial(stream.read, CHUNK_BYTES), b"")
             for records in record_lists(chunks):

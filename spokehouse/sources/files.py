@@ -16,6 +16,8 @@ import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
+from itertools import islice
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.schema import LONG, STRING, struct
 from spokehouse.sources import paths
-from spokehouse.sources.scratch import materialise
+from spokehouse.sources.scratch import materialise, materialise_measured
 
 CHUNK_BYTES = 1 << 20
 BYTES_PER_TASK = 64 << 20
@@ -33,6 +35,9 @@ BYTES_PER_TASK = 64 << 20
 _OPEN_COST_BYTES = 64 << 10
 _LISTING_BATCH_ROWS = 50_000
 
+# A file that is still being written, or that a lost task left behind. Listings pass over it.
+_DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.draft")
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -133,19 +138,31 @@ def spread(files: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """A file frame of a folder as it is now: ``object_key`` (the name relative to the folder), ``path`` and ``size``."""
+    """A file frame of a folder as it is now: ``object_key`` (the name relative to the folder), ``path`` and ``size``.
+
+    A store lists one folder page by page, so each takes one task. The subfolders of a level are listed in parallel.
+    """
     folder = paths.qualified(spark, folder).rstrip("/")
 
-    def entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = TaskFiles().locate(folder)
-        found = [info for info in store.get_file_info(fs.FileSelector(root, recursive=recursive)) if info.is_file]
-        for start in range(0, len(found), _LISTING_BATCH_ROWS):
-            infos = found[start : start + _LISTING_BATCH_ROWS]
-            keys = [info.path[len(root) + 1 :] for info in infos]
-            yield pa.record_batch({"object_key": keys, "size": [info.size for info in infos]})
-
-    listed = materialise(spark.range(1, numPartitions=1).mapInArrow(entries, struct(object_key=STRING, size=LONG)))
-    return listed.select("object_key", F.concat(F.lit(f"{folder}/"), "object_key").alias("path"), "size")
+        for subfolder in (name for batch in batches for name in batch["object_key"].to_pylist()):
+            listed = store.get_file_info(fs.FileSelector(f"{root}/{subfolder}".rstrip("/")))
+            found = (info for info in listed if not _DRAFT_NAME.fullmatch(info.base_name))
+            while infos := list(islice(found, _LISTING_BATCH_ROWS)):
+                keys = [info.path[len(root) + 1 :] for info in infos]
+                sizes = pa.array([info.size if info.is_file else None for info in infos], pa.int64())
+                yield pa.record_batch({"object_key": keys, "size": sizes})
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
+    while True:
+        listing = folders.mapInArrow(entries, struct(object_key=STRING, size=LONG))
+        level, measured = materialise_measured(listing, folders=F.count_if(F.isnull("size")))
+        levels.append(level.where(F.isnotnull("size")))
+        if not (recursive and measured["folders"]):
+            path = F.concat(F.lit(f"{folder}/"), "object_key").alias("path")
+            return reduce(DataFrame.union, levels).select("object_key", path, "size")
+        folders = level.where(F.isnull("size")).repartition(task_count(spark, measured["folders"], 0))
 
 
 def save_files(files: DataFrame, name_column: str, folder: str) -> DataFrame:

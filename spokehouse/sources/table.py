@@ -107,7 +107,7 @@ class Table:
         return self._change(self._distribute(rows), (), write_id)
 
     def replace(self, rows: DataFrame, months: Collection[int] | None = None, write_id: WriteId | None = None) -> int:
-        """Put ``rows`` in the place of some month indexes, or of the whole table, and return their number."""
+        """Drop some month indexes, or the whole table, and add ``rows`` in the same step. Returns their number."""
         if months is not None and not self._partition_columns:
             raise ValueError(f"{self.path} is not partitioned by month")
         return self._change(self._distribute(rows), months, write_id)

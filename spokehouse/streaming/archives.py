@@ -16,6 +16,7 @@ from spokehouse.sources import paths
 from spokehouse.sources.archives import BAD_ARCHIVE
 from spokehouse.sources.files import list_files, save_files
 from spokehouse.sources.listings import listed_archives
+from spokehouse.sources.scratch import materialise_measured
 from spokehouse.sources.table import Table, WriteId
 from spokehouse.sources.trip_table import TripTable
 from spokehouse.streaming.landing import Landing
@@ -88,12 +89,22 @@ def _first_listings(entries: DataFrame) -> DataFrame:
 def start_listing_discovery(landing: Landing, held: DataFrame, queue: Table) -> StreamingQuery:
     """Keep a :data:`DOWNLOAD_QUEUE` table of the archive names that the landed listing pages offer and ``held`` lacks.
 
-    Each name keeps its earliest listing, so pages may come in any order and any number of times.
+    Each name keeps its earliest listing, so pages may come in any order and any number of times. New names are appended;
+    the queue is rewritten only when a page that is out of order moves an entry back in time.
     """
 
     def merge(found: DataFrame, write_id: WriteId) -> None:
-        merged = _first_listings(queue.read().unionByName(found))
-        queue.replace(merged.join(held.select("file_name"), "file_name", "left_anti"), write_id=write_id)
+        listing = F.struct("first_listed", "object_key")
+        changes = (
+            found.join(held.select("file_name"), "file_name", "left_anti")
+            .join(queue.read().select("file_name", listing.alias("queued")), "file_name", "left")
+            .where(F.isnull("queued") | (listing < F.col("queued")))
+        )
+        changes, measured = materialise_measured(changes, moved=F.count("queued"))
+        if measured["moved"]:
+            queue.replace(_first_listings(queue.read().unionByName(changes.drop("queued"))), write_id=write_id)
+        else:
+            queue.append(changes, write_id)
 
     entries = listed_archives(landing.rows(BUCKET_LISTINGS)).withColumnRenamed("fetched_at", "first_listed")
-    return landing.start(entries, merge, reduce=_first_listings)
+    return landing.start(entries, merge, prepare=_first_listings)

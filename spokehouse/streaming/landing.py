@@ -31,7 +31,7 @@ class Landing:
     """Where a streaming job's files arrive and where it saves its progress.
 
     Without an ``interval`` the job takes in what has landed and stops; started again, it resumes. With one, such as
-    ``"5 minutes"``, it keeps running. ``batch_bytes`` bounds the input of a micro-batch.
+    ``"5 minutes"``, it keeps running. ``batch_bytes`` bounds a micro-batch of rows.
     """
 
     spark: SparkSession
@@ -42,10 +42,13 @@ class Landing:
 
     def rows(self, schema: StructType) -> DataFrame:
         """The rows of the Parquet files that land."""
-        return self._reader().schema(schema).parquet(self.folder)
+        return self._reader().option("maxBytesPerTrigger", self.batch_bytes).schema(schema).parquet(self.folder)
 
     def files(self, pattern: str) -> DataFrame:
-        """The ``path``, ``size`` and ``modified_at`` of the matching files that land, in subfolders too. None is opened."""
+        """The ``path``, ``size`` and ``modified_at`` of the matching files that land, in subfolders too.
+
+        No file is opened. A batch takes all that have landed, so that the job can put them in an order of its own.
+        """
         reader = self._reader().format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
         files = reader.schema(_BINARY_FILES).load(self.folder)
         return files.selectExpr("path", "length AS size", "modificationTime AS modified_at")
@@ -55,19 +58,19 @@ class Landing:
         stream: DataFrame,
         write: Callable[[DataFrame, WriteId], object],
         *,
-        reduce: Callable[[DataFrame], DataFrame] | None = None,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start passing each micro-batch to ``write``, with an id that stays the same if the batch is replayed.
 
-        The batch, shrunk by ``reduce`` if given, is stored first. So ``write`` can read it many times, and does so in the
+        The batch, or what ``prepare`` makes of it, is stored first. So ``write`` can read it many times, and does so in the
         caller's session, with adaptive execution.
         """
 
         def handle(batch: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(self.spark):
-                rows, path = reduce(batch) if reduce else batch, scratch_path(self.spark, "batch")
+                rows, path = prepare(batch) if prepare else batch, scratch_path(self.spark, "batch")
                 rows.write.parquet(path)
                 write(self.spark.read.schema(rows.schema).parquet(path), WriteId(query_id or self.checkpoint, number))
 
@@ -81,4 +84,5 @@ class Landing:
 
     def _reader(self) -> DataStreamReader:
         paths.make_folder(self.spark, self.folder)
-        return self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        # By default Spark ignores a file that was modified a week before the newest, as one moved here may have been.
+        return self.spark.readStream.option("maxFileAge", "36500d")

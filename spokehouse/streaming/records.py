@@ -20,7 +20,7 @@ from spokehouse.operators.harmonise import with_parsed_times, with_start_feed_mo
 from spokehouse.operators.joins import Lookup
 from spokehouse.operators.merge import add_counts, upsert
 from spokehouse.plans.deliveries import rejection_reason, valid_records
-from spokehouse.plans.repair import RIDE_KEY, newest_versions
+from spokehouse.plans.repair import RIDE_KEY, RIDE_VERSION, newest_versions
 from spokehouse.schema import DATE, DELIVERED_TRIPS, FEED_MONTH, INT, LONG, MODERN_ROWS, STRING, struct
 from spokehouse.sources.table import Table, WriteId
 from spokehouse.streaming.landing import Landing
@@ -52,7 +52,7 @@ def start_rider_type_counts(landing: Landing, counts: Table) -> StreamingQuery:
         daily = batch.groupBy("trip_date", "rider_type").agg(F.count("*").alias("total_trips"))
         return daily.withColumns(period_of_time("trip_date"))
 
-    return landing.start(unseen, lambda new, write_id: add_counts(counts, new, ["total_trips"], write_id), reduce=per_day)
+    return landing.start(unseen, lambda new, write_id: add_counts(counts, new, ["total_trips"], write_id), prepare=per_day)
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def start_late_row_routing(landing: Landing, trips: DataFrame, routes: Routes) -
         routes.late.append(delivered.where(valid & late), write_id)
         routes.invalid.append(delivered.where(~valid), write_id)
 
-    return landing.start(landing.rows(MODERN_ROWS), route, reduce=judge)
+    return landing.start(landing.rows(MODERN_ROWS), route, prepare=judge)
 
 
 def start_ride_upsert(landing: Landing, rides: Table) -> StreamingQuery:
@@ -107,6 +107,6 @@ def start_ride_upsert(landing: Landing, rides: Table) -> StreamingQuery:
     """
 
     def merge(newest: DataFrame, write_id: WriteId) -> None:
-        upsert(rides, Lookup(newest, RIDE_KEY), newest_versions, write_id)
+        upsert(rides, newest, RIDE_KEY, RIDE_VERSION, write_id)
 
-    return landing.start(valid_records(landing.rows(MODERN_ROWS)), merge, reduce=newest_versions)
+    return landing.start(valid_records(landing.rows(MODERN_ROWS)), merge, prepare=newest_versions)

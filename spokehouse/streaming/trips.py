@@ -48,7 +48,7 @@ def start_station_hourly_flow(landing: Landing, flow: Table) -> StreamingQuery:
 
     events = sightings(landing.rows(TRIPS), "time").where(F.isnotnull("time"))
     events = events.select("station_id", hour_start("time").alias("hour_start"), *_EVENTS)
-    return landing.start(events, lambda new, write_id: add_counts(flow, new, _EVENTS, write_id), reduce=per_hour)
+    return landing.start(events, lambda new, write_id: add_counts(flow, new, _EVENTS, write_id), prepare=per_hour)
 
 
 def station_hourly_flow(flow: Table) -> DataFrame:

@@ -113,7 +113,7 @@ class Export:
             archive = zipfile.ZipFile(io.BytesIO(content))
             names = [name for name in archive.namelist() if name.endswith(".csv") and not name.startswith("__MACOSX/")]
             if not names:
-                return cls(key, "no_csv")
+                return cls(key, "no_csv", member_count=len(archive.namelist()))
             return cls.from_csv(key, archive.read(names[0]), member=names[0], member_count=len(archive.namelist()))
         except (zipfile.BadZipFile, zlib.error, ValueError):
             return cls(key, "bad_archive")

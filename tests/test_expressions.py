@@ -1,4 +1,7 @@
-"""The column expressions and the CSV grammar on hand-written and generated cells."""
+"""The column expressions and the CSV grammar on hand-written and generated cells.
+
+All text here, the mangled times and broken records included, is made up for the tests.
+"""
 
 import random
 from datetime import UTC, date, datetime, timedelta

@@ -1,4 +1,7 @@
-"""What the batch jobs do to stored state: running them again, stopping them midway, and large archives."""
+"""What the batch jobs do to stored state: running them again, stopping them midway, and large archives.
+
+All files here, the corrupted ones included, are made up for the tests.
+"""
 
 from datetime import datetime
 

@@ -1,4 +1,7 @@
-"""The streaming jobs across stops, replays and deliveries out of order."""
+"""The streaming jobs across stops, replays and deliveries out of order.
+
+All files and pages here, the corrupted ones included, are made up for the tests.
+"""
 
 import os
 from dataclasses import replace

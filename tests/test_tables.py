@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from spokehouse.schema import TRIPS
 from spokehouse.sources import paths
 from spokehouse.sources.archives import unpack_archives
-from spokehouse.sources.files import inside, list_files
+from spokehouse.sources.files import TaskFiles, inside, list_files
 from spokehouse.sources.scratch import materialise, scratch_path, scratch_scope
 from spokehouse.sources.table import WriteId
 from spokehouse.sources.trip_table import TripTable
-from tests.support import assert_same_rows, frame, scan_metric, trip, zipped
+from tests.support import assert_same_rows, folder_with, frame, scan_metric, trip, zipped
 
 JANUARY, FEBRUARY = 2021 * 12, 2021 * 12 + 1
 
@@ -130,15 +130,19 @@ def test_unpacking_keeps_equal_member_names_apart_and_leaves_nothing_of_a_damage
     # The damaged archive and the hostile member name are made up for the test.
     damaged = zipped("payload", compression=0).replace(b"payload", b"PAYLOAD")
     archives = {"a.zip": zipped(b"\xff one"), "sub/a.zip": zipped(b""), "up.zip": zipped(("../x.csv", "x")), "bad.zip": damaged}
-    for key, content in archives.items():
-        (tmp_path / "in" / key).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "in" / key).write_bytes(content)
     out = tmp_path / "out"
-    unpack_archives(list_files(spark, str(tmp_path / "in"), recursive=True), str(out))
+    unpack_archives(list_files(spark, folder_with(tmp_path / "in", archives), recursive=True), str(out))
     written = {str(path.relative_to(out)): path.read_bytes() for path in out.rglob("*") if path.is_file()}
     assert written == {"a.zip.csv": b"\xff one", "sub/a.zip.csv": b"", "up.zip.csv": b"x"}
 
 
+def test_a_file_is_listed_only_once_it_is_complete(spark, tmp_path):
+    with TaskFiles().create(f"file:{tmp_path}/a.csv") as stream:
+        stream.write(b"half")
+        assert list_files(spark, str(tmp_path)).isEmpty()
+    assert list_files(spark, str(tmp_path)).collect() == [("a.csv", f"file:{tmp_path}/a.csv", 4)]
+
+
 @pytest.mark.parametrize("name", ["../x", "/x", "a/../../x", "a//b", ""])
 def test_names_cannot_lead_out_of_their_folder(name):
     with pytest.raises(ValueError):
