@@ -10,8 +10,8 @@ from spokehouse.functions import column, reused
 MAIN_RIDER_TYPES = ("casual", "member")
 
 # Every character with the Unicode White_Space property. Spark's plain trim removes only U+0020.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(
+    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 

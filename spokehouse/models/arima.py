@@ -108,7 +108,9 @@ class Fitter:
             coefficients, variances = self._autoregressions(power, self._inverse_gains(points))
             best = variances.argmin(axis=1)
             starts = points[best]
-        return [_Arma(variances[p, best[p]], coefficients[p][best[p]], ma) for p, ma in enumerate(_ma_coefficients(starts))]
+        return [
+            _Arma(variances[p, best[p]], coefficients[p][best[p]], ma) for p, ma in enumerate(_ma_coefficients(starts))
+        ]
 
     def _choose_arma(self, errors: np.ndarray) -> _Arma:
         """The ARMA model of least BIC."""

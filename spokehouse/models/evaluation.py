@@ -24,7 +24,9 @@ def backtest(name: str, predictions: DataFrame) -> Backtest:
     """Measure and log how far ``predicted_trips`` and ``baseline_trips`` are from ``actual_trips``."""
     errors = {kind: F.avg(F.abs(F.col(f"{kind}_trips") - F.col("actual_trips"))) for kind in ("predicted", "baseline")}
     predictions, measured = materialise_measured(predictions, **errors)
-    log.info("%s: mean absolute error %s, against %s for the baseline", name, measured["predicted"], measured["baseline"])
+    log.info(
+        "%s: mean absolute error %s, against %s for the baseline", name, measured["predicted"], measured["baseline"]
+    )
     return Backtest(predictions, measured["predicted"], measured["baseline"])
 
 

@@ -31,11 +31,13 @@ def _network_forecast(totals: dict[int, int], test_year: int) -> list[float]:
 
 
 def _month_weights(totals: dict[int, int], start: int) -> pa.Table:
-    """Per month ``index``: its ``weight``, and the network's weighted departures ``since`` and plain ones ``after`` it."""
+    """Per month ``index``: its ``weight``, all weighted departures ``since`` it, and all plain ones ``after`` it."""
     index = np.array(sorted(totals, reverse=True), np.int32)
     trips = np.array([totals[month] for month in index], np.int64)
     weight = _MONTHLY_DECAY ** (start - 1 - index)
-    return pa.table({"index": index, "weight": weight, "since": np.cumsum(weight * trips), "after": trips.cumsum() - trips})
+    return pa.table(
+        {"index": index, "weight": weight, "since": np.cumsum(weight * trips), "after": trips.cumsum() - trips}
+    )
 
 
 def _poisson_median(mean: Column) -> Column:
@@ -46,9 +48,9 @@ def _poisson_median(mean: Column) -> Column:
 def station_demand_forecast(trips: DataFrame, test_year: int) -> Backtest:
     """Predict each month of ``test_year`` for the stations in use the year before, from the trips that start earlier.
 
-    One station's months are too noisy to show season and growth, so those come from the whole network. A station adds its
-    share of the network since it opened, recent months counting most. The predictions have ``station_id``, ``month``,
-    ``actual_trips``, ``predicted_trips`` and ``baseline_trips``, the same month a year earlier.
+    One station's months are too noisy to show season and growth, so those come from the whole network. A station adds
+    its share of the network since it opened, recent months counting most. The predictions have ``station_id``,
+    ``month``, ``actual_trips``, ``predicted_trips`` and ``baseline_trips``, the same month a year earlier.
     """
     counts = materialise(
         trips.where(F.isnotnull("start_station_id") & F.isnotnull("started_at"))
@@ -77,7 +79,8 @@ def station_demand_forecast(trips: DataFrame, test_year: int) -> Backtest:
     )
     share = F.when(F.col("share") * F.col("after_last") < _CLOSED_AFTER, F.col("share")).otherwise(0.0)
     place = F.col("place")
-    predictions = stations.select("*", F.posexplode(F.lit(_network_forecast(totals, test_year))).alias("place", "network")).select(
+    network = F.lit(_network_forecast(totals, test_year))
+    predictions = stations.select("*", F.posexplode(network).alias("place", "network")).select(
         "station_id",
         (place + 1).alias("month"),
         F.col("actual")[place].alias("actual_trips"),
@@ -90,8 +93,8 @@ def station_demand_forecast(trips: DataFrame, test_year: int) -> Backtest:
 def monthly_ridership_forecast(trips: DataFrame, since_year: int = 2022, min_months: int = 24) -> DataFrame:
     """Each feed's trips in the twelve months after its latest, for feeds with enough months to show every season.
 
-    The logarithm of a month's trips is fitted as a constant for the month number plus one slope over time. Least squares
-    has a closed form here: the slope is that of the deviations from each month number's own means.
+    The logarithm of a month's trips is fitted as a constant for the month number plus one slope over time. Least
+    squares has a closed form here: the slope is that of the deviations from each month number's own means.
     """
     x, y = F.col("x"), F.col("y")
     by_month_number = (
@@ -116,7 +119,8 @@ def monthly_ridership_forecast(trips: DataFrame, since_year: int = 2022, min_mon
             "next": F.max("latest").over(feed) + 1,
         }
     )
-    ahead = fitted.where("qualifies").withColumn("month_index", F.col("next") + F.pmod(F.col("month") - 1 - F.col("next"), 12))
+    next_occurrence = F.col("next") + F.pmod(F.col("month") - 1 - F.col("next"), 12)
+    ahead = fitted.where("qualifies").withColumn("month_index", next_occurrence)
     return ahead.withColumns(period_of_index()).select(
         "feed",
         "year",

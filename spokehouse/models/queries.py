@@ -28,7 +28,8 @@ def monthly_ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_arimax_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ARIMA model with weather covariates per station, with two weeks of forecasts and intervals."""
-    return station_arimax.station_arimax_models(read_trips(spark, data_dir), read_table(spark, data_dir, "daily_weather"))
+    weather = read_table(spark, data_dir, "daily_weather")
+    return station_arimax.station_arimax_models(read_trips(spark, data_dir), weather)
 
 
 def rider_type_classifier(spark: SparkSession, data_dir: str, test_year: int = TEST_YEAR) -> DataFrame:

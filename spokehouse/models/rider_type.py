@@ -62,7 +62,9 @@ def _count_values(training: DataFrame) -> tuple[dict[str, Lookup], int, int]:
     return tables, (sums["seen"] or 0) // len(FEATURES), (sums["casual"] or 0) // len(FEATURES)
 
 
-def _with_evidence(rides: DataFrame, counts: dict[str, Lookup], casual_share: float, *, leave_own_out: bool) -> DataFrame:
+def _with_evidence(
+    rides: DataFrame, counts: dict[str, Lookup], casual_share: float, *, leave_own_out: bool
+) -> DataFrame:
     """Add each feature's shift of the log-odds. In training, a ride's own label is taken out of its counts."""
     casual, seen = ("casual - is_casual", "seen - 1") if leave_own_out else ("zeroifnull(casual)", "zeroifnull(seen)")
     casual_evidence = f"({casual}) / {casual_share!r}D + {_PRIOR_RIDES}"
@@ -99,8 +101,8 @@ def _score(training: DataFrame, rides: DataFrame) -> DataFrame:
 def rider_type_classifier(trips: DataFrame, test_year: int) -> RiderTypeEstimates:
     """Learn from the labelled rides stored before ``test_year`` and score all other rides that have both times.
 
-    The rides come with ``actual_type`` (member, casual or null) and ``casual_probability``. No scored ride takes part in
-    training, and neither its label nor its id is a feature.
+    The rides come with ``actual_type`` (member, casual or null) and ``casual_probability``. No scored ride takes part
+    in training, and neither its label nor its id is a feature.
     """
     label = rider_type()
     rides = trips.where(has_both_times()).withColumns(
@@ -108,8 +110,12 @@ def rider_type_classifier(trips: DataFrame, test_year: int) -> RiderTypeEstimate
     )
     is_casual = F.col("actual_type") == "casual"
     learned_from = F.isnotnull("actual_type") & (F.col("year") < test_year)
-    scored = _score(rides.where(learned_from).withColumn("is_casual", is_casual.cast("int")), rides.where(~learned_from))
-    scored = materialise(scored.select("feed", "ride_id", "started_at", "ended_at", "actual_type", "casual_probability"))
+    scored = _score(
+        rides.where(learned_from).withColumn("is_casual", is_casual.cast("int")), rides.where(~learned_from)
+    )
+    scored = materialise(
+        scored.select("feed", "ride_id", "started_at", "ended_at", "actual_type", "casual_probability")
+    )
     auc = area_under_roc(scored, "casual_probability", is_casual)
     log.info("rider type: area under the ROC curve %s on the held-out labels", auc)
     return RiderTypeEstimates(scored, auc)

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from spokehouse.models.arima import Fitter
 from spokehouse.models.weather import complete_weather
+from spokehouse.operators.series import in_calendar_order
 from spokehouse.schema import DOUBLE, INT, STRING, struct
 from spokehouse.sources.scratch import materialise_measured
 
@@ -41,7 +42,7 @@ _MODELS = struct(
 
 
 def _fit_stations(series: DataFrame, covariates: np.ndarray, horizon: int) -> DataFrame:
-    """Fit each row's ``days`` with departures. The covariates have one row per day, so they can go to every task."""
+    """Fit each station's ``departures`` per ``day``. The calendar bounds both a series and the shared covariates."""
     spark, span = series.sparkSession, len(covariates) - horizon
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,9 +57,13 @@ def _fit_stations(series: DataFrame, covariates: np.ndarray, horizon: int) -> Da
 
     # Fitting costs far more per byte than adaptive execution assumes, so the number of tasks is set here.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return series.repartition(tasks, "station_id").groupBy("station_id").agg(
-        F.collect_list(F.struct("day", "departures")).alias("days")
-    ).select("station_id", "days.day", "days.departures").mapInPandas(fit, _MODELS)
+    return (
+        series.repartition(tasks, "station_id")
+        .groupBy("station_id")
+        .agg(F.collect_list(F.struct("day", "departures")).alias("days"))
+        .select("station_id", "days.day", "days.departures")
+        .mapInPandas(fit, _MODELS)
+    )
 
 
 def station_arimax_models(
@@ -66,10 +71,11 @@ def station_arimax_models(
 ) -> DataFrame:
     """Fit each station's daily departures and forecast ``horizon`` days, with one row per station and forecast day.
 
-    A series runs from the station's first departure to ``last_day``, within the span of the weather table; by default it
-    ends with the last trip in that span. Days without readings, future ones included, get their month's mean weather.
-    Differencing (``d``) is chosen by the KPSS test and the orders ``p`` and ``q`` by BIC. Each row has the model's
-    coefficients, and ``lower_trips`` and ``upper_trips`` enclose the day's departures with probability ``coverage``.
+    A series runs from the station's first departure to ``last_day``, within the span of the weather table; by default
+    it ends with the last trip in that span. Days without readings, future ones included, get their month's mean
+    weather. Differencing (``d``) is chosen by the KPSS test and the orders ``p`` and ``q`` by BIC. Each row has the
+    model's coefficients, and ``lower_trips`` and ``upper_trips`` enclose the day's departures with probability
+    ``coverage``.
     """
     if horizon < 1:
         raise ValueError("the horizon is at least one day")
@@ -88,12 +94,14 @@ def station_arimax_models(
     last_day = last_day or epoch + timedelta(measured["last"] or 0)
 
     days = complete_weather(weather, first_day, last_day + timedelta(horizon), known_until=last_day)
-    covariates = days.selectExpr("trip_date", *COVARIATES.values()).toArrow().sort_by("trip_date").drop_columns("trip_date")
+    covariates = in_calendar_order(days, "trip_date").selectExpr(*COVARIATES.values()).toArrow()
     series = counts.withColumn("day", F.col("day") - (first_day - epoch).days)
     models = _fit_stations(series, np.column_stack(covariates.columns), horizon)
 
     margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.col("standard_error")[F.col("step")]
-    bounds = {"forecast_trips": F.col("mean"), "lower_trips": F.col("mean") - margin, "upper_trips": F.col("mean") + margin}
+    bounds = {
+        "forecast_trips": F.col("mean"), "lower_trips": F.col("mean") - margin, "upper_trips": F.col("mean") + margin
+    }
     return models.select("*", F.posexplode("forecast").alias("step", "mean")).select(
         "station_id",
         F.date_add(F.lit(last_day), F.col("step") + 1).alias("forecast_date"),
@@ -103,7 +111,8 @@ def station_arimax_models(
         F.size("ma").alias("q"),
         "ar",
         "ma",
-        *(F.col("beta")[place].alias(name) for place, name in enumerate(["intercept", *(f"coef_{name}" for name in COVARIATES)])),
+        F.col("beta")[0].alias("intercept"),
+        *(F.col("beta")[place].alias(f"coef_{name}") for place, name in enumerate(COVARIATES, start=1)),
         "sigma2",
         "bic",
         "fitted_days",

@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
-In each pass every task merges the nodes that its share of the edges connects, and each node follows the leader of lowest
-random priority that it met. The graph shrinks by a constant factor per pass, so the number of passes grows with the
-logarithm of its size, not with the length of its chains (Boegeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+In each pass every task merges the nodes that its share of the edges connects, and each node follows the leader of
+lowest random priority that it met. The graph shrinks by a constant factor per pass, so the number of passes grows with
+the logarithm of its size, not with the length of its chains (Boegeholz, Brand and Todor, "In-database connected
+component analysis", 2020).
 """
 
 from __future__ import annotations
@@ -64,7 +64,8 @@ def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> Lookup:
         .withColumns({f"priority_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
         .mapInPandas(local_leaders, struct(node=node_type, priority=LONG, leader=node_type))
     )
-    return Lookup(proposals.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader")), ["node"])
+    lowest = F.min(F.struct("priority", "leader"))
+    return Lookup(proposals.groupBy("node").agg(lowest["leader"].alias("leader")), ["node"])
 
 
 def _follow(step: Lookup, rows: DataFrame, name: str) -> DataFrame:

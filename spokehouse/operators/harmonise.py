@@ -31,7 +31,7 @@ _CELL_PARSERS = {
 
 
 def synthetic_ride_id(position: Column | str) -> Column:
-    """The id of a ride from an export without ids: its zero-based position in the file. It isn't unique across files."""
+    """The id of a ride from an export without ids: its zero-based position, unique only within its file."""
     return F.concat(F.lit(SYNTHETIC_ID_PREFIX), position)
 
 

@@ -48,8 +48,8 @@ def kmeans(
         for cluster, size, centre in assigned.groupBy("cluster_id").agg(F.count("*"), mean).collect():
             moved[cluster], sizes[cluster] = centre, size
         if refill_empty and 0 in sizes:
-            farthest = assigned.where(F.col("distance") > 0).orderBy(F.desc("distance"), *features).select(*features).first()
-            if farthest:
+            off_centre = assigned.where(F.col("distance") > 0).orderBy(F.desc("distance"), *features)
+            if farthest := off_centre.select(*features).first():
                 moved[sizes.index(0)] = list(farthest)
         if moved == centres:
             break

@@ -25,8 +25,8 @@ def upsert(
 ) -> DataFrame:
     """Put each change in the place of all stored rows with its key, wherever they are stored; return the replaced keys.
 
-    ``changes`` has one row per key and is read several times. With ``version`` columns, a change is ignored unless it is
-    newer than the stored row. Only months that lose a row are rewritten: the others just gain files.
+    ``changes`` has one row per key and is read several times. With ``version`` columns, a change is ignored unless it
+    is newer than the stored row. Only months that lose a row are rewritten: the others just gain files.
     """
     row_version = F.struct(*version) if version else F.lit(None).cast("int")
     offers = Lookup(changes.select(*keys, row_version.alias("offered")), keys)
@@ -39,7 +39,8 @@ def upsert(
     rows = changes.join(met.where("NOT outdated"), keys, "left_anti") if measured["ignored"] else changes
     replaced = met.where("outdated").select(keys).distinct()
     if measured["months"]:
-        rows = Lookup(replaced, keys).exclude(table.read(measured["months"])).unionByName(rows, allowMissingColumns=True)
+        survivors = Lookup(replaced, keys).exclude(table.read(measured["months"]))
+        rows = survivors.unionByName(rows, allowMissingColumns=True)
     table.replace(rows, measured["months"], write_id)
     return replaced
 

@@ -1,8 +1,8 @@
 """The nearest site to each point within a radius: exact, anywhere on the globe, however densely the sites stand.
 
-Space is cut into cubes, and a cube lists the sites that can be the nearest to a point in it. Where that list is long the
-cube is cut again, and each part drops the sites that lose to one rival all over the part (the filtering test of Kanungo
-et al., "An efficient k-means clustering algorithm", 2002). So a point is compared with a handful of sites only.
+Space is cut into cubes, and a cube lists the sites that can be the nearest to a point in it. Where that list is long
+the cube is cut again, and each part drops the sites that lose to one rival all over the part (the filtering test of
+Kanungo et al., "An efficient k-means clustering algorithm", 2002). So a point is compared with a handful of sites only.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _cube(lat: str, lng: str, side: float) -> dict[str, Column]:
 
 
 def _cubes_in_reach(sites: DataFrame, radius_m: float, side: float) -> DataFrame:
-    """Each ``site`` with every cube that comes within the radius of it. Of sites at one spot, only the lowest id can win."""
+    """Each ``site`` with every cube in its reach. Of several sites at one spot, only the lowest id can win."""
     position = (value.alias(axis) for axis, value in zip(_AXES, cartesian_m("lat", "lng")))
     spots = sites.groupBy("lat", "lng").agg(F.min("site_id").alias("id"))
     candidates = spots.select(F.struct("id", "lat", "lng", *position).alias("site"))

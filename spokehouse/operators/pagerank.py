@@ -1,9 +1,9 @@
 """Weighted PageRank with a guaranteed relative error for every node.
 
 With A the damped transition matrix, the scores are proportional to the solution of x = 1 + Ax, which needs no special
-treatment of nodes without edges. If no entry of the residual 1 + Ax - x exceeds e, no entry of x is off by more than the
-share e. Each cycle pushes the residual along the edges a few times and then takes the combination of those pushes that
-leaves the least of it (reduced rank extrapolation), which needs far fewer shuffles than plain power iteration.
+treatment of nodes without edges. If no entry of the residual 1 + Ax - x exceeds e, no entry of x is off by more than
+the share e. Each cycle pushes the residual along the edges a few times and then takes the combination of those pushes
+that leaves the least of it (reduced rank extrapolation), which needs far fewer shuffles than plain power iteration.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def _combination(weights: np.ndarray) -> Column:
 
 
 def _with_terms(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the further terms, each A times the one before. A node's ``stay`` link to itself carries its columns along."""
+    """Add the further terms, each A times the one before. A node's ``stay`` link carries its columns along."""
     query = "SELECT * FROM {state}"
     for push in range(1, len(_TERMS)):
         carried = ", ".join(f"max({name}) FILTER (WHERE stay) AS {name}" for name in ["slices", "x", *_TERMS[:push]])

@@ -1,6 +1,6 @@
 """Point-in-polygon as an equi-join on grid cells, with longitude and latitude taken as plane coordinates.
 
-A cell lists the zones that may hold its points, each with only those edges that a ray going east from the cell can meet.
+A cell lists the zones that may hold its points, each with only the edges that an eastward ray from it can meet.
 """
 
 from __future__ import annotations

@@ -49,7 +49,7 @@ def with_dense_position(rows: DataFrame, group: str, number: str, name: str) ->
 def exact_percentiles(
     rows: DataFrame, groups: list[str], value: str, percents: dict[str, int], bucket_width: float
 ) -> DataFrame:
-    """Per group, its ``row_count`` n and, under each name in ``percents``, the value at position ceil(n * percent / 100).
+    """Per group, its ``row_count`` n and, for each of ``percents``, the value at position ceil(n * percent / 100).
 
     Rows are reduced to counts per value and those to counts per bucket. The buckets show where each position falls, and
     only the values of those few buckets are put in order. Rows with a null value or group are left out.

@@ -1,7 +1,7 @@
 """The bulk loader: a folder of monthly archives into the trips table, each feed-month once.
 
-It trusts names. Headers must match exactly, and every record is stored under the month in its archive's name, which lets
-the loader skip a month that the table holds without opening its archive.
+It trusts names. Headers must match exactly, and every record is stored under the month in its archive's name, which
+lets the loader skip a month that the table holds without opening its archive.
 """
 
 from __future__ import annotations

@@ -73,8 +73,8 @@ def clean_timestamps(legacy_rows: DataFrame, modern_rows: DataFrame) -> DataFram
 def stated_duration_audit(legacy_rows: DataFrame, tolerance_sec: float = 1) -> DataFrame:
     """Per legacy file, how the ``duration`` that loading discards compares with the one recomputed from the times.
 
-    Each row with two valid times is ``unstated`` (no whole number), ``agreeing``, ``clock_changed`` (an hour apart, as a
-    ride over a daylight-saving change is) or ``contradicting``.
+    Each row with two valid times is ``unstated`` (no whole number), ``agreeing``, ``clock_changed`` (an hour apart, as
+    a ride over a daylight-saving change is) or ``contradicting``.
     """
     timed = with_parsed_times(legacy_rows.withColumnsRenamed({"start_date": "started_at", "end_date": "ended_at"}))
     stated = F.when(F.col("duration").rlike(r"^-?\d+\z"), F.col("duration")).try_cast("double")
@@ -104,8 +104,11 @@ def rejection_reason() -> Column:
 
 
 def quarantine_invalid_rows(legacy_rows: DataFrame, modern_rows: DataFrame, accepted: Table, quarantine: Table) -> None:
-    """Append each row to exactly one of two tables: typed to ``accepted``, or raw and with the reason to a
-    :data:`QUARANTINE` table, from where it can be mended."""
+    """Append each row to exactly one of two tables.
+
+    Rows with two valid times go to ``accepted``, typed. The others go to a :data:`QUARANTINE` table with their raw
+    cells and the reason, so that they can be mended.
+    """
     rejected = _delivered_times(legacy_rows, modern_rows).where(~has_both_times())
     quarantine.append(rejected.withColumn("reason", rejection_reason()))
     accepted.append(valid_records(unify_legacy(legacy_rows).unionByName(modern_rows)))

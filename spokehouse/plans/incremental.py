@@ -32,9 +32,9 @@ MONTH_REPORT = struct(object_key=STRING, year=INT, month=INT, status=STRING, row
 def incremental_ingest(offered: DataFrame, store: DataFrame, downloads: DownloadFolder, table: TripTable) -> DataFrame:
     """Fetch and load the ``object_key`` values on offer whose names aren't held yet, and return a :data:`MONTH_REPORT`.
 
-    ``store`` is the file frame to fetch from. Where several archives have rows of a new feed-month, the one named for it
-    wins, then the lowest key, so that a few stray rows don't shut out the real export. Files are recorded as held only
-    after their rows are published: a run that stops in between is simply run again.
+    ``store`` is the file frame to fetch from. Where several archives have rows of a new feed-month, the one named for
+    it wins, then the lowest key, so that a few stray rows don't shut out the real export. Files are recorded as held
+    only after their rows are published: a run that stops in between is simply run again.
     """
     wanted = Lookup(pending_archives(offered, downloads.create().held()).drop("key_count"), ["object_key"])
     fetched = downloads.fetch(wanted, store)
@@ -57,7 +57,9 @@ def decide_months(
     """
     groups = staged.groups.withColumnRenamed("source_file", "object_key")
     offers = groups.where(F.isnull("fault") & F.isnotnull("year")).join(archives, "object_key")
-    claims = claim_months(offers.withColumn("feed", feed_of("object_key")), table.feed_months(staged.months), precedence)
+    claims = claim_months(
+        offers.withColumn("feed", feed_of("object_key")), table.feed_months(staged.months), precedence
+    )
 
     totals = staged.file_totals().withColumnRenamed("source_file", "object_key")
     reason = F.when(F.isnull("valid_rows"), NOT_FOUND).otherwise(F.coalesce("fault", F.lit(NO_ROWS)))
@@ -71,7 +73,9 @@ def decide_months(
 
 def append_months(staged: StagedFiles, chosen: DataFrame, table: TripTable, write_id: WriteId | None = None) -> int:
     """Append the staged records of the chosen ``object_key``, ``year`` and ``month`` values, all or none."""
-    chosen = chosen.select(F.col("object_key").alias("source_file"), "year", "month", feed_of("object_key").alias("feed"))
+    chosen = chosen.select(
+        F.col("object_key").alias("source_file"), "year", "month", feed_of("object_key").alias("feed")
+    )
     months = Lookup(chosen, ["source_file", "year", "month"])
     if not months.row_count:
         return 0

@@ -37,14 +37,16 @@ def replace_reissued_months(modern_rows: DataFrame, table: TripTable) -> DataFra
         .withColumns(named_feed_month("source_file"))
         .where(F.isnotnull("year"))
     )
-    winners = Lookup(latest_per_key(files, FEED_MONTH, ["received_at", "source_file"]).drop("received_at"), ["source_file"])
+    newest = latest_per_key(files, FEED_MONTH, ["received_at", "source_file"])
+    winners = Lookup(newest.drop("received_at"), ["source_file"])
     months = months_of(winners.table)
     before = table.read(months)
     other_feeds = Lookup(winners.table.select(FEED_MONTH), FEED_MONTH).exclude(before)
     reissued = type_records(winners.match(modern_rows)).where(has_both_times()).select(*TRIP_COLUMNS, "source_file")
     table.replace(other_feeds.unionByName(reissued, allowMissingColumns=True), months)
 
-    changed = winners.table.join(before.groupBy(FEED_MONTH).agg(F.count("*").alias("replaced_rows")), FEED_MONTH, "left")
+    replaced = before.groupBy(FEED_MONTH).agg(F.count("*").alias("replaced_rows"))
+    changed = winners.table.join(replaced, FEED_MONTH, "left")
     after = table.read().groupBy(FEED_MONTH).agg(F.count("*").alias("rows_after"))
     kept = F.isnull("source_file")
     return after.join(changed, FEED_MONTH, "left").select(
@@ -76,8 +78,8 @@ def deduplicate_trips(trips: DataFrame) -> DataFrame:
     """One row per ride, with the number of ``copies`` that were stored.
 
     A real id identifies a ride within its feed, and the copy with the earliest stored month and the latest end is kept;
-    remaining ties go to the least values, nulls last. Synthetic ids start anew in each file, so rides with such an id, or
-    with none, are the same only if every column is.
+    remaining ties go to the least values, nulls last. Synthetic ids start anew in each file, so rides with such an id,
+    or with none, are the same only if every column is.
     """
     has_real_id = F.isnotnull("ride_id") & ~F.col("ride_id").startswith(SYNTHETIC_ID_PREFIX)
     copies = F.count("*").alias("copies")

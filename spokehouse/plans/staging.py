@@ -23,8 +23,9 @@ from spokehouse.sources.scratch import materialise, materialise_measured, tempor
 class StagedFiles:
     """Decoded files that wait for a loader's decision.
 
-    ``records`` are the typed records with two valid times, with ``source_file`` and ``row_index``. A fault can show late
-    in a file, so they still include records of faulty files; loaders keep only those of the files that they choose.
+    ``records`` are the typed records with two valid times, with ``source_file`` and ``row_index``. A fault can show
+    late in a file, so they still include records of faulty files; loaders keep only those of the files that they
+    choose.
 
     ``groups`` has, per ``source_file``, its ``fault`` and the ``row_count`` of each ``year`` and ``month`` in which its
     records start. Records without two valid times are counted under a null year and month. ``months`` lists the month

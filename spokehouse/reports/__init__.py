@@ -1 +1 @@
-"""Reports on a DataFrame of trips. Repeated rows count each time, and a month is the stored one unless said otherwise."""
+"""Reports on trips. Repeated rows count each time, and a month is the stored one unless said otherwise."""

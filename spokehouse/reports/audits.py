@@ -46,14 +46,13 @@ def column_completeness(trips: DataFrame) -> DataFrame:
     The cells are stacked with one slot per type and counted by value first, so a frequent value or a busy year never
     ends up in one task.
     """
-    slots = {kind: f"{kind}_value" for kind in dict.fromkeys(each.dataType.simpleString() for each in RECORD)}
-    cells = [
-        ", ".join([f"'{each.name}'", *(each.name if kind == each.dataType.simpleString() else "NULL" for kind in slots)])
-        for each in RECORD
-    ]
-    stack = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, {', '.join(slots.values())})"
-    values = trips.selectExpr("year", stack).groupBy("year", "column_name", *slots.values()).count()
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
+    slots = list(dict.fromkeys(each.dataType.typeName() for each in RECORD))
+    cells = []
+    for each in RECORD:
+        cells += [f"'{each.name}'", *(each.name if slot == each.dataType.typeName() else "NULL" for slot in slots)]
+    stack = f"stack({len(RECORD)}, {', '.join(cells)}) AS (column_name, {', '.join(slots)})"
+    values = trips.selectExpr("year", stack).groupBy("year", "column_name", *slots).count()
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
     rows, null_rows = F.sum("count"), F.sum(F.when(is_null, F.col("count")).otherwise(0))
     return values.groupBy("year", "column_name").agg(
         rows.alias("total_trips"),

@@ -34,7 +34,13 @@ class Chart:
 CHARTS = {
     "monthly_bars": Chart(
         struct(
-            _MONTH, total_trips=LONG, series_position=INT, year_tick=STRING, season=STRING, colour=STRING, legend_rank=INT
+            _MONTH,
+            total_trips=LONG,
+            series_position=INT,
+            year_tick=STRING,
+            season=STRING,
+            colour=STRING,
+            legend_rank=INT,
         ),
         y="total_trips",
         series="season",

@@ -19,7 +19,7 @@ def daily_series(trips: DataFrame, key: str) -> DataFrame:
 
 
 def with_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add the readings of each ``trip_date``. The weather has one row per date, so the calendar bounds its broadcast."""
+    """Add the readings of each ``trip_date``. With one row per date, the calendar bounds the broadcast."""
     return days.join(F.broadcast(weather.withColumnRenamed("weather_date", "trip_date")), "trip_date", "left")
 
 

@@ -34,7 +34,9 @@ def season_means(totals: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
         inside = F.col("start_month").isin(*months)
         mean = F.try_divide(F.sum(F.when(inside, F.col("band_us"))), F.sum(F.when(inside, F.col("band_trips"))))
         rows.append(
-            F.struct(F.lit(name).alias("season"), F.lit(rank).alias("season_rank"), seconds(mean).alias("avg_duration_sec"))
+            F.struct(
+                F.lit(name).alias("season"), F.lit(rank).alias("season_rank"), seconds(mean).alias("avg_duration_sec")
+            )
         )
     means = totals.agg(F.array(*rows).alias("seasons"))
     in_minutes = F.col("avg_duration_sec") / 60
@@ -83,7 +85,9 @@ def duration_band_audit(trips: DataFrame, band: DurationBand = DEFAULT_BAND) ->
     return in_calendar_order(audit, "year", "month")
 
 
-def duration_trend(trips: DataFrame, since: datetime = datetime(2022, 1, 1), band: DurationBand = DEFAULT_BAND) -> DataFrame:
+def duration_trend(
+    trips: DataFrame, since: datetime = datetime(2022, 1, 1), band: DurationBand = DEFAULT_BAND
+) -> DataFrame:
     """The least-squares line of duration in minutes on start time in years from ``since``, per main rider type."""
     origin = wall_clock(since)
     points = trips.where(F.col("started_at") >= origin).select(

@@ -28,14 +28,16 @@ def _labelled(trips: DataFrame) -> DataFrame:
 
 def rider_type_by_month(trips: DataFrame) -> DataFrame:
     """Trips per month and rider type, in time order."""
-    return _labelled(trips).groupBy("year", "month", "rider_type").agg(total_trips()).orderBy("year", "month", "rider_type")
+    counts = _labelled(trips).groupBy("year", "month", "rider_type").agg(total_trips())
+    return counts.orderBy("year", "month", "rider_type")
 
 
 def rider_type_pivot(trips: DataFrame, rider_types: Sequence[str] = MAIN_RIDER_TYPES) -> DataFrame:
     """Monthly trips with a column for each of ``rider_types`` and one for all others. A cell without trips is null."""
     kind = F.col("rider_type")
     cells = {**{name: kind == name for name in rider_types}, "other_types": ~kind.isin(*rider_types)}
-    wide = _labelled(trips).groupBy("year", "month").agg(*(F.sum(F.when(own, 1)).alias(name) for name, own in cells.items()))
+    counts = (F.sum(F.when(belongs, 1)).alias(name) for name, belongs in cells.items())
+    wide = _labelled(trips).groupBy("year", "month").agg(*counts)
     return in_calendar_order(wide.select(month_start().alias("year_month"), "*").drop("year", "month"), "year_month")
 
 
@@ -53,7 +55,7 @@ def rider_mix_by_year(trips: DataFrame) -> DataFrame:
 
 
 def rider_seasonality(trips: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
-    """Each rider type's mean month in a season against its mean month overall, and its best season against its worst."""
+    """Each rider type's mean month in a season against its overall one, and its best season against its worst."""
     by_season = (
         rider_type_by_month(trips)
         .groupBy("rider_type", season("month", seasons).alias("season"))
@@ -87,4 +89,6 @@ def weekday_weekend_profile(trips: DataFrame, band: DurationBand = DEFAULT_BAND)
     weekend_days = weekend_days_in_year("start_year")
     days = F.when(F.col("day_type") == "weekend", weekend_days).otherwise(days_in_year("start_year") - weekend_days)
     per_day = (F.col("total_trips") / days).alias("trips_per_day")
-    return groups.select("start_year", "day_type", "start_hour", "rider_type", "total_trips", per_day, "avg_duration_min")
+    return groups.select(
+        "start_year", "day_type", "start_hour", "rider_type", "total_trips", per_day, "avg_duration_min"
+    )

@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.labels import MAIN_RIDER_TYPES, rider_type
-from spokehouse.functions.periods import SEASONS, Seasons, month_index, month_label, month_start, period_of_index, season
+from spokehouse.functions.periods import (
+    SEASONS,
+    Seasons,
+    month_index,
+    month_label,
+    month_start,
+    period_of_index,
+    season,
+)
 from spokehouse.functions.times import DEFAULT_BAND, DurationBand, minutes
 from spokehouse.operators.series import fill_gaps, in_calendar_order
 
@@ -52,7 +60,9 @@ def monthly_series_annotations(
     return annotate_months(monthly_counts(trips), seasons, colours)
 
 
-def annotate_months(counts: DataFrame, seasons: Seasons = SEASONS, colours: Mapping[str, str] = SEASON_COLOURS) -> DataFrame:
+def annotate_months(
+    counts: DataFrame, seasons: Seasons = SEASONS, colours: Mapping[str, str] = SEASON_COLOURS
+) -> DataFrame:
     """:func:`monthly_series_annotations` from monthly counts. The windows see one row per month."""
     colour_of = F.map_from_arrays(F.lit(list(colours)), F.lit(list(colours.values())))
     series = counts.withColumns(
@@ -115,7 +125,9 @@ def season_peaks_by_year(trips: DataFrame, seasons: Seasons = SEASONS) -> DataFr
     )
 
 
-def period_comparison(trips: DataFrame, first_day: date, last_day: date, band: DurationBand = DEFAULT_BAND) -> DataFrame:
+def period_comparison(
+    trips: DataFrame, first_day: date, last_day: date, band: DurationBand = DEFAULT_BAND
+) -> DataFrame:
     """Volume, duration and casual share of the trips that start before, during and after a range of whole days."""
     day = F.col("started_at").cast("date")
     phase = F.when(day < first_day, "before").when(day <= last_day, "during").otherwise("after")
@@ -146,7 +158,9 @@ def ridership_rollup(trips: DataFrame, band: DurationBand = DEFAULT_BAND, season
     """
     dimensions = ["year", "season", "rider_type"]
     finest = (
-        trips.withColumns({"season": season("month", seasons), "rider_type": rider_type(), "band_us": band.duration_us()})
+        trips.withColumns(
+            {"season": season("month", seasons), "rider_type": rider_type(), "band_us": band.duration_us()}
+        )
         .groupBy(dimensions)
         .agg(F.count("*").alias("trips"), F.count("band_us").alias("band_trips"), F.sum("band_us").alias("band_us"))
     )
@@ -158,7 +172,9 @@ def ridership_rollup(trips: DataFrame, band: DurationBand = DEFAULT_BAND, season
     return cube.select("rolled_up", *dimensions, "total_trips", "avg_duration_min")
 
 
-def recovery_against_baseline(trips: DataFrame, baseline_year: int = 2019, band: DurationBand = DEFAULT_BAND) -> DataFrame:
+def recovery_against_baseline(
+    trips: DataFrame, baseline_year: int = 2019, band: DurationBand = DEFAULT_BAND
+) -> DataFrame:
     """Volume and duration of members and casual riders in each later month, against that month of the baseline year."""
     months = (
         trips.withColumn("rider_type", rider_type())

@@ -51,7 +51,9 @@ class Archive:
         except _DAMAGE as error:
             raise FileFault(BAD_ARCHIVE) from error
         members = self._zip.infolist()
-        csvs = (each for each in members if each.filename.endswith(".csv") and not each.filename.startswith("__MACOSX/"))
+        csvs = (
+            each for each in members if each.filename.endswith(".csv") and not each.filename.startswith("__MACOSX/")
+        )
         self._csv = next(csvs, None)
         self.member_count = len(members)
         self.csv_name = self._csv.filename if self._csv else None

@@ -53,4 +53,6 @@ class DownloadFolder:
     def record(self, fetched: DataFrame) -> None:
         """Enter fetched files in the register."""
         if not fetched.isEmpty():
-            self._register.append(fetched.withColumns({"downloaded_at": F.localtimestamp(), "size_bytes": F.col("size")}))
+            self._register.append(
+                fetched.withColumns({"downloaded_at": F.localtimestamp(), "size_bytes": F.col("size")})
+            )

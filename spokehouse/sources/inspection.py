@@ -34,7 +34,9 @@ def scan_archive_records(archives: DataFrame) -> RecordScan:
     faults = Lookup(faulty.agg(fault_name(F.min(fault_rank())).alias("status")), ["object_key"])
     cells = F.zip_with("cells", "header", lambda cell, _: present(cell))
     records = faults.exclude(scanned.where(F.isnotnull("row_index")))
-    return RecordScan(records.select("object_key", "member_name", "row_index", "header", cells.alias("cells")), faults.table)
+    return RecordScan(
+        records.select("object_key", "member_name", "row_index", "header", cells.alias("cells")), faults.table
+    )
 
 
 def resolve_headers(csv_files: DataFrame) -> DataFrame:

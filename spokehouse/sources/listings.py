@@ -22,7 +22,7 @@ def _local_name(element: ElementTree.Element) -> str:
 def _page_entries(body: str | None) -> Iterator[tuple[str, str | None, str | None]]:
     """The text of every ``Key``, with the ``ETag`` and ``Size`` beside it if they belong to a ``Contents`` element.
 
-    Spark's ``xpath`` fails the job on a page that is cut off, and ``from_xml`` needs a fixed nesting, hence a parser here.
+    Spark's ``xpath`` would fail the job on a page that is cut off, and ``from_xml`` needs a fixed nesting.
     """
     document = ElementTree.Element("document")
     try:
@@ -118,8 +118,8 @@ def republished_archives(listings: DataFrame, held: DataFrame) -> DataFrame:
 def download_integrity_audit(listings: DataFrame, held: DataFrame) -> DataFrame:
     """The held files whose length isn't the one last listed for their name, so that they can be fetched again.
 
-    ``problem`` is ``outdated`` if an earlier listing had the held length, and ``cut_short`` or ``oversized`` if none had.
-    Files that were never listed with a size can't be checked and are left out.
+    ``problem`` is ``outdated`` if an earlier listing had the held length, and ``cut_short`` or ``oversized`` if none
+    had. Files that were never listed with a size can't be checked and are left out.
     """
     entries = listed_archives(listings).where(F.isnotnull("size"))
     sizes = entries.groupBy("file_name", "size").agg(F.max("fetched_at").alias("last_listed"))

@@ -117,7 +117,7 @@ class Table:
         return self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
-        """The batch folders that were replaced or never published. They may be cleared once no job is using the table."""
+        """The batch folders that were replaced or never published. They may be cleared while no job is running."""
         used = set(map(self._batch_path, self._latest().batches))
         return [folder for folder in paths.matches(self.spark, f"{self.path}/data", "batch=*") if folder not in used]
 

@@ -32,7 +32,9 @@ NEAR_MONTHS = 3
 
 @reused
 def _is_displaced() -> Column:
-    start, end = (F.abs(month_index(F.year(time), F.month(time)) - month_index()) for time in ("started_at", "ended_at"))
+    start, end = (
+        F.abs(month_index(F.year(time), F.month(time)) - month_index()) for time in ("started_at", "ended_at")
+    )
     return F.greatest(start, end, F.lit(0)) > NEAR_MONTHS
 
 

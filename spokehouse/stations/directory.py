@@ -62,7 +62,7 @@ def station_directory(trips: DataFrame) -> DataFrame:
 
 
 def station_name_history(trips: DataFrame) -> DataFrame:
-    """Each station's names as dated versions. A month goes by its most frequent name, so a stray spelling starts none."""
+    """Each station's names as dated versions. A month goes by its most frequent name, not by stray spellings."""
     monthly = (
         trips.select(F.col("start_station_id").alias("station_id"), "start_station_name", "year", "month")
         .where(F.isnotnull("station_id") & F.isnotnull("start_station_name"))

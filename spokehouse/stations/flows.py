@@ -73,7 +73,7 @@ def approx_distinct_counts(trips: DataFrame, log_buckets: int = 15) -> DataFrame
 def busy_stations(trips: DataFrame, percent: float = 1) -> DataFrame:
     """The stations with at least ``percent`` of a year's departures.
 
-    The counts are exact: each task sends one counter per station and year, which costs less than a sketch kept in Python.
+    The counts are exact and need no sketch: each task sends just one counter per station and year.
     """
     counts = (
         trips.where(F.isnotnull("start_station_id"))
@@ -82,7 +82,8 @@ def busy_stations(trips: DataFrame, percent: float = 1) -> DataFrame:
     )
     # One row per four-digit year bounds the broadcast.
     years = counts.groupBy("year").agg(F.sum("departures").alias("year_departures"))
-    return counts.join(F.broadcast(years), "year").where(F.col("departures") * 100 >= F.col("year_departures") * percent)
+    is_busy = F.col("departures") * 100 >= F.col("year_departures") * percent
+    return counts.join(F.broadcast(years), "year").where(is_busy)
 
 
 def station_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -109,6 +110,8 @@ def station_flow_communities(trips: DataFrame, max_links: int = 20) -> DataFrame
 
     members = stations.table.join(connected_components(links), "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
-    communities = members.groupBy("component").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
+    communities = members.groupBy("component").agg(
+        F.min("node").alias("community_id"), F.count("*").alias("community_size")
+    )
     named = Lookup(communities, ["component"]).attach(members)
     return named.select(F.col("node").alias("station_id"), "traffic", "community_id", "community_size")

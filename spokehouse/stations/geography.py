@@ -55,7 +55,9 @@ def destination_hotspots(trips: DataFrame, cells_per_degree: int = 512) -> DataF
         cells.agg(F.count("*").alias("arrivals")), cells=F.count("*"), arrivals=F.sum("arrivals")
     )
     least_arrivals = -(-measured["arrivals"] // measured["cells"]) if measured["cells"] else 0
-    dense = cells.where(F.col("arrivals") >= least_arrivals).withColumn("node", F.col("cell_y") * _ROW + F.col("cell_x"))
+    dense = cells.where(F.col("arrivals") >= least_arrivals).withColumn(
+        "node", F.col("cell_y") * _ROW + F.col("cell_x")
+    )
 
     later_neighbours = F.array(*(F.col("node") + step for step in (1, _ROW - 1, _ROW, _ROW + 1)))
     beside = dense.select(F.col("node").alias("a"), F.explode(later_neighbours).alias("b"))
@@ -75,8 +77,8 @@ def destination_hotspots(trips: DataFrame, cells_per_degree: int = 512) -> DataF
 def station_geo_clusters(trips: DataFrame, clusters: int = 8, iterations: int = 20) -> DataFrame:
     """Stations grouped into areas by k-means on their positions, with each area's centre and size.
 
-    The centres start at stations spaced evenly in id order, so the result is repeatable. Longitude is scaled to the length
-    of a degree at the stations' mean latitude.
+    The centres start at stations spaced evenly in id order, so the result is repeatable. Longitude is scaled to the
+    length of a degree at the stations' mean latitude.
     """
     stations, measured = materialise_measured(station_positions(trips), count=F.count("*"), lat=F.avg("lat"))
     scale = math.cos(math.radians(measured["lat"] or 0))

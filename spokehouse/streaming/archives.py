@@ -39,7 +39,7 @@ def land_archives(archives: DataFrame, folder: str) -> None:
 
 
 def _landed(files: DataFrame, landing: Landing) -> DataFrame:
-    """Add ``object_key`` and ``published_at``. A file without a stamp goes by its place in the folder and has no time."""
+    """Add ``object_key`` and ``published_at``. A file without a stamp goes by its path and has no time."""
     name = F.substr("path", F.char_length(F.lit(paths.qualified(landing.spark, landing.folder))) + 2)
     stamp, key = (F.nullif(F.regexp_extract(name, _STAMPED, group), F.lit("")) for group in (1, 2))
     return files.withColumns(
@@ -89,8 +89,8 @@ def _first_listings(entries: DataFrame) -> DataFrame:
 def start_listing_discovery(landing: Landing, held: DataFrame, queue: Table) -> StreamingQuery:
     """Keep a :data:`DOWNLOAD_QUEUE` table of the archive names that the landed listing pages offer and ``held`` lacks.
 
-    Each name keeps its earliest listing, so pages may come in any order and any number of times. New names are appended;
-    the queue is rewritten only when a page that is out of order moves an entry back in time.
+    Each name keeps its earliest listing, so pages may come in any order and any number of times. New names are
+    appended; the queue is rewritten only when a page that is out of order moves an entry back in time.
     """
 
     def merge(found: DataFrame, write_id: WriteId) -> None:

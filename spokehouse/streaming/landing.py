@@ -63,8 +63,8 @@ class Landing:
     ) -> StreamingQuery:
         """Start passing each micro-batch to ``write``, with an id that stays the same if the batch is replayed.
 
-        The batch, or what ``prepare`` makes of it, is stored first. So ``write`` can read it many times, and does so in the
-        caller's session, with adaptive execution.
+        The batch, or what ``prepare`` makes of it, is stored first. So ``write`` can read it many times, and does so in
+        the caller's session, with adaptive execution.
         """
 
         def handle(batch: DataFrame, number: int) -> None:

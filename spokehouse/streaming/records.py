@@ -44,7 +44,12 @@ def start_rider_type_counts(landing: Landing, counts: Table) -> StreamingQuery:
     records = (
         with_parsed_times(landing.rows(MODERN_ROWS).where(present("member_casual").isNotNull()))
         .where(has_both_times())
-        .select("source_file", "line_no", F.col("started_at").cast("date").alias("trip_date"), rider_type().alias("rider_type"))
+        .select(
+            "source_file",
+            "line_no",
+            F.col("started_at").cast("date").alias("trip_date"),
+            rider_type().alias("rider_type"),
+        )
     )
     unseen = records.mapInArrow(_thin_out_copies, records.schema).dropDuplicates(["source_file", "line_no"])
 
@@ -52,7 +57,9 @@ def start_rider_type_counts(landing: Landing, counts: Table) -> StreamingQuery:
         daily = batch.groupBy("trip_date", "rider_type").agg(F.count("*").alias("total_trips"))
         return daily.withColumns(period_of_time("trip_date"))
 
-    return landing.start(unseen, lambda new, write_id: add_counts(counts, new, ["total_trips"], write_id), prepare=per_day)
+    return landing.start(
+        unseen, lambda new, write_id: add_counts(counts, new, ["total_trips"], write_id), prepare=per_day
+    )
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,9 @@ def start_monthly_report(landing: Landing, report: Table, band: DurationBand = D
             minutes(F.avg("band_us")).alias("avg_duration_min"),
         )
     )
-    return landing.start(monthly, lambda rows, write_id: report.replace(rows, write_id=write_id), output_mode="complete")
+    return landing.start(
+        monthly, lambda rows, write_id: report.replace(rows, write_id=write_id), output_mode="complete"
+    )
 
 
 def start_station_hourly_flow(landing: Landing, flow: Table) -> StreamingQuery:
@@ -53,4 +55,6 @@ def start_station_hourly_flow(landing: Landing, flow: Table) -> StreamingQuery:
 
 def station_hourly_flow(flow: Table) -> DataFrame:
     """The stored hourly counts with the bikes that the station gains in each hour."""
-    return flow.read().select("station_id", "hour_start", *_EVENTS, (F.col("arrivals") - F.col("departures")).alias("net_flow"))
+    return flow.read().select(
+        "station_id", "hour_start", *_EVENTS, (F.col("arrivals") - F.col("departures")).alias("net_flow")
+    )

@@ -9,7 +9,9 @@ from tests.support import export, trip, write_dataset, zipped
 
 BOM = chr(0xFEFF)
 NAN = float("nan")
-LABELS = ["member", "casual"] * 4 + ["Member", " Casual\t", "casual\xa0", "MEMBER\n", "INVITÉ", "Unknown", " ", "", None]
+LABELS = ["member", "casual"] * 4 + [
+    "Member", " Casual\t", "casual\xa0", "MEMBER\n", "INVITÉ", "Unknown", " ", "", None
+]
 STATIONS = ["1", "1", "1", "2", "10", "WS-1", "ws-1", "", "é", None]
 NAMES = ["Oak", "Oak", "OAK", "Oak ", "Elm, North", 'The "Hub"', "Two\nLines", "", None]
 POINTS = [
@@ -26,7 +28,9 @@ TIMES = [
     "2021-03-01 08:00:00.1234567", "2021-03-01 08:00:00Z", "2021-03-01 08:00+01:00", " 2021-03-01", "2021-03-01\n",
     "2021-03-01 8", "70014", "2021", "", "NA", "null", None,
 ]
-LEGACY_HEADER = "Duration,Start date,End date,Start station number,Start station,End station number,End station,Member type"
+LEGACY_HEADER = (
+    "Duration,Start date,End date,Start station number,Start station,End station number,End station,Member type"
+)
 LEGACY_LINES = [
     '600,2018-01-05 08:00,1/5/2018 8:10,31001.0,"Elm St, North",31002,"Two\r\nLines", Member ',
     "600,junk,2018-01-05 08:10,1,A,2,B,Member",
@@ -37,7 +41,9 @@ LEGACY_LINES = [
 def _trips(rng):
     rows = []
     for number in range(900):
-        start = datetime(2019, 1, 1) + timedelta(hours=rng.randrange(7 * 8760), microseconds=rng.choice([0, 1, 500_000]))
+        start = datetime(2019, 1, 1) + timedelta(
+            hours=rng.randrange(7 * 8760), microseconds=rng.choice([0, 1, 500_000])
+        )
         row = trip(start, rng.choice(SECONDS), feed=rng.choice(["demo", "demo", "other", ""]))
         row.update(ride_id=rng.choice([f"R{number}", f"R{number % 40}", f"legacy_{number % 5}", "legacyX1", None]))
         row.update(member_casual=rng.choice(LABELS), rideable_type=rng.choice(["classic_bike", "", None]))
@@ -48,12 +54,23 @@ def _trips(rng):
         rows += [row] * rng.choice([1, 1, 1, 2])
     for change in ({}, {"ended_at": None}, {"start_lat": NAN}, {"start_lat": 1.0}, {"rideable_type": "b"}):
         rows.append(trip("2021-06-24 00:00", ride_id="tied", **change))
-    edges = ["2020-03-08 02:30", "2020-03-08 01:50", "2020-11-01 01:30", "2021-07-01", "2021-12-31 23:59:59.999999", "2022-01-01"]
-    return rows + [trip(start, 1200) for start in edges] + [trip("2020-05-05", feed="thin")] * 60 + [trip("2020-08-01", feed="thin")]
+    edges = [
+        "2020-03-08 02:30",
+        "2020-03-08 01:50",
+        "2020-11-01 01:30",
+        "2021-07-01",
+        "2021-12-31 23:59:59.999999",
+        "2022-01-01",
+    ]
+    return rows + [trip(start, 1200) for start in edges] + [trip("2020-05-05", feed="thin")] * 60 + [
+        trip("2020-08-01", feed="thin")
+    ]
 
 
 def _delivered(rng, names, columns):
-    choices = {"ride_id": ["R1", "R2", "R3", "r1", "N1", "N2", "NA", "", None], "member": LABELS + ["N/A"], "date": TIMES}
+    choices = {
+        "ride_id": ["R1", "R2", "R3", "r1", "N1", "N2", "NA", "", None], "member": LABELS + ["N/A"], "date": TIMES
+    }
     choices |= {"_at": TIMES, "number": ["1.0", "1.00", "A.0", "null"], "station_id": ["1.0", "07.0", ".0", "2", ""]}
     choices |= dict.fromkeys(["_lat", "_lng"], ["44", "-33.6", "1e3", "4,5", "NaN", "Infinity", " 1", "1d", None])
     choices["duration"] = ["0", "1200", "-1200", "3600", "4800", "12.5", "NA", None]
@@ -71,7 +88,10 @@ def _csv_texts():
     return {
         "201801-demo": "\r\n".join([BOM + LEGACY_HEADER, *LEGACY_LINES, ""]),
         "201802-demo": "\n\n".join(["", LEGACY_HEADER.upper(), *LEGACY_LINES]),
-        "201803-demo": 'End station number,"End station",Trip Ended_At,Start date,Start date\n1,B,2018-03-02,2018-03-01,x\n""\n \n',
+        "201803-demo": (
+            'End station number,"End station",Trip Ended_At,Start date,Start date\n'
+            '1,B,2018-03-02,2018-03-01,x\n""\n \n'
+        ),
         "201804-demo": LEGACY_HEADER,
         "201805-demo": "",
         "201806-demo": export("2018-06-01") + '\nR9,"left open',
@@ -101,7 +121,9 @@ def _archives():
         "202608-demo-tripdata.zip": zipped(("README.txt", "notes"), ("trips.CSV", export("2026-08-01"))),
         "202609-demo-tripdata.zip": zipped(export("2026-09-01").encode().replace(b"Oak", b"Caf\xe9")),
         "202610-demo-tripdata.zip": zipped(
-            ("__MACOSX/._b.csv", b"\x00\xff"), ("x/", ""), ("x/b.csv", export("2026-10-01")), ("a.csv", export("2026-11-01"))
+            ("__MACOSX/._b.csv", b"\x00\xff"), ("x/", ""), ("x/b.csv", export("2026-10-01")), (
+                "a.csv", export("2026-11-01")
+            )
         ),
         "202611-demo-tripdata.zip": stored[10:],
         "202612-demo-tripdata.ZIP": zipped(export("2026-12-01")),
@@ -136,14 +158,24 @@ def _listings(archives):
         (5, ""),
         (5, None),
     ]
-    return [{"listing_id": n, "fetched_at": datetime(2026, 1, day), "body": body} for n, (day, body) in enumerate(bodies)]
+    return [
+        {"listing_id": n, "fetched_at": datetime(2026, 1, day), "body": body} for n, (day, body) in enumerate(bodies)
+    ]
 
 
 def write(folder):
     rng, archives = random.Random(7), _archives()
-    files = ["202103-demo-tripdata.csv", "in/202103-DEMO-tripdata-rev1.csv", "202601-new-tripdata.csv", "202613-new-tripdata.csv", "x.csv"]
+    files = [
+        "202103-demo-tripdata.csv",
+        "in/202103-DEMO-tripdata-rev1.csv",
+        "202601-new-tripdata.csv",
+        "202613-new-tripdata.csv",
+        "x.csv",
+    ]
     held = ["201801-demo", "201805-demo", "201808-demo", "202007-thin", "202307-demo", "202602-demo", "202607-demo"]
-    held = [f"{name}-tripdata.zip" for name in held] + ["202602-DEMO-TRIPDATA.zip", "201805-demo-tripdata.zip.zip", "other.zip"]
+    held = [f"{name}-tripdata.zip" for name in held] + [
+        "202602-DEMO-TRIPDATA.zip", "201805-demo-tripdata.zip.zip", "other.zip"
+    ]
     zones = {
         7: [(10, 20), (10, 21), (11, 21), (10.5, 20.5), (11, 20)],
         9: [(9, 19), (12, 19), (12, 20.25), (9, 20.25)],
@@ -161,15 +193,28 @@ def write(folder):
         ],
         bucket_listings=_listings(archives),
         held_files=[
-            {"file_name": name, "downloaded_at": datetime(2026, 1, 1 + n % 2), "size_bytes": len(archives.get(name, b"")) - n % 2}
+            {
+                "file_name": name,
+                "downloaded_at": datetime(2026, 1, 1 + n % 2),
+                "size_bytes": len(archives.get(name, b"")) - n % 2,
+            }
             for n, name in enumerate(held)
         ],
         daily_weather=[
-            {"weather_date": date(2019, 1, 1) + timedelta(day), "temp_c": rng.choice([5.0, 20.0, NAN]), "precip_mm": None, "wind_kph": 9.0}
+            {
+                "weather_date": date(2019, 1, 1) + timedelta(day),
+                "temp_c": rng.choice([5.0, 20.0, NAN]),
+                "precip_mm": None,
+                "wind_kph": 9.0,
+            }
             for day in range(0, 2600, 3)
         ],
         postal_zones=[
-            {"zone_id": zone_id, "zone_name": "Same" if zone_id > 3 else None, "boundary": [{"lat": lat, "lng": lng} for lat, lng in corners]}
+            {
+                "zone_id": zone_id,
+                "zone_name": "Same" if zone_id > 3 else None,
+                "boundary": [{"lat": lat, "lng": lng} for lat, lng in corners],
+            }
             for zone_id, corners in zones.items()
         ],
     )

@@ -200,10 +200,14 @@ def bulk_load(data_dir, loaded):
         if "/" in key or not key.endswith(".zip"):
             continue
         month = named_month(key, ".zip")
-        status = "bad_name" if not month else "already_loaded" if month in loaded else archive.problem(False) or "loaded"
+        status = "bad_name" if not month else "already_loaded" if month in loaded else archive.problem(
+            False
+        ) or "loaded"
         added = archive.trips(loose=False, synthetic_ids=True) if status == "loaded" else []
         dropped = len(archive.records) - len(added) if status == "loaded" else 0
-        report.append(dict(object_key=key, **feed_month(month), status=status, rows_added=len(added), rows_dropped=dropped))
+        report.append(
+            dict(object_key=key, **feed_month(month), status=status, rows_added=len(added), rows_dropped=dropped)
+        )
         rows += added
         if added:
             loaded.add(month)

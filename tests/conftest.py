@@ -40,5 +40,7 @@ def data_dir(request, data_root, awkward_dir):
 @pytest.fixture
 def without_broadcast(spark):
     """Make lookups behave as they do when their table is too large to broadcast and some keys are hot."""
-    with session_defaults(spark, {BROADCAST_BYTES: "0", ROWS_PER_SALT: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_defaults(
+        spark, {BROADCAST_BYTES: "0", ROWS_PER_SALT: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
         yield

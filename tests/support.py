@@ -87,7 +87,7 @@ def folder_with(folder, files):
 
 @contextmanager
 def stop_at_publish(table_folder, after=0, published=False):
-    """Expect the block to be stopped just before a table publishes a write, or just after, once ``after`` have passed."""
+    """Let a table publish ``after`` writes, then stop the block just before the next is published, or just after."""
     publish, remaining = paths.publish_text, [after]
 
     def stopping(spark, path, text):
@@ -129,7 +129,9 @@ def _same(left, right):
 
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often, in any order. Either may be a DataFrame or a list of dictionaries."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else rows_of(rows), key=_order) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_order) for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys(), (sorted(got), sorted(wanted))
         differing = {name: (got[name], wanted[name]) for name in wanted if not _same(got[name], wanted[name])}

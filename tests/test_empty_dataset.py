@@ -6,7 +6,9 @@ from spokehouse.catalogue import dataset_queries
 from tests.support import write_dataset
 
 # The queries whose rows come from a fixed list: columns, seasons or days.
-FIXED_ROWS = {"create_trips_table": 16, "duration_by_season": 4, "analysis_report_suite": 4, "daily_demand_forecast": 365}
+FIXED_ROWS = {
+    "create_trips_table": 16, "duration_by_season": 4, "analysis_report_suite": 4, "daily_demand_forecast": 365
+}
 
 
 @pytest.fixture(scope="module")

@@ -43,7 +43,10 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 def test_distinct_counts_hold_beyond_the_range_in_which_sketches_are_exact(spark):
     many = spark.range(600_000).selectExpr(
-        "2020 AS year", "int(id % 2 + 1) AS month", "string(id % 100001) AS start_station_id", "string(id % 7) AS end_station_id"
+        "2020 AS year",
+        "int(id % 2 + 1) AS month",
+        "string(id % 100001) AS start_station_id",
+        "string(id % 7) AS end_station_id",
     )
     overall = flows.approx_distinct_counts(many).where("period_label = 'all'").first()
     assert overall[1:] == pytest.approx((600_000, 100_001, 600_000), rel=0.03)
@@ -68,7 +71,9 @@ def test_geo_clusters_match_plain_k_means(spark, data_dir):
     centres = points[[cluster * len(points) // 8 for cluster in range(8)]]
     for _ in range(20):
         assigned = np.square(points[:, None] - centres).sum(axis=2).argmin(axis=1)
-        centres = np.array([points[assigned == each].mean(axis=0) if each in assigned else centres[each] for each in range(8)])
+        centres = np.array(
+            [points[assigned == each].mean(axis=0) if each in assigned else centres[each] for each in range(8)]
+        )
     expected = [
         {
             "station_id": row["id"],
@@ -91,7 +96,9 @@ def test_usage_clusters_are_tight_and_mean_what_they_are_named(spark, data_root)
         WHERE id IS NOT NULL AND started_at IS NOT NULL GROUP BY id HAVING count(*) >= 20 ORDER BY id""",
     )
     counts = np.array([np.bincount(row["hours"], minlength=24) for row in exact])
-    assert [tuple(row.values())[:3] for row in found] == [(row["id"], n.sum(), n.argmax()) for row, n in zip(exact, counts)]
+    assert [tuple(row.values())[:3] for row in found] == [
+        (row["id"], n.sum(), n.argmax()) for row, n in zip(exact, counts)
+    ]
 
     profiles, assigned = counts / counts.sum(axis=1, keepdims=True), np.array([row["cluster_id"] for row in found])
     centres = np.array([profiles[assigned == cluster].mean(axis=0) for cluster in range(3)])
@@ -104,5 +111,7 @@ def test_usage_clusters_are_tight_and_mean_what_they_are_named(spark, data_root)
 def test_hotspots_join_at_corners_across_zero_but_not_across_the_date_line(spark):
     cells = [(-1, -1), (0, 0), (1, -1), (5, 92159), (5, -92160)]
     rows = [trip(end_lat=(y + 0.5) / 512, end_lng=(x + 0.5) / 512) for y, x in cells * 2 + [(2, -1)]]
-    found = geography.destination_hotspots(frame(spark, rows)).select("hotspot_y", "hotspot_x", "hotspot_cells").distinct()
+    found = geography.destination_hotspots(frame(spark, rows)).select(
+        "hotspot_y", "hotspot_x", "hotspot_cells"
+    ).distinct()
     assert sorted(found.collect()) == [(-1, -1, 3), (5, -92160, 1), (5, 92159, 1)]

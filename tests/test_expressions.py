@@ -20,7 +20,9 @@ from tests.support import frame, rows_of
 
 
 def evaluate(spark, expression, values, kind=STRING):
-    rows = frame(spark, [{"place": place, "value": value} for place, value in enumerate(values)], struct(place=INT, value=kind))
+    rows = frame(
+        spark, [{"place": place, "value": value} for place, value in enumerate(values)], struct(place=INT, value=kind)
+    )
     return [row["result"] for row in rows_of(rows.select("place", expression.alias("result")).orderBy("place"))]
 
 
@@ -29,7 +31,9 @@ def check(spark, expression, expected, kind=STRING):
 
 
 def test_parse_time(spark):
-    invalid = ["2021-02-30 00:00:00", "junk", "31104", "2021", "", None, "2021-03-01 08:00Z", "2021-03-01 ", "2021-03-01\n"]
+    invalid = [
+        "2021-02-30 00:00:00", "junk", "31104", "2021", "", None, "2021-03-01 08:00Z", "2021-03-01 ", "2021-03-01\n"
+    ]
     valid = {
         "2021-03-01 08:00:00.123": datetime(2021, 3, 1, 8, 0, 0, 123000),
         "2021-03-01T08:00:00": datetime(2021, 3, 1, 8),
@@ -53,7 +57,9 @@ def test_parse_time_agrees_with_brute_force_on_every_year_and_on_mangled_times(s
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     skipped, repeated = datetime(2020, 3, 8, 2, 30), datetime(2020, 11, 1, 1, 59, 59, 999_999)
-    check(spark, times.hour_start("value"), {skipped: datetime(2020, 3, 8, 2), repeated: datetime(2020, 11, 1, 1)}, TIME)
+    check(
+        spark, times.hour_start("value"), {skipped: datetime(2020, 3, 8, 2), repeated: datetime(2020, 11, 1, 1)}, TIME
+    )
     until_later = times.duration_us("value", times.wall_clock(datetime(2020, 3, 8, 3, 10)))
     check(spark, times.seconds(until_later), {skipped: 2400.0, datetime(2020, 3, 8, 1, 50): 4800.0, None: None}, TIME)
 
@@ -72,7 +78,12 @@ def test_rider_type_strips_unicode_white_space(spark):
 
 
 def test_seasons(spark):
-    check(spark, periods.season("value"), {12: "Winter", 2: "Winter", 3: "Spring", 8: "Summer", 11: "Autumn", 13: None}, INT)
+    check(
+        spark,
+        periods.season("value"),
+        {12: "Winter", 2: "Winter", 3: "Spring", 8: "Summer", 11: "Autumn", 13: None},
+        INT,
+    )
     check(spark, periods.season("value", {"wet": (1, 2), "dry": (3,)}), {1: "wet", 3: "dry", 4: None}, INT)
 
 
@@ -85,10 +96,14 @@ def test_weekend_days_in_year(spark):
 
 
 def test_file_names(spark):
-    keys = ["202103-Demo-TRIPDATA.ZIP.tmp", "a-b/202112--tripdata.zip", "202113-x-tripdata.zip", "202101-x-y-tripdata.zip"]
+    keys = [
+        "202103-Demo-TRIPDATA.ZIP.tmp", "a-b/202112--tripdata.zip", "202113-x-tripdata.zip", "202101-x-y-tripdata.zip"
+    ]
     keys += ["202101-x-tripdata (1).zip", "x202101-x-tripdata.zip", "one-hyphen.zip", ""]
     regular = F.struct(*(value.alias(name) for name, value in names.regular_feed_month("value").items()))
-    assert evaluate(spark, regular, keys) == [brute_force.feed_month(brute_force.named_month(key, ".zip")) for key in keys]
+    assert evaluate(spark, regular, keys) == [
+        brute_force.feed_month(brute_force.named_month(key, ".zip")) for key in keys
+    ]
     assert evaluate(spark, names.feed_of("value"), keys) == ["demo", "", "x", "x", "x", "x", "", ""]
 
 
@@ -128,7 +143,13 @@ def test_a_lone_carriage_return_is_text():
 def test_cells_are_split_like_the_csv_module_splits_them(spark):
     rng = random.Random(2)
     texts = {"".join(rng.choices('""",,a \n', k=rng.randint(1, 12))) for _ in range(30_000)}
-    parsed = {text: brute_force.csv_lines(text) for text in texts | {'"' + '""x' * 50_000 + '",b'} if text.strip("\n") == text}
-    check(spark, cells.split_cells("value"), {text: lines[0] for text, (lines, closed) in parsed.items() if closed and len(lines) == 1})
+    parsed = {
+        text: brute_force.csv_lines(text) for text in texts | {'"' + '""x' * 50_000 + '",b'} if text.strip("\n") == text
+    }
+    check(
+        spark,
+        cells.split_cells("value"),
+        {text: lines[0] for text, (lines, closed) in parsed.items() if closed and len(lines) == 1},
+    )
     headers = {text: lines[0] if lines else None for text, (lines, _) in parsed.items()}
     check(spark, cells.split_cells(cells.header_record("value")), headers)

@@ -138,7 +138,9 @@ def test_schema_drift_timeline(spark, data_dir):
 def test_csv_folder_load(spark, data_dir):
     expected = []
     for file in stored_rows(data_dir, "csv_files"):
-        expected += brute_force.Export.from_csv(file["file_name"], file["body"].encode()).trips(True, synthetic_ids=True)
+        expected += brute_force.Export.from_csv(
+            file["file_name"], file["body"].encode()
+        ).trips(True, synthetic_ids=True)
     assert_same_rows(plans.csv_folder_load(spark, data_dir).withColumnRenamed("file_name", "source_file"), expected)
 
 

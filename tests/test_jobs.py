@@ -20,7 +20,17 @@ from spokehouse.sources.downloads import DownloadFolder
 from spokehouse.sources.exports import block_records, read_blocks
 from spokehouse.sources.files import list_files
 from spokehouse.sources.trip_table import TripTable
-from tests.support import assert_same_rows, delivered, export, folder_with, frame, rows_of, stop_at_publish, trip, zipped
+from tests.support import (
+    assert_same_rows,
+    delivered,
+    export,
+    folder_with,
+    frame,
+    rows_of,
+    stop_at_publish,
+    trip,
+    zipped,
+)
 
 
 @pytest.fixture
@@ -58,14 +68,18 @@ def test_bulk_load_resumes_after_a_stop_and_a_written_but_unpublished_month_does
 def test_bulk_load_opens_no_archive_of_a_month_that_the_table_holds(spark, tmp_path, table, monkeypatch):
     table.append(frame(spark, [trip("2021-01-05")]))
     monkeypatch.setattr("spokehouse.plans.bulk.stage_files", lambda *_, **__: pytest.fail("an archive was opened"))
-    folder = folder_with(tmp_path / "in", {"202101-demo-tripdata.zip": b"", "notes.zip": b"", "sub/202102-demo-tripdata.zip": b""})
+    folder = folder_with(
+        tmp_path / "in", {"202101-demo-tripdata.zip": b"", "notes.zip": b"", "sub/202102-demo-tripdata.zip": b""}
+    )
     assert statuses(bulk_load(folder, table)) == {"202101-demo-tripdata.zip": "already_loaded", "notes.zip": "bad_name"}
 
 
 def test_a_large_archive_is_shared_among_tasks_and_keeps_its_row_positions(spark, tmp_path):
     lines = [f'{number},"line\n{hash((number, 1)):x}"' for number in range(200_000)]
     files = list_files(spark, folder_with(tmp_path, {"large.zip": zipped("\n".join(["number,text", *lines]))}))
-    records = block_records(read_blocks(files, zipped=True, large_file_bytes=1000)).withColumn("task", F.spark_partition_id())
+    records = block_records(read_blocks(files, zipped=True, large_file_bytes=1000)).withColumn(
+        "task", F.spark_partition_id()
+    )
     in_place = F.count_if(F.col("cells")[0] == F.col("row_index").cast("string"))
     rows, right, tasks = records.agg(F.count("*"), in_place, F.count_distinct("task")).first()
     assert rows == right == len(lines) and tasks > 1
@@ -75,19 +89,27 @@ def test_a_large_archive_is_shared_among_tasks_and_keeps_its_row_positions(spark
 def test_a_fault_in_the_last_block_discards_the_whole_file(tmp_path, table, ending):
     files = {"long.csv": export(*["2021-01-01"] * 30_000) + "\n" + ending, "x-demo-y.csv": export("2021-02-01", "junk")}
     report = load_csv_folder(folder_with(tmp_path / "in", files | {"ids.csv": "ride_id\nR1"}), table)
-    assert sorted(report.collect()) == [("ids.csv", "missing_columns", 0, 0), ("long.csv", "bad_csv", 0, 0), ("x-demo-y.csv", "loaded", 1, 1)]
+    assert sorted(report.collect()) == [
+        ("ids.csv", "missing_columns", 0, 0), ("long.csv", "bad_csv", 0, 0), ("x-demo-y.csv", "loaded", 1, 1)
+    ]
     assert month_counts(table) == {"demo 2021-02": 1}
 
 
 def test_incremental_ingest_survives_a_stop_and_then_finds_nothing_new(spark, tmp_path, table):
-    store = list_files(spark, folder_with(tmp_path / "store", {f"old/{key}": value for key, value in three_months().items()}), recursive=True)
+    store = list_files(
+        spark,
+        folder_with(tmp_path / "store", {f"old/{key}": value for key, value in three_months().items()}),
+        recursive=True,
+    )
     downloads = DownloadFolder(spark, folder_with(tmp_path / "downloads", {"202101-demo-tripdata.zip": b"held before"}))
     with stop_at_publish(table.path):
         incremental_ingest(store, store, downloads, table)
     assert downloads.held().count() == 1
 
     assert set(statuses(incremental_ingest(store, store, downloads, table)).values()) == {"added"}
-    assert (tmp_path / "downloads/202103-demo-tripdata.zip").read_bytes() == (tmp_path / "store/old/202103-demo-tripdata.zip").read_bytes()
+    assert (tmp_path / "downloads/202103-demo-tripdata.zip").read_bytes() == (
+        tmp_path / "store/old/202103-demo-tripdata.zip"
+    ).read_bytes()
     assert downloads.held().count() == 3
 
     files = sorted(tmp_path.rglob("*"))
@@ -97,11 +119,15 @@ def test_incremental_ingest_survives_a_stop_and_then_finds_nothing_new(spark, tm
 
 
 def test_retry_adds_the_named_month_once_and_keeps_failures_due(spark, tmp_path, table, without_broadcast):
-    offered = {"202101-demo-tripdata.zip": zipped(export("2021-01-01", "2021-02-01")), "202103-demo-tripdata.zip": b"cut"}
+    offered = {
+        "202101-demo-tripdata.zip": zipped(export("2021-01-01", "2021-02-01")), "202103-demo-tripdata.zip": b"cut"
+    }
     store = list_files(spark, folder_with(tmp_path / "store", offered))
     downloads = DownloadFolder(spark, folder_with(tmp_path / "downloads", dict.fromkeys(offered, b"cut")))
     first = retry_unloaded_downloads(store, downloads, table)
-    assert sorted(first.select("status", "size_differs", "rows_added").collect()) == [("bad_archive", False, 0), ("loaded", True, 1)]
+    assert sorted(first.select("status", "size_differs", "rows_added").collect()) == [
+        ("bad_archive", False, 0), ("loaded", True, 1)
+    ]
     assert statuses(retry_unloaded_downloads(store, downloads, table)) == {"202103-demo-tripdata.zip": "bad_archive"}
     assert table.trips().select("month", "member_casual").collect() == [(1, "member")]
 
@@ -120,10 +146,16 @@ def test_a_full_run_can_be_repeated_and_new_reports_replace_the_old(spark, tmp_p
 @pytest.fixture
 def revision(spark, table):
     """A stored table, and a delivery that moves its ride R1 to another month and brings a new one."""
-    stored = [trip("2021-01-31", ride_id="R1")] * 2 + [trip("2021-01-09", ride_id="R2"), trip("2021-01-05", ride_id="R1", feed="other")]
+    stored = [trip("2021-01-31", ride_id="R1")] * 2 + [
+        trip("2021-01-09", ride_id="R2"), trip("2021-01-05", ride_id="R1", feed="other")
+    ]
     table.append(frame(spark, stored))
     name = "202101-demo-tripdata-rev1.csv"
-    return frame(spark, [delivered(name, 2, "2021-02-01", ride_id="R1"), delivered(name, 3, "2021-01-20", ride_id="R3")], MODERN_ROWS)
+    return frame(
+        spark,
+        [delivered(name, 2, "2021-02-01", ride_id="R1"), delivered(name, 3, "2021-01-20", ride_id="R3")],
+        MODERN_ROWS,
+    )
 
 
 @pytest.mark.parametrize(
@@ -150,7 +182,11 @@ def test_the_summary_takes_a_delivery_once(spark, tmp_path):
     summary = MonthlySummary(spark, str(tmp_path))
     summary.rebuild(frame(spark, [trip("2021-01-01", 100)]))
     for _ in range(2):
-        summary.refresh(frame(spark, [trip("2021-01-02", 999), trip("2021-01-03", 300, feed="new"), trip("2021-01-04", 5, feed="new")]))
+        summary.refresh(
+            frame(
+                spark, [trip("2021-01-02", 999), trip("2021-01-03", 300, feed="new"), trip("2021-01-04", 5, feed="new")]
+            )
+        )
         assert summary.read().collect() == [(2021, 1, 3, 2, 2, 200.0)]
 
 

@@ -56,9 +56,13 @@ def test_station_forecast_beats_its_baseline_without_seeing_the_test_year(trips)
 
 
 def test_station_forecast_covers_the_stations_of_the_year_before(spark, data_dir):
-    counts = Counter((row["start_station_id"], row["started_at"].year, row["started_at"].month) for row in started_trips(data_dir))
+    counts = Counter(
+        (row["start_station_id"], row["started_at"].year, row["started_at"].month) for row in started_trips(data_dir)
+    )
     active = {station for station, year, _ in counts if year == 2024 and station is not None}
-    expected = [(each, month, counts[each, 2025, month], counts[each, 2024, month]) for each in active for month in range(1, 13)]
+    expected = [
+        (each, month, counts[each, 2025, month], counts[each, 2024, month]) for each in active for month in range(1, 13)
+    ]
     rows = models.station_demand_forecast(spark, data_dir).collect()
     assert sorted(row[:4] for row in rows) == sorted(expected)
     assert all(0 <= row["predicted_trips"] < 1e6 for row in rows)
@@ -74,7 +78,9 @@ def test_monthly_forecast_matches_least_squares(spark, data_dir):
             design = [[*np.eye(12)[step % 12], step] for step in counts]
             *constants, slope = np.linalg.lstsq(design, np.log(list(counts.values())))[0]
             for step in range(max(counts) + 1, max(counts) + 13):
-                fitted = dict(forecast_trips=np.exp(constants[step % 12] + slope * step), yearly_factor=np.exp(12 * slope))
+                fitted = dict(
+                    forecast_trips=np.exp(constants[step % 12] + slope * step), yearly_factor=np.exp(12 * slope)
+                )
                 expected.append(dict(feed=feed, year=2022 + step // 12, month=step % 12 + 1, **fitted))
     assert expected
     assert_same_rows(models.monthly_ridership_forecast(spark, data_dir), expected)
@@ -99,17 +105,30 @@ def test_classifier_scores_exactly_the_rides_that_it_did_not_learn_from(spark, a
         label = (row["member_casual"] or "").lower().strip()
         label = label if label in ("member", "casual") else None
         if row["ended_at"] and not (label and row["year"] < 2025):
-            expected.append({name: row[name] for name in ("feed", "ride_id", "started_at", "ended_at")} | {"actual_type": label})
+            expected.append(
+                {name: row[name] for name in ("feed", "ride_id", "started_at", "ended_at")} | {"actual_type": label}
+            )
     scored = models.rider_type_classifier(spark, awkward_dir)
     assert_same_rows(scored.where(F.col("casual_probability").between(0, 1)).drop("casual_probability"), expected)
 
 
 @pytest.mark.parametrize("labels", [["member"], ["member", "casual"]])
 def test_models_cope_with_next_to_no_history(spark, weather, labels):
-    few = frame(spark, [trip(start, member_casual=label, start_station_id="a") for label in labels for start in ("2024-12-31", "2025-01-02")])
+    few = frame(
+        spark,
+        [
+            trip(start, member_casual=label, start_station_id="a")
+            for label in labels
+            for start in ("2024-12-31", "2025-01-02")
+        ],
+    )
     assert all(0 < row["casual_probability"] < 1 for row in rider_type_classifier(few, 2025).rides.collect())
-    assert all(0 <= row["predicted_trips"] < 10 for row in daily_demand_forecast(few, weather, 2025).predictions.collect())
-    assert all(0 <= row["lower_trips"] <= row["upper_trips"] < 10 for row in station_arimax_models(few, weather).collect())
+    assert all(
+        0 <= row["predicted_trips"] < 10 for row in daily_demand_forecast(few, weather, 2025).predictions.collect()
+    )
+    assert all(
+        0 <= row["lower_trips"] <= row["upper_trips"] < 10 for row in station_arimax_models(few, weather).collect()
+    )
 
 
 @pytest.mark.parametrize(
@@ -128,7 +147,9 @@ def test_arima_recovers_known_orders_and_coefficients(ar, differences, ma):
     rng = np.random.default_rng(0)
     shocks, covariates, errors = rng.normal(0, 2, 3000), rng.normal(size=(3003, 2)), np.zeros(3000)
     for day in range(2, 3000):
-        errors[day] = shocks[day] + np.dot(ar, errors[day - len(ar) : day][::-1]) + np.dot(ma, shocks[day - len(ma) : day][::-1])
+        errors[day] = shocks[day] + np.dot(ar, errors[day - len(ar) : day][::-1]) + np.dot(
+            ma, shocks[day - len(ma) : day][::-1]
+        )
     fit = Fitter(3000).fit(50 + covariates[:3000] @ [3, -1] + (errors.cumsum() if differences else errors), covariates)
     assert fit.differences == differences
     assert list(fit.ar) == pytest.approx(ar, abs=0.06) and list(fit.ma) == pytest.approx(ma, abs=0.06)
@@ -148,8 +169,12 @@ def test_station_intervals_cover_held_out_days(trips, weather):
     forecasts = station_arimax_models(trips, weather, horizon=7, last_day=date(2025, 7, 10))
     keys = [F.col("start_station_id").alias("station_id"), F.col("started_at").cast("date").alias("forecast_date")]
     actual = trips.groupBy(keys).count()
-    week_before = actual.select("station_id", F.date_add("forecast_date", 7).alias("forecast_date"), F.col("count").alias("naive"))
-    joined = forecasts.join(actual, ["station_id", "forecast_date"], "left").join(week_before, ["station_id", "forecast_date"], "left")
+    week_before = actual.select(
+        "station_id", F.date_add("forecast_date", 7).alias("forecast_date"), F.col("count").alias("naive")
+    )
+    joined = forecasts.join(actual, ["station_id", "forecast_date"], "left").join(
+        week_before, ["station_id", "forecast_date"], "left"
+    )
     rows = rows_of(joined.fillna(0, ["count", "naive"]))
     assert np.mean([row["lower_trips"] <= row["count"] <= row["upper_trips"] for row in rows]) >= 0.9
     model, naive = (sum((row[name] - row["count"]) ** 2 for row in rows) for name in ("forecast_trips", "naive"))

@@ -1,4 +1,4 @@
-"""The operators against brute force, with their size limits turned down so that small inputs take the large-scale paths."""
+"""The operators against brute force, with size limits so low that small inputs take the large-scale paths."""
 
 import math
 import random
@@ -28,7 +28,9 @@ def skewed_rows(spark):
     return spark.range(900, numPartitions=12).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 
 
-@pytest.mark.parametrize("method, how", dict(attach="left", match="inner", keep="left_semi", exclude="left_anti").items())
+@pytest.mark.parametrize(
+    "method, how", dict(attach="left", match="inner", keep="left_semi", exclude="left_anti").items()
+)
 def test_salted_lookup_equals_a_plain_join(spark, without_broadcast, method, how):
     rows, table = skewed_rows(spark), spark.range(0, 600, 2).selectExpr("id AS key", "string(id) AS label")
     assert_same_rows(getattr(Lookup(table, ["key"]), method)(rows), rows.join(table, "key", how))
@@ -37,7 +39,9 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcast, method, how
 def test_salted_lookup_spreads_hot_and_null_keys(spark, without_broadcast):
     with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = Lookup(spark.range(600).toDF("key"), ["key"]).attach(skewed_rows(spark))
-        tasks = dict(joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task")).collect())
+        tasks = dict(
+            joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task")).collect()
+        )
     assert tasks[0] > 3 and tasks[None] > 3
 
 
@@ -46,7 +50,9 @@ def test_dense_position(spark, without_broadcast):
     numbers = [-(2**63), -65, -64, -1, 0, 62, 63, 64, 2**20, 2**63 - 1, *rng.choices(range(500), k=400)]
     rows = [(rng.choice("ab"), number) for number in numbers * 2]
     ranked = with_dense_position(spark.createDataFrame(rows, "file string, line long"), "file", "line", "position")
-    expected = [(file, line, len({other for name, other in rows if name == file and other < line})) for file, line in rows]
+    expected = [
+        (file, line, len({other for name, other in rows if name == file and other < line})) for file, line in rows
+    ]
     assert sorted(ranked.select("file", "line", "position").collect()) == sorted(expected)
 
 
@@ -58,7 +64,10 @@ def test_exact_percentiles(spark):
     found = exact_percentiles(spark.createDataFrame(rows, "name string, value double"), ["name"], "value", percents, 1)
     expected = [
         {"name": name, "row_count": len(values)}
-        | {label: sorted(values)[math.ceil(Fraction(percent * len(values), 100)) - 1] for label, percent in percents.items()}
+        | {
+            label: sorted(values)[math.ceil(Fraction(percent * len(values), 100)) - 1]
+            for label, percent in percents.items()
+        }
         for name, values in groups.items()
     ]
     assert_same_rows(found, expected)
@@ -110,7 +119,9 @@ def exact_pagerank(edges):
         moves[nodes.index(source), nodes.index(target)] = weight
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    return dict(
+        zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes))))
+    )
 
 
 PAGERANK_GRAPHS = {
@@ -126,7 +137,9 @@ PAGERANK_GRAPHS = {
 def test_pagerank_is_within_its_tolerance_at_every_node(spark, edges):
     ranked = pagerank(spark.createDataFrame(edges, "source int, target int, weight long"), slice_edges=7).collect()
     assert {node: score for node, _, score in ranked} == pytest.approx(exact_pagerank(edges), rel=1e-3)
-    assert all(out_weight == sum(weight for source, _, weight in edges if source == node) for node, out_weight, _ in ranked)
+    assert all(
+        out_weight == sum(weight for source, _, weight in edges if source == node) for node, out_weight, _ in ranked
+    )
 
 
 def test_kmeans_ties_and_empty_clusters(spark):
@@ -164,7 +177,9 @@ def test_with_zone_on_corners_edges_notches_and_overlaps(spark, expected_points)
 
 def metres(lat1, lng1, lat2, lng2):
     along, across = math.radians(lat2 - lat1), math.radians(lng2 - lng1)
-    haversine = math.sin(along / 2) ** 2 + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(across / 2) ** 2
+    haversine = math.sin(along / 2) ** 2 + math.cos(
+        math.radians(lat1)
+    ) * math.cos(math.radians(lat2)) * math.sin(across / 2) ** 2
     return 2 * 6_371_000 * math.asin(math.sqrt(haversine))
 
 
@@ -172,7 +187,10 @@ def test_nearest_site_in_crowds_at_the_pole_and_across_the_date_line(spark):
     rng = random.Random(8)
 
     def scatter(count, lat, lng, spread):
-        return [(lat + rng.uniform(-spread, spread), (lng + rng.uniform(-spread, spread) + 180) % 360 - 180) for _ in range(count)]
+        return [
+            (lat + rng.uniform(-spread, spread), (lng + rng.uniform(-spread, spread) + 180) % 360 - 180)
+            for _ in range(count)
+        ]
 
     def near_pole(count):
         return [(90 - rng.uniform(0, 0.003), rng.uniform(-180, 180)) for _ in range(count)]
@@ -188,4 +206,6 @@ def test_nearest_site_in_crowds_at_the_pole_and_across_the_date_line(spark):
         nearest = {"distance_m": distance, "site_id": site}
         expected.append({"y": lat, "x": lng} | (nearest if distance <= 200 else dict.fromkeys(nearest)))
     sites = spark.createDataFrame(sites, "site_id string, lat double, lng double")
-    assert_same_rows(with_nearest_site(spark.createDataFrame(points, "y double, x double"), "y", "x", sites, 200, 12), expected)
+    assert_same_rows(
+        with_nearest_site(spark.createDataFrame(points, "y double, x double"), "y", "x", sites, 200, 12), expected
+    )

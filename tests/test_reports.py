@@ -35,7 +35,9 @@ def test_monthly_series_come_in_time_order(edge_trips):
         ("2020-07", 1, "Summer"),
         ("2020-12", 1, "Winter"),
     ]
-    assert [row["avg_duration_sec"] for row in durations.duration_by_month(edge_trips).collect()] == [1830, 1200, 600.5, 900]
+    assert [
+        row["avg_duration_sec"] for row in durations.duration_by_month(edge_trips).collect()
+    ] == [1830, 1200, 600.5, 900]
 
 
 def test_duration_goes_by_the_season_of_the_start_and_absent_seasons_are_null(edge_trips):

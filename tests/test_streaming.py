@@ -32,7 +32,7 @@ def out(tmp_path):
 
 
 def feed(landing, start, schema, *deliveries, stop_in):
-    """Land each delivery and run the job twice: once stopped right after it publishes, and once replaying that batch."""
+    """Land each delivery, stop the job right after it publishes, and run it again so that it replays the batch."""
     for rows in deliveries:
         land_rows(frame(landing.spark, rows, schema), landing.folder)
         with stop_at_publish(stop_in, published=True):
@@ -52,12 +52,24 @@ def test_archives_load_in_order_of_arrival_once_and_faults_are_reported(spark, t
     def run():
         archives.start_archive_ingest(landing, table, report).awaitTermination()
 
-    land({"z/202101-demo-x y%20.zip": zipped(export("2021-01-01", "2021-02-01")), "202101-demo-b.zip": zipped(export("2021-01-02"))})
+    land(
+        {
+            "z/202101-demo-x y%20.zip": zipped(export("2021-01-01", "2021-02-01")),
+            "202101-demo-b.zip": zipped(export("2021-01-02")),
+        }
+    )
     for stop_in in (report.path, table.path):
         with stop_at_publish(stop_in, published=True):
             run()
     run()
-    land({"202102-demo-c.zip": zipped(export("2021-02-02", "2021-03-01")), "broken.zip": b"PK", "empty.zip": b"", "x.txt": b"x"})
+    land(
+        {
+            "202102-demo-c.zip": zipped(export("2021-02-02", "2021-03-01")),
+            "broken.zip": b"PK",
+            "empty.zip": b"",
+            "x.txt": b"x",
+        }
+    )
     run()
     files = sorted((tmp_path / "out").rglob("*"))
     run()
@@ -74,11 +86,22 @@ def test_archives_load_in_order_of_arrival_once_and_faults_are_reported(spark, t
 
 def test_an_earlier_page_that_arrives_later_takes_over_in_the_queue(spark, landing, out):
     def page(day, *keys):
-        return {"listing_id": day, "fetched_at": datetime(2024, 1, day), "body": f"<a><Key>{'</Key><Key>'.join(keys)}</Key></a>"}
+        return {
+            "listing_id": day,
+            "fetched_at": datetime(2024, 1, day),
+            "body": f"<a><Key>{'</Key><Key>'.join(keys)}</Key></a>",
+        }
 
     queue, held = Table(spark, out, archives.DOWNLOAD_QUEUE), frame(spark, [{"file_name": "held.zip"}], HELD_FILES)
     start = partial(archives.start_listing_discovery, held=held, queue=queue)
-    feed(landing, start, BUCKET_LISTINGS, [page(5, "a.zip", "x/held.zip")], [page(2, "z/a.zip", "y/a.zip"), page(3, "<")], stop_in=out)
+    feed(
+        landing,
+        start,
+        BUCKET_LISTINGS,
+        [page(5, "a.zip", "x/held.zip")],
+        [page(2, "z/a.zip", "y/a.zip"), page(3, "<")],
+        stop_in=out,
+    )
     assert queue.read().collect() == [("a.zip", "y/a.zip", datetime(2024, 1, 2))]
 
 
@@ -104,14 +127,25 @@ def test_hourly_flow_takes_late_rows_and_counts_none_twice(spark, landing, out):
 def test_a_record_delivered_again_after_a_restart_counts_once(spark, landing, out):
     counts = Table(spark, out, records.RIDER_TYPE_COUNTS, monthly=True)
     first, second = delivered(FILE, 2, "2021-01-01"), delivered(FILE, 3, "2021-01-01")
-    feed(landing, partial(records.start_rider_type_counts, counts=counts), MODERN_ROWS, [first] * 3, [first, second], stop_in=out)
+    feed(
+        landing,
+        partial(records.start_rider_type_counts, counts=counts),
+        MODERN_ROWS,
+        [first] * 3,
+        [first, second],
+        stop_in=out,
+    )
     assert counts.read().select("trip_date", "rider_type", "total_trips").collect() == [(date(2021, 1, 1), "member", 2)]
 
 
 def test_each_row_lands_in_one_output_when_the_job_stops_between_outputs(spark, landing, out):
     routes = records.Routes.below(spark, out)
     start = partial(records.start_late_row_routing, trips=frame(spark, [trip("2021-01-01")]), routes=routes)
-    rows = [delivered(FILE, 2, "1/5/2021"), delivered(FILE, 3, "2021-02-05"), delivered(FILE, 4, "2021-01-05", ended_at="NA")]
+    rows = [
+        delivered(FILE, 2, "1/5/2021"),
+        delivered(FILE, 3, "2021-02-05"),
+        delivered(FILE, 4, "2021-01-05", ended_at="NA"),
+    ]
     feed(landing, start, MODERN_ROWS, rows, rows, stop_in=routes.late.path)
     assert routes.tally().collect() == [(FILE, 2, 2, 2)]
     assert routes.late.read().first()["started_at"] == "1/5/2021"
@@ -121,9 +155,13 @@ def test_each_row_lands_in_one_output_when_the_job_stops_between_outputs(spark,
 def test_an_older_version_never_overwrites_a_newer_one(spark, landing, out):
     rides = Table(spark, out, DELIVERED_TRIPS, monthly=True)
     first = [delivered(FILE, 2, "2021-01-01", "2024-02-01", ride_id="A"), delivered(FILE, 3, "2021-01-01", ride_id="B")]
-    second = [delivered(FILE, 4, "2021-05-01", ride_id="A"), delivered(FILE, 5, "2021-06-01", ride_id="B", member_casual=None)]
+    second = [
+        delivered(FILE, 4, "2021-05-01", ride_id="A"), delivered(FILE, 5, "2021-06-01", ride_id="B", member_casual=None)
+    ]
     feed(landing, partial(records.start_ride_upsert, rides=rides), MODERN_ROWS, first, second, stop_in=out)
-    assert sorted(rides.read().select("ride_id", "month", "member_casual").collect()) == [("A", 1, "member"), ("B", 6, None)]
+    assert sorted(rides.read().select("ride_id", "month", "member_casual").collect()) == [
+        ("A", 1, "member"), ("B", 6, None)
+    ]
 
 
 def test_a_job_with_an_interval_keeps_running(spark, landing, out):

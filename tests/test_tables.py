@@ -96,7 +96,9 @@ def test_the_later_of_two_overlapping_writes_is_refused(spark, table, monkeypatc
 
 
 def test_arranging_changes_no_row_and_lookups_pass_over_other_data(spark, table):
-    rows = [trip(f"{year}-{month:02d}-15", ride_id="plain") for year in (2020, 2021, 2022) for month in range(1, 13)] * 5
+    rows = [
+        trip(f"{year}-{month:02d}-15", ride_id="plain") for year in (2020, 2021, 2022) for month in range(1, 13)
+    ] * 5
     rows += [
         trip("2021-06-15", ride_id="misfiled", year=2020, month=1),
         trip("2020-02-01", 500 * 86400, ride_id="endless"),
@@ -129,7 +131,9 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark)
 def test_unpacking_keeps_equal_member_names_apart_and_leaves_nothing_of_a_damaged_archive(spark, tmp_path):
     # The damaged archive and the hostile member name are made up for the test.
     damaged = zipped("payload", compression=0).replace(b"payload", b"PAYLOAD")
-    archives = {"a.zip": zipped(b"\xff one"), "sub/a.zip": zipped(b""), "up.zip": zipped(("../x.csv", "x")), "bad.zip": damaged}
+    archives = {
+        "a.zip": zipped(b"\xff one"), "sub/a.zip": zipped(b""), "up.zip": zipped(("../x.csv", "x")), "bad.zip": damaged
+    }
     out = tmp_path / "out"
     unpack_archives(list_files(spark, folder_with(tmp_path / "in", archives), recursive=True), str(out))
     written = {str(path.relative_to(out)): path.read_bytes() for path in out.rglob("*") if path.is_file()}
