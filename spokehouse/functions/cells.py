@@ -52,7 +52,8 @@ def header_record(text: Column | str) -> Column:
 def present(cell: Column | str) -> Column:
     """The cell as written, or null if it stands for a missing value."""
     cell = column(cell)
-    return F.when(~F.array_contains(F.expr(f"array{MISSING_MARKERS}"), cell), cell)
+    longer_than_any = F.octet_length(cell) > max(map(len, MISSING_MARKERS))
+    return F.when(longer_than_any | ~F.array_contains(F.expr(f"array{MISSING_MARKERS}"), cell), cell)
 
 
 @reused

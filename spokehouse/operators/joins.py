@@ -48,7 +48,7 @@ class Lookup:
         self.keys = keys
         self.table, measured = materialise_measured(table, rows=F.count("*"), size=F.sum(_row_bytes(table.schema)))
         self.row_count: int = measured["rows"]
-        self._size: int = measured["size"] or 0
+        self.is_broadcast = (measured["size"] or 0) <= self._setting(BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """All the rows, with the table's columns added; null where the key has no entry."""
@@ -70,7 +70,7 @@ class Lookup:
         return int(self.table.sparkSession.conf.get(key, str(default)))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._size <= self._setting(BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES):
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         key_hash = F.xxhash64(*self.keys)

@@ -91,6 +91,8 @@ def _load_step(archives: DataFrame, table: TripTable) -> DataFrame:
                 F.when(loaded, F.col("invalid_rows")).otherwise(0).alias("rows_dropped"),
             )
         )
-        winners = report.where(F.col("rows_added") > 0).select(F.col("object_key").alias("source_file"), *FEED_MONTH)
-        table.append(Lookup(winners, ["source_file"]).match(staged.records))
+        added = report.where(F.col("rows_added") > 0).withColumnRenamed("object_key", "source_file")
+        winners = Lookup(added.select("source_file", *FEED_MONTH), ["source_file"])
+        if winners.row_count:
+            table.append(winners.match(staged.records), clustered=winners.is_broadcast)
     return report

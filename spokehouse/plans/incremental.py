@@ -80,7 +80,7 @@ def append_months(staged: StagedFiles, chosen: DataFrame, table: TripTable, writ
     if not months.row_count:
         return 0
     records = months.match(staged.records.withColumns(period_of_time()))
-    return table.append(records.withColumn("member_casual", rider_type()), write_id)
+    return table.append(records.withColumn("member_casual", rider_type()), write_id, clustered=months.is_broadcast)
 
 
 def retry_unloaded_downloads(store: DataFrame, downloads: DownloadFolder, table: TripTable) -> DataFrame:

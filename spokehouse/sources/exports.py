@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 from spokehouse.functions.cells import RECORD_PATTERN, split_cells
 from spokehouse.schema import LONG, STRING, struct
 from spokehouse.sources.archives import BAD_ARCHIVE, NO_CSV, Archive, FileFault
-from spokehouse.sources.files import CHUNK_BYTES, TaskFiles, task_count
+from spokehouse.sources.files import BYTES_PER_TASK, CHUNK_BYTES, TaskFiles, task_count
 
 BAD_CSV = "bad_csv"
 MISSING_COLUMNS = "missing_columns"
@@ -30,8 +30,10 @@ MISSING_COLUMNS = "missing_columns"
 # Why a file gives no rows. Where several reasons apply, the first one is reported.
 FAULTS = (BAD_ARCHIVE, NO_CSV, BAD_CSV, MISSING_COLUMNS)
 
-# The blocks of a file above this size are shuffled, so that many tasks share the work on its records.
-LARGE_FILE_BYTES = 8 << 20
+# A file is large if it exceeds both this size and a task's fair share. Its records are shuffled in stretches of this
+# many, so that several tasks share the work on them.
+_SMALL_FILE_BYTES = 256 << 10
+_STRETCH_RECORDS = 50_000
 
 # A record that hasn't ended after this many characters has left a quote open.
 _MAX_RECORD_CHARS = 128 << 20
@@ -117,28 +119,39 @@ def _block_batches(batches: Iterator[pa.RecordBatch], zipped: bool) -> Iterator[
     yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
 
-def read_blocks(files: DataFrame, *, zipped: bool, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def _decode(files: DataFrame, zipped: bool) -> DataFrame:
+    return files.mapInArrow(partial(_block_batches, zipped=zipped), _BLOCKS)
+
+
+def _decode_evenly(files: DataFrame, zipped: bool) -> DataFrame:
+    """Deal files out in name order, which keeps a month's exports together, and split up the records of large ones."""
+    spark = files.sparkSession
+    count, total, largest = (value or 0 for value in files.agg(F.count("*"), F.sum("size"), F.max("size")).first())
+    fair_share = min(2 * BYTES_PER_TASK, total // spark.sparkContext.defaultParallelism)
+    limit = max(fair_share, _SMALL_FILE_BYTES)
+    small, large = files.where(F.col("size") <= limit), files.where(F.col("size") > limit)
+    blocks = _decode(small.repartitionByRange(task_count(spark, count, total), "object_key"), zipped)
+    if largest <= limit:
+        return blocks
+
+    count, total = large.agg(F.count("*"), F.sum("size")).first()
+    tasks = max(spark.sparkContext.defaultParallelism, total // BYTES_PER_TASK)
+    stretch = F.floor(F.col("first_row") / _STRETCH_RECORDS)
+    task = F.pmod(F.hash("object_key") + stretch, tasks).cast("int")
+    return blocks.union(_decode(large.repartitionByRange(count, "object_key"), zipped).repartitionById(tasks, task))
+
+
+def read_blocks(files: DataFrame, *, zipped: bool) -> DataFrame:
     """Cut each file of a file frame into blocks of whole records. Every file gives at least one block.
 
     A block has its file's ``object_key``, ``member_name`` and ``header`` (an array), the texts of its ``records``, and
     the position of the first one in ``first_row``. A file that turns out faulty ends with a block that names the
     ``fault``; callers must discard its earlier blocks.
     """
-
-    def cut(some: DataFrame) -> DataFrame:
-        return some.mapInArrow(lambda batches: _block_batches(batches, zipped), _BLOCKS)
-
     if "content" in files.columns:
-        blocks = cut(files.select("object_key", "content"))
+        blocks = _decode(files.select("object_key", "content"), zipped)
     else:
-        files, large = files.select("object_key", "path", "size"), F.col("size") > large_file_bytes
-        large_count, count, size = files.agg(
-            F.count_if(large), F.count_if(~large), F.sum(F.when(~large, F.col("size")))
-        ).first()
-        blocks = cut(files.where(~large).repartition(task_count(files.sparkSession, count, size or 0)))
-        if large_count:
-            large_blocks = cut(files.where(large).repartition(large_count))
-            blocks = blocks.unionByName(large_blocks.hint("rebalance", "object_key", "first_row"))
+        blocks = _decode_evenly(files.select("object_key", "path", "size"), zipped)
     return blocks.withColumn("header", split_cells("header"))
 
 

@@ -30,9 +30,10 @@ from spokehouse.sources import paths
 from spokehouse.sources.scratch import materialise, materialise_measured
 
 CHUNK_BYTES = 1 << 20
-BYTES_PER_TASK = 64 << 20
-# Opening a file on a remote store takes about as long as reading this much of it.
-_OPEN_COST_BYTES = 64 << 10
+# Zipped, this is about half a million trips.
+BYTES_PER_TASK = 16 << 20
+# Opening a file on a remote store takes about as long as decoding this much of it.
+_OPEN_COST_BYTES = 8 << 10
 _LISTING_BATCH_ROWS = 50_000
 
 # A file that is still being written, or that a lost task left behind. Listings pass over it.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple, Self
@@ -78,7 +78,6 @@ class Table:
         self.path = paths.qualified(spark, path)
         self.schema = schema
         self._partition_columns = ["year", "month"] if monthly else []
-        self._sort_columns: list[str] = []
         self._stored_schema = schema
 
     def exists(self) -> bool:
@@ -102,9 +101,12 @@ class Table:
         """Whether that write, or a later one of the same writer, has been published."""
         return write_id is not None and self._latest().progress.get(write_id.writer, -1) >= write_id.number
 
-    def append(self, rows: DataFrame, write_id: WriteId | None = None) -> int:
-        """Add all the rows or none, repeats included, and return their number. Creates the table if it is absent."""
-        return self._change(self._distribute(rows), (), write_id)
+    def append(self, rows: DataFrame, write_id: WriteId | None = None, *, clustered: bool = False) -> int:
+        """Add all the rows or none, repeats included, and return their number. Creates the table if it is absent.
+
+        Rows that are ``clustered``, with few months in each partition, are written without a shuffle.
+        """
+        return self._change(self._as_stored(rows) if clustered else self._distribute(rows), (), write_id)
 
     def replace(self, rows: DataFrame, months: Collection[int] | None = None, write_id: WriteId | None = None) -> int:
         """Drop some month indexes, or the whole table, and add ``rows`` in the same step. Returns their number."""
@@ -150,13 +152,16 @@ class Table:
             parts.append(stored.drop("batch"))
         return reduce(DataFrame.unionByName, parts) if parts else self._as_stored(self.spark.range(1).limit(0).select())
 
-    def _change(self, stored: DataFrame, retired: Collection[int] | None, write_id: WriteId | None) -> int:
+    def _change(
+        self, stored: DataFrame, retired: Collection[int] | None, write_id: WriteId | None, order: Sequence[str] = ()
+    ) -> int:
+        """Write a batch, with each file in ``order``, and publish it in place of the ``retired`` months (None: all)."""
         if self.has_applied(write_id):
             return 0
         entry = self._latest()
         before = asdict(entry)
         name = f"{entry.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        row_count, months = self._write_batch(stored, self._batch_path(name))
+        row_count, months = self._write_batch(stored, self._batch_path(name), order)
         if retired is None or retired:
             entry.retire(retired)
         if row_count:
@@ -167,14 +172,14 @@ class Table:
             self._publish(entry)
         return row_count
 
-    def _write_batch(self, stored: DataFrame, path: str) -> tuple[int, list[int]]:
+    def _write_batch(self, stored: DataFrame, path: str, order: Sequence[str]) -> tuple[int, list[int]]:
         observation = Observation()
         months = F.collect_set(month_index() if self._partition_columns else F.lit(None).cast("int"))
         stored = stored.observe(observation, F.count("*").alias("rows"), months.alias("months"))
         if self._partition_columns:
             # Even a small write opens a file for every month.
             with on_all_cores(self.spark):
-                ordered = stored.sortWithinPartitions(*self._partition_columns, *self._sort_columns)
+                ordered = stored.sortWithinPartitions(*self._partition_columns, *order)
                 ordered.write.partitionBy(self._partition_columns).parquet(path)
         else:
             stored.write.parquet(path)

@@ -1,6 +1,6 @@
 """The stored trips table and its four access paths: by period, start time, end time and rider label.
 
-Folders split the table by stored month, and files are sorted by label and start time. Three helper columns, which
+Folders split the table by stored month, and ``arrange`` sorts each by label and start time. Three helper columns, which
 readers never see, let lookups pass over the rest:
 
 * ``start_day`` and ``end_day`` repeat the two times as dates, because Spark checks Parquet statistics for dates but not
@@ -44,7 +44,6 @@ class TripTable(Table):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, TRACED_TRIPS, monthly=True)
         self._partition_columns = ["displaced", "year", "month"]
-        self._sort_columns = ["member_casual", "started_at"]
         self._stored_schema = struct(TRACED_TRIPS, start_day=DATE, end_day=DATE, displaced=BOOLEAN)
 
     def trips(self) -> DataFrame:
@@ -78,13 +77,14 @@ class TripTable(Table):
     def arrange(self, rows_per_task: int = 2_000_000) -> int:
         """Rewrite the table so that each file covers one narrow range of month, label and start time.
 
-        Appends sort only within their own files; this merges them all. No row changes, and it is safe to run again.
-        The input split is the last range key, so even a mass of identical rows spreads over many tasks.
+        No row changes, and it is safe to run again. The input split is the last range key, so even a mass of identical
+        rows spreads over many tasks.
         """
-        rows, keys = self._scan(), [*self._partition_columns, *self._sort_columns]
+        rows, order = self._scan(), ["member_casual", "started_at"]
         tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
-        ranged = rows.withColumn("split", F.spark_partition_id()).repartitionByRange(tasks, *keys, "split")
-        return self._change(ranged.drop("split"), None, None)
+        rows = rows.withColumn("split", F.spark_partition_id())
+        ranged = rows.repartitionByRange(tasks, *self._partition_columns, *order, "split").drop("split")
+        return self._change(ranged, retired=None, write_id=None, order=order)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         helpers = {"start_day": F.to_date("started_at"), "end_day": F.to_date("ended_at"), "displaced": _is_displaced()}

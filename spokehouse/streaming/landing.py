@@ -50,7 +50,7 @@ class Landing:
         No file is opened. A batch takes all that have landed, so that the job can put them in an order of its own.
         """
         reader = self._reader().format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-        files = reader.schema(_BINARY_FILES).load(self.folder)
+        files = reader.schema(_BINARY_FILES).load(self.folder).coalesce(self.spark.sparkContext.defaultParallelism)
         return files.selectExpr("path", "length AS size", "modificationTime AS modified_at")
 
     def start(

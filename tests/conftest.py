@@ -31,9 +31,9 @@ def awkward_dir(tmp_path_factory):
     return awkward_data.write(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "awkward"])
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATASETS", "sf0.01 awkward").split())
 def data_dir(request, data_root, awkward_dir):
-    """A given dataset, and a small one that is made of edge cases."""
+    """A given dataset and a small one made of edge cases, or the folders that ``TEST_DATASETS`` names."""
     return awkward_dir if request.param == "awkward" else f"{data_root}/{request.param}"
 
 

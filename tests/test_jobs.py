@@ -77,7 +77,7 @@ def test_bulk_load_opens_no_archive_of_a_month_that_the_table_holds(spark, tmp_p
 def test_a_large_archive_is_shared_among_tasks_and_keeps_its_row_positions(spark, tmp_path):
     lines = [f'{number},"line\n{hash((number, 1)):x}"' for number in range(200_000)]
     files = list_files(spark, folder_with(tmp_path, {"large.zip": zipped("\n".join(["number,text", *lines]))}))
-    records = block_records(read_blocks(files, zipped=True, large_file_bytes=1000)).withColumn(
+    records = block_records(read_blocks(files, zipped=True)).withColumn(
         "task", F.spark_partition_id()
     )
     in_place = F.count_if(F.col("cells")[0] == F.col("row_index").cast("string"))
