@@ -25,7 +25,7 @@ _MONTH_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR})({_CLOCK})\z"
 
 @reused
 def parse_time(text: Column | str) -> Column:
-    """The time that a cell spells, or null. Each cell is judged alone, so a file may mix formats.
+    """The time that a cell spells, or null. Each cell is read alone, so a file may mix formats.
 
     The shape is checked before the cast, which by itself would take ``70014`` for a year and ignore a zone offset.
     """

@@ -14,7 +14,6 @@ from pyspark.sql.types import ArrayType
 
 from spokehouse.models.arima import Fitter
 from spokehouse.models.weather import complete_weather
-from spokehouse.operators.series import in_calendar_order
 from spokehouse.schema import DOUBLE, INT, STRING, struct
 from spokehouse.sources.scratch import materialise_measured
 
@@ -94,7 +93,7 @@ def station_arimax_models(
     last_day = last_day or epoch + timedelta(measured["last"] or 0)
 
     days = complete_weather(weather, first_day, last_day + timedelta(horizon), known_until=last_day)
-    covariates = in_calendar_order(days, "trip_date").selectExpr(*COVARIATES.values()).toArrow()
+    covariates = days.orderBy("trip_date").selectExpr(*COVARIATES.values()).toArrow()
     series = counts.withColumn("day", F.col("day") - (first_day - epoch).days)
     models = _fit_stations(series, np.column_stack(covariates.columns), horizon)
 

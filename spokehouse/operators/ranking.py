@@ -54,13 +54,8 @@ def exact_percentiles(
     Rows are reduced to counts per value and those to counts per bucket. The buckets show where each position falls, and
     only the values of those few buckets are put in order. Rows with a null value or group are left out.
     """
-    values = (
-        rows.groupBy(*groups, value)
-        .agg(F.count("*").alias("rows"))
-        .dropna(subset=[*groups, value])
-        .withColumn("bucket", F.floor(F.col(value) / bucket_width))
-    )
-    values = materialise(values)
+    values = materialise(rows.groupBy(*groups, value).agg(F.count("*").alias("rows")))
+    values = values.dropna().withColumn("bucket", F.floor(F.col(value) / bucket_width))
     buckets = values.groupBy(*groups, "bucket").agg(F.sum("rows").alias("rows"))
     buckets = buckets.withColumns(
         {"before": _count_before("rows", groups, "bucket"), "row_count": F.sum("rows").over(Window.partitionBy(groups))}

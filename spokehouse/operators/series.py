@@ -56,8 +56,3 @@ def three_runs(series: DataFrame, key: str, step: str, value: str, min_length: i
     )
     passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("position")))
     return points.select(key, "point.*", (passed + 1).alias("run"))
-
-
-def in_calendar_order(series: DataFrame, *order: str) -> DataFrame:
-    """Sort a series with one row per day or month. It fits one task, which spares ``orderBy`` its sampling job."""
-    return series.repartition(1).sortWithinPartitions(*order)

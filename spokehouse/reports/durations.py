@@ -11,7 +11,7 @@ from spokehouse.functions.labels import MAIN_RIDER_TYPES, rider_type
 from spokehouse.functions.periods import SEASONS, Seasons, month_start, season
 from spokehouse.functions.times import DEFAULT_BAND, DurationBand, duration_us, minutes, seconds, wall_clock
 from spokehouse.operators.ranking import exact_percentiles
-from spokehouse.operators.series import in_calendar_order, three_runs
+from spokehouse.operators.series import three_runs
 
 _SECONDS_PER_YEAR = 365.25 * 24 * 3600
 
@@ -62,7 +62,7 @@ def month_means(totals: DataFrame) -> DataFrame:
         seconds(F.try_divide(F.sum("band_us"), F.sum("band_trips"))).alias("avg_duration_sec"),
     )
     means = means.where(F.isnotnull("avg_duration_sec")).withColumn("avg_duration_min", F.col("avg_duration_sec") / 60)
-    return in_calendar_order(means, "year", "month")
+    return means.orderBy("year", "month")
 
 
 def duration_band_audit(trips: DataFrame, band: DurationBand = DEFAULT_BAND) -> DataFrame:
@@ -82,7 +82,7 @@ def duration_band_audit(trips: DataFrame, band: DurationBand = DEFAULT_BAND) ->
             seconds(F.avg(F.when(in_band, duration))).alias("avg_band_sec"),
         )
     )
-    return in_calendar_order(audit, "year", "month")
+    return audit.orderBy("year", "month")
 
 
 def duration_trend(

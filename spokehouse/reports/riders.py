@@ -18,7 +18,6 @@ from spokehouse.functions.periods import (
     weekend_days_in_year,
 )
 from spokehouse.functions.times import DEFAULT_BAND, DurationBand
-from spokehouse.operators.series import in_calendar_order
 from spokehouse.reports.ridership import total_trips
 
 
@@ -38,7 +37,7 @@ def rider_type_pivot(trips: DataFrame, rider_types: Sequence[str] = MAIN_RIDER_T
     cells = {**{name: kind == name for name in rider_types}, "other_types": ~kind.isin(*rider_types)}
     counts = (F.sum(F.when(belongs, 1)).alias(name) for name, belongs in cells.items())
     wide = _labelled(trips).groupBy("year", "month").agg(*counts)
-    return in_calendar_order(wide.select(month_start().alias("year_month"), "*").drop("year", "month"), "year_month")
+    return wide.select(month_start().alias("year_month"), "*").drop("year", "month").orderBy("year_month")
 
 
 def rider_mix_by_year(trips: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from spokehouse.functions.periods import (
     season,
 )
 from spokehouse.functions.times import DEFAULT_BAND, DurationBand, minutes
-from spokehouse.operators.series import fill_gaps, in_calendar_order
+from spokehouse.operators.series import fill_gaps
 
 # The colour of each season's bars in the ridership chart.
 SEASON_COLOURS = {"Spring": "#58D68D", "Summer": "#F5B041", "Autumn": "#AF7AC5", "Winter": "#5DADE2"}
@@ -42,7 +42,7 @@ def monthly_ridership(trips: DataFrame, seasons: Seasons = SEASONS) -> DataFrame
 
 def label_months(counts: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
     """:func:`monthly_ridership` from monthly counts."""
-    return in_calendar_order(counts, "year", "month").select(
+    return counts.orderBy("year", "month").select(
         "year",
         "month",
         "total_trips",
@@ -99,7 +99,7 @@ def monthly_overview(trips: DataFrame, band: DurationBand = DEFAULT_BAND) -> Dat
             F.count_if(F.col("rider_type") == "casual").alias("casual_trips"),
         )
     )
-    return in_calendar_order(overview, "year", "month")
+    return overview.orderBy("year", "month")
 
 
 def season_peaks_by_year(trips: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:

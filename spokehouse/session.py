@@ -27,23 +27,35 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of the settings that the user hasn't chosen, and return their keys."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the user hasn't chosen."""
+    for key, value in _not_chosen(spark, settings).items():
+        spark.conf.set(key, value)
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`set_defaults`, for the length of a block."""
-    unset = set_defaults(spark, settings)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`set_defaults`, for the length of a block."""
+    return session_settings(spark, _not_chosen(spark, settings))
 
 
 def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:

@@ -25,6 +25,8 @@ from spokehouse.schema import STRING, struct
 from spokehouse.session import on_all_cores
 from spokehouse.sources import paths
 
+_MONTH_INDEX = "year * 12 + month - 1"
+
 
 class WriteId(NamedTuple):
     """Names one write in a writer's sequence, so that the table can ignore it when it comes again."""
@@ -37,6 +39,7 @@ class WriteId(NamedTuple):
 class _Entry:
     """What the table consists of at one moment."""
 
+    columns: str
     version: int = 0
     # An existing Parquet dataset that the table started from.
     base: str | None = None
@@ -62,7 +65,7 @@ class _Entry:
 
 
 def _in_months(months: Collection[int]) -> str:
-    return f"year * 12 + month - 1 IN ({', '.join(str(int(month)) for month in months)})" if months else "false"
+    return f"{_MONTH_INDEX} IN ({', '.join(str(int(month)) for month in months)})" if months else "false"
 
 
 def months_of(rows: DataFrame) -> list[int]:
@@ -89,7 +92,7 @@ class Table:
         ``base`` names a Parquet dataset whose rows the new table starts with. They are read in place, not copied.
         """
         if not self.exists():
-            self._publish(_Entry(base=paths.qualified(self.spark, base) if base else None))
+            self._publish(_Entry(self.schema.simpleString(), base=paths.qualified(self.spark, base) if base else None))
         return self
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
@@ -147,10 +150,12 @@ class Table:
         if entry.batches:
             reader = self.spark.read.schema(struct(self._stored_schema, batch=STRING))
             stored = reader.option("basePath", f"{self.path}/data").parquet(*map(self._batch_path, entry.batches))
-            for name in entry.batches.keys() & entry.replaced.keys():
-                stored = stored.where(f"NOT (batch = '{name}' AND {_in_months(entry.replaced[name])})")
+            gone = [f"{name}/{month}" for name in entry.batches for month in entry.replaced.get(name, ())]
+            if gone:
+                stored = stored.where(f"concat(batch, '/', {_MONTH_INDEX}) NOT IN ({', '.join(map(repr, gone))})")
             parts.append(stored.drop("batch"))
-        return reduce(DataFrame.unionByName, parts) if parts else self._as_stored(self.spark.range(1).limit(0).select())
+        no_rows = self.spark.range(1).limit(0).select()
+        return reduce(DataFrame.unionByName, parts) if parts else self._as_stored(no_rows)
 
     def _change(
         self, stored: DataFrame, retired: Collection[int] | None, write_id: WriteId | None, order: Sequence[str] = ()
@@ -191,7 +196,11 @@ class Table:
 
     def _latest(self) -> _Entry:
         latest = next(paths.matches(self.spark, f"{self.path}/_ledger", "*.json"), None)
-        return _Entry(**json.loads(paths.read_text(self.spark, latest))) if latest else _Entry()
+        columns = self.schema.simpleString()
+        entry = _Entry(**json.loads(paths.read_text(self.spark, latest))) if latest else _Entry(columns)
+        if entry.columns != columns:
+            raise ValueError(f"{self.path} holds a table with other columns: {entry.columns}")
+        return entry
 
     def _publish(self, entry: _Entry) -> None:
         entry.version += 1

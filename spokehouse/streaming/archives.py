@@ -73,12 +73,16 @@ def start_archive_ingest(landing: Landing, table: TripTable, report: Table) -> S
     return landing.start(_landed(landing.files("*.zip"), landing), load)
 
 
-def archive_ingest_report(landing: Landing, report: Table) -> DataFrame:
-    """The stored report, plus the empty files in the landing folder, which Spark's file source never delivers."""
+def empty_archives(landing: Landing) -> DataFrame:
+    """Report rows for the empty files in the landing folder, which Spark's file source never delivers."""
     files = list_files(landing.spark, landing.folder, recursive=True)
     empty = _landed(files.where(is_zip("path") & (F.col("size") == 0)), landing)
-    unseen = empty.select("object_key", F.lit(BAD_ARCHIVE).alias("status"), F.lit(0).alias("row_count"))
-    return report.read().unionByName(unseen, allowMissingColumns=True)
+    return empty.select("object_key", F.lit(BAD_ARCHIVE).alias("status"), F.lit(0).alias("row_count"))
+
+
+def archive_ingest_report(landing: Landing, report: Table) -> DataFrame:
+    """What has become of every archive that has landed so far."""
+    return report.read().unionByName(empty_archives(landing), allowMissingColumns=True)
 
 
 def _first_listings(entries: DataFrame) -> DataFrame:

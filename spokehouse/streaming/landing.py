@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spokehouse.session import session_defaults, set_defaults
+from spokehouse.session import session_defaults, session_settings, set_defaults
 from spokehouse.sources import paths
 from spokehouse.sources.scratch import scratch_path, scratch_scope
 from spokehouse.sources.table import WriteId
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STREAM_SETTINGS = {
     # State that is kept for good belongs on disk, not on the heap.
@@ -60,11 +61,13 @@ class Landing:
         *,
         prepare: Callable[[DataFrame], DataFrame] | None = None,
         output_mode: str = "append",
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Start passing each micro-batch to ``write``, with an id that stays the same if the batch is replayed.
 
         The batch, or what ``prepare`` makes of it, is stored first. So ``write`` can read it many times, and does so in
-        the caller's session, with adaptive execution.
+        the caller's session, with adaptive execution. State is split into ``state_partitions``, by default the
+        session's shuffle partitions if they are set and else one per core.
         """
 
         def handle(batch: DataFrame, number: int) -> None:
@@ -76,10 +79,14 @@ class Landing:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+        cores = str(self.spark.sparkContext.defaultParallelism)
         # The file source would start one task per file of a batch just to look it up. It reads this setting from the
         # caller's session for as long as it runs.
-        set_defaults(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)})
-        with session_defaults(self.spark, _STREAM_SETTINGS):
+        set_defaults(self.spark, {_LISTING_TASKS: cores})
+        with (
+            session_defaults(self.spark, {**_STREAM_SETTINGS, _PARTITIONS: cores}),
+            session_settings(self.spark, {_PARTITIONS: str(state_partitions)} if state_partitions else {}),
+        ):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def _reader(self) -> DataStreamReader:

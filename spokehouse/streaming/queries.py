@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.functions.names import is_zip
 from spokehouse.functions.periods import month_index
 from spokehouse.functions.times import epoch_us
+from spokehouse.outcomes import log_outcomes
 from spokehouse.schema import DELIVERED_TRIPS
 from spokehouse.sources.dataset import read_table, read_trips, trip_table
 from spokehouse.sources.scratch import scratch_path
@@ -30,7 +31,9 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table, report = trip_table(spark, data_dir), Table(spark, scratch_path(spark, "report"), archives.STREAM_REPORT)
     published = read_table(spark, data_dir, "trip_archives").where(is_zip("object_key"))
     start = partial(archives.start_archive_ingest, table=table, report=report)
-    backfill(published, epoch_us("published_at"), _landing(spark), start, land=archives.land_archives)
+    landing = _landing(spark)
+    backfill(published, epoch_us("published_at"), landing, start, land=archives.land_archives)
+    log_outcomes("archive stream", archives.empty_archives(landing))
     return table.read().where("source_file IS NOT NULL")
 
 

@@ -94,17 +94,17 @@ def start_late_row_routing(landing: Landing, trips: DataFrame, routes: Routes) -
     """
     loaded = Lookup(trips.select(FEED_MONTH).distinct().withColumn("is_late", F.lit(True)), FEED_MONTH)
 
-    def judge(batch: DataFrame) -> DataFrame:
+    def check(batch: DataFrame) -> DataFrame:
         return loaded.attach(with_start_feed_month(with_parsed_times(batch)).withColumn("reason", rejection_reason()))
 
-    def route(judged: DataFrame, write_id: WriteId) -> None:
+    def route(checked: DataFrame, write_id: WriteId) -> None:
         valid, late = F.isnull("reason"), F.isnotnull("is_late")
-        delivered = judged.withColumns({"started_at": F.col("raw_start"), "ended_at": F.col("raw_end")})
-        routes.accepted.append(with_typed_cells(judged.where(valid & ~late)), write_id)
+        delivered = checked.withColumns({"started_at": F.col("raw_start"), "ended_at": F.col("raw_end")})
+        routes.accepted.append(with_typed_cells(checked.where(valid & ~late)), write_id)
         routes.late.append(delivered.where(valid & late), write_id)
         routes.invalid.append(delivered.where(~valid), write_id)
 
-    return landing.start(landing.rows(MODERN_ROWS), route, prepare=judge)
+    return landing.start(landing.rows(MODERN_ROWS), route, prepare=check)
 
 
 def start_ride_upsert(landing: Landing, rides: Table) -> StreamingQuery:

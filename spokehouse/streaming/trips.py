@@ -10,7 +10,7 @@ from spokehouse.functions.periods import period_of_time, season
 from spokehouse.functions.times import DEFAULT_BAND, DurationBand, hour_start, minutes
 from spokehouse.operators.merge import add_counts
 from spokehouse.schema import DOUBLE, INT, LONG, STRING, TIME, TRIPS, struct
-from spokehouse.sources.table import Table
+from spokehouse.sources.table import Table, WriteId
 from spokehouse.stations.directory import sightings
 from spokehouse.streaming.landing import Landing
 
@@ -21,7 +21,10 @@ _EVENTS = ["departures", "arrivals"]
 
 
 def start_monthly_report(landing: Landing, report: Table, band: DurationBand = DEFAULT_BAND) -> StreamingQuery:
-    """Keep trips and mean duration per month in a :data:`MONTHLY_REPORT` table. The state is one row per month."""
+    """Keep trips and mean duration per month in a :data:`MONTHLY_REPORT` table.
+
+    Trips are summed up before the shuffle and the state is one row per month, so a few partitions do at any scale.
+    """
     monthly = (
         landing.rows(TRIPS)
         .withColumn("band_us", band.duration_us())
@@ -33,9 +36,11 @@ def start_monthly_report(landing: Landing, report: Table, band: DurationBand = D
             minutes(F.avg("band_us")).alias("avg_duration_min"),
         )
     )
-    return landing.start(
-        monthly, lambda rows, write_id: report.replace(rows, write_id=write_id), output_mode="complete"
-    )
+
+    def store(rows: DataFrame, write_id: WriteId) -> None:
+        report.replace(rows, write_id=write_id)
+
+    return landing.start(monthly, store, output_mode="complete", state_partitions=4)
 
 
 def start_station_hourly_flow(landing: Landing, flow: Table) -> StreamingQuery:

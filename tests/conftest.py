@@ -3,7 +3,7 @@ import os
 import pytest
 
 from spokehouse.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
-from spokehouse.session import build_session, session_defaults
+from spokehouse.session import build_session, session_settings
 from tests import awkward_data
 
 
@@ -40,7 +40,7 @@ def data_dir(request, data_root, awkward_dir):
 @pytest.fixture
 def without_broadcast(spark):
     """Make lookups behave as they do when their table is too large to broadcast and some keys are hot."""
-    with session_defaults(
+    with session_settings(
         spark, {BROADCAST_BYTES: "0", ROWS_PER_SALT: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):
         yield

@@ -19,7 +19,7 @@ from spokehouse.operators.polygons import with_zone
 from spokehouse.operators.ranking import exact_percentiles, rows_at_positions, with_dense_position
 from spokehouse.operators.series import three_runs
 from spokehouse.schema import POSTAL_ZONES
-from spokehouse.session import session_defaults
+from spokehouse.session import session_settings
 from tests.support import assert_same_rows, frame
 
 
@@ -37,7 +37,7 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcast, method, how
 
 
 def test_salted_lookup_spreads_hot_and_null_keys(spark, without_broadcast):
-    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = Lookup(spark.range(600).toDF("key"), ["key"]).attach(skewed_rows(spark))
         tasks = dict(
             joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task")).collect()
@@ -75,7 +75,7 @@ def test_exact_percentiles(spark):
 
 def test_rows_at_positions_across_ranges(spark):
     positions = [0, 0, 124, 125, 500, 999]
-    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = rows_at_positions(spark.range(1000).selectExpr("string(id) AS name"), "name", positions)
     assert [row["name"] for row in found] == [sorted(map(str, range(1000)))[position] for position in positions]
 
@@ -103,7 +103,7 @@ def test_connected_components_of_a_long_chain_a_star_and_loose_pairs(spark, chun
     names = [f"n{number}" for number in random.Random(6).sample(range(10_000), 320)]
     chain, star, pairs = names[:200], names[200:300], list(zip(names[300::2], names[301::2]))
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *pairs, *pairs]
-    with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         labelled = connected_components(spark.createDataFrame(edges, "a string, b string"), chunk_edges).collect()
     found = defaultdict(list)
     for node, component in labelled:

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.schema import TRIPS
+from spokehouse.schema import HELD_FILES, TRIPS
 from spokehouse.sources import paths
 from spokehouse.sources.archives import unpack_archives
 from spokehouse.sources.files import TaskFiles, inside, list_files
 from spokehouse.sources.scratch import materialise, scratch_path, scratch_scope
-from spokehouse.sources.table import WriteId
+from spokehouse.sources.table import Table, WriteId
 from spokehouse.sources.trip_table import TripTable
 from tests.support import assert_same_rows, folder_with, frame, scan_metric, trip, zipped
 
@@ -39,6 +39,11 @@ def test_a_new_table_is_empty_and_has_its_full_schema(table):
     assert table.trips().isEmpty()
 
 
+def test_a_table_cannot_be_opened_with_other_columns(spark, table):
+    with pytest.raises(ValueError, match="other columns"):
+        Table(spark, table.create().path, HELD_FILES).read()
+
+
 def test_appends_keep_repeats_and_creating_again_changes_nothing(spark, table):
     assert [table.append(rides(spark, "a")), table.append(rides(spark, "a")), table.append(rides(spark))] == [2, 2, 0]
     assert ride_ids(table.create().trips()) == ["a1", "a1", "a2", "a2"]
