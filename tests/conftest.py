@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from spokehouse.catalogue import dataset_queries
 from spokehouse.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
 from spokehouse.session import build_session, session_settings
 from tests import awkward_data
+from tests.support import rows_of, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -31,10 +34,41 @@ def awkward_dir(tmp_path_factory):
     return awkward_data.write(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATASETS", "sf0.01 awkward").split())
-def data_dir(request, data_root, awkward_dir):
-    """A given dataset and a small one made of edge cases, or the folders that ``TEST_DATASETS`` names."""
-    return awkward_dir if request.param == "awkward" else f"{data_root}/{request.param}"
+@pytest.fixture(scope="session")
+def folder_of(data_root, awkward_dir, tmp_path_factory):
+    """The folder of a dataset: a given one, the small one made of edge cases, or one with empty tables."""
+    built = {"awkward": awkward_dir, "empty": write_dataset(tmp_path_factory.mktemp("empty"))}
+    return lambda dataset: built.get(dataset, f"{data_root}/{dataset}")
+
+
+@pytest.fixture(params=os.environ.get("TEST_DATASETS", "sf0.01 awkward").split())
+def dataset(request):
+    return request.param
+
+
+@pytest.fixture
+def data_dir(folder_of, dataset):
+    return folder_of(dataset)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, folder_of):
+    """Starts the queries of a module's selected tests side by side, since each alone leaves most cores idle."""
+
+    def run(test):
+        name = test.callspec.params.get("name", test.originalname.removeprefix("test_"))
+        return rows_of(dataset_queries()[name](spark, folder_of(test.callspec.params["dataset"])))
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test.nodeid: pool.submit(run, test) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries, dataset):
+    """The rows of the query in the test's ``name`` parameter, or else of the query that the test is named after."""
+    return running_queries[request.node.nodeid].result()
 
 
 @pytest.fixture

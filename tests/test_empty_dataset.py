@@ -3,7 +3,6 @@
 import pytest
 
 from spokehouse.catalogue import dataset_queries
-from tests.support import write_dataset
 
 # The queries whose rows come from a fixed list: columns, seasons or days.
 FIXED_ROWS = {
@@ -11,11 +10,7 @@ FIXED_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
-
-
+@pytest.mark.parametrize("dataset", ["empty"])
 @pytest.mark.parametrize("name", dataset_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert len(dataset_queries()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_on_empty_tables(result, name):
+    assert len(result) == FIXED_ROWS.get(name, 0)

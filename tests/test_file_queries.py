@@ -4,39 +4,35 @@ import hashlib
 from collections import defaultdict
 
 from spokehouse.functions.headers import LEGACY_HEADERS
-from spokehouse.plans import queries as plans
-from spokehouse.reports import queries as reports
-from spokehouse.sources import queries as sources
-from spokehouse.streaming import queries as streaming
 from tests import brute_force
 from tests.brute_force import base_name, feed_month, named_month
 from tests.support import assert_same_rows, sql_rows, stored_rows
 
 
-def test_listing_manifest(spark, data_dir):
+def test_listing_manifest(result, data_dir):
     expected = [
         dict(object_key=key, file_name=base_name(key), first_listed=min(times), last_listed=max(times))
         | feed_month(named_month(key, ".zip"))
         for key, times in brute_force.listed_times(data_dir).items()
     ]
-    assert_same_rows(sources.listing_manifest(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_pending_archives(spark, data_dir):
+def test_pending_archives(result, data_dir):
     pending = brute_force.pending_keys(data_dir)
     expected = [dict(file_name=name, object_key=keys[0], key_count=len(keys)) for name, keys in pending.items()]
-    assert_same_rows(sources.pending_archives(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_listing_discovery(spark, data_dir):
+def test_stream_listing_discovery(result, data_dir):
     times, expected = brute_force.listed_times(data_dir), []
     for name, keys in brute_force.pending_keys(data_dir).items():
         first_listed, key = min((min(times[key]), key) for key in keys)
         expected.append(dict(file_name=name, object_key=key, first_listed=first_listed))
-    assert_same_rows(streaming.stream_listing_discovery(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_republished_archives(spark, data_dir):
+def test_republished_archives(result, data_dir):
     entries, held, expected = defaultdict(list), brute_force.held_files(data_dir), []
     for page, element in brute_force.listed_elements(data_dir, "Contents"):
         texts = {child.localName: brute_force.xml_text(child) for child in element.childNodes}
@@ -50,10 +46,10 @@ def test_republished_archives(spark, data_dir):
             expected.append(
                 dict(object_key=key, versions=versions, current_etag=current, current_since=since, held_earlier=earlier)
             )
-    assert_same_rows(sources.republished_archives(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_download_integrity_audit(spark, data_dir):
+def test_download_integrity_audit(result, data_dir):
     listed, expected = defaultdict(list), []
     for page, element in brute_force.listed_elements(data_dir, "Contents"):
         texts = {child.localName: brute_force.xml_text(child) for child in element.childNodes}
@@ -66,10 +62,10 @@ def test_download_integrity_audit(spark, data_dir):
             once_right = any(size == held["size_bytes"] for _, size in listed[name])
             expected.append(held | dict(listed_bytes=max(latest), problem="outdated" if once_right else problem))
     assert expected
-    assert_same_rows(sources.download_integrity_audit(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_month_coverage_audit(spark, data_dir):
+def test_month_coverage_audit(result, data_dir):
     listed, held = (
         {named_month(name, ".zip") for name in names if name.endswith(".zip")}
         for names in (brute_force.listed_times(data_dir), brute_force.held_files(data_dir))
@@ -83,10 +79,10 @@ def test_month_coverage_audit(spark, data_dir):
             if count * 10 * len(counts) < sum(counts.values()):
                 found = dict(total_trips=count, problem="thin" if count else "missing")
                 expected.append(feed_month(month) | found | dict(listed=month in listed, held=month in held))
-    assert_same_rows(reports.month_coverage_audit(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_unpack_archives(spark, data_dir):
+def test_unpack_archives(result, data_dir):
     expected = [
         dict(
             object_key=key,
@@ -98,19 +94,19 @@ def test_unpack_archives(spark, data_dir):
         )
         for key, archive in brute_force.archives(data_dir).items()
     ]
-    assert_same_rows(sources.unpack_archives(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_archive_record_scan(spark, data_dir):
+def test_archive_record_scan(result, data_dir):
     expected = [
         dict(object_key=key, member_name=archive.member, row_index=index, header=archive.header, cells=cells)
         for key, archive in brute_force.archives(data_dir).items()
         for index, cells in enumerate(archive.records)
     ]
-    assert_same_rows(sources.archive_record_scan(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_resolve_headers(spark, data_dir):
+def test_resolve_headers(result, data_dir):
     expected = []
     for file in stored_rows(data_dir, "csv_files"):
         header = next(iter(brute_force.csv_lines(file["body"])[0]), [])
@@ -119,10 +115,10 @@ def test_resolve_headers(spark, data_dir):
         for target, place in places.items():
             source = dict(source_header=None if place is None else header[place], source_position=place)
             expected.append(dict(file_name=file["file_name"], target_column=target, accepted=accepted, **source))
-    assert_same_rows(sources.resolve_headers(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_schema_drift_timeline(spark, data_dir):
+def test_schema_drift_timeline(result, data_dir):
     archives = brute_force.archives(data_dir)
     sound = [(named_month(key), key) for key in archives if named_month(key, ".zip") and not archives[key].fault]
     previous, expected = defaultdict(list), []
@@ -132,28 +128,30 @@ def test_schema_drift_timeline(spark, data_dir):
             change = dict(added=sorted(set(new) - set(old)), removed=sorted(set(old) - set(new)))
             expected.append(dict(object_key=key, header=new, **feed_month(month), **change))
         previous[month[0]] = new
-    assert_same_rows(sources.schema_drift_timeline(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_csv_folder_load(spark, data_dir):
+def test_csv_folder_load(result, data_dir):
     expected = []
     for file in stored_rows(data_dir, "csv_files"):
         expected += brute_force.Export.from_csv(
             file["file_name"], file["body"].encode()
         ).trips(True, synthetic_ids=True)
-    assert_same_rows(plans.csv_folder_load(spark, data_dir).withColumnRenamed("file_name", "source_file"), expected)
+    for row in expected:
+        row["file_name"] = row.pop("source_file")
+    assert_same_rows(result, expected)
 
 
-def test_bulk_load_archives(spark, data_dir):
-    assert_same_rows(plans.bulk_load_archives(spark, data_dir), brute_force.bulk_load(data_dir, [])[0])
+def test_bulk_load_archives(result, data_dir):
+    assert_same_rows(result, brute_force.bulk_load(data_dir, [])[0])
 
 
-def test_bulk_load_report(spark, data_dir):
+def test_bulk_load_report(result, data_dir):
     _, expected = brute_force.bulk_load(data_dir, brute_force.loaded_months(data_dir))
-    assert_same_rows(plans.bulk_load_report(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_archives_to_reports(spark, data_dir):
+def test_archives_to_reports(result, data_dir):
     months, expected = defaultdict(list), []
     for row in brute_force.bulk_load(data_dir, [])[0]:
         months[row["year"], row["month"]].append(row)
@@ -172,18 +170,18 @@ def test_archives_to_reports(spark, data_dir):
                 casual_trips=labels.count("casual"),
             )
         )
-    assert_same_rows(plans.archives_to_reports(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_incremental_ingest(spark, data_dir):
-    assert_same_rows(plans.incremental_ingest(spark, data_dir), brute_force.incremental_ingest(data_dir)[0])
+def test_incremental_ingest(result, data_dir):
+    assert_same_rows(result, brute_force.incremental_ingest(data_dir)[0])
 
 
-def test_incremental_ingest_report(spark, data_dir):
-    assert_same_rows(plans.incremental_ingest_report(spark, data_dir), brute_force.incremental_ingest(data_dir)[1])
+def test_incremental_ingest_report(result, data_dir):
+    assert_same_rows(result, brute_force.incremental_ingest(data_dir)[1])
 
 
-def test_retry_unloaded_downloads(spark, data_dir):
+def test_retry_unloaded_downloads(result, data_dir):
     archives, loaded = brute_force.archives(data_dir), brute_force.loaded_months(data_dir)
     sizes = {row["object_key"]: len(row["content"]) for row in stored_rows(data_dir, "trip_archives")}
     added, expected = set(), []
@@ -198,14 +196,14 @@ def test_retry_unloaded_downloads(spark, data_dir):
             outcome = dict(size_differs=sizes[name] != held["size_bytes"], status=status, rows_added=count)
             added |= {month} if count else set()
         expected.append(dict(file_name=name, **feed_month(month), **outcome))
-    assert_same_rows(plans.retry_unloaded_downloads(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_archive_ingest(spark, data_dir):
+def test_stream_archive_ingest(result, data_dir):
     archives, loaded, expected = brute_force.archives(data_dir), brute_force.loaded_months(data_dir), []
     for _, key in sorted((row["published_at"], row["object_key"]) for row in stored_rows(data_dir, "trip_archives")):
         for month, rows in archives[key].months().items():
             if key.endswith(".zip") and month not in loaded:
                 loaded.add(month)
                 expected += rows
-    assert_same_rows(streaming.stream_archive_ingest(spark, data_dir), expected)
+    assert_same_rows(result, expected)

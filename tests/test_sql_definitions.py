@@ -2,7 +2,6 @@
 
 import pytest
 
-from spokehouse.catalogue import dataset_queries
 from spokehouse.definitions import sql_definitions
 from tests.support import assert_same_rows, sql_rows
 
@@ -10,7 +9,7 @@ DEFINITIONS = sql_definitions()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, data_dir, name):
+def test_query_matches_its_definition(result, data_dir, name):
     expected = sql_rows(data_dir, DEFINITIONS[name])
     assert expected
-    assert_same_rows(dataset_queries()[name](spark, data_dir), expected)
+    assert_same_rows(result, expected)
