@@ -10,7 +10,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.models.evaluation import Backtest, backtest, damped_growth
+from spokehouse.models.evaluation import Backtest, backtest
+from spokehouse.models.history import damped_growth, flood_limit
 from spokehouse.models.weather import complete_weather
 from spokehouse.sources.scratch import materialise, materialise_measured
 
@@ -33,6 +34,12 @@ FEATURES = {
 _YEARLY_DECAY = 0.6
 
 
+def _without_floods(days: DataFrame) -> DataFrame:
+    upper_quartile = F.percentile(F.nullifzero("actual_trips"), 0.75).over(Window.partitionBy("year"))
+    limited = days.withColumn("limit", flood_limit(F.zeroifnull(upper_quartile)))
+    return limited.where(F.col("actual_trips") <= F.col("limit")).drop("limit")
+
+
 def _relative_demand(history: DataFrame, test_year: int) -> Column:
     """Fit a Poisson regression of each day's trips relative to the mean day of its year, which takes out growth."""
     year_mean = F.avg("actual_trips").over(Window.partitionBy("year"))
@@ -71,7 +78,7 @@ def daily_demand_forecast(trips: DataFrame, weather: DataFrame, test_year: int)
 
     predicted = F.lit(0.0)
     if first_year < test_year:
-        history = days.where(F.col("year") < test_year)
+        history = _without_floods(days.where(F.col("year") < test_year))
         relative = _relative_demand(history, test_year)
         level = dict(history.groupBy("year").agg(F.try_divide(F.sum("actual_trips"), F.sum(relative))).collect())
         last = level[test_year - 1] or 0.0

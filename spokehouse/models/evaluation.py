@@ -30,11 +30,6 @@ def backtest(name: str, predictions: DataFrame) -> Backtest:
     return Backtest(predictions, measured["predicted"], measured["baseline"])
 
 
-def damped_growth(last: float | None, before: float | None) -> float:
-    """The factor expected for next year: half of the latest growth, and no more than a tenth up or down."""
-    return min(max((last / before) ** 0.5, 0.9), 1.1) if last and before else 1.0
-
-
 def area_under_roc(rows: DataFrame, probability: str, positive: Column) -> float | None:
     """The area under the ROC curve; None without both classes. Rows where ``positive`` is null don't count.
 

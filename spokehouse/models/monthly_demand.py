@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.periods import month_index, period_of_index, period_of_time
-from spokehouse.models.evaluation import Backtest, backtest, damped_growth
+from spokehouse.models.evaluation import Backtest, backtest
+from spokehouse.models.history import damped_growth, flood_limit
 from spokehouse.sources.scratch import materialise
 
 # A month counts this much of the month after it: a half-life of about a year and a half.
@@ -17,6 +20,16 @@ _MONTHLY_DECAY = 0.96
 _CLOSED_AFTER = 8
 
 
+def _floods(totals: dict[int, int]) -> dict[int, int]:
+    """The month indexes with implausibly many trips, each with the median month of its year to stand in for it."""
+    floods = {}
+    for _, indexes in groupby(sorted(totals), lambda index: index // 12):
+        year = {index: totals[index] for index in indexes}
+        median, upper_quartile = np.quantile(list(year.values()), [0.5, 0.75])
+        floods |= {index: int(median) for index, total in year.items() if total > flood_limit(upper_quartile)}
+    return floods
+
+
 def _network_forecast(totals: dict[int, int], test_year: int) -> list[float]:
     """Departures of all stations in each month of the test year, from the totals of the month indexes before it."""
     yearly: dict[int, int] = {}
@@ -61,7 +74,9 @@ def station_demand_forecast(trips: DataFrame, test_year: int) -> Backtest:
     # The calendar bounds what is collected and broadcast here: one row per month.
     start = test_year * 12
     totals = dict(counts.where(F.col("index") < start).groupBy("index").agg(F.sum("trips")).collect())
-    months = trips.sparkSession.createDataFrame(_month_weights(totals, start))
+    floods = _floods(totals)
+    plausible = {index: total for index, total in totals.items() if index not in floods}
+    months = trips.sparkSession.createDataFrame(_month_weights(plausible, start))
 
     def twelve_months(first: int) -> Column:
         return F.expr(f"array({', '.join(f'sum(if(index = {first + month}, trips, 0))' for month in range(12))})")
@@ -79,7 +94,7 @@ def station_demand_forecast(trips: DataFrame, test_year: int) -> Backtest:
     )
     share = F.when(F.col("share") * F.col("after_last") < _CLOSED_AFTER, F.col("share")).otherwise(0.0)
     place = F.col("place")
-    network = F.lit(_network_forecast(totals, test_year))
+    network = F.lit(_network_forecast(totals | floods, test_year))
     predictions = stations.select("*", F.posexplode(network).alias("place", "network")).select(
         "station_id",
         (place + 1).alias("month"),

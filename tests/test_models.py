@@ -68,6 +68,14 @@ def test_station_forecast_covers_the_stations_of_the_year_before(spark, data_dir
     assert all(0 <= row["predicted_trips"] < 1e6 for row in rows)
 
 
+def test_forecasts_are_not_misled_by_a_flood_of_copies(spark, trips, weather):
+    ride = frame(spark, [trip("2023-05-05", start_station_id="70000")])
+    flooded = trips.unionByName(ride.selectExpr("*", "explode(sequence(1, 75000)) AS copy").drop("copy"))
+    daily, by_station = daily_demand_forecast(flooded, weather, 2025), station_demand_forecast(flooded, 2025)
+    assert daily.model_error <= 0.6 * daily.baseline_error
+    assert by_station.model_error <= 0.85 * by_station.baseline_error
+
+
 def test_monthly_forecast_matches_least_squares(spark, data_dir):
     feeds, expected = defaultdict(Counter), []
     for row in stored_rows(data_dir, "trips"):
