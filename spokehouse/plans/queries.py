@@ -27,7 +27,7 @@ from spokehouse.sources.trip_table import TripTable
 def create_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the trips table, append the dataset's trips, create it again, and profile the columns that are stored."""
     table = dataset.new_trip_table(spark).create()
-    table.append(read_trips(spark, data_dir))
+    table.append(read_trips(spark, data_dir).to(table.trips().schema))
     return audits.column_profile(table.create().trips())
 
 

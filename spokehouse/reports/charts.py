@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,8 +81,14 @@ def write_chart_tables(trips: DataFrame, report_dir: str, band: DurationBand = D
         "monthly_duration": durations.month_means(totals),
         "rider_types": totals.where(F.isnotnull("rider_type")).groupBy("year", "month", "rider_type").agg(summed),
     }
-    for name, rows in contents.items():
-        chart_table(trips.sparkSession, report_dir, name).replace(rows)
+    spark = trips.sparkSession
+    with ThreadPoolExecutor(len(contents)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(chart_table(spark, report_dir, name).replace), rows)
+            for name, rows in contents.items()
+        ]
+    for write in writes:
+        write.result()
 
 
 def chart_points(spark: SparkSession, report_dir: str) -> DataFrame:

@@ -30,9 +30,9 @@ MISSING_COLUMNS = "missing_columns"
 # Why a file gives no rows. Where several reasons apply, the first one is reported.
 FAULTS = (BAD_ARCHIVE, NO_CSV, BAD_CSV, MISSING_COLUMNS)
 
-# A file is large if it exceeds both this size and a task's fair share. Its records are shuffled in stretches of this
-# many, so that several tasks share the work on them.
+# A file is large if it exceeds both this size and a task's fair share.
 _SMALL_FILE_BYTES = 256 << 10
+# The records of a large file are dealt out to tasks in stretches of this many.
 _STRETCH_RECORDS = 50_000
 
 # A record that hasn't ended after this many characters has left a quote open.
@@ -109,7 +109,7 @@ def _block_batches(batches: Iterator[pa.RecordBatch], zipped: bool) -> Iterator[
     access, arrow_schema = TaskFiles(), to_arrow_schema(_BLOCKS)
     pending, weight = [], 0
     for batch in batches:
-        for file in batch.to_pylist():
+        for file in batch.drop_null().to_pylist():
             for block in _file_blocks(access, file, zipped):
                 pending.append(block)
                 weight += 1 + len(block["records"])
@@ -123,6 +123,14 @@ def _decode(files: DataFrame, zipped: bool) -> DataFrame:
     return files.mapInArrow(partial(_block_batches, zipped=zipped), _BLOCKS)
 
 
+def _ranges_of_equal_size(files: DataFrame, tasks: int, mean_size: float) -> DataFrame:
+    """Spark balances ranges by rows, so a file above the mean size is padded with rows that have no path to open."""
+    rows = F.greatest(F.round(F.col("size") / max(mean_size, 1)).cast("int"), F.lit(1))
+    padded = files.select("object_key", F.posexplode(F.array_repeat("path", rows)).alias("copy", "path"))
+    padded = padded.select("object_key", F.when(F.col("copy") == 0, F.col("path")).alias("path"))
+    return padded.repartitionByRange(tasks, "object_key")
+
+
 def _decode_evenly(files: DataFrame, zipped: bool) -> DataFrame:
     """Deal files out in name order, which keeps a month's exports together, and split up the records of large ones."""
     spark = files.sparkSession
@@ -130,7 +138,7 @@ def _decode_evenly(files: DataFrame, zipped: bool) -> DataFrame:
     fair_share = min(2 * BYTES_PER_TASK, total // spark.sparkContext.defaultParallelism)
     limit = max(fair_share, _SMALL_FILE_BYTES)
     small, large = files.where(F.col("size") <= limit), files.where(F.col("size") > limit)
-    blocks = _decode(small.repartitionByRange(task_count(spark, count, total), "object_key"), zipped)
+    blocks = _decode(_ranges_of_equal_size(small, task_count(spark, count, total), total / max(count, 1)), zipped)
     if largest <= limit:
         return blocks
 
@@ -149,7 +157,7 @@ def read_blocks(files: DataFrame, *, zipped: bool) -> DataFrame:
     ``fault``; callers must discard its earlier blocks.
     """
     if "content" in files.columns:
-        blocks = _decode(files.select("object_key", "content"), zipped)
+        blocks = _decode(files.select("object_key", F.coalesce("content", F.lit(b"")).alias("content")), zipped)
     else:
         blocks = _decode_evenly(files.select("object_key", "path", "size"), zipped)
     return blocks.withColumn("header", split_cells("header"))

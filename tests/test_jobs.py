@@ -85,6 +85,17 @@ def test_a_large_archive_is_shared_among_tasks_and_keeps_its_row_positions(spark
     assert rows == right == len(lines) and tasks > 1
 
 
+def test_a_month_of_heavy_files_is_spread_by_size_not_by_count(spark, tmp_path):
+    files = {
+        f"2021{1 + number // 20:02d}-feed{number}.csv": "n\n" + "1\n" * (2000 if number < 20 else 50)
+        for number in range(240)
+    }
+    records = block_records(read_blocks(list_files(spark, folder_with(tmp_path, files)), zipped=False))
+    per_task = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20 * 2000 + 220 * 50
+    assert max(per_task) <= 2.5 * sum(per_task) / spark.sparkContext.defaultParallelism + 2000
+
+
 @pytest.mark.parametrize("ending", ['"left open', "," * 20])
 def test_a_fault_in_the_last_block_discards_the_whole_file(tmp_path, table, ending):
     files = {"long.csv": export(*["2021-01-01"] * 30_000) + "\n" + ending, "x-demo-y.csv": export("2021-02-01", "junk")}
