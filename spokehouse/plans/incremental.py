@@ -71,16 +71,24 @@ def decide_months(
     return claims.select(MONTH_REPORT.names).unionByName(barren, allowMissingColumns=True)
 
 
-def append_months(staged: StagedFiles, chosen: DataFrame, table: TripTable, write_id: WriteId | None = None) -> int:
-    """Append the staged records of the chosen ``object_key``, ``year`` and ``month`` values, all or none."""
-    chosen = chosen.select(
-        F.col("object_key").alias("source_file"), "year", "month", feed_of("object_key").alias("feed")
-    )
-    months = Lookup(chosen, ["source_file", "year", "month"])
-    if not months.row_count:
-        return 0
-    records = months.match(staged.records.withColumns(period_of_time()))
-    return table.append(records.withColumn("member_casual", rider_type()), write_id, clustered=months.is_broadcast)
+def append_months(
+    staged: StagedFiles,
+    chosen: DataFrame,
+    table: TripTable,
+    write_id: WriteId | None = None,
+    staged_as: str = "object_key",
+) -> None:
+    """Append the staged records of the chosen ``object_key``, ``year`` and ``month`` values, all or none.
+
+    ``staged_as`` is the column with the name under which a file was staged, if that isn't its key.
+    """
+    keys = ["source_file", "year", "month"]
+    chosen = chosen.withColumns({"source_file": F.col(staged_as), "feed": feed_of("object_key")})
+    months = Lookup(chosen.select(*keys, "feed", "object_key"), keys)
+    if months.row_count:
+        records = months.match(staged.records.withColumns(period_of_time()))
+        records = records.withColumns({"member_casual": rider_type(), "source_file": F.col("object_key")})
+        table.append(records, write_id, clustered=months.is_broadcast)
 
 
 def retry_unloaded_downloads(store: DataFrame, downloads: DownloadFolder, table: TripTable) -> DataFrame:

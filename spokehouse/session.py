@@ -27,6 +27,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 

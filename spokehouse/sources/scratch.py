@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from spokehouse.session import is_local
 from spokehouse.sources import paths
 
 _application_folders: dict[str | None, str] = {}
@@ -23,7 +24,7 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def _application_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared is None and spark.sparkContext.master.partition("[")[0] != "local":
+    if shared is None and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     if shared not in _application_folders:
         parent = shared or f"file:{tempfile.gettempdir()}"

@@ -21,7 +21,8 @@ from spokehouse.sources.table import Table, WriteId
 from spokehouse.sources.trip_table import TripTable
 from spokehouse.streaming.landing import Landing
 
-STREAM_REPORT = struct(MONTH_REPORT, micro_batch=STRING)
+# A key can land more than once, so ``version`` tells its files apart: <key>@<hash of the landed path>.
+STREAM_REPORT = struct(MONTH_REPORT, version=STRING, micro_batch=STRING)
 DOWNLOAD_QUEUE = struct(file_name=STRING, object_key=STRING, first_listed=TIME)
 
 # A file that land_archives wrote is called <publication time>~<URL-encoded key>.
@@ -62,12 +63,15 @@ def start_archive_ingest(landing: Landing, table: TripTable, report: Table) -> S
         if table.has_applied(write_id):
             return
         batch = f"{write_id.writer}/{write_id.number}"
-        with stage_files(archives, loose_headers, zipped=True, synthetic_ids=False) as staged:
+        versions = archives.withColumn("object_key", F.concat_ws("@", "object_key", F.md5("path")))
+        key = F.regexp_replace("object_key", r"@\w+\z", "")
+        with stage_files(versions, loose_headers, zipped=True, synthetic_ids=False) as staged:
             arrival = F.coalesce("published_at", F.col("modified_at").cast("timestamp_ntz"))
-            decided = decide_months(archives, staged, table, [arrival, "object_key"])
-            report.append(decided.withColumn("micro_batch", F.lit(batch)), write_id)
+            decided = decide_months(versions, staged, table, [arrival, key])
+            labels = {"version": F.col("object_key"), "object_key": key, "micro_batch": F.lit(batch)}
+            report.append(decided.withColumns(labels), write_id)
             decided = report.read().where(F.col("micro_batch") == batch)
-            append_months(staged, decided.where(F.col("status") == ADDED), table, write_id)
+            append_months(staged, decided.where(F.col("status") == ADDED), table, write_id, staged_as="version")
         log_outcomes("archive stream", decided)
 
     return landing.start(_landed(landing.files("*.zip"), landing), load)

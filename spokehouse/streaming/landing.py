@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spokehouse.session import session_defaults, session_settings, set_defaults
+from spokehouse.session import is_local, session_defaults, session_settings, set_defaults
 from spokehouse.sources import paths
 from spokehouse.sources.scratch import scratch_path, scratch_scope
 from spokehouse.sources.table import WriteId
@@ -67,13 +67,14 @@ class Landing:
 
         The batch, or what ``prepare`` makes of it, is stored first. So ``write`` can read it many times, and does so in
         the caller's session, with adaptive execution. State is split into ``state_partitions``, by default the
-        session's shuffle partitions if they are set and else one per core.
+        session's shuffle partitions; the checkpoint fixes that number at the first start.
         """
 
         def handle(batch: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(self.spark):
-                rows, path = prepare(batch) if prepare else batch, scratch_path(self.spark, "batch")
+                rows = prepare(batch) if prepare else batch
+                path = scratch_path(self.spark, "batch")
                 rows.write.parquet(path)
                 write(self.spark.read.schema(rows.schema).parquet(path), WriteId(query_id or self.checkpoint, number))
 
@@ -84,7 +85,7 @@ class Landing:
         # caller's session for as long as it runs.
         set_defaults(self.spark, {_LISTING_TASKS: cores})
         with (
-            session_defaults(self.spark, {**_STREAM_SETTINGS, _PARTITIONS: cores}),
+            session_defaults(self.spark, _STREAM_SETTINGS | ({_PARTITIONS: cores} if is_local(self.spark) else {})),
             session_settings(self.spark, {_PARTITIONS: str(state_partitions)} if state_partitions else {}),
         ):
             return writer.option("checkpointLocation", self.checkpoint).start()

@@ -13,9 +13,9 @@ from spokehouse.functions.names import is_zip
 from spokehouse.functions.periods import month_index
 from spokehouse.functions.times import epoch_us
 from spokehouse.outcomes import log_outcomes
-from spokehouse.schema import DELIVERED_TRIPS
+from spokehouse.schema import DELIVERED_TRIPS, FEED_MONTH
 from spokehouse.sources.dataset import read_table, read_trips, trip_table
-from spokehouse.sources.scratch import scratch_path
+from spokehouse.sources.scratch import materialise, scratch_path
 from spokehouse.sources.table import Table
 from spokehouse.streaming import archives, records, trips
 from spokehouse.streaming.backfill import backfill
@@ -74,7 +74,8 @@ def stream_rider_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each delivered file are accepted, late for their month, or invalid."""
     routes = records.Routes.below(spark, scratch_path(spark, "routes"))
-    start = partial(records.start_late_row_routing, trips=read_trips(spark, data_dir), routes=routes)
+    loaded = materialise(read_trips(spark, data_dir).select(FEED_MONTH).distinct())
+    start = partial(records.start_late_row_routing, loaded=loaded, routes=routes)
     backfill(read_table(spark, data_dir, "modern_rows"), epoch_us("received_at"), _landing(spark), start)
     return routes.tally()
 

@@ -87,15 +87,15 @@ class Routes:
         return reduce(DataFrame.union, routed).groupBy("source_file").agg(*counts)
 
 
-def start_late_row_routing(landing: Landing, trips: DataFrame, routes: Routes) -> StreamingQuery:
+def start_late_row_routing(landing: Landing, loaded: DataFrame, routes: Routes) -> StreamingQuery:
     """Send each row to exactly one output, so that rows which a loader would skip or drop aren't lost.
 
-    A row is invalid without two valid times, late if ``trips`` has its feed-month when the job starts, else accepted.
+    A row is invalid without two valid times, late if ``loaded`` has its feed-month when the job starts, else accepted.
     """
-    loaded = Lookup(trips.select(FEED_MONTH).distinct().withColumn("is_late", F.lit(True)), FEED_MONTH)
+    closed = Lookup(loaded.select(FEED_MONTH).distinct().withColumn("is_late", F.lit(True)), FEED_MONTH)
 
     def check(batch: DataFrame) -> DataFrame:
-        return loaded.attach(with_start_feed_month(with_parsed_times(batch)).withColumn("reason", rejection_reason()))
+        return closed.attach(with_start_feed_month(with_parsed_times(batch)).withColumn("reason", rejection_reason()))
 
     def route(checked: DataFrame, write_id: WriteId) -> None:
         valid, late = F.isnull("reason"), F.isnotnull("is_late")

@@ -10,7 +10,7 @@ from functools import partial
 
 import pytest
 
-from spokehouse.schema import BUCKET_LISTINGS, DELIVERED_TRIPS, HELD_FILES, MODERN_ROWS, TRIPS
+from spokehouse.schema import BUCKET_LISTINGS, DELIVERED_TRIPS, HELD_FILES, MODERN_ROWS, TRIP_ARCHIVES, TRIPS
 from spokehouse.sources.table import Table
 from spokehouse.sources.trip_table import TripTable
 from spokehouse.streaming import archives, records, trips
@@ -84,6 +84,26 @@ def test_archives_load_in_order_of_arrival_once_and_faults_are_reported(spark, t
     assert dict(outcomes.collect()) == {"added": 3, "superseded": 1, "already_loaded": 1, "bad_archive": 2}
 
 
+def test_two_versions_of_one_key_in_a_batch_load_as_they_would_one_after_the_other(spark, landing, out):
+    key, table = "202101-demo-tripdata.zip", TripTable(spark, f"{out}/trips")
+    versions = [
+        {"object_key": key, "published_at": datetime(2021, 3, 1), "content": zipped(export("2021-01-01"))},
+        {
+            "object_key": key,
+            "published_at": datetime(2021, 3, 2),
+            "content": zipped(export("2021-01-02", "2021-02-02")),
+        },
+    ]
+    archives.land_archives(frame(spark, versions, TRIP_ARCHIVES), landing.folder)
+    report = Table(spark, f"{out}/report", archives.STREAM_REPORT)
+    archives.start_archive_ingest(landing, table, report).awaitTermination()
+    loaded = table.read().select("source_file", "started_at")
+    assert sorted(loaded.collect()) == [(key, datetime(2021, 1, 1)), (key, datetime(2021, 2, 2))]
+    assert sorted(
+        report.read().select("object_key", "status").collect()
+    ) == [(key, "added")] * 2 + [(key, "superseded")]
+
+
 def test_an_earlier_page_that_arrives_later_takes_over_in_the_queue(spark, landing, out):
     def page(day, *keys):
         return {
@@ -140,7 +160,7 @@ def test_a_record_delivered_again_after_a_restart_counts_once(spark, landing, ou
 
 def test_each_row_lands_in_one_output_when_the_job_stops_between_outputs(spark, landing, out):
     routes = records.Routes.below(spark, out)
-    start = partial(records.start_late_row_routing, trips=frame(spark, [trip("2021-01-01")]), routes=routes)
+    start = partial(records.start_late_row_routing, loaded=frame(spark, [trip("2021-01-01")]), routes=routes)
     rows = [
         delivered(FILE, 2, "1/5/2021"),
         delivered(FILE, 3, "2021-02-05"),
