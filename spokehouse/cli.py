@@ -15,6 +15,7 @@ from spokehouse.plans.bulk import bulk_load
 from spokehouse.plans.csv_folder import load_csv_folder
 from spokehouse.plans.full_run import archives_to_reports
 from spokehouse.plans.incremental import incremental_ingest, retry_unloaded_downloads
+from spokehouse.plans.repair import mend_thin_months
 from spokehouse.reports.charts import chart_points, write_chart_tables
 from spokehouse.session import build_session
 from spokehouse.sources.archives import unpack_archives
@@ -75,6 +76,11 @@ def retry(spark: SparkSession, store: str, downloads: str, table: str) -> DataFr
     return retry_unloaded_downloads(list_files(spark, store), DownloadFolder(spark, downloads), TripTable(spark, table))
 
 
+def mend(spark: SparkSession, archives: str, table: str) -> DataFrame:
+    """Bulk-load a folder, also replacing the months that only a few stray rows have blocked."""
+    return mend_thin_months(archives, _existing(spark, table))
+
+
 def watch(spark: SparkSession, archives: str, state: str, table: str, interval: str | None = None) -> DataFrame:
     """Load the archives that land in a folder as a stream, resuming where the last run stopped."""
     landing = Landing(spark, archives, f"{state}/progress", interval)
@@ -114,7 +120,7 @@ def query(spark: SparkSession, name: str, dataset: str) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for job in (create, load, load_csv, ingest, retry, watch, unpack, arrange, analyse, run, query):
+    for job in (create, load, load_csv, ingest, retry, mend, watch, unpack, arrange, analyse, run, query):
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             command.add_argument(f"--{name}" if parameter.default is None else name, help=_HELP[name])

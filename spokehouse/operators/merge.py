@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.periods import month_index
 from spokehouse.operators.joins import Lookup
+from spokehouse.schema import FEED_MONTH
 from spokehouse.sources.scratch import materialise_measured
 from spokehouse.sources.table import Table, WriteId, months_of
 
@@ -20,6 +21,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return latest.select(*keys, "latest.*")
 
 
+def replace_feed_months(table: Table, feed_months: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of all stored rows of some feed-months. Other feeds keep their rows of those months."""
+    replaced = Lookup(feed_months.select(FEED_MONTH), FEED_MONTH)
+    stored = table.read(months_of(replaced.table)).select(FEED_MONTH).distinct()
+    months = months_of(replaced.keep(stored))
+    table.replace(replaced.exclude(table.read(months)).unionByName(rows, allowMissingColumns=True), months)
+
+
 def upsert(
     table: Table, changes: DataFrame, keys: list[str], version: Sequence[str] = (), write_id: WriteId | None = None
 ) -> DataFrame:

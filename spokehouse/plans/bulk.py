@@ -15,6 +15,7 @@ from spokehouse.functions.headers import exact_headers
 from spokehouse.functions.names import is_zip, regular_feed_month
 from spokehouse.functions.periods import month_index
 from spokehouse.operators.joins import Lookup
+from spokehouse.operators.merge import replace_feed_months
 from spokehouse.outcomes import ALREADY_LOADED, BAD_NAME, LOADED, log_outcomes
 from spokehouse.plans.staging import mark_loaded, stage_files
 from spokehouse.schema import FEED_MONTH
@@ -27,18 +28,26 @@ from spokehouse.sources.trip_table import TripTable
 STEP_BYTES = 512 << 30
 
 
-def bulk_load(archive_dir: str, table: TripTable, *, step_bytes: int = STEP_BYTES) -> DataFrame:
+def bulk_load(
+    archive_dir: str, table: TripTable, *, reload: DataFrame | None = None, step_bytes: int = STEP_BYTES
+) -> DataFrame:
     """Load the ``.zip`` files that lie directly in ``archive_dir``, and report what became of each.
 
     A feed-month is taken from the lowest name that yields a row. The load advances in steps of whole months that are
     each published at once, so after a stop, running it again picks up where it was.
 
+    ``reload`` names feed-months to load although the table holds them, such as those that a few stray rows block. Each
+    is replaced whole if an archive yields rows for it, and left as it is otherwise.
+
     The report has ``object_key``, ``feed``, ``year``, ``month``, ``status``, ``rows_added`` and ``rows_dropped``.
     """
     archives = list_files(table.spark, archive_dir).where(is_zip("object_key"))
     archives = archives.withColumns(regular_feed_month("object_key"))
     if table.exists():
-        archives = materialise(mark_loaded(archives, table.feed_months(months_of(archives))))
+        loaded = table.feed_months(months_of(archives))
+        if reload is not None:
+            loaded = loaded.join(reload, FEED_MONTH, "left_anti")
+        archives = materialise(mark_loaded(archives, loaded))
     else:
         archives = archives.withColumn("is_loaded", F.lit(False))
         table.create()
@@ -52,7 +61,7 @@ def bulk_load(archive_dir: str, table: TripTable, *, step_bytes: int = STEP_BYTE
         F.lit(0).cast("long").alias("rows_dropped"),
     )
     opened = [
-        _load_step(archives.where(due & month_index().between(first, last)), table)
+        _load_step(archives.where(due & month_index().between(first, last)), table, replace=reload is not None)
         for first, last in _plan_steps(archives.where(due), step_bytes)
     ]
     report = reduce(DataFrame.unionByName, opened, unopened)
@@ -74,7 +83,7 @@ def _plan_steps(archives: DataFrame, step_bytes: int) -> list[tuple[int, int]]:
     return steps
 
 
-def _load_step(archives: DataFrame, table: TripTable) -> DataFrame:
+def _load_step(archives: DataFrame, table: TripTable, *, replace: bool) -> DataFrame:
     with stage_files(archives, exact_headers, zipped=True, synthetic_ids=True) as staged:
         lower_names = Window.partitionBy(FEED_MONTH).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
         taken = F.sum("valid_rows").over(lower_names) > 0
@@ -93,6 +102,8 @@ def _load_step(archives: DataFrame, table: TripTable) -> DataFrame:
         )
         added = report.where(F.col("rows_added") > 0).withColumnRenamed("object_key", "source_file")
         winners = Lookup(added.select("source_file", *FEED_MONTH), ["source_file"])
-        if winners.row_count:
+        if winners.row_count and replace:
+            replace_feed_months(table, winners.table, winners.match(staged.records))
+        elif winners.row_count:
             table.append(winners.match(staged.records), clustered=winners.is_broadcast)
     return report

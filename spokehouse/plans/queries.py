@@ -140,6 +140,11 @@ def skip_loaded_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.append_new_months(read_table(spark, data_dir, "modern_rows"), dataset.trip_table(spark, data_dir))
 
 
+def mend_thin_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which missing or thin feed-months the dataset's archives can mend."""
+    return repair.mend_thin_months(dataset.archive_folder(spark, data_dir), dataset.trip_table(spark, data_dir))
+
+
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed-month after the newest delivered files have replaced theirs."""
     delivered = read_table(spark, data_dir, "modern_rows")

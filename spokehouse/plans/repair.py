@@ -1,4 +1,4 @@
-"""Mending what loading each month only once leaves behind: reissued months, revised rides and repeated rides."""
+"""Mending what loading each month once leaves behind: blocked and reissued months, revised and repeated rides."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from spokehouse.functions.names import named_feed_month
 from spokehouse.functions.times import epoch_us, has_both_times
 from spokehouse.operators.harmonise import SYNTHETIC_ID_PREFIX, type_records, with_parsed_times
 from spokehouse.operators.joins import Lookup
-from spokehouse.operators.merge import latest_per_key, upsert
+from spokehouse.operators.merge import latest_per_key, replace_feed_months, upsert
+from spokehouse.plans.bulk import bulk_load
 from spokehouse.plans.deliveries import valid_records
+from spokehouse.reports.audits import problem_months
 from spokehouse.schema import FEED_MONTH, LONG, TRIP_COLUMNS, TRIPS, struct
 from spokehouse.sources.scratch import materialise
 from spokehouse.sources.table import months_of
@@ -23,6 +25,23 @@ RIDE_VERSION = ["received_at", "source_file", "line_no"]
 DEDUPLICATED_TRIPS = struct(TRIPS, copies=LONG)
 
 
+def mend_thin_months(archive_dir: str, table: TripTable) -> DataFrame:
+    """Bulk-load a folder, also replacing the months that only a few stray rows had made look loaded.
+
+    Returns each feed-month that was missing or thin: its ``problem``, the ``source_file`` that mended it if any did,
+    and its ``rows_before`` and ``rows_after``.
+    """
+    problems = materialise(problem_months(table.trips()).withColumnRenamed("total_trips", "rows_before"))
+    added = bulk_load(archive_dir, table, reload=problems).where(F.col("rows_added") > 0)
+    return problems.join(added, FEED_MONTH, "left").select(
+        *FEED_MONTH,
+        "problem",
+        F.col("object_key").alias("source_file"),
+        "rows_before",
+        F.coalesce("rows_added", "rows_before").alias("rows_after"),
+    )
+
+
 def replace_reissued_months(modern_rows: DataFrame, table: TripTable) -> DataFrame:
     """Replace each feed-month that has a delivered file with the valid rows of its newest one, all in one step.
 
@@ -39,11 +58,9 @@ def replace_reissued_months(modern_rows: DataFrame, table: TripTable) -> DataFra
     )
     newest = latest_per_key(files, FEED_MONTH, ["received_at", "source_file"])
     winners = Lookup(newest.drop("received_at"), ["source_file"])
-    months = months_of(winners.table)
-    before = table.read(months)
-    other_feeds = Lookup(winners.table.select(FEED_MONTH), FEED_MONTH).exclude(before)
+    before = table.read(months_of(winners.table))
     reissued = type_records(winners.match(modern_rows)).where(has_both_times()).select(*TRIP_COLUMNS, "source_file")
-    table.replace(other_feeds.unionByName(reissued, allowMissingColumns=True), months)
+    replace_feed_months(table, winners.table, reissued)
 
     replaced = before.groupBy(FEED_MONTH).agg(F.count("*").alias("replaced_rows"))
     changed = winners.table.join(replaced, FEED_MONTH, "left")

@@ -75,16 +75,19 @@ def period_source_disagreement(trips: DataFrame, seasons: Seasons = SEASONS) ->
     ).where(F.col("months_late") != 0)
 
 
-def month_coverage_audit(trips: DataFrame, listings: DataFrame, held: DataFrame, thin_factor: int = 10) -> DataFrame:
-    """The feed-months that are missing, or ``thin_factor`` times smaller than the feed's mean month.
+def problem_months(trips: DataFrame, thin_factor: int = 10) -> DataFrame:
+    """The feed-months whose ``problem`` is that they are missing, or ``thin_factor`` times below the feed's mean month.
 
-    A thin month is usually a few stray rows that keep the loaders from adding the real export. ``listed`` and ``held``
-    tell whether an archive named for the month is on offer or downloaded.
+    A thin month is usually a few stray rows that keep the loaders from adding the real export.
     """
     count, same_feed = F.col("total_trips"), Window.partitionBy("feed")
     thin = count * thin_factor * F.count_if(count > 0).over(same_feed) < F.sum(count).over(same_feed)
-    problems = feed_month_series(trips).withColumn("problem", F.when(count == 0, "missing").when(thin, "thin"))
+    months = feed_month_series(trips).withColumn("problem", F.when(count == 0, "missing").when(thin, "thin"))
+    return months.where(F.isnotnull("problem")).select(*FEED_MONTH, "total_trips", "problem")
 
+
+def month_coverage_audit(trips: DataFrame, listings: DataFrame, held: DataFrame) -> DataFrame:
+    """The :func:`problem_months`, and whether an archive named for each is ``listed`` in the store or ``held``."""
     on_offer = listed_archives(listings).select("file_name", F.lit(True).alias("on_offer"))
     downloaded = held.where(is_zip("file_name")).select("file_name", F.lit(False).alias("on_offer"))
     archives = (
@@ -93,9 +96,4 @@ def month_coverage_audit(trips: DataFrame, listings: DataFrame, held: DataFrame,
         .groupBy(FEED_MONTH)
         .agg(F.bool_or("on_offer").alias("listed"), F.bool_or(~F.col("on_offer")).alias("held"))
     )
-    return (
-        problems.where(F.isnotnull("problem"))
-        .join(archives, FEED_MONTH, "left")
-        .select(*FEED_MONTH, "total_trips", "problem", "listed", "held")
-        .fillna(False, ["listed", "held"])
-    )
+    return problem_months(trips).join(archives, FEED_MONTH, "left").fillna(False, ["listed", "held"])

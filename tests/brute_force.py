@@ -5,7 +5,7 @@ import io
 import re
 import zipfile
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import datetime
 from xml.dom import minidom
@@ -155,6 +155,18 @@ def loaded_months(data_dir):
     return {(row["feed"], row["year"], row["month"]) for row in stored_rows(data_dir, "trips")}
 
 
+def problem_months(data_dir):
+    """The row count of each feed-month that is missing or below a tenth of its feed's mean."""
+    feeds, problems = defaultdict(Counter), {}
+    for row in stored_rows(data_dir, "trips"):
+        feeds[row["feed"]][row["year"] * 12 + row["month"] - 1] += 1
+    for feed, counts in feeds.items():
+        for step in range(min(counts), max(counts) + 1):
+            if counts[step] * 10 * len(counts) < counts.total():
+                problems[feed, step // 12, step % 12 + 1] = counts[step]
+    return problems
+
+
 def held_files(data_dir):
     return {row["file_name"]: row for row in stored_rows(data_dir, "held_files")}
 

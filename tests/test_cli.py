@@ -1,7 +1,10 @@
 """The commands, run one after the other as a user would."""
 
+from pathlib import Path
+
 import pytest
 
+from spokehouse.catalogue import dataset_queries
 from spokehouse.cli import main
 from spokehouse.sources.trip_table import TripTable
 from tests.support import export, folder_with, zipped
@@ -46,3 +49,8 @@ def test_mistakes_are_named(spark, tmp_path):
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "Trips per month with its season." in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in dataset_queries() if f"`{name}`" not in documented] == []

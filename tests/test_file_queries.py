@@ -6,7 +6,7 @@ from collections import defaultdict
 from spokehouse.functions.headers import LEGACY_HEADERS
 from tests import brute_force
 from tests.brute_force import base_name, feed_month, named_month
-from tests.support import assert_same_rows, sql_rows, stored_rows
+from tests.support import assert_same_rows, stored_rows
 
 
 def test_listing_manifest(result, data_dir):
@@ -70,15 +70,24 @@ def test_month_coverage_audit(result, data_dir):
         {named_month(name, ".zip") for name in names if name.endswith(".zip")}
         for names in (brute_force.listed_times(data_dir), brute_force.held_files(data_dir))
     )
-    feeds, expected = defaultdict(dict), []
-    for row in sql_rows(data_dir, "SELECT feed, year * 12 + month - 1 AS step, count(*) AS n FROM trips GROUP BY ALL"):
-        feeds[row["feed"]][row["step"]] = row["n"]
-    for feed, counts in feeds.items():
-        for step in range(min(counts), max(counts) + 1):
-            count, month = counts.get(step, 0), (feed, step // 12, step % 12 + 1)
-            if count * 10 * len(counts) < sum(counts.values()):
-                found = dict(total_trips=count, problem="thin" if count else "missing")
-                expected.append(feed_month(month) | found | dict(listed=month in listed, held=month in held))
+    expected = [
+        feed_month(month)
+        | dict(total_trips=count, problem="thin" if count else "missing", listed=month in listed, held=month in held)
+        for month, count in brute_force.problem_months(data_dir).items()
+    ]
+    assert_same_rows(result, expected)
+
+
+def test_mend_thin_months(result, data_dir):
+    problems, expected = brute_force.problem_months(data_dir), []
+    _, report = brute_force.bulk_load(data_dir, brute_force.loaded_months(data_dir) - problems.keys())
+    added = {
+        named_month(row["object_key"]): (row["object_key"], row["rows_added"]) for row in report if row["rows_added"]
+    }
+    for month, before in problems.items():
+        source_file, after = added.get(month, (None, before))
+        outcome = dict(source_file=source_file, rows_before=before, rows_after=after)
+        expected.append(feed_month(month) | outcome | dict(problem="thin" if before else "missing"))
     assert_same_rows(result, expected)
 
 

@@ -74,6 +74,18 @@ def test_bulk_load_opens_no_archive_of_a_month_that_the_table_holds(spark, tmp_p
     assert statuses(bulk_load(folder, table)) == {"202101-demo-tripdata.zip": "already_loaded", "notes.zip": "bad_name"}
 
 
+def test_mending_replaces_a_blocked_month_only_when_its_archive_has_rows(spark, tmp_path, table):
+    strays = [trip("2021-02-01"), trip("2021-04-01"), trip("2021-02-01", feed="other")]
+    table.append(frame(spark, [trip("2021-01-01")] * 100 + strays))
+    january = set(table.in_month(2021, 1).select(F.input_file_name()).collect())
+    folder = folder_with(tmp_path / "in", three_months() | {"202104-demo-tripdata.zip": b""})
+    expected = {"demo 2021-01": 100, "demo 2021-02": 2, "demo 2021-03": 3, "demo 2021-04": 1, "other 2021-02": 1}
+    for _ in range(2):
+        repair.mend_thin_months(folder, table)
+        assert month_counts(table) == expected
+    assert set(table.in_month(2021, 1).select(F.input_file_name()).collect()) == january
+
+
 def test_a_large_archive_is_shared_among_tasks_and_keeps_its_row_positions(spark, tmp_path):
     lines = [f'{number},"line\n{hash((number, 1)):x}"' for number in range(200_000)]
     files = list_files(spark, folder_with(tmp_path, {"large.zip": zipped("\n".join(["number,text", *lines]))}))
