@@ -40,6 +40,23 @@ _MODELS = struct(
 )
 
 
+def _daily_departures(trips: DataFrame, weather: DataFrame, last_day: date | None) -> tuple[DataFrame, date, date]:
+    """``departures`` per station and ``day``, counted from the first date, and the first and last date to model."""
+    weather_start, weather_end = weather.agg(F.min("weather_date"), F.max("weather_date")).first()
+    trip_date = F.to_date("started_at")
+    departures = trips.where(F.isnotnull("start_station_id") & F.isnotnull("started_at"))
+    if weather_start:
+        departures = departures.where(trip_date >= weather_start)
+    if end := last_day or weather_end:
+        departures = departures.where(trip_date <= end)
+    per_day = departures.groupBy(F.col("start_station_id").alias("station_id"), F.unix_date(trip_date).alias("day"))
+    counts, span = materialise_measured(
+        per_day.agg(F.count("*").alias("departures")), first=F.zeroifnull(F.min("day")), last=F.zeroifnull(F.max("day"))
+    )
+    first, last = (date(1970, 1, 1) + timedelta(span[end]) for end in ("first", "last"))
+    return counts.withColumn("day", F.col("day") - span["first"]), first, last_day or last
+
+
 def _fit_stations(series: DataFrame, covariates: np.ndarray, horizon: int) -> DataFrame:
     """Fit each station's ``departures`` per ``day``. The calendar bounds both a series and the shared covariates."""
     spark, span = series.sparkSession, len(covariates) - horizon
@@ -78,23 +95,9 @@ def station_arimax_models(
     """
     if horizon < 1:
         raise ValueError("the horizon is at least one day")
-    first_day, weather_end = weather.agg(F.min("weather_date"), F.max("weather_date")).first()
-    trip_date = F.col("started_at").cast("date")
-    covered = trip_date.between(*(F.coalesce(F.lit(end), trip_date) for end in (first_day, last_day or weather_end)))
-    counts, measured = materialise_measured(
-        trips.where(F.isnotnull("start_station_id") & covered)
-        .groupBy(F.col("start_station_id").alias("station_id"), F.unix_date(trip_date).alias("day"))
-        .agg(F.count("*").alias("departures")),
-        first=F.min("day"),
-        last=F.max("day"),
-    )
-    epoch = date(1970, 1, 1)
-    first_day = epoch + timedelta(measured["first"] or 0)
-    last_day = last_day or epoch + timedelta(measured["last"] or 0)
-
+    series, first_day, last_day = _daily_departures(trips, weather, last_day)
     days = complete_weather(weather, first_day, last_day + timedelta(horizon), known_until=last_day)
     covariates = days.orderBy("trip_date").selectExpr(*COVARIATES.values()).toArrow()
-    series = counts.withColumn("day", F.col("day") - (first_day - epoch).days)
     models = _fit_stations(series, np.column_stack(covariates.columns), horizon)
 
     margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.col("standard_error")[F.col("step")]

@@ -15,7 +15,7 @@ from spokehouse.operators.joins import Lookup
 # The grid gets one cell per this many points, within these numbers of cells per zone. A finer grid takes longer to
 # build, but more of its cells lie wholly inside a zone, where points need no test.
 _POINTS_PER_CELL = 40
-_CELLS_PER_ZONE = (16, 1024)
+_CELLS_PER_ZONE = (100, 1024)
 
 
 def _edges(boundary: Column) -> Column:

@@ -23,9 +23,6 @@ class MonthlySummary:
         self._table = Table(spark, path, _STORED)
         self._band = band
 
-    def exists(self) -> bool:
-        return self._table.exists()
-
     def rebuild(self, trips: DataFrame) -> None:
         """Summarise the whole history anew."""
         self._table.replace(self._summarise(trips).withColumn("new_trips", F.lit(0)))

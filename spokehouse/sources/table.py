@@ -84,6 +84,7 @@ class Table:
         self._stored_schema = schema
 
     def exists(self) -> bool:
+        """Whether the table has been created or written to."""
         return self._latest().version > 0
 
     def create(self, base: str | None = None) -> Self:
