@@ -61,4 +61,4 @@ def add_counts(table: Table, increments: DataFrame, counts: Sequence[str], write
     months = months_of(increments)
     keys = [name for name in table.schema.names if name not in counts]
     totals = table.read(months).unionByName(increments).groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
-    table.replace(totals, months, write_id)
+    table.replace(totals, months, write_id, distinct=True)

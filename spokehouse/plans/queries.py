@@ -163,7 +163,7 @@ def upsert_revised_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips with each ride once, and return that table."""
     table = Table(spark, scratch_path(spark, "deduplicated"), repair.DEDUPLICATED_TRIPS, monthly=True)
-    table.replace(repair.deduplicate_trips(read_trips(spark, data_dir)))
+    table.replace(repair.deduplicate_trips(read_trips(spark, data_dir)), distinct=True)
     return table.read()
 
 

@@ -131,6 +131,13 @@ def _ranges_of_equal_size(files: DataFrame, tasks: int, mean_size: float) -> Dat
     return padded.repartitionByRange(tasks, "object_key")
 
 
+def _share_out(blocks: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """Deal consecutive stretches of each file's records to consecutive tasks."""
+    tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, min_tasks)
+    stretch = F.floor(F.col("first_row") / _STRETCH_RECORDS)
+    return blocks.repartitionById(tasks, F.pmod(F.hash("object_key") + stretch, tasks).cast("int"))
+
+
 def _decode_evenly(files: DataFrame, zipped: bool) -> DataFrame:
     """Deal files out in name order, which keeps a month's exports together, and split up the records of large ones."""
     spark = files.sparkSession
@@ -143,10 +150,14 @@ def _decode_evenly(files: DataFrame, zipped: bool) -> DataFrame:
         return blocks
 
     count, total = large.agg(F.count("*"), F.sum("size")).first()
-    tasks = max(spark.sparkContext.defaultParallelism, total // BYTES_PER_TASK)
-    stretch = F.floor(F.col("first_row") / _STRETCH_RECORDS)
-    task = F.pmod(F.hash("object_key") + stretch, tasks).cast("int")
-    return blocks.union(_decode(large.repartitionByRange(count, "object_key"), zipped).repartitionById(tasks, task))
+    large_blocks = _decode(large.repartitionByRange(count, "object_key"), zipped)
+    return blocks.union(_share_out(large_blocks, total // BYTES_PER_TASK))
+
+
+def _decode_in_place(files: DataFrame, zipped: bool) -> DataFrame:
+    """Decode files in the tasks that read their bytes, and split up the records of large ones."""
+    is_large = F.length("content") > BYTES_PER_TASK // 4
+    return _decode(files.where(~is_large), zipped).union(_share_out(_decode(files.where(is_large), zipped)))
 
 
 def read_blocks(files: DataFrame, *, zipped: bool) -> DataFrame:
@@ -157,7 +168,8 @@ def read_blocks(files: DataFrame, *, zipped: bool) -> DataFrame:
     ``fault``; callers must discard its earlier blocks.
     """
     if "content" in files.columns:
-        blocks = _decode(files.select("object_key", F.coalesce("content", F.lit(b"")).alias("content")), zipped)
+        content = F.coalesce("content", F.lit(b"")).alias("content")
+        blocks = _decode_in_place(files.select("object_key", content), zipped)
     else:
         blocks = _decode_evenly(files.select("object_key", "path", "size"), zipped)
     return blocks.withColumn("header", split_cells("header"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.periods import month_index
+from spokehouse.operators.partitioning import partition_by_month
 from spokehouse.schema import STRING, struct
 from spokehouse.session import on_all_cores
 from spokehouse.sources import paths
@@ -112,11 +113,21 @@ class Table:
         """
         return self._change(self._as_stored(rows) if clustered else self._distribute(rows), (), write_id)
 
-    def replace(self, rows: DataFrame, months: Collection[int] | None = None, write_id: WriteId | None = None) -> int:
-        """Drop some month indexes, or the whole table, and add ``rows`` in the same step. Returns their number."""
+    def replace(
+        self,
+        rows: DataFrame,
+        months: Collection[int] | None = None,
+        write_id: WriteId | None = None,
+        *,
+        distinct: bool = False,
+    ) -> int:
+        """Drop some month indexes, or the whole table, and add ``rows`` in the same step. Returns their number.
+
+        Rows that are ``distinct`` are computed only once: adaptive execution can split their large months by bytes.
+        """
         if months is not None and not self._partition_columns:
             raise ValueError(f"{self.path} is not partitioned by month")
-        return self._change(self._distribute(rows), months, write_id)
+        return self._change(self._distribute(rows, distinct), months, write_id)
 
     def compact(self) -> int:
         """Rewrite the rows as one batch, which keeps reads fast after many small writes."""
@@ -137,10 +148,11 @@ class Table:
             )
         )
 
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        """Bring each month's rows together. Adaptive execution splits a large month over as many tasks as it needs."""
+    def _distribute(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
         stored = self._as_stored(rows)
-        return stored.hint("rebalance", "year", "month") if self._partition_columns else stored
+        if not self._partition_columns:
+            return stored
+        return stored.hint("rebalance", "year", "month") if distinct else partition_by_month(stored)
 
     def _scan(self) -> DataFrame:
         entry = self._latest()

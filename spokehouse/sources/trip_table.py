@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import reused
 from spokehouse.functions.periods import month_index
 from spokehouse.functions.times import wall_clock
+from spokehouse.operators.partitioning import ROWS_PER_TASK
 from spokehouse.schema import BOOLEAN, DATE, FEED_MONTH, LONG, STRING, TRIP_COLUMNS, TRIPS, struct
 from spokehouse.sources.table import Table
 
@@ -74,7 +75,7 @@ class TripTable(Table):
         """The trips with exactly this rider label."""
         return self._matching(F.col("member_casual") == label)
 
-    def arrange(self, rows_per_task: int = 2_000_000) -> int:
+    def arrange(self, rows_per_task: int = ROWS_PER_TASK) -> int:
         """Rewrite the table so that each file covers one narrow range of month, label and start time.
 
         No row changes, and it is safe to run again. The input split is the last range key, so even a mass of identical

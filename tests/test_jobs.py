@@ -3,6 +3,7 @@
 All files here, the corrupted ones included, are made up for the tests.
 """
 
+import zipfile
 from datetime import datetime
 
 import pytest
@@ -15,7 +16,7 @@ from spokehouse.plans.full_run import archives_to_reports
 from spokehouse.plans.incremental import incremental_ingest, retry_unloaded_downloads
 from spokehouse.plans.summary import MonthlySummary
 from spokehouse.reports.charts import chart_points, write_chart_tables
-from spokehouse.schema import MODERN_ROWS
+from spokehouse.schema import MODERN_ROWS, TRIP_ARCHIVES
 from spokehouse.sources.downloads import DownloadFolder
 from spokehouse.sources.exports import block_records, read_blocks
 from spokehouse.sources.files import list_files
@@ -86,12 +87,15 @@ def test_mending_replaces_a_blocked_month_only_when_its_archive_has_rows(spark,
     assert set(table.in_month(2021, 1).select(F.input_file_name()).collect()) == january
 
 
-def test_a_large_archive_is_shared_among_tasks_and_keeps_its_row_positions(spark, tmp_path):
+@pytest.mark.parametrize("given_by", ["path", "content"])
+def test_a_large_archive_is_shared_among_tasks_and_keeps_its_row_positions(spark, tmp_path, given_by):
     lines = [f'{number},"line\n{hash((number, 1)):x}"' for number in range(200_000)]
-    files = list_files(spark, folder_with(tmp_path, {"large.zip": zipped("\n".join(["number,text", *lines]))}))
-    records = block_records(read_blocks(files, zipped=True)).withColumn(
-        "task", F.spark_partition_id()
-    )
+    content = zipped("\n".join(["number,text", *lines]), compression=zipfile.ZIP_STORED)
+    if given_by == "path":
+        files = list_files(spark, folder_with(tmp_path, {"large.zip": content}))
+    else:
+        files = frame(spark, [{"object_key": "large.zip", "content": content}], TRIP_ARCHIVES)
+    records = block_records(read_blocks(files, zipped=True)).withColumn("task", F.spark_partition_id())
     in_place = F.count_if(F.col("cells")[0] == F.col("row_index").cast("string"))
     rows, right, tasks = records.agg(F.count("*"), in_place, F.count_distinct("task")).first()
     assert rows == right == len(lines) and tasks > 1

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -15,6 +15,7 @@ from spokehouse.operators.joins import Lookup
 from spokehouse.operators.kmeans import kmeans
 from spokehouse.operators.nearest import with_nearest_site
 from spokehouse.operators.pagerank import pagerank
+from spokehouse.operators.partitioning import partition_by_month
 from spokehouse.operators.polygons import with_zone
 from spokehouse.operators.ranking import exact_percentiles, rows_at_positions, with_dense_position
 from spokehouse.operators.series import three_runs
@@ -45,6 +46,16 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, without_broadcast):
     assert tasks[0] > 3 and tasks[None] > 3
 
 
+def test_a_month_of_copies_is_written_by_many_tasks(spark):
+    rows = spark.range(3000, numPartitions=20).selectExpr(
+        "2020 AS year", "int(if(id % 3 = 0, 6, id % 11 + 1)) AS month"
+    )
+    placed = partition_by_month(rows, rows_per_task=200).withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == 3000
+    assert max(Counter(row["task"] for row in placed).values()) <= 1.25 * 200
+    assert len({row["task"] for row in placed if row["month"] == 6}) >= 6
+
+
 def test_dense_position(spark, without_broadcast):
     rng = random.Random(3)
     numbers = [-(2**63), -65, -64, -1, 0, 62, 63, 64, 2**20, 2**63 - 1, *rng.choices(range(500), k=400)]
