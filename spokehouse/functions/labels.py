@@ -1,9 +1,10 @@
-"""Rider labels."""
+"""Cleaning labels, the same way on every machine."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from spokehouse.functions import column, reused
 
@@ -15,6 +16,11 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(
 )
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode's lower case. Plain ``lower`` follows the JVM's locale, and on a Turkish one takes the dot off an i."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast(StringType())
+
+
 @reused
 def rider_type(label: Column | str = "member_casual") -> Column:
     """The label lower-cased and stripped of surrounding white space.
@@ -25,5 +31,5 @@ def rider_type(label: Column | str = "member_casual") -> Column:
     return (
         F.when(label.isin("member", "Member"), "member")
         .when(label.isin("casual", "Casual"), "casual")
-        .otherwise(F.btrim(F.lower(label), F.lit(WHITE_SPACE)))
+        .otherwise(F.btrim(lower_case(label), F.lit(WHITE_SPACE)))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokehouse.functions import column, reused
+from spokehouse.functions.labels import lower_case
 
 # How an export's name begins, in any case. Whatever follows is ignored.
 _NAMED_MONTH = r"(?i)^(\d{4})(0[1-9]|1[0-2])-[^-]*-tripdata"
@@ -25,7 +26,7 @@ def is_zip(key: Column | str) -> Column:
 @reused
 def feed_of(key: Column | str) -> Column:
     """The text between the first two hyphens of the base name, lower-cased; empty if there are fewer."""
-    return F.lower(F.regexp_extract(base_name(key), "^[^-]*-([^-]*)-", 1))
+    return lower_case(F.regexp_extract(base_name(key), "^[^-]*-([^-]*)-", 1))
 
 
 def _period(key: Column | str, pattern: str) -> dict[str, Column]:

@@ -77,6 +77,16 @@ def test_rider_type_strips_unicode_white_space(spark):
     check(spark, labels.rider_type("value"), expected | {None: None, f"x{zero_width}": f"x{zero_width}"})
 
 
+def test_lower_case_ignores_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        check(spark, labels.rider_type("value"), {label: label.lower() for label in ["INVITÉ", "İ", "ΟΔΟΣ", "VISITOR"]})
+    finally:
+        locales.setDefault(usual)
+
+
 def test_seasons(spark):
     check(
         spark,
