@@ -22,7 +22,7 @@ from spokehouse.sources.scratch import materialise_measured
 EDGES_PER_CHUNK = 1_000_000
 
 
-def _least_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+def least_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
     root = np.arange(count)
     while (apart := root[left] != root[right]).any():
@@ -39,7 +39,7 @@ def _leaders(edges: pd.DataFrame) -> pd.DataFrame:
     )
     nodes = ends.drop_duplicates("node").sort_values(["priority", "node"], ignore_index=True)
     number = pd.Index(nodes["node"]).get_indexer
-    leaders = nodes.iloc[_least_reachable(number(edges["a"]), number(edges["b"]), len(nodes))]
+    leaders = nodes.iloc[least_reachable(number(edges["a"]), number(edges["b"]), len(nodes))]
     return nodes.assign(priority=leaders["priority"].to_numpy(), leader=leaders["node"].to_numpy())
 
 
