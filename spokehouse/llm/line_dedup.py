@@ -126,7 +126,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, long_line_chars:
         copies = stretches.join(sequences, "symbols").select(
             "doc", "start", "sequence", (F.col("first") == F.struct("doc", "start")).alias("is_first")
         )
-        traced = maximal.join(origins, F.col("original.sequence") == F.col("origin"))
+        # Once stored, the runs no longer tie the next join to their own partitioning, so a hot stretch can be split.
+        traced = materialise(maximal.join(origins, F.col("original.sequence") == F.col("origin")))
         runs = traced.join(copies, ["sequence", "is_first"]).selectExpr(
             "doc",
             "start + offset AS start",
