@@ -44,7 +44,8 @@ def split_cells(record: Column | str) -> Column:
 
 def header_record(text: Column | str) -> Column:
     """The first record of a CSV text; null if there is none or it leaves a quote open."""
-    line = F.regexp_extract(text, rf"^\x{{FEFF}}?+(?:\r?\n)*+({RECORD_PATTERN})(?:\n|\z)", 1)
+    unmarked = F.substr(text, column(text).startswith("\N{BYTE ORDER MARK}").cast("int") + 1)
+    line = F.regexp_extract(unmarked, rf"^(?:\r?\n)*+({RECORD_PATTERN})(?:\n|\z)", 1)
     return F.nullif(F.regexp_replace(line, r"\r\z", ""), F.lit(""))
 
 

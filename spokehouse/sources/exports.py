@@ -9,9 +9,10 @@ from __future__ import annotations
 import codecs
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from typing import Any
+from itertools import islice
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,13 +36,12 @@ _SMALL_FILE_BYTES = 256 << 10
 # The records of a large file are dealt out to tasks in stretches of this many.
 _STRETCH_RECORDS = 50_000
 
-# A record that hasn't ended after this many characters has left a quote open.
-_MAX_RECORD_CHARS = 128 << 20
 _BATCH_RECORDS = 10_000
 
 _BLOCKS = struct(
     object_key=STRING, member_name=STRING, header=STRING, first_row=LONG, records=ArrayType(STRING), fault=STRING
 )
+_QUOTES_CLOSED = re.compile(RECORD_PATTERN)
 _WHOLE_RECORD = re.compile(rf"({RECORD_PATTERN})\n")
 # The text up to the first quote that isn't closed on its own line. Within it, every line is a record.
 _ONE_LINE_RECORDS = re.compile(r'(?:[^"]++|(?<![^,\n])"(?:[^"\n]++|"")*+"|(?<=[^,\n])")*+')
@@ -60,38 +60,64 @@ def _cut(text: str) -> tuple[list[str], str]:
         start = multi_line.end()
 
 
-def record_lists(chunks: Iterator[bytes]) -> Iterator[list[str]]:
-    """The records of a CSV that arrives in pieces, header included, as one list per piece."""
-    decoder = codecs.getincrementaldecoder("utf-8-sig")()
-    rest = ""
+def _stand_in(unfinished: str) -> str:
+    """One character after which text reads as it does after an unfinished record: in quotes, in a cell, or before."""
+    if not _QUOTES_CLOSED.fullmatch(unfinished):
+        return '"'
+    return "x" if _QUOTES_CLOSED.fullmatch(unfinished + '"') else ","
+
+
+def _texts(read: Callable[[], Iterator[bytes]]) -> Iterator[str]:
+    chunks, decoder = read(), codecs.getincrementaldecoder("utf-8-sig")()
     try:
-        for chunk in chunks:
-            records, rest = _cut(rest + decoder.decode(chunk))
-            yield records
-            if len(rest) > _MAX_RECORD_CHARS:
-                break
-        else:
-            records, rest = _cut(rest + decoder.decode(b"", final=True) + "\n")
-            yield records
-        sound = not rest
-    except UnicodeDecodeError:
-        sound = False
-    if not sound:
+        yield from map(decoder.decode, chunks)
+        yield decoder.decode(b"", final=True) + "\n"
+    except UnicodeDecodeError as error:
         # Damage to the archive is the graver fault, and shows only at its end.
         deque(chunks, maxlen=0)
+        raise FileFault(BAD_CSV) from error
+
+
+def record_lists(read: Callable[[], Iterator[bytes]]) -> Iterator[list[str]]:
+    """The records of a CSV, header included, in lists. Each call of ``read`` gives the file in the same pieces.
+
+    Records may have any length. A piece that lies wholly within one is scanned but not kept, so a quote that is never
+    closed costs no memory. If the record does end, a second reader, which only ever moves forward, fetches such pieces.
+    """
+    second_reader, reread = _texts(read), 0
+    rest, state, passed_over = "", "", 0
+    for number, text in enumerate(_texts(read)):
+        if rest and not _WHOLE_RECORD.match(state + text):
+            state, passed_over = _stand_in(state + text), passed_over + 1
+            continue
+        if passed_over:
+            rest += "".join(islice(second_reader, number - passed_over - reread, number - reread))
+            reread, passed_over = number, 0
+        records, rest = _cut(rest + text)
+        state = _stand_in(rest)
+        yield records
+    if rest:
         raise FileFault(BAD_CSV)
 
 
+def _plain_chunks(stream: BinaryIO) -> Iterator[bytes]:
+    """Several of these can read one stream at once."""
+    position = stream.seek(0)
+    while chunk := stream.read(CHUNK_BYTES):
+        yield chunk
+        position = stream.seek(position + len(chunk))
+
+
 def _file_blocks(access: TaskFiles, file: dict[str, Any], zipped: bool) -> Iterator[dict[str, Any]]:
     block = {"object_key": file["object_key"], "header": None, "first_row": 0, "records": []}
     try:
         with access.open(file) as stream:
             if zipped:
                 archive = Archive(stream)
-                block["member_name"], chunks = archive.csv_name, archive.csv_chunks()
+                block["member_name"], read = archive.csv_name, archive.csv_chunks
             else:
-                chunks = iter(partial(stream.read, CHUNK_BYTES), b"")
-            for records in record_lists(chunks):
+                read = partial(_plain_chunks, stream)
+            for records in record_lists(read):
                 if records and block["header"] is None:
                     block["header"] = records.pop(0)
                 if records:
@@ -160,16 +186,19 @@ def _decode_in_place(files: DataFrame, zipped: bool) -> DataFrame:
     return _decode(files.where(~is_large), zipped).union(_share_out(_decode(files.where(is_large), zipped)))
 
 
-def read_blocks(files: DataFrame, *, zipped: bool) -> DataFrame:
+def read_blocks(files: DataFrame, *, zipped: bool, one_pass: bool = False) -> DataFrame:
     """Cut each file of a file frame into blocks of whole records. Every file gives at least one block.
 
     A block has its file's ``object_key``, ``member_name`` and ``header`` (an array), the texts of its ``records``, and
     the position of the first one in ``first_row``. A file that turns out faulty ends with a block that names the
     ``fault``; callers must discard its earlier blocks.
+
+    Setting apart the large ones among files given by content takes a second scan. ``one_pass`` saves it, for callers
+    that do little with each record.
     """
     if "content" in files.columns:
         content = F.coalesce("content", F.lit(b"")).alias("content")
-        blocks = _decode_in_place(files.select("object_key", content), zipped)
+        blocks = (_decode if one_pass else _decode_in_place)(files.select("object_key", content), zipped)
     else:
         blocks = _decode_evenly(files.select("object_key", "path", "size"), zipped)
     return blocks.withColumn("header", split_cells("header"))

@@ -68,7 +68,7 @@ def schema_drift_timeline(archives: DataFrame) -> DataFrame:
     else among one header per month, so no window holds all the archives of a feed.
     """
     period = regular_feed_month("object_key")
-    blocks = read_blocks(archives.where(period["feed"].isNotNull()), zipped=True)
+    blocks = read_blocks(archives.where(period["feed"].isNotNull()), zipped=True, one_pass=True)
     headers = (
         block_records(blocks)
         .select("object_key", "fault", F.when(F.coalesce("row_index", F.lit(0)) == 0, F.col("header")).alias("header"))

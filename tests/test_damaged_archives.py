@@ -19,7 +19,7 @@ CSV = export("2021-01-01", "2021-01-02")
 
 def records(file):
     with TaskFiles().open(file) as stream:
-        return [record for block in record_lists(Archive(stream).csv_chunks()) for record in block]
+        return [record for block in record_lists(Archive(stream).csv_chunks) for record in block]
 
 
 def outcome(file):

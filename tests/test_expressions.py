@@ -4,6 +4,7 @@ All text here, the mangled times and broken records included, is made up for the
 """
 
 import random
+import tracemalloc
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -131,8 +132,31 @@ def test_geometry(spark):
 
 
 def records_of(content, chunk_bytes):
-    chunks = (content[start : start + chunk_bytes] for start in range(0, len(content), chunk_bytes))
-    return [record for records in record_lists(chunks) for record in records]
+    def read():
+        return (content[start : start + chunk_bytes] for start in range(0, len(content), chunk_bytes))
+
+    return [record for records in record_lists(read) for record in records]
+
+
+def test_a_record_may_have_any_length():
+    cell = b'"' + b"x" * (130 << 20) + b'"'
+    assert list(map(len, records_of(b"a\n" + cell + b"\nbc", 1 << 20))) == [1, len(cell), 2]
+
+
+def test_a_quote_left_open_in_a_large_file_takes_no_memory():
+    content = b'a\n"open\n' + b"1,2\n" * (10 << 20)
+    tracemalloc.start()
+    try:
+        with pytest.raises(FileFault, match="bad_csv"):
+            records_of(content, 1 << 20)
+        assert tracemalloc.get_traced_memory()[1] < 10 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_quote_opens_a_cell_after_a_byte_order_mark(spark):
+    headers = {'\ufeff"Duration\n(s)",End date\n1,2': ["Duration\n(s)", "End date"], '\ufeff"Duration,End date': None}
+    check(spark, cells.split_cells(cells.header_record("value")), headers)
 
 
 @settings(max_examples=2000, deadline=None, database=None)
