@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_AR_ORDER = 3
-# A series shorter than this gets a constant mean and nothing else.
-MIN_DAYS = 30
 
 # The 5% critical value of the KPSS test of level stationarity.
 _KPSS_LIMIT = 0.463
+# The level at either end of a series is the mean of this many days.
+_EDGE_DAYS = 30
 # Moving-average parts are searched as artanh of their two reflection coefficients, which is dense near the unit circle.
 # The grid is fine for one term; for two terms it is coarse, and its best points are refined afterwards.
 _ONE_TERM_GRID = [(step / 20, 0) for step in range(-54, 55)]
@@ -30,7 +30,7 @@ _BANDS = 256
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model. ``beta`` starts with the intercept, which is 0 for a differenced series."""
+    """A fitted model. ``beta`` starts with the intercept, 0 for a differenced series, and is NaN where not fitted."""
 
     differences: int
     ar: np.ndarray
@@ -49,12 +49,23 @@ class _Arma(NamedTuple):
 
 
 def _bic(variance: float, count: int, parameters: int) -> float:
-    return count * np.log(max(variance, 1e-12)) + parameters * np.log(count)
+    """With the correction for small samples, which rules out a model that nearly has a parameter for every day."""
+    return count * np.log(max(variance, 1e-12)) + parameters * np.log(count) * count / max(count - parameters - 1, 1e-3)
+
+
+def _identifiable(design: np.ndarray) -> list[int]:
+    """The intercept, and each further column that the earlier ones don't explain while there are two days for each."""
+    moments, columns = design.T @ design, [0]
+    for column in range(1, design.shape[1]):
+        tried = [*columns, column]
+        if 2 * len(tried) < len(design) and np.linalg.cond(moments[np.ix_(tried, tried)]) < 1e11:
+            columns = tried
+    return columns
 
 
 def _needs_differencing(residuals: np.ndarray) -> bool:
     count = len(residuals)
-    width = int(12 * (count / 100) ** 0.25) + 1
+    width = min(int(12 * (count / 100) ** 0.25), count // 3) + 1
     long_run_variance = np.square(np.convolve(residuals, np.ones(width))).sum() / (width * count)
     return np.square(np.cumsum(residuals)).sum() > _KPSS_LIMIT * count**2 * long_run_variance + 1e-9
 
@@ -112,7 +123,7 @@ class Fitter:
             _Arma(variances[p, best[p]], coefficients[p][best[p]], ma) for p, ma in enumerate(_ma_coefficients(starts))
         ]
 
-    def _choose_arma(self, errors: np.ndarray) -> _Arma:
+    def _choose_arma(self, errors: np.ndarray, regressors: int) -> _Arma:
         """The ARMA model of least BIC."""
         power = np.abs(np.fft.rfft(errors, self._size)) ** 2 + 1e-12
         power[[0, -1]] /= 2
@@ -124,13 +135,16 @@ class Fitter:
             best = np.argmin(np.where(self._grid[:, q:].any(axis=1), np.inf, variances[p]))
             candidates.append(_Arma(variances[p, best], coefficients[p][best], ma_parts[best, :q]))
         candidates += self._refine(power, self._grid[variances.argmin(axis=1)])
-        return min(candidates, key=lambda arma: _bic(arma.variance, len(errors), len(arma.ar) + len(arma.ma)))
+        sizes = [regressors + len(arma.ar) + len(arma.ma) for arma in candidates]
+        possible = [n for n, size in enumerate(sizes) if size == regressors or 2 * size < len(errors)]
+        return candidates[min(possible, key=lambda n: _bic(candidates[n].variance, len(errors), sizes[n]))]
 
     def fit(self, series: np.ndarray, covariates: np.ndarray) -> Fit:
         """Fit a series and forecast it over the rows by which ``covariates`` is longer."""
         count, horizon = len(series), len(covariates) - len(series)
-        long_enough = count >= MIN_DAYS
-        design = np.column_stack([np.ones(len(covariates)), covariates * long_enough])
+        design = np.column_stack([np.ones(len(covariates)), covariates])
+        fitted, coefficients = _identifiable(design[:count]), np.full(design.shape[1], np.nan)
+        design = design[:, fitted]
 
         def regress(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             moments = table.T @ table
@@ -138,16 +152,18 @@ class Fitter:
             return beta, table[:, 0] - table[:, 1:] @ beta
 
         table = np.column_stack([series, design[:count]])
-        differences = int(long_enough and _needs_differencing(regress(table)[1]))
+        differences = int(_needs_differencing(regress(table)[1]))
         if differences:
             # The level outside the series is taken from its first and last weeks, not from two single noisy days.
-            before, after = (part.mean(axis=0, keepdims=True) for part in (table[:MIN_DAYS], table[-MIN_DAYS:]))
+            before, after = (part.mean(axis=0, keepdims=True) for part in (table[:_EDGE_DAYS], table[-_EDGE_DAYS:]))
             table = np.diff(table, axis=0, prepend=before, append=after)
-        _, ar, ma = self._choose_arma(regress(table)[1]) if long_enough else _Arma(0.0, np.empty(0), np.empty(0))
+        _, ar, ma = self._choose_arma(regress(table)[1], len(fitted))
 
         whitening = np.fft.rfft([1, *-ar], self._size) / np.fft.rfft([1, *ma], self._size)
         beta, shocks = regress(np.fft.irfft(np.fft.rfft(table.T, self._size) * whitening).T[:count])
-        sigma2 = shocks @ shocks / len(shocks) if long_enough else max(series.var(), series.mean())
+        coefficients[fitted] = beta
+        # One imagined day with the variance of a Poisson count keeps the interval of a very short series open.
+        sigma2 = (shocks @ shocks + abs(series.mean())) / (count + 1 - len(fitted) - len(ar) - len(ma))
 
         quiet = [0.0] * MAX_AR_ORDER
         errors = series - design[:count] @ beta
@@ -155,6 +171,6 @@ class Fitter:
         response = np.array([1.0, *_extend([*quiet, 1.0], [*quiet, 1.0], ar, ma, horizon - 1)])
         if differences:
             ahead, response = errors[-1] + np.cumsum(ahead), np.cumsum(response)
-        bic = _bic(sigma2, count, len(ar) + len(ma) + np.count_nonzero(beta) + 1)
+        bic = _bic(sigma2, count, len(ar) + len(ma) + np.count_nonzero(beta))
         standard_error = np.sqrt(sigma2 * np.cumsum(response**2))
-        return Fit(differences, ar, ma, beta, sigma2, bic, design[count:] @ beta + ahead, standard_error)
+        return Fit(differences, ar, ma, coefficients, sigma2, bic, design[count:] @ beta + ahead, standard_error)

@@ -10,8 +10,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.periods import month_index
 from spokehouse.models.evaluation import Backtest, backtest
-from spokehouse.models.history import damped_growth, flood_limit
+from spokehouse.models.history import OUTLIER_RATIO, YEARLY_DECAY, next_year
 from spokehouse.models.weather import complete_weather
 from spokehouse.sources.scratch import materialise, materialise_measured
 
@@ -30,20 +31,19 @@ FEATURES = {
     "wind": "least(wind_kph, 80) / 40",
 }
 
-# A year counts this much of the year after it.
-_YEARLY_DECAY = 0.6
 
-
-def _without_floods(days: DataFrame) -> DataFrame:
-    upper_quartile = F.percentile(F.nullifzero("actual_trips"), 0.75).over(Window.partitionBy("year"))
-    limited = days.withColumn("limit", flood_limit(F.zeroifnull(upper_quartile)))
-    return limited.where(F.col("actual_trips") <= F.col("limit")).drop("limit")
+def _with_trust(days: DataFrame) -> DataFrame:
+    """Add each day's weight, which is below 1 only if it far exceeds the busy days of its own month."""
+    same_month = Window.partitionBy("year", F.month("trip_date"))
+    busy_day = F.percentile(F.nullifzero("actual_trips"), 0.75).over(same_month)
+    return days.withColumn("trust", F.least(F.try_divide(OUTLIER_RATIO * busy_day, "actual_trips"), F.lit(1.0)))
 
 
 def _relative_demand(history: DataFrame, test_year: int) -> Column:
     """Fit a Poisson regression of each day's trips relative to the mean day of its year, which takes out growth."""
-    year_mean = F.avg("actual_trips").over(Window.partitionBy("year"))
-    weight = F.pow(F.lit(_YEARLY_DECAY), F.least(test_year - 1 - F.col("year"), F.lit(20)))
+    same_year, trust = Window.partitionBy("year"), F.col("trust")
+    year_mean = F.sum(trust * F.col("actual_trips")).over(same_year) / F.sum(trust).over(same_year)
+    weight = trust * F.pow(F.lit(YEARLY_DECAY), F.least(test_year - 1 - F.col("year"), F.lit(20)))
     training = history.withColumns({"offset": F.log(year_mean), "weight": weight})
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = GeneralizedLinearRegression(
@@ -78,11 +78,12 @@ def daily_demand_forecast(trips: DataFrame, weather: DataFrame, test_year: int)
 
     predicted = F.lit(0.0)
     if first_year < test_year:
-        history = _without_floods(days.where(F.col("year") < test_year))
-        relative = _relative_demand(history, test_year)
-        level = dict(history.groupBy("year").agg(F.try_divide(F.sum("actual_trips"), F.sum(relative))).collect())
-        last = level[test_year - 1] or 0.0
-        predicted = relative * (last * damped_growth(last, level.get(test_year - 2)))
+        history = _with_trust(days.where(F.col("year") < test_year))
+        relative, trust = _relative_demand(history, test_year), F.col("trust")
+        # What the weather leaves unexplained in each month is carried forward by season and growth.
+        level = F.zeroifnull(F.try_divide(F.sum(trust * F.col("actual_trips")), F.sum(trust * relative)))
+        levels = history.groupBy(month_index("year", F.month("trip_date"))).agg(level)
+        predicted = relative * F.lit(next_year(dict(levels.collect()), test_year)[0])[F.month("trip_date") - 1]
 
     year_before = F.when(F.col("year") < test_year, F.col("actual_trips"))
     predictions = (

@@ -1,22 +1,50 @@
-"""Rules that the demand forecasts share for reading the past."""
+"""How the demand forecasts read the past. Every period counts, and a hundred times the trips give a hundredfold."""
 
 from __future__ import annotations
 
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+import numpy as np
 
-_Number = TypeVar("_Number", float, Column)
+# A year counts this much of the year after it.
+YEARLY_DECAY = 0.6
+# A period has full weight up to this multiple of what was to be expected, and less the further it lies beyond.
+OUTLIER_RATIO = 3.0
 
 
-def flood_limit(upper_quartile: _Number) -> _Number:
-    """The most trips that a period can plausibly have, given the upper quartile of the periods of its year.
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order][np.searchsorted(weights[order].cumsum(), weights.sum() / 2)]
 
-    More than that isn't demand but a load that stored rows many times over, and is nothing to learn from.
-    """
-    return 3 * upper_quartile + 20
 
+def next_year(monthly: Mapping[int, float], year: int) -> tuple[list[float], dict[int, float]]:
+    """The twelve months of a year from the values of earlier month indexes, and the weight that each of those got.
 
-def damped_growth(last: float | None, before: float | None) -> float:
-    """The factor expected for next year: half of the latest growth, and no more than a tenth up or down."""
-    return min(max((last / before) ** 0.5, 0.9), 1.1) if last and before else 1.0
+    A month is expected to have its median share of the year, so a peak that recurs counts in full, and one that stands
+    alone is weighted down. Growth is the median of the yearly factors, whatever its size. Recent years count most.
+    """
+    first = min(monthly, default=12 * (year - 1)) // 12
+    values = np.zeros((year - first, 12))
+    values.put([index - 12 * first for index in monthly], list(monthly.values()))
+    if not values[-1].any():
+        return [0.0] * 12, dict.fromkeys(monthly, 1.0)
+
+    # A year that holds only a few stray rows has no typical month, and so no say in the seasons.
+    recency, typical = YEARLY_DECAY ** np.arange(len(values))[::-1], np.median(values, axis=1)
+    shares = values / np.where(values.any(axis=1), values.sum(axis=1), 1)[:, None]
+    say = recency * (typical if typical.any() else values.sum(axis=1))
+    season = np.array([_weighted_median(month, say) for month in shares.T])
+    expected = np.outer(typical, np.maximum(1, season / (np.median(season) or 1)))
+    excess = np.divide(values, OUTLIER_RATIO * expected, out=np.ones_like(values), where=expected > 0)
+    trust = np.maximum(1, excess) ** -2
+    bounded = trust * values + (1 - trust) * expected
+
+    # Years are compared over the months in which both have trips, so a first half year doesn't pass for growth.
+    shared = (values[1:] > 0) & (values[:-1] > 0) & (typical[1:] * typical[:-1] > 0)[:, None]
+    pairs = shared.any(axis=1)
+    factors = (bounded[1:] * shared).sum(axis=1)[pairs] / (bounded[:-1] * shared).sum(axis=1)[pairs]
+    growth = _weighted_median(factors, recency[1:][pairs]) if pairs.any() else 1.0
+
+    shape = recency @ bounded
+    weights = {index: trust.flat[index - 12 * first] for index in monthly}
+    return (growth * bounded[-1].sum() * shape / shape.sum()).tolist(), weights

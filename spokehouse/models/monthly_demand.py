@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -11,46 +9,31 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.periods import month_index, period_of_index, period_of_time
 from spokehouse.models.evaluation import Backtest, backtest
-from spokehouse.models.history import damped_growth, flood_limit
+from spokehouse.models.history import next_year
 from spokehouse.sources.scratch import materialise
 
 # A month counts this much of the month after it: a half-life of about a year and a half.
 _MONTHLY_DECAY = 0.96
-# A station that has missed this many expected departures since its last one has closed.
-_CLOSED_AFTER = 8
-
-
-def _floods(totals: dict[int, int]) -> dict[int, int]:
-    """The month indexes with implausibly many trips, each with the median month of its year to stand in for it."""
-    floods = {}
-    for _, indexes in groupby(sorted(totals), lambda index: index // 12):
-        year = {index: totals[index] for index in indexes}
-        median, upper_quartile = np.quantile(list(year.values()), [0.5, 0.75])
-        floods |= {index: int(median) for index, total in year.items() if total > flood_limit(upper_quartile)}
-    return floods
-
-
-def _network_forecast(totals: dict[int, int], test_year: int) -> list[float]:
-    """Departures of all stations in each month of the test year, from the totals of the month indexes before it."""
-    yearly: dict[int, int] = {}
-    shape = [0.0] * 12
-    for index, total in totals.items():
-        year, month = divmod(index, 12)
-        yearly[year] = yearly.get(year, 0) + total
-        shape[month] += total * _MONTHLY_DECAY ** (12 * (test_year - 1 - year))
-    last = yearly.get(test_year - 1, 0)
-    expected = last * damped_growth(last, yearly.get(test_year - 2))
-    return [expected * part / sum(shape) if expected else 0.0 for part in shape]
-
-
-def _month_weights(totals: dict[int, int], start: int) -> pa.Table:
-    """Per month ``index``: its ``weight``, all weighted departures ``since`` it, and all plain ones ``after`` it."""
+
+
+def _month_weights(totals: dict[int, int], trust: dict[int, float], start: int) -> pa.Table:
+    """Per month ``index``: its ``weight``, all weighted departures ``since`` it, and the months in use ``after`` it."""
     index = np.array(sorted(totals, reverse=True), np.int32)
     trips = np.array([totals[month] for month in index], np.int64)
-    weight = _MONTHLY_DECAY ** (start - 1 - index)
-    return pa.table(
-        {"index": index, "weight": weight, "since": np.cumsum(weight * trips), "after": trips.cumsum() - trips}
-    )
+    weight = _MONTHLY_DECAY ** (start - 1 - index) * [trust[month] for month in index]
+    since, after = np.cumsum(weight * trips), np.arange(len(index))
+    return pa.table({"index": index, "weight": weight, "since": since, "after": after})
+
+
+def _has_closed(stations: DataFrame) -> Column:
+    """Whether a closure explains the months since a station's last departure better than its usual pauses do.
+
+    The monthly chance of closing is fitted from the stations that have been silent for the whole last year.
+    """
+    closed, months = stations.agg(F.count_if(F.array_max("baseline") == 0), F.zeroifnull(F.sum("lifetime"))).first()
+    in_use = (F.col("months_used") + 1) / (F.col("lifetime") + 2)
+    by_chance = F.pow(1 - in_use, "silence")
+    return (closed + 1) / (months + 2) * (1 - by_chance) / in_use > by_chance
 
 
 def _poisson_median(mean: Column) -> Column:
@@ -74,28 +57,28 @@ def station_demand_forecast(trips: DataFrame, test_year: int) -> Backtest:
     # The calendar bounds what is collected and broadcast here: one row per month.
     start = test_year * 12
     totals = dict(counts.where(F.col("index") < start).groupBy("index").agg(F.sum("trips")).collect())
-    floods = _floods(totals)
-    plausible = {index: total for index, total in totals.items() if index not in floods}
-    months = trips.sparkSession.createDataFrame(_month_weights(plausible, start))
+    network, trust = next_year(totals, test_year)
+    months = trips.sparkSession.createDataFrame(_month_weights(totals, trust, start))
 
     def twelve_months(first: int) -> Column:
         return F.expr(f"array({', '.join(f'sum(if(index = {first + month}, trips, 0))' for month in range(12))})")
 
-    stations = (
+    stations = materialise(
         counts.join(F.broadcast(months), "index", "left")
         .groupBy("station_id")
         .agg(
             F.try_divide(F.sum(F.col("weight") * F.col("trips")), F.max("since")).alias("share"),
-            F.min("after").alias("after_last"),
+            F.count("after").alias("months_used"),
+            (F.max("after") - F.min("after") + 1).alias("lifetime"),
+            F.min("after").alias("silence"),
             twelve_months(start).alias("actual"),
             twelve_months(start - 12).alias("baseline"),
         )
-        .where(F.array_max("baseline") > 0)
+        .where(F.col("months_used") > 0)
     )
-    share = F.when(F.col("share") * F.col("after_last") < _CLOSED_AFTER, F.col("share")).otherwise(0.0)
-    place = F.col("place")
-    network = F.lit(_network_forecast(totals | floods, test_year))
-    predictions = stations.select("*", F.posexplode(network).alias("place", "network")).select(
+    share = F.when(_has_closed(stations), 0.0).otherwise(F.col("share"))
+    place, in_use = F.col("place"), stations.where(F.array_max("baseline") > 0)
+    predictions = in_use.select("*", F.posexplode(F.lit(network)).alias("place", "network")).select(
         "station_id",
         (place + 1).alias("month"),
         F.col("actual")[place].alias("actual_trips"),

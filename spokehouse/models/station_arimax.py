@@ -40,15 +40,12 @@ _MODELS = struct(
 )
 
 
-def _daily_departures(trips: DataFrame, weather: DataFrame, last_day: date | None) -> tuple[DataFrame, date, date]:
+def _daily_departures(trips: DataFrame, last_day: date | None) -> tuple[DataFrame, date, date]:
     """``departures`` per station and ``day``, counted from the first date, and the first and last date to model."""
-    weather_start, weather_end = weather.agg(F.min("weather_date"), F.max("weather_date")).first()
     trip_date = F.to_date("started_at")
     departures = trips.where(F.isnotnull("start_station_id") & F.isnotnull("started_at"))
-    if weather_start:
-        departures = departures.where(trip_date >= weather_start)
-    if end := last_day or weather_end:
-        departures = departures.where(trip_date <= end)
+    if last_day:
+        departures = departures.where(trip_date <= last_day)
     per_day = departures.groupBy(F.col("start_station_id").alias("station_id"), F.unix_date(trip_date).alias("day"))
     counts, span = materialise_measured(
         per_day.agg(F.count("*").alias("departures")), first=F.zeroifnull(F.min("day")), last=F.zeroifnull(F.max("day"))
@@ -87,15 +84,14 @@ def station_arimax_models(
 ) -> DataFrame:
     """Fit each station's daily departures and forecast ``horizon`` days, with one row per station and forecast day.
 
-    A series runs from the station's first departure to ``last_day``, within the span of the weather table; by default
-    it ends with the last trip in that span. Days without readings, future ones included, get their month's mean
-    weather. Differencing (``d``) is chosen by the KPSS test and the orders ``p`` and ``q`` by BIC. Each row has the
-    model's coefficients, and ``lower_trips`` and ``upper_trips`` enclose the day's departures with probability
-    ``coverage``.
+    A series runs from the station's first departure to ``last_day``, by default the day of the last trip. Days without
+    readings, future ones included, get their month's mean weather. Differencing (``d``) is chosen by the KPSS test and
+    the orders ``p`` and ``q`` by BIC. Each row has the model's coefficients, null for those that the series can't
+    identify, and ``lower_trips`` and ``upper_trips`` enclose the day's departures with probability ``coverage``.
     """
     if horizon < 1:
         raise ValueError("the horizon is at least one day")
-    series, first_day, last_day = _daily_departures(trips, weather, last_day)
+    series, first_day, last_day = _daily_departures(trips, last_day)
     days = complete_weather(weather, first_day, last_day + timedelta(horizon), known_until=last_day)
     covariates = days.orderBy("trip_date").selectExpr(*COVARIATES.values()).toArrow()
     models = _fit_stations(series, np.column_stack(covariates.columns), horizon)
@@ -114,7 +110,7 @@ def station_arimax_models(
         "ar",
         "ma",
         F.col("beta")[0].alias("intercept"),
-        *(F.col("beta")[place].alias(f"coef_{name}") for place, name in enumerate(COVARIATES, start=1)),
+        *(F.nanvl(F.col("beta")[n], F.lit(None)).alias(f"coef_{name}") for n, name in enumerate(COVARIATES, start=1)),
         "sigma2",
         "bic",
         "fitted_days",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.models import queries as models
 from spokehouse.models.arima import Fitter
 from spokehouse.models.daily_demand import daily_demand_forecast
+from spokehouse.models.history import next_year
 from spokehouse.models.monthly_demand import station_demand_forecast
 from spokehouse.models.rider_type import rider_type_classifier
 from spokehouse.models.station_arimax import station_arimax_models
@@ -76,6 +77,39 @@ def test_forecasts_are_not_misled_by_a_flood_of_copies(spark, trips, weather):
     assert by_station.model_error <= 0.85 * by_station.baseline_error
 
 
+def test_a_yearly_peak_survives_at_any_scale(spark, weather):
+    days = [f"{year}-{month:02d}-{day}" for year in range(2021, 2026) for month in range(1, 13) for day in (10, 20)]
+    rides = frame(spark, [trip(day, start_station_id="a") for day in days])
+    many = rides.selectExpr("*", "explode(sequence(1, if(month = 7, 1000, 100))) AS copy")
+    by_station = station_demand_forecast(many, 2025).predictions.orderBy("month")
+    assert [row["predicted_trips"] for row in by_station.collect()] == [200] * 6 + [2000] + [200] * 5
+    july = daily_demand_forecast(many, weather.limit(0), 2025).predictions.where("month(trip_date) = 7")
+    assert july.agg(F.sum("predicted_trips")).first()[0] == pytest.approx(2000, rel=0.1)
+
+
+def test_growth_is_neither_capped_nor_taken_from_a_partial_year():
+    doubling = {12 * year + month: 2.0 ** (year - 2021) for year in range(2021, 2025) for month in range(12)}
+    assert next_year(doubling | {12 * 1970: 1}, 2025)[0] == pytest.approx([16] * 12)
+    assert sum(next_year(dict.fromkeys(range(12 * 2023 + 4, 12 * 2025), 5), 2025)[0]) == pytest.approx(60)
+
+
+def test_station_models_take_their_span_from_the_trips(spark, weather):
+    rides = [trip(f"2025-03-{day:02d}", start_station_id="young") for day in range(1, 21) for _ in range(day % 4)]
+    rides = frame(spark, rides + [trip("2025-03-19", start_station_id="new")])
+    rows = rows_of(station_arimax_models(rides, weather.where("year(weather_date) < 2020"), horizon=1))
+    found = {row["station_id"]: (row["forecast_date"], row["coef_weekend"] is None, row["coef_temp_c"]) for row in rows}
+    assert found == {"young": (date(2025, 3, 20), False, None), "new": (date(2025, 3, 20), True, None)}
+
+
+@pytest.mark.parametrize("days", [1, 2, 3, 5, 8, 12, 20])
+def test_a_short_series_gets_the_coefficients_that_it_can_identify(days):
+    rng = np.random.default_rng(days)
+    covariates = rng.normal(size=(days + 3, 1))
+    fit = Fitter(days).fit(20 + 3 * covariates[:days, 0] + rng.normal(0, 0.1, days), covariates)
+    assert np.isfinite([*fit.forecast, fit.bic]).all() and (fit.standard_error > 0).all()
+    assert fit.beta[1] == pytest.approx(3 if days >= 5 else np.nan, abs=0.3, nan_ok=True)
+
+
 def test_monthly_forecast_matches_least_squares(spark, data_dir):
     feeds, expected = defaultdict(Counter), []
     for row in stored_rows(data_dir, "trips"):
