@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +20,13 @@ _SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression takes longer than a small report does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A file stream would otherwise start one task per file of a batch just to look it up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+SETTINGS_LOCK = RLock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -32,16 +39,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-
-
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of the settings that the user hasn't chosen."""
-    for key, value in _not_chosen(spark, settings).items():
-        spark.conf.set(key, value)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block."""
@@ -58,9 +55,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like :func:`set_defaults`, for the length of a block."""
-    return session_settings(spark, _not_chosen(spark, settings))
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the user hasn't chosen, until the last thread that needs them is done."""
+    with SETTINGS_LOCK:
+        applied = [key for key in settings if _users[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            _users[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with SETTINGS_LOCK:
+            for key in applied:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)
 
 
 def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:

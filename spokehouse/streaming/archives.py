@@ -25,8 +25,11 @@ from spokehouse.streaming.landing import Landing
 STREAM_REPORT = struct(MONTH_REPORT, version=STRING, micro_batch=STRING)
 DOWNLOAD_QUEUE = struct(file_name=STRING, object_key=STRING, first_listed=TIME)
 
-# A file that land_archives wrote is called <publication time>~<URL-encoded key>.
-_STAMPED = r"^(\d{4}-\d\d-\d\dT\d\d_\d\d_\d\d(?:\.\d+)?)~([^/]+)\z"
+# A file that land_archives wrote is called <publication time>~<URL-encoded key>. File systems limit the length of a
+# name, so a long one runs on in subfolders. The last part keeps the ending.
+_STAMPED = r"^(\d{4}-\d\d-\d\dT\d\d_\d\d_\d\d(?:\.\d+)?)~([^/]+(?:/~[^/]+)*)\z"
+_RUNS_ON = "/~"
+_FULL_NAME = "(.{180})(?=.{4})"
 
 
 def land_archives(archives: DataFrame, folder: str) -> None:
@@ -35,7 +38,8 @@ def land_archives(archives: DataFrame, folder: str) -> None:
     The names carry the publication time, because files that are copied in parallel arrive in no particular order.
     """
     stamp = F.translate(F.col("published_at").cast("string"), " :", "T_")
-    named = archives.withColumn("name", F.concat(stamp, F.lit("~"), F.url_encode("object_key")))
+    key = F.regexp_replace(F.url_encode("object_key"), _FULL_NAME, f"$1{_RUNS_ON}")
+    named = archives.withColumn("name", F.concat(stamp, F.lit("~"), key))
     save_files(named.drop("object_key", "published_at"), "name", folder)
 
 
@@ -45,7 +49,7 @@ def _landed(files: DataFrame, landing: Landing) -> DataFrame:
     stamp, key = (F.nullif(F.regexp_extract(name, _STAMPED, group), F.lit("")) for group in (1, 2))
     return files.withColumns(
         {
-            "object_key": F.coalesce(F.try_url_decode(key), name),
+            "object_key": F.coalesce(F.try_url_decode(F.replace(key, F.lit(_RUNS_ON))), name),
             "published_at": F.translate(stamp, "_", ":").try_cast("timestamp_ntz"),
         }
     )

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spokehouse.session import is_local, session_defaults, session_settings, set_defaults
+from spokehouse.session import SETTINGS_LOCK, is_local, session_defaults, session_settings
 from spokehouse.sources import paths
 from spokehouse.sources.scratch import scratch_path, scratch_scope
 from spokehouse.sources.table import WriteId
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STREAM_SETTINGS = {
@@ -81,10 +80,9 @@ class Landing:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
         cores = str(self.spark.sparkContext.defaultParallelism)
-        # The file source would start one task per file of a batch just to look it up. It reads this setting from the
-        # caller's session for as long as it runs.
-        set_defaults(self.spark, {_LISTING_TASKS: cores})
+        # A query copies the session when it starts, so the caller's settings are back in place right afterwards.
         with (
+            SETTINGS_LOCK,
             session_defaults(self.spark, _STREAM_SETTINGS | ({_PARTITIONS: cores} if is_local(self.spark) else {})),
             session_settings(self.spark, {_PARTITIONS: str(state_partitions)} if state_partitions else {}),
         ):

@@ -84,8 +84,9 @@ def test_archives_load_in_order_of_arrival_once_and_faults_are_reported(spark, t
     assert dict(outcomes.collect()) == {"added": 3, "superseded": 1, "already_loaded": 1, "bad_archive": 2}
 
 
-def test_two_versions_of_one_key_in_a_batch_load_as_they_would_one_after_the_other(spark, landing, out):
-    key, table = "202101-demo-tripdata.zip", TripTable(spark, f"{out}/trips")
+@pytest.mark.parametrize("folder", ["", "_архив поездок/" * 12], ids=["short key", "long key"])
+def test_two_versions_of_one_key_in_a_batch_load_as_they_would_one_after_the_other(spark, landing, out, folder):
+    key, table = f"{folder}202101-demo-tripdata.zip", TripTable(spark, f"{out}/trips")
     versions = [
         {"object_key": key, "published_at": datetime(2021, 3, 1), "content": zipped(export("2021-01-01"))},
         {
