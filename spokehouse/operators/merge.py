@@ -1,4 +1,4 @@
-"""Changing rows of a table that is partitioned by month. Only the months concerned are rewritten, all in one step."""
+"""Changing rows of a table that is partitioned by month. Only the parts concerned are rewritten, all in one step."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.periods import month_index
 from spokehouse.operators.joins import Lookup
 from spokehouse.schema import FEED_MONTH
 from spokehouse.sources.scratch import materialise_measured
@@ -21,12 +20,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return latest.select(*keys, "latest.*")
 
 
+def _parts_of(rows: DataFrame, table: Table) -> list[int]:
+    return rows.agg(F.collect_set(table.part())).first()[0]
+
+
 def replace_feed_months(table: Table, feed_months: DataFrame, rows: DataFrame) -> None:
     """Put ``rows`` in the place of all stored rows of some feed-months. Other feeds keep their rows of those months."""
     replaced = Lookup(feed_months.select(FEED_MONTH), FEED_MONTH)
     stored = table.read(months_of(replaced.table)).select(FEED_MONTH).distinct()
-    months = months_of(replaced.keep(stored))
-    table.replace(replaced.exclude(table.read(months)).unionByName(rows, allowMissingColumns=True), months)
+    parts = _parts_of(replaced.keep(stored), table)
+    table.replace_parts(replaced.exclude(table.read_parts(parts)).unionByName(rows, allowMissingColumns=True), parts)
 
 
 def upsert(
@@ -35,22 +38,26 @@ def upsert(
     """Put each change in the place of all stored rows with its key, wherever they are stored; return the replaced keys.
 
     ``changes`` has one row per key and is read several times. With ``version`` columns, a change is ignored unless it
-    is newer than the stored row. Only months that lose a row are rewritten: the others just gain files.
+    is newer than the stored row. Only parts that lose a row are rewritten: the others just gain files.
     """
     row_version = F.struct(*version) if version else F.lit(None).cast("int")
     offers = Lookup(changes.select(*keys, row_version.alias("offered")), keys)
     outdated = F.coalesce(row_version < F.col("offered"), F.lit(True)).alias("outdated")
-    met = offers.match(table.read()).select(*keys, "year", "month", outdated).distinct()
+    stored = table.read()
+    if not offers.is_broadcast:
+        # Keys share their first column, the feed, with many others. Joining on it alone spares most rows the shuffle.
+        stored = Lookup(offers.table.select(keys[0]).distinct(), keys[:1]).keep(stored)
+    met = offers.match(stored).select(*keys, table.part().alias("part"), outdated).distinct()
     met, measured = materialise_measured(
-        met, months=F.collect_set(F.when(F.col("outdated"), month_index())), ignored=F.count_if(~F.col("outdated"))
+        met, parts=F.collect_set(F.when(F.col("outdated"), F.col("part"))), ignored=F.count_if(~F.col("outdated"))
     )
 
     rows = changes.join(met.where("NOT outdated"), keys, "left_anti") if measured["ignored"] else changes
     replaced = met.where("outdated").select(keys).distinct()
-    if measured["months"]:
-        survivors = Lookup(replaced, keys).exclude(table.read(measured["months"]))
+    if measured["parts"]:
+        survivors = Lookup(replaced, keys).exclude(table.read_parts(measured["parts"]))
         rows = survivors.unionByName(rows, allowMissingColumns=True)
-    table.replace(rows, measured["months"], write_id)
+    table.replace_parts(rows, measured["parts"], write_id)
     return replaced
 
 
@@ -58,7 +65,8 @@ def add_counts(table: Table, increments: DataFrame, counts: Sequence[str], write
     """Add to the ``counts`` columns of a table whose other columns form its key, once per ``write_id``."""
     if table.has_applied(write_id):
         return
-    months = months_of(increments)
+    parts = _parts_of(increments, table)
     keys = [name for name in table.schema.names if name not in counts]
-    totals = table.read(months).unionByName(increments).groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
-    table.replace(totals, months, write_id, distinct=True)
+    terms = table.read_parts(parts).unionByName(increments)
+    totals = terms.groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
+    table.replace_parts(totals, parts, write_id, distinct=True)

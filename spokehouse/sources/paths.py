@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,11 +26,25 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The entries of a folder whose names match a glob pattern, from the last name to the first."""
-    filesystem, location = resolve(spark, f"{folder}/{pattern}")
-    for status in reversed(filesystem.globStatus(location) or ()):
-        yield status.getPath().toString()
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The locations in a small folder, from the last name to the first. An absent folder has none."""
+    filesystem, location = resolve(spark, folder)
+    listed = filesystem.listStatus(location) if filesystem.exists(location) else ()
+    return sorted((status.getPath().toString() for status in listed), reverse=True)
+
+
+def literal(spark: SparkSession, path: str) -> str:
+    """Like :func:`qualified`, but refuses a location that Spark's readers would take for a pattern."""
+    location = qualified(spark, path)
+    if not set(location).isdisjoint("*?[]{}\\"):
+        raise ValueError(f"Spark would read this location as a glob pattern: {location}")
+    return location
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -45,7 +58,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear with its whole content at once. Raises ``FileExistsError`` if the name is taken."""
+    """Make a small file appear with its whole content at once. Raises ``FileExistsError`` if the name is taken.
+
+    Against another publisher at the same instant, that holds only where a rename refuses to overwrite, as on HDFS.
+    """
     filesystem, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)

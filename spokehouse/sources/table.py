@@ -2,9 +2,12 @@
 
 A plain append shows its files one by one, so a job that stops midway leaves half a month that looks loaded. Here each
 write goes to a folder of its own, ``data/batch=<name>``, and counts only once a new entry in ``_ledger`` lists it.
-Stored files are never changed or removed, so a DataFrame that was read before a write stays valid after it.
+Writes never change or remove a stored file, so a DataFrame that was read before a write stays valid after it.
 
-A table takes one writer at a time. Of two writes that overlap, the second to finish raises ``FileExistsError``.
+Rows are replaced by *parts*. A part is one month of one of a few buckets of feeds, so a small change rewrites little.
+
+A table takes one writer at a time. Of two writes that overlap, the second to finish raises ``FileExistsError``; but if
+both finish at the same instant, stores without an exclusive rename, such as S3, let one overwrite the other.
 """
 
 from __future__ import annotations
@@ -12,20 +15,26 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import reduce
+from itertools import product
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.periods import month_index
-from spokehouse.operators.partitioning import partition_by_month
+from spokehouse.operators.partitioning import ROWS_PER_TASK, partition_by_month
 from spokehouse.schema import STRING, struct
 from spokehouse.session import on_all_cores
 from spokehouse.sources import paths
 
+# When more small batches than this have gathered, as they do under a stream, they are merged into one.
+SMALL_BATCHES = 16
+
+_BASE = "base"
+_BUCKETS = 32
 _MONTH_INDEX = "year * 12 + month - 1"
 
 
@@ -42,31 +51,38 @@ class _Entry:
 
     columns: str
     version: int = 0
+    buckets: int = 1
     # An existing Parquet dataset that the table started from.
     base: str | None = None
-    # The month indexes that each batch was written with.
+    # The parts that each batch was written with, and its number of rows then.
     batches: dict[str, list[int]] = field(default_factory=dict)
-    # The month indexes of a batch, or of the base, that a later batch has taken over.
+    rows: dict[str, int] = field(default_factory=dict)
+    # The parts of a batch, or of the base, that a later batch has taken over.
     replaced: dict[str, list[int]] = field(default_factory=dict)
+    # The batches that were written in the order for selective reads.
+    arranged: list[str] = field(default_factory=list)
     # The number of each writer's last write.
     progress: dict[str, int] = field(default_factory=dict)
 
-    def retire(self, months: Collection[int] | None) -> None:
-        if months is None:
-            self.base, self.batches, self.replaced = None, {}, {}
-            return
-        if self.base:
-            self.replaced["base"] = sorted({*self.replaced.get("base", ()), *months})
-        for name, written in list(self.batches.items()):
-            gone = {*self.replaced.pop(name, ()), *months}.intersection(written)
-            if len(gone) == len(written):
-                del self.batches[name]
-            elif gone:
+    def sources(self) -> list[str]:
+        return [*self.batches, _BASE] if self.base else [*self.batches]
+
+    def drop(self, sources: Collection[str]) -> None:
+        self.base = None if _BASE in sources else self.base
+        self.arranged = [name for name in self.arranged if name not in sources]
+        for by_source, name in product((self.batches, self.rows, self.replaced), sources):
+            by_source.pop(name, None)
+
+    def retire(self, parts: Collection[int]) -> None:
+        for name in self.sources():
+            gone = {*self.replaced.get(name, ()), *parts}
+            if gone := gone.intersection(self.batches.get(name, gone)):
                 self.replaced[name] = sorted(gone)
+        self.drop([name for name, written in self.batches.items() if self.replaced.get(name) == written])
 
 
-def _in_months(months: Collection[int]) -> str:
-    return f"{_MONTH_INDEX} IN ({', '.join(str(int(month)) for month in months)})" if months else "false"
+def _among(expression: str, values: Collection[int]) -> str:
+    return f"{expression} IN ({', '.join(str(int(value)) for value in values)})" if values else "false"
 
 
 def months_of(rows: DataFrame) -> list[int]:
@@ -75,14 +91,22 @@ def months_of(rows: DataFrame) -> list[int]:
 
 
 class Table:
-    """A stored table. One that is ``monthly`` is partitioned by its ``year`` and ``month`` columns."""
+    """A stored table. One that is ``monthly`` is partitioned by ``year`` and ``month``.
+
+    Its months are divided into parts by the column ``bucket_by``, if it has one of that name.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, *, monthly: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, *, monthly: bool = False, bucket_by: str = "feed"
+    ) -> None:
         self.spark = spark
-        self.path = paths.qualified(spark, path)
+        self.path = paths.literal(spark, path)
         self.schema = schema
         self._partition_columns = ["year", "month"] if monthly else []
+        self._bucket_by = bucket_by if monthly and bucket_by in schema.names else None
         self._stored_schema = schema
+        self._version = 0
+        self._own_batches: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
@@ -93,14 +117,15 @@ class Table:
 
         ``base`` names a Parquet dataset whose rows the new table starts with. They are read in place, not copied.
         """
-        if not self.exists():
-            self._publish(_Entry(self.schema.simpleString(), base=paths.qualified(self.spark, base) if base else None))
+        if not (entry := self._latest()).version:
+            entry.base = paths.literal(self.spark, base) if base else None
+            self._publish(entry)
         return self
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The published rows, or those of some month indexes. A table that doesn't exist yet has none."""
         rows = self._scan()
-        return (rows if months is None else rows.where(_in_months(months))).selectExpr(*self.schema.names)
+        return (rows if months is None else rows.where(_among(_MONTH_INDEX, months))).selectExpr(*self.schema.names)
 
     def has_applied(self, write_id: WriteId | None) -> bool:
         """Whether that write, or a later one of the same writer, has been published."""
@@ -111,7 +136,7 @@ class Table:
 
         Rows that are ``clustered``, with few months in each partition, are written without a shuffle.
         """
-        return self._change(self._as_stored(rows) if clustered else self._distribute(rows), (), write_id)
+        return self._change(self._as_stored(rows) if clustered else self._distribute(rows), write_id)
 
     def replace(
         self,
@@ -125,18 +150,44 @@ class Table:
 
         Rows that are ``distinct`` are computed only once: adaptive execution can split their large months by bytes.
         """
-        if months is not None and not self._partition_columns:
+        entry = self._latest()
+        if months is None:
+            return self._change(self._distribute(rows, distinct), write_id, sources=entry.sources())
+        if not self._partition_columns:
             raise ValueError(f"{self.path} is not partitioned by month")
-        return self._change(self._distribute(rows, distinct), months, write_id)
+        parts = [month * entry.buckets + bucket for month, bucket in product(months, range(entry.buckets))]
+        return self.replace_parts(rows, parts, write_id, distinct=distinct)
+
+    def part(self) -> Column:
+        """The number of the part that a row belongs to. The calendar bounds how many there are."""
+        return F.expr(self._part(self._latest()))
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The published rows of some parts."""
+        entry = self._latest()
+        return self.read({part // entry.buckets for part in parts}).where(_among(self._part(entry), parts))
+
+    def replace_parts(
+        self, rows: DataFrame, parts: Collection[int], write_id: WriteId | None = None, *, distinct: bool = False
+    ) -> int:
+        """Like :meth:`replace`, for some parts. The other parts of their months stay where they are."""
+        return self._change(self._distribute(rows, distinct), write_id, parts=parts)
 
     def compact(self) -> int:
-        """Rewrite the rows as one batch, which keeps reads fast after many small writes."""
+        """Rewrite the rows as one batch, without the replaced rows that reads have had to pass over."""
         return self.replace(self.read())
 
+    def free_replaced(self) -> None:
+        """Delete the batches that were written through this object and are no longer used. Earlier reads then fail."""
+        for name in self._own_batches.difference(self._latest().batches):
+            filesystem, location = paths.resolve(self.spark, self._batch_path(name))
+            filesystem.delete(location, True)
+            self._own_batches.remove(name)
+
     def unused_folders(self) -> list[str]:
         """The batch folders that were replaced or never published. They may be cleared while no job is running."""
         used = set(map(self._batch_path, self._latest().batches))
-        return [folder for folder in paths.matches(self.spark, f"{self.path}/data", "batch=*") if folder not in used]
+        return [folder for folder in paths.entries(self.spark, f"{self.path}/data") if folder not in used]
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """The rows in the columns of the files: absent columns become null and extra ones are dropped."""
@@ -154,46 +205,67 @@ class Table:
             return stored
         return stored.hint("rebalance", "year", "month") if distinct else partition_by_month(stored)
 
-    def _scan(self) -> DataFrame:
+    def _part(self, entry: _Entry) -> str:
+        if entry.buckets == 1:
+            return _MONTH_INDEX if self._partition_columns else "int(NULL)"
+        return f"({_MONTH_INDEX}) * {entry.buckets} + pmod(hash({self._bucket_by}), {entry.buckets})"
+
+    def _scan(self, sources: Collection[str] | None = None) -> DataFrame:
+        """The live rows of some batches and the base, by default of all."""
         entry = self._latest()
-        parts = []
-        if entry.base:
+        sources = entry.sources() if sources is None else sources
+        part, scans = self._part(entry), []
+        if _BASE in sources:
             base = self._as_stored(self.spark.read.schema(self.schema).parquet(entry.base))
-            parts.append(base.where(f"NOT {_in_months(entry.replaced.get('base', ()))}"))
-        if entry.batches:
+            scans.append(base.where(f"NOT {_among(part, entry.replaced.get(_BASE, ()))}"))
+        if names := [name for name in sources if name != _BASE]:
             reader = self.spark.read.schema(struct(self._stored_schema, batch=STRING))
-            stored = reader.option("basePath", f"{self.path}/data").parquet(*map(self._batch_path, entry.batches))
-            gone = [f"{name}/{month}" for name in entry.batches for month in entry.replaced.get(name, ())]
-            if gone:
-                stored = stored.where(f"concat(batch, '/', {_MONTH_INDEX}) NOT IN ({', '.join(map(repr, gone))})")
-            parts.append(stored.drop("batch"))
+            stored = reader.option("basePath", f"{self.path}/data").parquet(*map(self._batch_path, names))
+            for name in entry.replaced.keys() & names:
+                months = {each // entry.buckets for each in set(entry.batches[name]).difference(entry.replaced[name])}
+                gone = [each for each in entry.replaced[name] if each // entry.buckets in months]
+                stored = stored.where(f"batch != '{name}' OR {_among(_MONTH_INDEX, months)}")
+                stored = stored.where(f"batch != '{name}' OR NOT {_among(part, gone)}")
+            scans.append(stored.drop("batch"))
         no_rows = self.spark.range(1).limit(0).select()
-        return reduce(DataFrame.unionByName, parts) if parts else self._as_stored(no_rows)
+        return reduce(DataFrame.unionByName, scans) if scans else self._as_stored(no_rows)
 
     def _change(
-        self, stored: DataFrame, retired: Collection[int] | None, write_id: WriteId | None, order: Sequence[str] = ()
+        self,
+        stored: DataFrame,
+        write_id: WriteId | None = None,
+        *,
+        parts: Collection[int] = (),
+        sources: Collection[str] = (),
+        order: Sequence[str] = (),
     ) -> int:
-        """Write a batch, with each file in ``order``, and publish it in place of the ``retired`` months (None: all)."""
+        """Write a batch, with each file in ``order``, and publish it in place of some parts or whole sources."""
         if self.has_applied(write_id):
             return 0
         entry = self._latest()
-        before = asdict(entry)
+        before = json.dumps(vars(entry))
         name = f"{entry.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        row_count, months = self._write_batch(stored, self._batch_path(name), order)
-        if retired is None or retired:
-            entry.retire(retired)
+        self._own_batches.add(name)
+        row_count, written = self._write_batch(stored, self._batch_path(name), order)
+        entry.drop(sources)
+        entry.retire(parts)
         if row_count:
-            entry.batches[name] = months
+            entry.batches[name], entry.rows[name] = written, row_count
+            entry.arranged += [name] if order else []
         if write_id:
             entry.progress[write_id.writer] = write_id.number
-        if entry.version == 0 or asdict(entry) != before:
+        if entry.version == 0 or json.dumps(vars(entry)) != before:
             self._publish(entry)
+
+        small = [each for each, rows in entry.rows.items() if rows < ROWS_PER_TASK and each not in entry.arranged]
+        if len(small) > SMALL_BATCHES:
+            self._change(self._distribute(self._scan(small)), sources=small)
         return row_count
 
     def _write_batch(self, stored: DataFrame, path: str, order: Sequence[str]) -> tuple[int, list[int]]:
         observation = Observation()
-        months = F.collect_set(month_index() if self._partition_columns else F.lit(None).cast("int"))
-        stored = stored.observe(observation, F.count("*").alias("rows"), months.alias("months"))
+        parts = F.to_json(F.collect_set(self.part()))
+        stored = stored.observe(observation, F.count("*").alias("rows"), parts.alias("parts"))
         if self._partition_columns:
             # Even a small write opens a file for every month.
             with on_all_cores(self.spark):
@@ -202,19 +274,28 @@ class Table:
         else:
             stored.write.parquet(path)
         measured = observation.get
-        return measured["rows"], sorted(measured["months"])
+        return measured["rows"], sorted(json.loads(measured["parts"]))
 
     def _batch_path(self, name: str) -> str:
         return f"{self.path}/data/batch={name}"
 
+    def _entry_path(self, version: int) -> str:
+        return f"{self.path}/_ledger/{version:012d}.json"
+
     def _latest(self) -> _Entry:
-        latest = next(paths.matches(self.spark, f"{self.path}/_ledger", "*.json"), None)
-        columns = self.schema.simpleString()
-        entry = _Entry(**json.loads(paths.read_text(self.spark, latest))) if latest else _Entry(columns)
+        """Versions have no gaps, so the last is found from the last one seen in growing and then shrinking steps."""
+        version, step = self._version, 1
+        while step:
+            found = paths.exists(self.spark, self._entry_path(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        self._version, columns = version, self.schema.simpleString()
+        if not version:
+            return _Entry(columns, buckets=_BUCKETS if self._bucket_by else 1)
+        entry = _Entry(**json.loads(paths.read_text(self.spark, self._entry_path(version))))
         if entry.columns != columns:
             raise ValueError(f"{self.path} holds a table with other columns: {entry.columns}")
         return entry
 
     def _publish(self, entry: _Entry) -> None:
         entry.version += 1
-        paths.publish_text(self.spark, f"{self.path}/_ledger/{entry.version:012d}.json", json.dumps(asdict(entry)))
+        paths.publish_text(self.spark, self._entry_path(entry.version), json.dumps(vars(entry)))

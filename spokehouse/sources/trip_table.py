@@ -21,6 +21,7 @@ from spokehouse.functions import reused
 from spokehouse.functions.periods import month_index
 from spokehouse.functions.times import wall_clock
 from spokehouse.operators.partitioning import ROWS_PER_TASK
+from spokehouse.outcomes import log
 from spokehouse.schema import BOOLEAN, DATE, FEED_MONTH, LONG, STRING, TRIP_COLUMNS, TRIPS, struct
 from spokehouse.sources.table import Table
 
@@ -75,17 +76,29 @@ class TripTable(Table):
         """The trips with exactly this rider label."""
         return self._matching(F.col("member_casual") == label)
 
-    def arrange(self, rows_per_task: int = ROWS_PER_TASK) -> int:
-        """Rewrite the table so that each file covers one narrow range of month, label and start time.
+    def arrange(self, rows_per_task: int = ROWS_PER_TASK, *, with_base: bool = True) -> DataFrame:
+        """Store the rows that came since the last time in files of one narrow range of month, label and start time.
 
-        No row changes, and it is safe to run again. The input split is the last range key, so even a mass of identical
+        Returns those rows, as now stored. No row changes, and with none due nothing is written. The dataset that the
+        table started from is due only ``with_base``. The input split is the last range key, so even a mass of identical
         rows spreads over many tasks.
         """
-        rows, order = self._scan(), ["member_casual", "started_at"]
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
-        rows = rows.withColumn("split", F.spark_partition_id())
-        ranged = rows.repartitionByRange(tasks, *self._partition_columns, *order, "split").drop("split")
-        return self._change(ranged, retired=None, write_id=None, order=order)
+        entry = self._latest()
+        if due := [name for name in (entry.sources() if with_base else entry.batches) if name not in entry.arranged]:
+            rows, order = self._scan(due), ["member_casual", "started_at"]
+            tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+            rows = rows.withColumn("split", F.spark_partition_id())
+            ranged = rows.repartitionByRange(tasks, *self._partition_columns, *order, "split").drop("split")
+            self._change(ranged, sources=due, order=order)
+        return self._scan(set(self._latest().arranged).difference(entry.arranged)).selectExpr(*TRIP_COLUMNS)
+
+    def maintain(self) -> DataFrame:
+        """:meth:`arrange` and return the appended rows, :meth:`free_replaced`, and warn of what is left to clear."""
+        rewritten = self.arrange(with_base=False)
+        self.free_replaced()
+        if unused := self.unused_folders():
+            log.warning("%d folders of earlier runs are unused and may be cleared, such as %s", len(unused), unused[0])
+        return rewritten
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         helpers = {"start_day": F.to_date("started_at"), "end_day": F.to_date("ended_at"), "displaced": _is_displaced()}

@@ -55,7 +55,7 @@ def stream_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's hourly departures, arrivals and net flow after all trips have streamed in."""
-    flow = Table(spark, scratch_path(spark, "flow"), trips.HOURLY_FLOW, monthly=True)
+    flow = Table(spark, scratch_path(spark, "flow"), trips.HOURLY_FLOW, monthly=True, bucket_by="station_id")
     history = read_trips(spark, data_dir).select(
         "start_station_id", "started_at", "end_station_id", "ended_at", "year", "month"
     )

@@ -46,7 +46,7 @@ def start_monthly_report(landing: Landing, report: Table, band: DurationBand = D
 def start_station_hourly_flow(landing: Landing, flow: Table) -> StreamingQuery:
     """Keep each station's departures and arrivals per wall-clock hour in a monthly :data:`HOURLY_FLOW` table.
 
-    The table is the only state. A batch rewrites just the months that it has events in.
+    The table is the only state. A batch rewrites just the parts that it has events in, so bucket it by ``station_id``.
     """
 
     def per_hour(events: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.operators.merge import upsert
 from spokehouse.schema import HELD_FILES, TRIPS
 from spokehouse.sources import paths
 from spokehouse.sources.archives import unpack_archives
@@ -13,7 +14,7 @@ from spokehouse.sources.files import TaskFiles, inside, list_files
 from spokehouse.sources.scratch import materialise, scratch_path, scratch_scope
 from spokehouse.sources.table import Table, WriteId
 from spokehouse.sources.trip_table import TripTable
-from tests.support import assert_same_rows, folder_with, frame, scan_metric, trip, zipped
+from tests.support import assert_same_rows, folder_with, frame, scan_metric, stop_at_publish, trip, zipped
 
 JANUARY, FEBRUARY = 2021 * 12, 2021 * 12 + 1
 
@@ -124,6 +125,45 @@ def test_arranging_changes_no_row_and_lookups_pass_over_other_data(spark, table)
     assert scan_metric(table.with_label("Unknown"), "numOutputRows") <= 6
 
 
+def test_upkeep_rewrites_only_new_rows_survives_a_stop_and_frees_only_its_own_batches(spark, table):
+    TripTable(spark, table.path).append(rides(spark, "a"))
+    assert ride_ids(table.maintain()) == ["a1", "a2"]
+    arranged = set(table.trips().inputFiles())
+    table.append(rides(spark, "b").where("month = 2"))
+    with stop_at_publish(table.path):
+        table.maintain()
+    assert [ride_ids(table.maintain()), ride_ids(table.maintain())] == [["b2"], []]
+    assert ride_ids(table.trips()) == ["a1", "a2", "b2"] and arranged < set(table.trips().inputFiles())
+    assert [Path(folder).name[:12] for folder in table.unused_folders()] == ["batch=000001"]
+
+
+def test_revising_one_ride_rewrites_only_its_part_of_the_month(spark, table):
+    rows = [trip(ride_id=ride_id, feed=f"feed{number}") for number in range(40) for ride_id in "ab"]
+    table.append(frame(spark, rows))
+    before = set(table.trips().inputFiles())
+    rows[0] |= {"member_casual": "casual"}
+    upsert(table, frame(spark, rows[:1]), ["feed", "ride_id"])
+    assert_same_rows(table.trips(), frame(spark, rows))
+    assert table.trips().where(~F.input_file_name().isin(*before)).count() <= 8
+
+
+def test_many_small_writes_leave_few_batches_and_cost_few_looks_at_the_ledger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spokehouse.sources.table.SMALL_BATCHES", 3)
+    held = Table(spark, str(tmp_path), HELD_FILES)
+    for number in range(10):
+        held.append(spark.range(1, numPartitions=1).select(F.lit(number).alias("size_bytes")), WriteId("x", number))
+    looks, exists = [], paths.exists
+    monkeypatch.setattr(paths, "exists", lambda *arguments: looks.append(arguments) or exists(*arguments))
+    stored = held.read()
+    assert len(looks) <= 4 and len({Path(file).parent for file in stored.inputFiles()}) <= 3
+    assert sorted(row["size_bytes"] for row in stored.collect()) == list(range(10))
+
+
+def test_a_path_that_spark_would_take_for_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="glob"):
+        TripTable(spark, str(tmp_path / "trips[1]"))
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in scratch_path(spark, "x")
     outside = materialise(spark.range(3))
