@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -13,7 +14,7 @@ from spokehouse.catalogue import dataset_queries
 from spokehouse.outcomes import log
 from spokehouse.plans.bulk import bulk_load
 from spokehouse.plans.csv_folder import load_csv_folder
-from spokehouse.plans.full_run import archives_to_reports
+from spokehouse.plans.full_run import archives_to_reports, listing_to_reports
 from spokehouse.plans.incremental import incremental_ingest, retry_unloaded_downloads
 from spokehouse.plans.repair import mend_thin_months
 from spokehouse.reports.charts import chart_points, write_chart_tables
@@ -34,6 +35,8 @@ _HELP = {
     "store": "the publisher's folder or bucket",
     "downloads": "folder for the fetched archives",
     "listings": "folder of saved XML listing pages; without it the store itself is listed",
+    "aliases": "further headers as JSON, such as {\"started_at\": [\"Start time\", \"started_at\"]}",
+    "pattern": "regular expression for archive names, with the named groups feed, year and month",
     "reports": "folder for the chart tables",
     "state": "folder for the stream's progress and report",
     "interval": "keep running and look for new files this often, such as '5 minutes'",
@@ -54,9 +57,11 @@ def create(spark: SparkSession, table: str) -> None:
     TripTable(spark, table).create()
 
 
-def load(spark: SparkSession, archives: str, table: str) -> DataFrame:
+def load(
+    spark: SparkSession, archives: str, table: str, aliases: str | None = None, pattern: str | None = None
+) -> DataFrame:
     """Bulk-load a folder of monthly archives, skipping the months that the table holds."""
-    return bulk_load(archives, TripTable(spark, table))
+    return bulk_load(archives, TripTable(spark, table), aliases=json.loads(aliases or "{}"), name_pattern=pattern)
 
 
 def load_csv(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
@@ -64,11 +69,31 @@ def load_csv(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
     return load_csv_folder(csv_dir, TripTable(spark, table))
 
 
-def ingest(spark: SparkSession, store: str, downloads: str, table: str, listings: str | None = None) -> DataFrame:
-    """Fetch the store's new archives and append the months that the table lacks."""
+def _on_offer(spark: SparkSession, store: str, listings: str | None) -> tuple[DataFrame, DataFrame]:
     files = list_files(spark, store, recursive=True)
-    offered = listed_archives(read_listing_pages(spark, listings)) if listings else files
-    return incremental_ingest(offered, files, DownloadFolder(spark, downloads), TripTable(spark, table))
+    return listed_archives(read_listing_pages(spark, listings)) if listings else files, files
+
+
+def ingest(
+    spark: SparkSession,
+    store: str,
+    downloads: str,
+    table: str,
+    listings: str | None = None,
+    aliases: str | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Fetch the store's new archives and append the months that the table lacks."""
+    places = *_on_offer(spark, store, listings), DownloadFolder(spark, downloads), TripTable(spark, table)
+    return incremental_ingest(*places, aliases=json.loads(aliases or "{}"), name_pattern=pattern)
+
+
+def update(
+    spark: SparkSession, store: str, downloads: str, table: str, reports: str, listings: str | None = None
+) -> DataFrame:
+    """Ingest, arrange what is new and analyse in one go."""
+    offered, files = _on_offer(spark, store, listings)
+    return listing_to_reports(offered, files, DownloadFolder(spark, downloads), TripTable(spark, table), reports)
 
 
 def retry(spark: SparkSession, store: str, downloads: str, table: str) -> DataFrame:
@@ -77,7 +102,7 @@ def retry(spark: SparkSession, store: str, downloads: str, table: str) -> DataFr
 
 
 def mend(spark: SparkSession, archives: str, table: str) -> DataFrame:
-    """Bulk-load a folder, also replacing the months that only a few stray rows have blocked."""
+    """Fill from a folder of archives the months that are missing or that a few stray rows have blocked."""
     return mend_thin_months(archives, _existing(spark, table))
 
 
@@ -95,10 +120,21 @@ def unpack(spark: SparkSession, archives: str, csv_dir: str) -> DataFrame:
 
 
 def arrange(spark: SparkSession, table: str) -> None:
-    """Rewrite the table for fast reads by period, start time, end time and rider label."""
+    """Arrange the rows that are new since the last time for fast reads by period, start, end and rider label."""
     _existing(spark, table).arrange()
 
 
+def compact(spark: SparkSession, table: str) -> None:
+    """Rewrite the table as one batch, without the rows that have been replaced."""
+    _existing(spark, table).compact()
+
+
+def unused(spark: SparkSession, table: str) -> None:
+    """Print the table's folders that are no longer used and may be cleared while no job is running."""
+    for folder in _existing(spark, table).unused_folders():
+        print(folder)
+
+
 def analyse(spark: SparkSession, table: str, reports: str) -> DataFrame:
     """Write the tables behind the five standard charts."""
     write_chart_tables(_existing(spark, table).trips(), reports)
@@ -120,7 +156,8 @@ def query(spark: SparkSession, name: str, dataset: str) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for job in (create, load, load_csv, ingest, retry, mend, watch, unpack, arrange, analyse, run, query):
+    loading = create, load, load_csv, ingest, retry, mend, watch, unpack
+    for job in (*loading, arrange, compact, unused, analyse, run, update, query):
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             command.add_argument(f"--{name}" if parameter.default is None else name, help=_HELP[name])

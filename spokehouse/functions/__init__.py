@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache, wraps
 from typing import ParamSpec
 
@@ -18,6 +18,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_texts(texts: Iterable[str]) -> str:
+    """Texts as a list for SQL's ``IN``. They are spelled in hexadecimal, so no sign in them has any meaning."""
+    return ", ".join(f"string(X'{text.encode().hex()}')" for text in texts) or "NULL"
+
+
 def reused(build: Callable[_Arguments, Column]) -> Callable[_Arguments, Column]:
     """Build an expression over named columns only once per application.
 

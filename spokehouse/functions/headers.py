@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokehouse.functions import sql_texts
 from spokehouse.schema import RECORD_COLUMNS
 
 # Gives the SQL condition under which the header in ``name`` serves a unified column.
 HeaderRule = Callable[[str], str]
+# The headers that may stand for each unified column.
+Aliases = Mapping[str, Sequence[str]]
 
 # The header that each unified column had in the exports until March 2020.
 LEGACY_HEADERS = {
@@ -23,6 +26,15 @@ LEGACY_HEADERS = {
     "member_casual": "Member type",
 }
 
+EXACT_ALIASES = {name: (name, LEGACY_HEADERS[name]) if name in LEGACY_HEADERS else (name,) for name in RECORD_COLUMNS}
+
+
+def aliased_headers(aliases: Aliases) -> HeaderRule:
+    """A header serves a target if it equals one of its aliases. Targets that aren't named keep the exact ones."""
+    if wrong := [name for name, texts in aliases.items() if name not in EXACT_ALIASES or isinstance(texts, str)]:
+        raise ValueError(f"aliases are lists of headers for columns of the trips table, unlike those for {wrong}")
+    return lambda target: f"name IN ({sql_texts(aliases.get(target, EXACT_ALIASES[target]))})"
+
 
 def exact_headers(target: str) -> str:
     """A header serves the target if it is the target's name or its legacy header, letter for letter."""

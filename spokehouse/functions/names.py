@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokehouse.functions import column, reused
 from spokehouse.functions.labels import lower_case
 
+# Gives the ``feed``, ``year`` and ``month`` that a column of keys stands for.
+Naming = Callable[[Column | str], dict[str, Column]]
+
 # How an export's name begins, in any case. Whatever follows is ignored.
 _NAMED_MONTH = r"(?i)^(\d{4})(0[1-9]|1[0-2])-[^-]*-tripdata"
 _REGULAR_NAME = _NAMED_MONTH + r"\.zip"
@@ -45,3 +51,22 @@ def named_feed_month(key: Column | str) -> dict[str, Column]:
 def regular_feed_month(key: Column | str) -> dict[str, Column]:
     """``feed``, ``year`` and ``month`` of a regularly named archive; all null for any other name."""
     return {"feed": F.when(base_name(key).rlike(_REGULAR_NAME), feed_of(key)), **_period(key, _REGULAR_NAME)}
+
+
+def naming_by(pattern: str) -> Naming:
+    """Read whole base names by a regular expression with groups ``(?P<feed>)``, ``(?P<year>)`` and ``(?P<month>)``.
+
+    All three are null for a name that doesn't match or has no real month. Use only syntax that Python and Java share.
+    """
+    groups = re.compile(pattern).groupindex
+    if not groups.keys() >= {"feed", "year", "month"}:
+        raise ValueError(f"a name pattern needs the groups feed, year and month: {pattern}")
+    whole = r"^(?:" + re.sub(r"\(\?P<\w+>", "(", pattern) + r")\z"
+
+    def feed_month(key: Column | str) -> dict[str, Column]:
+        found = {name: F.regexp_extract(base_name(key), whole, number) for name, number in groups.items()}
+        values = {name: found[name].try_cast("int") for name in ("year", "month")}
+        is_real = values["year"].between(0, 9999) & values["month"].between(1, 12)
+        return {name: F.when(is_real, value) for name, value in {"feed": lower_case(found["feed"]), **values}.items()}
+
+    return feed_month

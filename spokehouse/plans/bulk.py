@@ -6,16 +6,16 @@ lets the loader skip a month that the table holds without opening its archive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.headers import exact_headers
-from spokehouse.functions.names import is_zip, regular_feed_month
+from spokehouse.functions.headers import Aliases, HeaderRule, aliased_headers, exact_headers
+from spokehouse.functions.names import is_zip, naming_by, regular_feed_month
 from spokehouse.functions.periods import month_index
 from spokehouse.operators.joins import Lookup
-from spokehouse.operators.merge import replace_feed_months
 from spokehouse.outcomes import ALREADY_LOADED, BAD_NAME, LOADED, log_outcomes
 from spokehouse.plans.staging import mark_loaded, stage_files
 from spokehouse.schema import FEED_MONTH
@@ -28,26 +28,37 @@ from spokehouse.sources.trip_table import TripTable
 STEP_BYTES = 512 << 30
 
 
+def named_archives(
+    spark: SparkSession, archive_dir: str, name_pattern: str | None = None, recursive: bool = False
+) -> DataFrame:
+    """The file frame of a folder's ``.zip`` files, or with a pattern of all its files, with their feed-months."""
+    files = list_files(spark, archive_dir, recursive=recursive)
+    if name_pattern:
+        return files.withColumns(naming_by(name_pattern)("object_key"))
+    return files.where(is_zip("object_key")).withColumns(regular_feed_month("object_key"))
+
+
 def bulk_load(
-    archive_dir: str, table: TripTable, *, reload: DataFrame | None = None, step_bytes: int = STEP_BYTES
+    archive_dir: str,
+    table: TripTable,
+    *,
+    aliases: Aliases | None = None,
+    name_pattern: str | None = None,
+    recursive: bool = False,
+    step_bytes: int = STEP_BYTES,
 ) -> DataFrame:
-    """Load the ``.zip`` files that lie directly in ``archive_dir``, and report what became of each.
+    """Load the ``.zip`` files of ``archive_dir``, and if ``recursive`` of its subfolders, and report on each.
 
     A feed-month is taken from the lowest name that yields a row. The load advances in steps of whole months that are
-    each published at once, so after a stop, running it again picks up where it was.
-
-    ``reload`` names feed-months to load although the table holds them, such as those that a few stray rows block. Each
-    is replaced whole if an archive yields rows for it, and left as it is otherwise.
+    each published at once, so after a stop, running it again picks up where it was. Exports with other headers or names
+    need only ``aliases`` (see :func:`aliased_headers`) or a ``name_pattern`` (see :func:`naming_by`).
 
     The report has ``object_key``, ``feed``, ``year``, ``month``, ``status``, ``rows_added`` and ``rows_dropped``.
     """
-    archives = list_files(table.spark, archive_dir).where(is_zip("object_key"))
-    archives = archives.withColumns(regular_feed_month("object_key"))
+    rule = aliased_headers(aliases) if aliases else exact_headers
+    archives = named_archives(table.spark, archive_dir, name_pattern, recursive)
     if table.exists():
-        loaded = table.feed_months(months_of(archives))
-        if reload is not None:
-            loaded = loaded.join(reload, FEED_MONTH, "left_anti")
-        archives = materialise(mark_loaded(archives, loaded))
+        archives = materialise(mark_loaded(archives, table.feed_months(months_of(archives))))
     else:
         archives = archives.withColumn("is_loaded", F.lit(False))
         table.create()
@@ -60,15 +71,21 @@ def bulk_load(
         F.lit(0).cast("long").alias("rows_added"),
         F.lit(0).cast("long").alias("rows_dropped"),
     )
-    opened = [
-        _load_step(archives.where(due & month_index().between(first, last)), table, replace=reload is not None)
-        for first, last in _plan_steps(archives.where(due), step_bytes)
-    ]
-    report = reduce(DataFrame.unionByName, opened, unopened)
+    report = reduce(DataFrame.unionByName, load_in_steps(archives.where(due), table.append, rule, step_bytes), unopened)
     log_outcomes("bulk load", report)
     return report
 
 
+def load_in_steps(
+    archives: DataFrame, append: Callable[..., object], rule: HeaderRule = exact_headers, step_bytes: int = STEP_BYTES
+) -> list[DataFrame]:
+    """Hand the rows of some :func:`named_archives` to a function like ``Table.append``. Returns each step's report."""
+    return [
+        _load_step(archives.where(month_index().between(first, last)), append, rule)
+        for first, last in _plan_steps(archives, step_bytes)
+    ]
+
+
 def _plan_steps(archives: DataFrame, step_bytes: int) -> list[tuple[int, int]]:
     """The first and last month index of each step. A step closes with the month that fills it."""
     steps: list[tuple[int, int]] = []
@@ -83,14 +100,14 @@ def _plan_steps(archives: DataFrame, step_bytes: int) -> list[tuple[int, int]]:
     return steps
 
 
-def _load_step(archives: DataFrame, table: TripTable, *, replace: bool) -> DataFrame:
-    with stage_files(archives, exact_headers, zipped=True, synthetic_ids=True) as staged:
+def _load_step(archives: DataFrame, append: Callable[..., object], rule: HeaderRule) -> DataFrame:
+    with stage_files(archives, rule, zipped=True, synthetic_ids=True) as staged:
         lower_names = Window.partitionBy(FEED_MONTH).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
         taken = F.sum("valid_rows").over(lower_names) > 0
         loaded = F.col("status") == LOADED
         report = materialise(
             staged.file_totals()
-            .withColumns(regular_feed_month("source_file"))
+            .join(archives.select(F.col("object_key").alias("source_file"), *FEED_MONTH), "source_file")
             .withColumn("status", F.when(taken, ALREADY_LOADED).otherwise(F.coalesce("fault", F.lit(LOADED))))
             .select(
                 F.col("source_file").alias("object_key"),
@@ -102,8 +119,6 @@ def _load_step(archives: DataFrame, table: TripTable, *, replace: bool) -> DataF
         )
         added = report.where(F.col("rows_added") > 0).withColumnRenamed("object_key", "source_file")
         winners = Lookup(added.select("source_file", *FEED_MONTH), ["source_file"])
-        if winners.row_count and replace:
-            replace_feed_months(table, winners.table, winners.match(staged.records))
-        elif winners.row_count:
-            table.append(winners.match(staged.records), clustered=winners.is_broadcast)
+        if winners.row_count:
+            append(winners.match(staged.records), clustered=winners.is_broadcast)
     return report

@@ -10,28 +10,35 @@ from spokehouse.functions.labels import rider_type
 from spokehouse.functions.names import feed_of
 from spokehouse.functions.periods import period_of_time
 from spokehouse.operators.joins import Lookup
-from spokehouse.outcomes import LOADED, log_outcomes
+from spokehouse.outcomes import ALREADY_LOADED, LOADED, log_outcomes
 from spokehouse.plans.staging import stage_files
 from spokehouse.sources.files import list_files
+from spokehouse.sources.scratch import materialise
 from spokehouse.sources.trip_table import TripTable
 
 
 def load_csv_folder(csv_dir: str, table: TripTable) -> DataFrame:
     """Append every file of ``csv_dir``, each read by its own loosely matched header. No month is skipped.
 
-    Records are stored under the month in which they start, with cleaned rider labels. Returns one row per file:
-    ``file_name``, ``status``, ``rows_added`` and ``rows_dropped``.
+    Records are stored under the month in which they start, with cleaned rider labels. A file whose rows the table
+    has already is passed over, so the load can be run again. Returns one row per file: ``file_name``, ``status``,
+    ``rows_added`` and ``rows_dropped``.
     """
     with stage_files(list_files(table.spark, csv_dir), loose_headers, zipped=False, synthetic_ids=True) as staged:
-        totals = staged.file_totals()
-        sound = totals.where(F.col("valid_rows") > 0).select("source_file", feed_of("source_file").alias("feed"))
-        records = Lookup(sound, ["source_file"]).match(staged.records)
+        stored = table.read(staged.months).select("source_file", F.lit(ALREADY_LOADED).alias("earlier")).distinct()
+        is_new = F.isnull("earlier").cast("long")
+        report = materialise(
+            staged.file_totals()
+            .join(stored, "source_file", "left")
+            .select(
+                F.col("source_file").alias("file_name"),
+                F.coalesce("earlier", "fault", F.lit(LOADED)).alias("status"),
+                (is_new * F.col("valid_rows")).alias("rows_added"),
+                (is_new * F.col("invalid_rows")).alias("rows_dropped"),
+            )
+        )
+        sound = report.where(F.col("rows_added") > 0).select(F.col("file_name").alias("source_file"))
+        records = Lookup(sound.withColumn("feed", feed_of("source_file")), ["source_file"]).match(staged.records)
         table.append(records.withColumns({**period_of_time(), "member_casual": rider_type()}))
-    report = totals.select(
-        F.col("source_file").alias("file_name"),
-        F.coalesce("fault", F.lit(LOADED)).alias("status"),
-        F.col("valid_rows").alias("rows_added"),
-        F.col("invalid_rows").alias("rows_dropped"),
-    )
     log_outcomes("CSV load", report, "file_name")
     return report

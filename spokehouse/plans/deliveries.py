@@ -24,7 +24,7 @@ from spokehouse.outcomes import ADDED
 from spokehouse.plans.staging import claim_months
 from spokehouse.schema import DELIVERY, FEED_MONTH, STRING, TRIP_COLUMNS, struct
 from spokehouse.sources.scratch import materialise, materialise_measured
-from spokehouse.sources.table import Table
+from spokehouse.sources.table import Table, WriteId
 from spokehouse.sources.trip_table import TripTable
 
 # A rejected row, with all its cells as delivered under their delivered names.
@@ -107,11 +107,14 @@ def quarantine_invalid_rows(legacy_rows: DataFrame, modern_rows: DataFrame, acce
     """Append each row to exactly one of two tables.
 
     Rows with two valid times go to ``accepted``, typed. The others go to a :data:`QUARANTINE` table with their raw
-    cells and the reason, so that they can be mended.
+    cells and the reason, so that they can be mended. Each table takes a delivery once, so the job can be run again.
     """
+    lines = legacy_rows.select(DELIVERY.names).union(modern_rows.select(DELIVERY.names))
+    checksum = lines.agg(F.sum(F.xxhash64(*DELIVERY.names).cast("decimal(38, 0)"))).first()[0]
+    delivery = WriteId(f"delivery {checksum}", 0)
     rejected = _delivered_times(legacy_rows, modern_rows).where(~has_both_times())
-    quarantine.append(rejected.withColumn("reason", rejection_reason()))
-    accepted.append(valid_records(unify_legacy(legacy_rows).unionByName(modern_rows)))
+    quarantine.append(rejected.withColumn("reason", rejection_reason()), delivery)
+    accepted.append(valid_records(unify_legacy(legacy_rows).unionByName(modern_rows)), delivery)
 
 
 def append_new_months(modern_rows: DataFrame, table: TripTable) -> DataFrame:

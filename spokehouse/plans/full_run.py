@@ -1,20 +1,35 @@
-"""Everything in order, from a folder of archives to the tables behind the charts."""
+"""Everything in order, from archives to the tables behind the charts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from spokehouse.plans.bulk import bulk_load
+from spokehouse.plans.incremental import incremental_ingest
 from spokehouse.reports.charts import write_chart_tables
+from spokehouse.sources.downloads import DownloadFolder
 from spokehouse.sources.trip_table import TripTable
 
 
 def archives_to_reports(archive_dir: str, table: TripTable, report_dir: str) -> DataFrame:
     """Create the table if absent, bulk-load the archives, arrange it for reads and write the five chart tables.
 
-    Returns the load report. Running it again gives the same table and the same reports.
+    Returns the load report. Running it again writes no trip and gives the same reports.
     """
     report = bulk_load(archive_dir, table.create())
-    table.arrange()
+    table.maintain()
+    write_chart_tables(table.trips(), report_dir)
+    return report
+
+
+def listing_to_reports(
+    offered: DataFrame, store: DataFrame, downloads: DownloadFolder, table: TripTable, report_dir: str
+) -> DataFrame:
+    """The scheduled update: fetch and append what is new in a listing, arrange it and renew the five chart tables.
+
+    Returns the load report. Rows that are arranged already stay where they are, so with nothing new no trip is written.
+    """
+    report = incremental_ingest(offered, store, downloads, table)
+    table.maintain()
     write_chart_tables(table.trips(), report_dir)
     return report

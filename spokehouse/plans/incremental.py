@@ -6,14 +6,16 @@ rider labels are cleaned on the way in.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.headers import loose_headers
+from spokehouse.functions.headers import Aliases, aliased_headers, loose_headers
 from spokehouse.functions.labels import rider_type
-from spokehouse.functions.names import feed_of, named_feed_month
+from spokehouse.functions.names import feed_of, named_feed_month, naming_by
 from spokehouse.functions.periods import period_of_time
 from spokehouse.operators.joins import Lookup
 from spokehouse.outcomes import ADDED, ALREADY_LOADED, LOADED, NO_ROWS, NOT_FOUND, log_outcomes
@@ -22,44 +24,73 @@ from spokehouse.schema import FEED_MONTH, INT, LONG, STRING, struct
 from spokehouse.sources.downloads import DownloadFolder
 from spokehouse.sources.listings import pending_archives
 from spokehouse.sources.scratch import materialise
-from spokehouse.sources.table import WriteId
+from spokehouse.sources.table import WriteId, months_of
 from spokehouse.sources.trip_table import TripTable
 
 # One row per archive and month that its records start in, or a single row without a month if it has no usable record.
 MONTH_REPORT = struct(object_key=STRING, year=INT, month=INT, status=STRING, row_count=LONG)
 
+# About how many archives are published together, and so how much work a stop can cost.
+STEP_ARCHIVES = 10_000
 
-def incremental_ingest(offered: DataFrame, store: DataFrame, downloads: DownloadFolder, table: TripTable) -> DataFrame:
+
+def incremental_ingest(
+    offered: DataFrame,
+    store: DataFrame,
+    downloads: DownloadFolder,
+    table: TripTable,
+    *,
+    aliases: Aliases | None = None,
+    name_pattern: str | None = None,
+    step_archives: int = STEP_ARCHIVES,
+) -> DataFrame:
     """Fetch and load the ``object_key`` values on offer whose names aren't held yet, and return a :data:`MONTH_REPORT`.
 
     ``store`` is the file frame to fetch from. Where several archives have rows of a new feed-month, the one named for
-    it wins, then the lowest key, so that a few stray rows don't shut out the real export. Files are recorded as held
-    only after their rows are published: a run that stops in between is simply run again.
+    it wins, then the lowest key, so that a few stray rows don't shut out the real export. A backlog is worked off in
+    steps of whole feeds. Files are recorded as held only after their rows are published, so a run that stops keeps its
+    finished steps and is simply run again.
+
+    ``aliases`` take the place of loose header matching, and a ``name_pattern`` reads the names that it matches.
     """
-    wanted = Lookup(pending_archives(offered, downloads.create().held()).drop("key_count"), ["object_key"])
-    fetched = downloads.fetch(wanted, store)
-    with stage_files(fetched, loose_headers, zipped=True, synthetic_ids=False) as staged:
-        named = named_feed_month("object_key")
-        is_named_month = named["year"].eqNullSafe(F.col("year")) & named["month"].eqNullSafe(F.col("month"))
-        report = materialise(decide_months(wanted.table, staged, table, [is_named_month.desc(), "object_key"]))
-        append_months(staged, report.where(F.col("status") == ADDED), table)
-    downloads.record(fetched)
+    rule = aliased_headers(aliases) if aliases else loose_headers
+    named = named_feed_month("object_key")
+    if name_pattern:
+        named = {name: F.coalesce(value, named[name]) for name, value in naming_by(name_pattern)("object_key").items()}
+    is_named_month = named["year"].eqNullSafe(F.col("year")) & named["month"].eqNullSafe(F.col("month"))
+    precedence, feed = [is_named_month.desc(), "object_key"], named["feed"]
+
+    pending = Lookup(pending_archives(offered, downloads.create().held()).drop("key_count"), ["object_key"])
+    steps, reports = max(1, math.ceil(pending.row_count / step_archives)), []
+    for step in range(steps):
+        in_step = F.pmod(F.hash(feed), F.lit(steps)) == step
+        wanted = Lookup(pending.table.where(in_step), ["object_key"]) if steps > 1 else pending
+        fetched = downloads.fetch(wanted, store)
+        with stage_files(fetched, rule, zipped=True, synthetic_ids=False) as staged:
+            reports.append(materialise(decide_months(wanted.table, staged, table, precedence, feed)))
+            append_months(staged, reports[-1].where(F.col("status") == ADDED), table, feed=feed)
+        downloads.record(fetched)
+    report = reduce(DataFrame.unionByName, reports)
     log_outcomes("incremental ingest", report)
     return report
 
 
 def decide_months(
-    archives: DataFrame, staged: StagedFiles, table: TripTable, precedence: Sequence[Column | str]
+    archives: DataFrame,
+    staged: StagedFiles,
+    table: TripTable,
+    precedence: Sequence[Column | str],
+    feed: Column | None = None,
 ) -> DataFrame:
     """The :data:`MONTH_REPORT` of some archives against the table as it is now.
 
     ``precedence`` orders the archives that compete for a feed-month and may use any column of ``archives``.
+    ``feed`` reads the feed from ``object_key``, if not in the usual way.
     """
+    feed = feed_of("object_key") if feed is None else feed
     groups = staged.groups.withColumnRenamed("source_file", "object_key")
     offers = groups.where(F.isnull("fault") & F.isnotnull("year")).join(archives, "object_key")
-    claims = claim_months(
-        offers.withColumn("feed", feed_of("object_key")), table.feed_months(staged.months), precedence
-    )
+    claims = claim_months(offers.withColumn("feed", feed), table.feed_months(staged.months), precedence)
 
     totals = staged.file_totals().withColumnRenamed("source_file", "object_key")
     reason = F.when(F.isnull("valid_rows"), NOT_FOUND).otherwise(F.coalesce("fault", F.lit(NO_ROWS)))
@@ -77,13 +108,15 @@ def append_months(
     table: TripTable,
     write_id: WriteId | None = None,
     staged_as: str = "object_key",
+    feed: Column | None = None,
 ) -> None:
     """Append the staged records of the chosen ``object_key``, ``year`` and ``month`` values, all or none.
 
     ``staged_as`` is the column with the name under which a file was staged, if that isn't its key.
     """
     keys = ["source_file", "year", "month"]
-    chosen = chosen.withColumns({"source_file": F.col(staged_as), "feed": feed_of("object_key")})
+    feed = feed_of("object_key") if feed is None else feed
+    chosen = chosen.withColumns({"source_file": F.col(staged_as), "feed": feed})
     months = Lookup(chosen.select(*keys, "feed", "object_key"), keys)
     if months.row_count:
         records = months.match(staged.records.withColumns(period_of_time()))
@@ -98,7 +131,7 @@ def retry_unloaded_downloads(store: DataFrame, downloads: DownloadFolder, table:
     another length, as one that was cut short does. An archive that fails again stays due for the next retry.
     """
     held = downloads.create().held().withColumns(named_feed_month("file_name")).where(F.isnotnull("year"))
-    unloaded = held.join(table.feed_months(), FEED_MONTH, "left_anti")
+    unloaded = held.join(table.feed_months(months_of(held)), FEED_MONTH, "left_anti")
     due = Lookup(unloaded.withColumn("object_key", F.col("file_name")), ["object_key"])
     fetched = downloads.fetch(due, store)
 

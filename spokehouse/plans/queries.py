@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions.headers import EXACT_ALIASES
+from spokehouse.functions.times import wall_clock
 from spokehouse.plans import bulk, csv_folder, deliveries, full_run, incremental, repair
 from spokehouse.plans.summary import MonthlySummary
 from spokehouse.reports import audits, ridership
@@ -23,6 +25,14 @@ from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.table import Table
 from spokehouse.sources.trip_table import TripTable
 
+# A further generation of exports: names with anything after "tripdata", and these headers beside upper-cased ones.
+VARIED_NAMES = r"(?is)(?P<year>[0-9]{4})(?P<month>[0-9]{2})-(?P<feed>[^-]*)-tripdata.*\.zip"
+VARIED_HEADERS = {
+    "started_at": ["Trip Start Date (local)", "Trip Started_At (local)"],
+    "ended_at": ["Trip End Date (local)", "Trip Ended_At (local)"],
+    "member_casual": [" Member type", " member_casual"],
+}
+
 
 def create_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the trips table, append the dataset's trips, create it again, and profile the columns that are stored."""
@@ -43,6 +53,16 @@ def bulk_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk.bulk_load(dataset.archive_folder(spark, data_dir), dataset.trip_table(spark, data_dir))
 
 
+def configured_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that loading all folders of archives gives with further header aliases and a wider name pattern."""
+    aliases = {
+        name: [*exact, *map(str.upper, exact), *VARIED_HEADERS.get(name, ())] for name, exact in EXACT_ALIASES.items()
+    }
+    folder, table = dataset.archive_folder(spark, data_dir), dataset.new_trip_table(spark)
+    bulk.bulk_load(folder, table, aliases=aliases, name_pattern=VARIED_NAMES, recursive=True)
+    return table.read()
+
+
 def _ingest(spark: SparkSession, data_dir: str, table: TripTable) -> DataFrame:
     offered = listed_archives(read_table(spark, data_dir, "bucket_listings"))
     store = read_table(spark, data_dir, "trip_archives")
@@ -81,6 +101,29 @@ def trips_read_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.time_ranges(table.trips())
 
 
+def maintain_read_layout(
+    spark: SparkSession, data_dir: str, new_since: datetime = datetime(2025, 7, 16), instalments: int = 3
+) -> DataFrame:
+    """Arrange the old trips, append the new ones, and count per month what each of two upkeeps then rewrites."""
+    trips, table = read_trips(spark, data_dir), dataset.new_trip_table(spark)
+    is_new = (F.col("started_at") >= wall_clock(new_since)).eqNullSafe(True)
+    table.append(trips.where(~is_new))
+    table.maintain()
+    for instalment in range(instalments):
+        table.append(trips.where(is_new & (F.month("started_at") % instalments == instalment)))
+    rewritten = {"rows_rewritten": table.maintain(), "rows_rewritten_again": table.maintain()}
+
+    months = table.trips().groupBy("year", "month").agg(
+        ridership.total_trips(),
+        F.count_if(is_new).alias("new_trips"),
+        F.min("started_at").alias("first_start"),
+        F.max("ended_at").alias("last_end"),
+    )
+    for name, rows in rewritten.items():
+        months = months.join(rows.groupBy("year", "month").agg(F.count("*").alias(name)), ["year", "month"], "left")
+    return months.fillna(0, list(rewritten))
+
+
 def selective_trip_reads(
     spark: SparkSession,
     data_dir: str,
@@ -108,6 +151,18 @@ def archives_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridership.monthly_overview(table.trips())
 
 
+def listing_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the dataset's trips and chart tables from its listing, and return a monthly overview of the table."""
+    offered = listed_archives(read_table(spark, data_dir, "bucket_listings"))
+    store, downloads = read_table(spark, data_dir, "trip_archives"), dataset.download_folder(spark, data_dir)
+    table = dataset.trip_table(spark, data_dir)
+    full_run.listing_to_reports(offered, store, downloads, table, scratch_path(spark, "reports"))
+    overview = ridership.monthly_overview(table.read(), new_trips=F.count("source_file"))
+    return overview.select(
+        "year", "month", "total_trips", "new_trips", "avg_duration_min", "member_trips", "casual_trips"
+    )
+
+
 def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "legacy_rows"), read_table(spark, data_dir, "modern_rows")
 
@@ -151,6 +206,11 @@ def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.replace_reissued_months(delivered, dataset.trip_table(spark, data_dir))
 
 
+def reissue_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rides of the loaded months the newest delivered files add, withdraw or correct, and in which columns."""
+    return repair.reissue_change_log(read_table(spark, data_dir, "modern_rows"), read_trips(spark, data_dir))
+
+
 def upsert_revised_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips after the delivered rides are merged in, each marked as updated, inserted or kept."""
     table = dataset.trip_table(spark, data_dir)

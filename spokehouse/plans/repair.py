@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import named_feed_month
@@ -10,10 +12,10 @@ from spokehouse.functions.times import epoch_us, has_both_times
 from spokehouse.operators.harmonise import SYNTHETIC_ID_PREFIX, type_records, with_parsed_times
 from spokehouse.operators.joins import Lookup
 from spokehouse.operators.merge import latest_per_key, replace_feed_months, upsert
-from spokehouse.plans.bulk import bulk_load
+from spokehouse.plans.bulk import load_in_steps, named_archives
 from spokehouse.plans.deliveries import valid_records
 from spokehouse.reports.audits import problem_months
-from spokehouse.schema import FEED_MONTH, LONG, TRIP_COLUMNS, TRIPS, struct
+from spokehouse.schema import FEED_MONTH, LONG, RECORD_COLUMNS, TRIP_COLUMNS, TRIPS, struct
 from spokehouse.sources.scratch import materialise
 from spokehouse.sources.table import months_of
 from spokehouse.sources.trip_table import TripTable
@@ -25,29 +27,41 @@ RIDE_VERSION = ["received_at", "source_file", "line_no"]
 DEDUPLICATED_TRIPS = struct(TRIPS, copies=LONG)
 
 
+def _has_real_id() -> Column:
+    return F.isnotnull("ride_id") & ~F.col("ride_id").startswith(SYNTHETIC_ID_PREFIX)
+
+
 def mend_thin_months(archive_dir: str, table: TripTable) -> DataFrame:
-    """Bulk-load a folder, also replacing the months that only a few stray rows had made look loaded.
+    """Fill from a folder of archives the feed-months that are missing, or that a few stray rows made look loaded.
 
-    Returns each feed-month that was missing or thin: its ``problem``, the ``source_file`` that mended it if any did,
-    and its ``rows_before`` and ``rows_after``.
+    No other month is loaded and no stored row is touched. A ride that its month holds already, with the same id, times
+    and stations, isn't added again. Returns each such feed-month: its ``problem``, the ``source_file`` that has rows
+    for it if any does, and its ``rows_before`` and ``rows_after``.
     """
     problems = materialise(problem_months(table.trips()).withColumnRenamed("total_trips", "rows_before"))
-    added = bulk_load(archive_dir, table, reload=problems).where(F.col("rows_added") > 0)
-    return problems.join(added, FEED_MONTH, "left").select(
-        *FEED_MONTH,
-        "problem",
-        F.col("object_key").alias("source_file"),
-        "rows_before",
-        F.coalesce("rows_added", "rows_before").alias("rows_after"),
+    months = months_of(problems)
+    real_id = F.when(_has_real_id(), F.col("ride_id")).alias("ride_id")
+    ride = F.struct(*FEED_MONTH, real_id, "started_at", "ended_at", "start_station_id", "end_station_id").alias("ride")
+    strays = Lookup(Lookup(problems, FEED_MONTH).keep(table.read(months)).select(ride).distinct(), ["ride"])
+
+    def append_new_rides(rows: DataFrame, clustered: bool) -> None:
+        table.append(strays.exclude(rows.select("*", ride)), clustered=clustered and strays.is_broadcast)
+
+    archives = materialise(named_archives(table.spark, archive_dir).join(problems, FEED_MONTH, "left_semi"))
+    reports = load_in_steps(archives, append_new_rides)
+    used = (report.where(F.col("rows_added") > 0).select(*FEED_MONTH, "object_key") for report in reports)
+    files = reduce(DataFrame.union, used, archives.select(*FEED_MONTH, "object_key").limit(0))
+    after = table.read(months).groupBy(FEED_MONTH).agg(F.count("*").alias("rows_after"))
+    return (
+        problems.join(files, FEED_MONTH, "left")
+        .join(after, FEED_MONTH, "left")
+        .select(*FEED_MONTH, "problem", F.col("object_key").alias("source_file"), "rows_before", "rows_after")
+        .fillna({"rows_after": 0})
     )
 
 
-def replace_reissued_months(modern_rows: DataFrame, table: TripTable) -> DataFrame:
-    """Replace each feed-month that has a delivered file with the valid rows of its newest one, all in one step.
-
-    Returns every feed-month of the table with its ``outcome`` (replaced, added or kept), the ``source_file`` that won,
-    and its ``rows_before`` and ``rows_after``.
-    """
+def _newest_files(modern_rows: DataFrame) -> DataFrame:
+    """For each feed-month, the ``source_file`` named for it that delivered a valid row last."""
     files = (
         with_parsed_times(modern_rows)
         .where(has_both_times())
@@ -56,8 +70,61 @@ def replace_reissued_months(modern_rows: DataFrame, table: TripTable) -> DataFra
         .withColumns(named_feed_month("source_file"))
         .where(F.isnotnull("year"))
     )
-    newest = latest_per_key(files, FEED_MONTH, ["received_at", "source_file"])
-    winners = Lookup(newest.drop("received_at"), ["source_file"])
+    return latest_per_key(files, FEED_MONTH, ["received_at", "source_file"]).drop("received_at")
+
+
+def reissue_change_log(modern_rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """Compare each loaded feed-month with its newest delivered file, ride by ride, without changing anything.
+
+    Each ``ride_id`` has its ``stored_rows`` and ``file_rows``, the ``changed_columns`` in which the two sides have
+    different sets of values, and an ``outcome``: added, withdrawn, corrected or unchanged. Rows without an id form one
+    group, no_id. Only the rides that have some row on one side alone are compared column by column.
+    """
+    key, compared = [*FEED_MONTH, "ride_id"], RECORD_COLUMNS[1:]
+    loaded = trips.select(FEED_MONTH).distinct()
+    winners = Lookup(_newest_files(modern_rows).join(loaded, FEED_MONTH, "left_semi"), ["source_file"])
+    delivered = type_records(winners.match(modern_rows)).where(has_both_times())
+    stored = Lookup(winners.table, FEED_MONTH).keep(trips)
+    variants = materialise(
+        stored.select(*key, *compared, F.lit(True).alias("is_stored"))
+        .union(delivered.select(*key, *compared, F.lit(False)))
+        .groupBy(*key, *(F.when(F.isnotnull("ride_id"), F.col(name)).alias(name) for name in compared))
+        .agg(F.count_if("is_stored").alias("stored_rows"), F.count_if(~F.col("is_stored")).alias("file_rows"))
+    )
+
+    counts = [F.sum(name).alias(name) for name in ("stored_rows", "file_rows")]
+    one_sided = F.least("stored_rows", "file_rows") == 0
+    rides = materialise(variants.groupBy(key).agg(*counts, F.bool_or(one_sided).alias("varies")))
+    values = F.posexplode(F.array(*(F.col(name).cast("string") for name in compared))).alias("place", "value")
+    changes = (
+        variants.join(rides.where(F.col("varies") & ~one_sided), key, "left_semi")
+        .select(*key, "stored_rows", "file_rows", values)
+        .groupBy(*key, "place", "value")
+        .agg(*counts)
+        .where(one_sided)
+        .groupBy(key)
+        .agg(F.collect_set("place").alias("places"))
+    )
+    changed = F.filter(F.lit(list(compared)), lambda _, place: F.array_contains("places", place))
+    outcome = (
+        F.when(F.isnull("ride_id"), "no_id")
+        .when(F.col("stored_rows") == 0, "added")
+        .when(F.col("file_rows") == 0, "withdrawn")
+        .when(F.isnotnull("places"), "corrected")
+        .otherwise("unchanged")
+    )
+    return rides.join(changes, key, "left").select(
+        *key, "stored_rows", "file_rows", changed.alias("changed_columns"), outcome.alias("outcome")
+    )
+
+
+def replace_reissued_months(modern_rows: DataFrame, table: TripTable) -> DataFrame:
+    """Replace each feed-month that has a delivered file with the valid rows of its newest one, all in one step.
+
+    Returns every feed-month of the table with its ``outcome`` (replaced, added or kept), the ``source_file`` that won,
+    and its ``rows_before`` and ``rows_after``.
+    """
+    winners = Lookup(_newest_files(modern_rows), ["source_file"])
     before = table.read(months_of(winners.table))
     reissued = type_records(winners.match(modern_rows)).where(has_both_times()).select(*TRIP_COLUMNS, "source_file")
     replace_feed_months(table, winners.table, reissued)
@@ -98,7 +165,7 @@ def deduplicate_trips(trips: DataFrame) -> DataFrame:
     remaining ties go to the least values, nulls last. Synthetic ids start anew in each file, so rides with such an id,
     or with none, are the same only if every column is.
     """
-    has_real_id = F.isnotnull("ride_id") & ~F.col("ride_id").startswith(SYNTHETIC_ID_PREFIX)
+    has_real_id = _has_real_id()
     copies = F.count("*").alias("copies")
 
     preference = ["year", "month", F.isnull("ended_at"), -epoch_us("ended_at")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.labels import MAIN_RIDER_TYPES, rider_type
@@ -85,6 +85,38 @@ def duration_band_audit(trips: DataFrame, band: DurationBand = DEFAULT_BAND) ->
     return audit.orderBy("year", "month")
 
 
+def duration_shift_attribution(trips: DataFrame, base_year: int = 2019, band: DurationBand = DEFAULT_BAND) -> DataFrame:
+    """Split each year's difference from the base year's mean duration into two effects, in minutes.
+
+    Rides are of six kinds: by members, casual riders or others, on weekdays or weekends. ``within_effect_min`` comes
+    from rides of the same kind lasting longer, and ``mix_effect_min`` from a change in the kinds' shares.
+    """
+    rider = F.when(F.col("rider_type").isin(*MAIN_RIDER_TYPES), F.col("rider_type")).alias("rider")
+    kinds = (
+        trips.withColumns({"band_us": band.duration_us(), "rider_type": rider_type()})
+        .where(F.isnotnull("band_us"))
+        .groupBy("year", rider, (F.weekday(F.col("started_at").cast("date")) >= 5).alias("is_weekend"))
+        .agg(F.count("*").alias("trips"), minutes(F.sum("band_us")).alias("minutes"))
+    )
+    # The windows see six rows per year.
+    base_trips, base_minutes = (F.sum(F.when(F.col("year") == base_year, F.col(name))) for name in ("trips", "minutes"))
+    scopes = {"base_duration_min": Window.partitionBy(), "base_of_kind": Window.partitionBy("rider", "is_weekend")}
+    mean = F.sum("minutes") / F.sum("trips")
+    within = F.zeroifnull(F.sum(F.col("minutes") - F.col("trips") * F.col("base_of_kind"))) / F.sum("trips")
+    return (
+        kinds.withColumns({name: base_minutes.over(scope) / base_trips.over(scope) for name, scope in scopes.items()})
+        .where((F.col("year") != base_year) & F.isnotnull("base_duration_min"))
+        .groupBy("year")
+        .agg(
+            F.sum("trips").alias("band_trips"),
+            mean.alias("avg_duration_min"),
+            F.max("base_duration_min").alias("base_duration_min"),
+            within.alias("within_effect_min"),
+        )
+        .withColumn("mix_effect_min", F.expr("avg_duration_min - base_duration_min - within_effect_min"))
+    )
+
+
 def duration_trend(
     trips: DataFrame, since: datetime = datetime(2022, 1, 1), band: DurationBand = DEFAULT_BAND
 ) -> DataFrame:

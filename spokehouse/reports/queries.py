@@ -68,6 +68,11 @@ def duration_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.duration_band_audit(read_trips(spark, data_dir))
 
 
+def duration_shift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change in mean duration since 2019 comes from longer rides, and how much from the mix."""
+    return durations.duration_shift_attribution(read_trips(spark, data_dir))
+
+
 def duration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether trips have been getting shorter since 2022."""
     return durations.duration_trend(read_trips(spark, data_dir))

@@ -86,8 +86,8 @@ def annotate_months(
     return annotated.orderBy("series_position")
 
 
-def monthly_overview(trips: DataFrame, band: DurationBand = DEFAULT_BAND) -> DataFrame:
-    """Volume, mean duration and the trips of members and of casual riders, per month."""
+def monthly_overview(trips: DataFrame, band: DurationBand = DEFAULT_BAND, **measures: Column) -> DataFrame:
+    """Volume, mean duration, the trips of members and of casual riders, and any further aggregates, per month."""
     overview = (
         trips.withColumn("rider_type", rider_type())
         .groupBy("year", "month")
@@ -97,6 +97,7 @@ def monthly_overview(trips: DataFrame, band: DurationBand = DEFAULT_BAND) -> Dat
             band.mean_minutes().alias("avg_duration_min"),
             F.count_if(F.col("rider_type") == "member").alias("member_trips"),
             F.count_if(F.col("rider_type") == "casual").alias("casual_trips"),
+            *(measure.alias(name) for name, measure in measures.items()),
         )
     )
     return overview.orderBy("year", "month")

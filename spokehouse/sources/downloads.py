@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions import sql_texts
 from spokehouse.functions.names import is_zip
 from spokehouse.operators.joins import Lookup
 from spokehouse.operators.merge import latest_per_key
@@ -15,6 +16,9 @@ from spokehouse.sources import paths
 from spokehouse.sources.files import list_files, save_files
 from spokehouse.sources.table import Table
 
+# Up to this many keys are handed to the scan of a store, which then skips the row groups that have none of them.
+_KEYS_TO_PUSH_DOWN = 20_000
+
 
 class DownloadFolder:
     """A file counts as held once it is in the register, so old downloads can be cleared without being fetched again."""
@@ -47,6 +51,9 @@ class DownloadFolder:
         Returns the file frame of the copies. Keys that the store lacks are absent from it.
         """
         columns = ["object_key", "content"] if "content" in store.columns else ["object_key", "path", "size"]
+        if "content" in columns and wanted.row_count <= _KEYS_TO_PUSH_DOWN:
+            keys = (row["object_key"] for row in wanted.table.select("object_key").collect())
+            store = store.where(f"object_key IN ({sql_texts(keys)})")
         found = wanted.match(store.select(columns)).select("file_name", *columns)
         return save_files(found, "file_name", self.path)
 

@@ -29,6 +29,9 @@ def test_every_way_in_ends_in_one_table_that_the_queries_can_read(spark, tmp_pat
     main(["unpack", folder_with(tmp_path / "more", month(5)), f"{out}/csv"])
     main(["load-csv", f"{out}/csv", table])
     main(["arrange", table])
+    main(["unused", table])
+    assert "batch=" in capsys.readouterr().out
+    main(["update", store, downloads, table, f"{out}/reports"])
     main(["analyse", table, f"{out}/reports"])
     assert "2021-05" in capsys.readouterr().out
 

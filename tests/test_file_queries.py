@@ -1,13 +1,20 @@
 """The queries on archives, CSV files and listing pages against their brute-force versions."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import datetime
+from operator import itemgetter
+from statistics import fmean
 
 from spokehouse.functions.headers import LEGACY_HEADERS
+from spokehouse.plans.queries import VARIED_HEADERS
+from spokehouse.schema import RECORD_COLUMNS
 from tests import brute_force
 from tests.brute_force import base_name, feed_month, named_month
 from tests.support import assert_same_rows, stored_rows
 
+month_of = itemgetter("feed", "year", "month")
+
 
 def test_listing_manifest(result, data_dir):
     expected = [
@@ -79,18 +86,62 @@ def test_month_coverage_audit(result, data_dir):
 
 
 def test_mend_thin_months(result, data_dir):
+    def ride(row):
+        real_id = None if (row["ride_id"] or "").startswith("legacy_") else row["ride_id"]
+        return month_of(row), real_id, *itemgetter("started_at", "ended_at", "start_station_id", "end_station_id")(row)
+
     problems, expected = brute_force.problem_months(data_dir), []
-    _, report = brute_force.bulk_load(data_dir, brute_force.loaded_months(data_dir) - problems.keys())
-    added = {
-        named_month(row["object_key"]): (row["object_key"], row["rows_added"]) for row in report if row["rows_added"]
-    }
+    offered, _ = brute_force.bulk_load(data_dir, [])
+    stored = set(map(ride, stored_rows(data_dir, "trips")))
+    files = {month_of(row): row["source_file"] for row in offered}
+    added = Counter(month_of(row) for row in offered if ride(row) not in stored)
     for month, before in problems.items():
-        source_file, after = added.get(month, (None, before))
-        outcome = dict(source_file=source_file, rows_before=before, rows_after=after)
+        outcome = dict(source_file=files.get(month), rows_before=before, rows_after=before + added[month])
         expected.append(feed_month(month) | outcome | dict(problem="thin" if before else "missing"))
     assert_same_rows(result, expected)
 
 
+def test_configured_archive_load(result, data_dir):
+    targets = {header: name for name in RECORD_COLUMNS for header in (name, LEGACY_HEADERS.get(name, name))}
+    targets |= {header.upper(): name for header, name in targets.items()}
+    targets |= {header: name for name, headers in VARIED_HEADERS.items() for header in headers}
+    months = {}
+    for key, archive in brute_force.archives(data_dir).items():
+        archive.header = [targets.get(header, "") for header in archive.header]
+        if named_month(key) and key.lower().endswith(".zip") and not months.get(named_month(key)):
+            months[named_month(key)] = archive.trips(loose=False, synthetic_ids=True)
+    assert_same_rows(result, [row for rows in months.values() for row in rows])
+
+
+def by_month(rows):
+    months = defaultdict(list)
+    for row in rows:
+        months[row["year"], row["month"]].append(row)
+    return [(dict(year=year, month=month, total_trips=len(rows)), rows) for (year, month), rows in months.items()]
+
+
+def test_listing_to_reports(result, data_dir):
+    expected = []
+    for month, rows in by_month(stored_rows(data_dir, "trips") + brute_force.incremental_ingest(data_dir)[0]):
+        spans = [row["ended_at"] - row["started_at"] for row in rows if row["started_at"] and row["ended_at"]]
+        band = [span.total_seconds() / 60 for span in spans if 60 <= span.total_seconds() <= 3600]
+        riders = Counter((row["member_casual"] or "").lower().strip() for row in rows)
+        month |= dict(member_trips=riders["member"], casual_trips=riders["casual"])
+        new_trips = sum("source_file" in row for row in rows)
+        expected.append(month | dict(new_trips=new_trips, avg_duration_min=fmean(band) if band else None))
+    assert_same_rows(result, expected)
+
+
+def test_maintain_read_layout(result, data_dir):
+    expected = []
+    for month, rows in by_month(stored_rows(data_dir, "trips")):
+        starts, ends = ([row[name] for row in rows if row[name]] for name in ("started_at", "ended_at"))
+        new = sum(start >= datetime(2025, 7, 16) for start in starts)
+        month |= dict(first_start=min(starts, default=None), last_end=max(ends, default=None))
+        expected.append(month | dict(new_trips=new, rows_rewritten=new, rows_rewritten_again=0))
+    assert_same_rows(result, expected)
+
+
 def test_unpack_archives(result, data_dir):
     expected = [
         dict(

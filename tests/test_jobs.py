@@ -16,10 +16,12 @@ from spokehouse.plans.full_run import archives_to_reports
 from spokehouse.plans.incremental import incremental_ingest, retry_unloaded_downloads
 from spokehouse.plans.summary import MonthlySummary
 from spokehouse.reports.charts import chart_points, write_chart_tables
-from spokehouse.schema import MODERN_ROWS, TRIP_ARCHIVES
+from spokehouse.schema import DELIVERED_TRIPS, LEGACY_ROWS, MODERN_ROWS, TRIP_ARCHIVES
+from spokehouse.sources.dataset import read_table
 from spokehouse.sources.downloads import DownloadFolder
 from spokehouse.sources.exports import block_records, read_blocks
 from spokehouse.sources.files import list_files
+from spokehouse.sources.table import Table
 from spokehouse.sources.trip_table import TripTable
 from tests.support import (
     assert_same_rows,
@@ -27,6 +29,7 @@ from tests.support import (
     export,
     folder_with,
     frame,
+    physical_plan,
     rows_of,
     stop_at_publish,
     trip,
@@ -75,16 +78,69 @@ def test_bulk_load_opens_no_archive_of_a_month_that_the_table_holds(spark, tmp_p
     assert statuses(bulk_load(folder, table)) == {"202101-demo-tripdata.zip": "already_loaded", "notes.zip": "bad_name"}
 
 
-def test_mending_replaces_a_blocked_month_only_when_its_archive_has_rows(spark, tmp_path, table):
-    strays = [trip("2021-02-01"), trip("2021-04-01"), trip("2021-02-01", feed="other")]
+def test_mending_loses_no_stored_ride_and_reports_all_that_it_adds(spark, tmp_path, table):
+    known = trip("2021-02-01", 0, ride_id="R0", start_station_id="1", end_station_id="2")
+    strays = [known, trip("2021-02-01"), trip("2021-04-01"), trip("2021-02-01", feed="other")]
     table.append(frame(spark, [trip("2021-01-01")] * 100 + strays))
-    january = set(table.in_month(2021, 1).select(F.input_file_name()).collect())
-    folder = folder_with(tmp_path / "in", three_months() | {"202104-demo-tripdata.zip": b""})
-    expected = {"demo 2021-01": 100, "demo 2021-02": 2, "demo 2021-03": 3, "demo 2021-04": 1, "other 2021-02": 1}
-    for _ in range(2):
-        repair.mend_thin_months(folder, table)
+    stored = set(table.read().inputFiles())
+    others = {"202104-demo-tripdata.zip": b"", "202109-demo-tripdata.zip": zipped(export("2021-09-01"))}
+    folder = folder_with(tmp_path / "in", three_months() | others)
+    expected = {"demo 2021-01": 100, "demo 2021-02": 3, "demo 2021-03": 3, "demo 2021-04": 1, "other 2021-02": 1}
+    for growth in (4, 0):
+        report = repair.mend_thin_months(folder, table)
+        assert sum(row["rows_after"] - row["rows_before"] for row in report.collect()) == growth
         assert month_counts(table) == expected
-    assert set(table.in_month(2021, 1).select(F.input_file_name()).collect()) == january
+    assert stored < set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("loader", ["bulk", "incremental"])
+def test_a_further_generation_of_exports_needs_only_settings(spark, tmp_path, table, loader):
+    content = zipped("l'heure [a]\\,Fin.*,Fine\n2021-03-01,2021-03-02,x")
+    folder = folder_with(tmp_path / "in", {"Lyon_3.2021.zip": content})
+    settings = {
+        "aliases": {"started_at": ["l'heure [a]\\"], "ended_at": ["Fin.*"]},
+        "name_pattern": r"(?P<feed>[A-Za-z]+)_(?P<month>\d+)\.(?P<year>\d{4})\.zip",
+    }
+    if loader == "bulk":
+        bulk_load(folder, table, **settings)
+    else:
+        store = list_files(spark, folder)
+        incremental_ingest(store, store, DownloadFolder(spark, str(tmp_path / "downloads")), table, **settings)
+    loaded = table.trips().select("feed", "year", "month", "ended_at")
+    assert loaded.collect() == [("lyon", 2021, 3, datetime(2021, 3, 2))]
+
+
+def test_a_stopped_backlog_keeps_its_finished_steps(spark, tmp_path, table):
+    offered = {f"202101-feed{number}-tripdata.zip": zipped(export("2021-01-01")) for number in range(8)}
+    store = list_files(spark, folder_with(tmp_path / "store", offered))
+    downloads = DownloadFolder(spark, str(tmp_path / "downloads"))
+    with stop_at_publish(table.path, after=1):
+        incremental_ingest(store, store, downloads, table, step_archives=4)
+    done = downloads.held().count()
+    assert 0 < done == table.read().count() < 8
+    assert incremental_ingest(store, store, downloads, table).count() == 8 - done and table.read().count() == 8
+
+
+def test_a_quarantine_that_is_stopped_and_run_again_holds_each_row_once(spark, tmp_path):
+    rows = frame(spark, [delivered("a.csv", 2, "2021-01-01"), delivered("a.csv", 3, "junk")] * 2, MODERN_ROWS)
+    accepted = Table(spark, str(tmp_path / "accepted"), DELIVERED_TRIPS, monthly=True)
+    quarantine = Table(spark, str(tmp_path / "rejected"), deliveries.QUARANTINE)
+    with stop_at_publish(accepted.path):
+        deliveries.quarantine_invalid_rows(frame(spark, [], LEGACY_ROWS), rows, accepted, quarantine)
+    deliveries.quarantine_invalid_rows(frame(spark, [], LEGACY_ROWS), rows, accepted, quarantine)
+    assert accepted.read().count() == quarantine.read().count() == 2
+
+
+def test_a_csv_folder_that_has_grown_adds_only_its_new_files(tmp_path, table):
+    for name in ("1-demo-a.csv", "2-demo-b.csv"):
+        report = load_csv_folder(folder_with(tmp_path / "in", {name: export("2021-01-01")}), table)
+    assert statuses(report) == {"1-demo-a.csv": "already_loaded", "2-demo-b.csv": "loaded"}
+    assert month_counts(table) == {"demo 2021-01": 2}
+
+
+def test_archives_given_by_content_can_be_read_in_one_scan(spark, awkward_dir):
+    blocks = read_blocks(read_table(spark, awkward_dir, "trip_archives"), zipped=True, one_pass=True)
+    assert physical_plan(blocks).count("ReadSchema") == 1
 
 
 @pytest.mark.parametrize("given_by", ["path", "content"])
@@ -163,7 +219,9 @@ def test_a_full_run_can_be_repeated_and_new_reports_replace_the_old(spark, tmp_p
     folder, reports = folder_with(tmp_path / "in", three_months()), str(tmp_path / "reports")
     archives_to_reports(folder, table, reports)
     trips, points = rows_of(table.read()), rows_of(chart_points(spark, reports))
+    files = sorted((tmp_path / "trips").rglob("*.parquet"))
     archives_to_reports(folder, table, reports)
+    assert sorted((tmp_path / "trips").rglob("*.parquet")) == files and len(files) == len(table.read().inputFiles())
     assert_same_rows(table.read(), trips)
     assert_same_rows(chart_points(spark, reports), points)
     write_chart_tables(frame(spark, []), reports)
