@@ -147,4 +147,6 @@ def near_copy_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
 def drop_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each of the :func:`near_copy_groups`, one with the smallest id, with all its columns."""
     copies = _led_documents(docs, settings).where(F.col("doc") != F.col("leader")).select("doc").distinct()
-    return keyed_rows(docs, document_key()).join(copies, "doc", "left_anti").select("row.*")
+    # Spark would move an anti join below the merging of repeated rows, and shuffle the texts once for each.
+    marked = keyed_rows(docs, document_key()).join(copies.withColumn("is_copy", F.lit(True)), "doc", "left")
+    return marked.where(F.col("is_copy").isNull()).select("row.*")
