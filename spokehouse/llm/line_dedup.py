@@ -85,7 +85,8 @@ def _intervals(array: SuffixArray, min_lines: int) -> DataFrame:
 def _matches(array: SuffixArray, min_lines: int) -> DataFrame:
     """For each ``sequence`` and ``offset``, the ``original`` of its interval and how many ``lines`` they share."""
     entries = _intervals(array, min_lines)
-    originals = entries.groupBy("depth", "interval").agg(F.min(F.struct("earliest", "rank")).alias("original"))
+    earliest = F.min(F.struct("earliest", "rank")).alias("original")
+    originals = materialise(entries.groupBy("depth", "interval").agg(earliest))
     side = F.sign(F.col("rank") - F.col("original.rank")).cast("long")
     inwards = F.when(side > 0, F.col("before")).when(side < 0, F.col("after")).otherwise(F.col("length"))
     placed = materialise(
