@@ -24,7 +24,7 @@ from spokehouse.llm.corpus import SPACE, WORD, bound, document_key, keyed_rows
 from spokehouse.llm.hashing import scramble
 from spokehouse.llm.running import with_running
 from spokehouse.operators.joins import Lookup
-from spokehouse.sources.scratch import materialise, materialise_measured
+from spokehouse.sources.scratch import materialise_measured
 
 _SHARDS_PER_BATCH = 16
 _DOCUMENTS_PER_SECTION = 100_000
@@ -167,10 +167,12 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumns({"first": F.expr("part * draws div parts"), "last": F.expr("(part + 1) * draws div parts - 1")})
         .select("batch", "stream", "key", "source_size", "wanted", "blocks", "first", "last")
     )
-    return quotas.groupBy("batch").applyInArrow(
+    slots = quotas.groupBy("batch").applyInArrow(
         lambda batch: _fill_shards(batch, shards, recipe),
         "shard long, slot long, stream int, epoch long, block long, room long",
     )
+    # Spark takes the slots to be as few as the quotas that they come from, and would broadcast them.
+    return slots.hint("merge")
 
 
 def _packed(documents: DataFrame, count: int, recipe: Recipe) -> DataFrame:
