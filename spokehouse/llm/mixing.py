@@ -27,6 +27,7 @@ from spokehouse.operators.joins import Lookup
 from spokehouse.sources.scratch import materialise_measured
 
 _SHARDS_PER_BATCH = 16
+_BATCHES_PER_TASK = 128
 _DOCUMENTS_PER_SECTION = 100_000
 _LEAST_SECTION_BITS = 8
 _FEISTEL_STEPS = 6
@@ -167,7 +168,9 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumns({"first": F.expr("part * draws div parts"), "last": F.expr("(part + 1) * draws div parts - 1")})
         .select("batch", "stream", "key", "source_size", "wanted", "blocks", "first", "last")
     )
-    slots = quotas.groupBy("batch").applyInArrow(
+    # A few quotas make many slots, so adaptive execution must not merge them into one task.
+    tasks = max(sources.sparkSession.sparkContext.defaultParallelism, batches // _BATCHES_PER_TASK)
+    slots = quotas.repartition(tasks, "batch").groupBy("batch").applyInArrow(
         lambda batch: _fill_shards(batch, shards, recipe),
         "shard long, slot long, stream int, epoch long, block long, room long",
     )
