@@ -24,13 +24,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def document_key(*others: str) -> Column:
-    """``doc``, a key that can be joined on and sorted by even where ids are null or repeat.
+    """``doc``, a key that can be joined on and sorted by even where the integer ids are null or repeat.
 
     Rows that are equal in ``doc_id``, ``text`` and the other named columns are one document. Documents sort by id, and
     those without an id come last.
     """
     digest = F.xxhash64("text", F.isnull("text"), *others)
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest.alias("digest")).alias("doc")
+    key = F.struct(F.isnull("doc_id"), "doc_id", digest)
+    # Its fields are nullable, as they are once stored. Otherwise a join would cast it, and so shuffle a second time.
+    return key.cast("struct<unnamed boolean, doc_id long, digest long>").alias("doc")
 
 
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:

@@ -154,8 +154,8 @@ def drop_repeated_lines(
     length are read whole. Rows equal in id and text are one document, and each gets the same result. Columns with the
     names of the counts are replaced.
     """
-    runs = repeated_runs(docs, min_lines, long_line_chars).groupBy("doc")
-    runs = runs.agg(F.sort_array(F.collect_list(F.expr("struct(start, start + lines AS end)"))).alias("runs"))
+    in_order = F.sort_array(F.collect_list(F.expr("struct(start, start + lines AS end)")))
+    runs = materialise(repeated_runs(docs, min_lines, long_line_chars).groupBy("doc").agg(in_order.alias("runs")))
     row = F.col("row")
 
     def result(text: Column, deleted_runs: Column, deleted_lines: Column) -> Column:

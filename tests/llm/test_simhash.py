@@ -8,8 +8,10 @@ import xxhash
 
 from spokehouse.llm import queries
 from spokehouse.llm.gray_index import GrayIndex, gray_rank
-from spokehouse.llm.simhash import SimHash, with_leaders
-from tests.support import assert_same_rows, rows_of
+from spokehouse.llm.simhash import SimHash, drop_near_copies, with_leaders
+from spokehouse.session import session_settings
+from tests.llm.corpora import UNRULY_DOCUMENTS, table
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def plain_fingerprint(text):
@@ -67,6 +69,14 @@ def test_splitting_crowded_shards_loses_no_link(spark):
     assert [row["leader"] for row in sorted(led, key=lambda row: row["doc"])] == plain_components(fingerprints)
 
 
+def test_dropping_copies_shuffles_the_rows_once_and_keeps_their_columns(spark):
+    docs = spark.createDataFrame(table("documents", UNRULY_DOCUMENTS, clashing=True))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_copies(docs)
+        assert len(re.findall(r"\(\d+\) Exchange", physical_plan(kept))) == 2
+        assert kept.columns == docs.columns and len(rows_of(kept)) == 5
+
+
 def test_limits_that_might_never_be_met_are_refused():
     with pytest.raises(ValueError):
         SimHash(shard_limit=8)
