@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 # The largest distance between two vectors of length 1.
 _DIAMETER = 2.0
+# A sorted array is cut into at most this many pages of equal length, so that a page's number fits in a byte.
+_PAGES = 255
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -66,6 +68,9 @@ class ExactShard:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors, self.lengths = ids, vectors, _lengths(vectors)
+        self._units = (vectors / self.lengths[:, None]).astype(np.float32)
+        self._rounding = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps
+        self._repeated_ids = len(ids) - len(np.unique(ids))
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions and cosines of the k nearest vectors with another id, nearest first."""
@@ -73,15 +78,20 @@ class ExactShard:
 
     def verify(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best k of some positions, one for each id, with their cosines."""
+        length, contenders = _lengths(query), k + self._repeated_ids
+        if len(rows) > contenders:
+            # Single precision rules out the rows that trail by more than it can err.
+            rough = self._units.take(rows, axis=0) @ (query / length).astype(np.float32)
+            rows = rows[rough >= np.partition(rough, -contenders)[-contenders] - self._rounding]
         # Unlike a matrix product, this rounds every row alike, so equal vectors tie exactly.
-        scores = (self.vectors[rows] * query).sum(axis=1) / (self.lengths[rows] * _lengths(query))
+        scores = (self.vectors[rows] * query).sum(axis=1) / (self.lengths[rows] * length)
         order = np.lexsort((self.ids[rows], -scores))
         best = order[np.sort(np.unique(self.ids[rows[order]], return_index=True)[1])[:k]]
         return rows[best], scores[best]
 
 
 class CollisionIndex(ExactShard):
-    """A shard with one sorted array per projection."""
+    """A shard with one sorted array per projection. A window takes in every page of its array that it touches."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing) -> None:
         super().__init__(ids, vectors)
@@ -90,33 +100,43 @@ class CollisionIndex(ExactShard):
         projected = self.directions @ (vectors / self.lengths[:, None]).T
         order = np.argsort(projected, axis=1)
 
+        page_rows = math.ceil(len(ids) / _PAGES)
+        starts = np.arange(0, len(ids), page_rows)
+        self._page_of = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._page_of, order, np.arange(len(ids)) // page_rows, axis=1)
+        self._inside = np.empty_like(self._page_of)
+
         # The arrays lie end to end, further apart than any window reaches, so one binary search serves them all.
         spacing = 2 * (_lengths(self.directions).max() + hashing.window * _DIAMETER)
-        self.offsets = spacing * np.arange(hashing.projections)
-        self.keys = (np.take_along_axis(projected, order, axis=1) + self.offsets[:, None]).ravel()
-        self.rows = order.ravel().astype(np.min_scalar_type(len(ids)))
+        self._offsets = spacing * np.arange(hashing.projections)
+        self._pages_before = len(starts) * np.arange(hashing.projections)
+        keys = np.take_along_axis(projected, order, axis=1) + self._offsets[:, None]
+        self._first_keys, self._last_keys = keys[:, starts].ravel(), np.maximum.reduceat(keys, starts, axis=1).ravel()
+
+    def collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
+        """For each vector, in how many of the windows around a query's projections it lies."""
+        first = self._last_keys.searchsorted(centres + self._offsets - reach)
+        pages = self._first_keys.searchsorted(centres + self._offsets + reach, "right") - first
+        # Pages before the window wrap around to high numbers, so one comparison tests both of its ends.
+        np.subtract(self._page_of, (first - self._pages_before).astype(np.uint8)[:, None], out=self._inside)
+        np.less(self._inside, pages.astype(np.uint8)[:, None], out=self._inside.view(bool))
+        return self._inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Widen the windows until k verified vectors lie within the radius."""
-        centres = self.directions @ (query / _lengths(query)) + self.offsets
-        low = high = np.searchsorted(self.keys, centres).tolist()
-        collisions = np.zeros(len(self.ids), np.int64)
+        centres = self.directions @ (query / _lengths(query))
         unverified = self.ids != query_id
         best = np.empty(0, np.int64)
         radius = min(self.hashing.first_radius, _DIAMETER)
         while True:
-            reach = self.hashing.window * radius
-            lower, higher = np.searchsorted(self.keys, [centres - reach, centres + reach]).tolist()
-            entered = [self.rows[start:stop] for start, stop in zip(lower + high, low + higher)]
-            collisions += np.bincount(np.concatenate(entered), minlength=len(collisions))
-            low, high = lower, higher
+            collisions = self.collisions(centres, self.hashing.window * radius)
 
             # The k leaders are verified early, since their distances keep the next radius from overshooting.
-            frequent = collisions >= (self.threshold if radius < _DIAMETER else 0)
-            frequent[np.argpartition(-collisions, min(k, len(collisions) - 1))[: k + 1]] = True
+            leading = int(np.sort(collisions, kind="stable")[-k - 1 :][0])
+            frequent = collisions >= min(leading, self.threshold if radius < _DIAMETER else 0)
             best, scores = self.verify(np.concatenate([best, np.flatnonzero(frequent & unverified)]), query, k)
             unverified &= ~frequent
-            enough = math.sqrt(2 - 2 * np.clip(scores[-1], -1, 1)) if len(best) == k else _DIAMETER
+            enough = math.sqrt(2 - 2 * min(1, max(-1, scores[-1]))) if len(best) == k else _DIAMETER
             if enough <= radius:
                 return best, scores
             radius = min(radius * self.hashing.growth, enough)

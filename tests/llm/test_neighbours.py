@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from spokehouse.llm import queries
-from spokehouse.llm.neighbours import CollisionIndex, Hashing, nearest_neighbours, recall
+from spokehouse.llm.neighbours import CollisionIndex, ExactShard, Hashing, nearest_neighbours, recall
 from tests.llm.corpora import given_rows, table, write_corpus
 from tests.support import rows_of
 
@@ -56,6 +56,26 @@ def test_collisions_spare_most_comparisons(dimension, monkeypatch):
     assert sum(compared) < 0.1 * len(found) * len(vectors)
 
 
+@pytest.mark.parametrize(("size", "projections"), [(1, 128), (255, 128), (256, 300), (3000, 128)])
+def test_pages_lose_no_collision_and_add_few(size, projections):
+    vectors = np.random.default_rng(3).normal(size=(size + 1, 16))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = CollisionIndex(np.arange(size), vectors[1:], Hashing(projections=projections))
+    gaps = np.abs((units[1:] - units[0]) @ index.directions.T)
+    for reach in (0.001, 0.3, 2.3):
+        added = index.collisions(index.directions @ units[0], reach) - (gaps <= reach).sum(axis=1)
+        assert added.min() >= 0 and added.mean() <= (0.01 * projections if size > 255 else 0)
+
+
+def test_verification_tells_apart_what_single_precision_cannot():
+    generator = np.random.default_rng(4)
+    query, centre = generator.normal(size=(2, 64))
+    vectors = (centre + generator.normal(0, 1e-7, (300, 64))).repeat(2, axis=0)
+    cosines = vectors[::2] @ query / np.linalg.norm(vectors[::2], axis=1)
+    for shard in ExactShard(np.arange(300), vectors[::2]), ExactShard(np.arange(300).repeat(2), vectors):
+        assert shard.ids[shard.search(-1, query, 5)[0]].tolist() == np.argsort(-cosines)[:5].tolist()
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark, tmp_path):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [1, -math.inf]]
     rows = [(50 * (n + 4), vector) for n, vector in enumerate(unusable)] + [(None, [1, 0])]
