@@ -42,11 +42,15 @@ class Lookup:
 
     A table that proves small is broadcast, and the rows aren't shuffled at all. Otherwise both sides are shuffled, with
     the rows of each hot key dealt out over several tasks that each get a copy of its entry.
+
+    Only the entries ``where`` a condition holds are measured and joined. All of them can be read from ``stored``.
     """
 
-    def __init__(self, table: DataFrame, keys: list[str]) -> None:
-        self.keys = keys
-        self.table, measured = materialise_measured(table, rows=F.count("*"), size=F.sum(_row_bytes(table.schema)))
+    def __init__(self, table: DataFrame, keys: list[str], where: Column | None = None) -> None:
+        where = F.lit(True) if where is None else where
+        size = F.sum(F.when(where, _row_bytes(table.schema)))
+        self.stored, measured = materialise_measured(table, rows=F.count_if(where), size=size)
+        self.keys, self.table = keys, self.stored.where(where)
         self.row_count: int = measured["rows"]
         self.is_broadcast = (measured["size"] or 0) <= self._setting(BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES)
 

@@ -19,10 +19,10 @@ from spokehouse.operators.joins import Lookup
 from spokehouse.outcomes import ALREADY_LOADED, BAD_NAME, LOADED, log_outcomes
 from spokehouse.plans.staging import mark_loaded, stage_files
 from spokehouse.schema import FEED_MONTH
-from spokehouse.sources.files import list_files
+from spokehouse.sources.files import Volume, list_files
 from spokehouse.sources.scratch import materialise
 from spokehouse.sources.table import months_of
-from spokehouse.sources.trip_table import TripTable
+from spokehouse.sources.trip_table import TRACED_TRIPS, TripTable
 
 # How many archive bytes are published together, and so how much work a stop can cost.
 STEP_BYTES = 512 << 30
@@ -81,44 +81,39 @@ def load_in_steps(
 ) -> list[DataFrame]:
     """Hand the rows of some :func:`named_archives` to a function like ``Table.append``. Returns each step's report."""
     return [
-        _load_step(archives.where(month_index().between(first, last)), append, rule)
-        for first, last in _plan_steps(archives, step_bytes)
+        _load_step(archives.where(month_index().between(first, last)), volume, append, rule)
+        for first, last, volume in _plan_steps(archives, step_bytes)
     ]
 
 
-def _plan_steps(archives: DataFrame, step_bytes: int) -> list[tuple[int, int]]:
-    """The first and last month index of each step. A step closes with the month that fills it."""
-    steps: list[tuple[int, int]] = []
-    room = 0
-    for month, size in sorted(archives.groupBy(month_index()).agg(F.sum("size")).collect()):
-        if room > 0:
-            steps[-1] = (steps[-1][0], month)
-        else:
-            steps.append((month, month))
-            room = step_bytes
-        room -= size
+def _plan_steps(archives: DataFrame, step_bytes: int) -> list[tuple[int, int, Volume]]:
+    """The first and last month index of each step, and its volume. A step closes with the month that fills it."""
+    steps: list[tuple[int, int, Volume]] = []
+    for month, *measured in sorted(archives.groupBy(month_index()).agg(*Volume.measures().values()).collect()):
+        has_room = steps and steps[-1][2].total < step_bytes
+        first, _, volume = steps.pop() if has_room else (month, month, Volume())
+        steps.append((first, month, volume.plus(Volume(*measured))))
     return steps
 
 
-def _load_step(archives: DataFrame, append: Callable[..., object], rule: HeaderRule) -> DataFrame:
-    with stage_files(archives, rule, zipped=True, synthetic_ids=True) as staged:
+def _load_step(archives: DataFrame, volume: Volume, append: Callable[..., object], rule: HeaderRule) -> DataFrame:
+    with stage_files(archives, rule, zipped=True, synthetic_ids=True, volume=volume) as staged:
         lower_names = Window.partitionBy(FEED_MONTH).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
         taken = F.sum("valid_rows").over(lower_names) > 0
         loaded = F.col("status") == LOADED
-        report = materialise(
+        report = (
             staged.file_totals()
             .join(archives.select(F.col("object_key").alias("source_file"), *FEED_MONTH), "source_file")
             .withColumn("status", F.when(taken, ALREADY_LOADED).otherwise(F.coalesce("fault", F.lit(LOADED))))
             .select(
-                F.col("source_file").alias("object_key"),
+                "source_file",
                 *FEED_MONTH,
                 "status",
                 F.when(loaded, F.col("valid_rows")).otherwise(0).alias("rows_added"),
                 F.when(loaded, F.col("invalid_rows")).otherwise(0).alias("rows_dropped"),
             )
         )
-        added = report.where(F.col("rows_added") > 0).withColumnRenamed("object_key", "source_file")
-        winners = Lookup(added.select("source_file", *FEED_MONTH), ["source_file"])
+        winners = Lookup(report, ["source_file"], where=F.col("rows_added") > 0)
         if winners.row_count:
-            append(winners.match(staged.records), clustered=winners.is_broadcast)
-    return report
+            append(winners.match(staged.records).select(TRACED_TRIPS.names), clustered=winners.is_broadcast)
+    return winners.stored.withColumnRenamed("source_file", "object_key")

@@ -13,7 +13,7 @@ from spokehouse.operators.joins import Lookup
 from spokehouse.outcomes import ALREADY_LOADED, LOADED, log_outcomes
 from spokehouse.plans.staging import stage_files
 from spokehouse.sources.files import list_files
-from spokehouse.sources.scratch import materialise
+from spokehouse.sources.table import months_of
 from spokehouse.sources.trip_table import TripTable
 
 
@@ -25,20 +25,22 @@ def load_csv_folder(csv_dir: str, table: TripTable) -> DataFrame:
     ``rows_added`` and ``rows_dropped``.
     """
     with stage_files(list_files(table.spark, csv_dir), loose_headers, zipped=False, synthetic_ids=True) as staged:
-        stored = table.read(staged.months).select("source_file", F.lit(ALREADY_LOADED).alias("earlier")).distinct()
+        records = staged.records.withColumns(period_of_time())
+        stored = table.read(months_of(records)).select("source_file", F.lit(ALREADY_LOADED).alias("earlier")).distinct()
         is_new = F.isnull("earlier").cast("long")
-        report = materialise(
+        files = (
             staged.file_totals()
             .join(stored, "source_file", "left")
             .select(
-                F.col("source_file").alias("file_name"),
+                "source_file",
+                feed_of("source_file").alias("feed"),
                 F.coalesce("earlier", "fault", F.lit(LOADED)).alias("status"),
                 (is_new * F.col("valid_rows")).alias("rows_added"),
                 (is_new * F.col("invalid_rows")).alias("rows_dropped"),
             )
         )
-        sound = report.where(F.col("rows_added") > 0).select(F.col("file_name").alias("source_file"))
-        records = Lookup(sound.withColumn("feed", feed_of("source_file")), ["source_file"]).match(staged.records)
-        table.append(records.withColumns({**period_of_time(), "member_casual": rider_type()}))
+        sound = Lookup(files, ["source_file"], where=F.col("rows_added") > 0)
+        table.append(sound.match(records).withColumn("member_casual", rider_type()))
+    report = sound.stored.withColumnRenamed("source_file", "file_name").drop("feed")
     log_outcomes("CSV load", report, "file_name")
     return report

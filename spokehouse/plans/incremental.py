@@ -23,7 +23,6 @@ from spokehouse.plans.staging import StagedFiles, claim_months, stage_files
 from spokehouse.schema import FEED_MONTH, INT, LONG, STRING, struct
 from spokehouse.sources.downloads import DownloadFolder
 from spokehouse.sources.listings import pending_archives
-from spokehouse.sources.scratch import materialise
 from spokehouse.sources.table import WriteId, months_of
 from spokehouse.sources.trip_table import TripTable
 
@@ -60,16 +59,16 @@ def incremental_ingest(
     is_named_month = named["year"].eqNullSafe(F.col("year")) & named["month"].eqNullSafe(F.col("month"))
     precedence, feed = [is_named_month.desc(), "object_key"], named["feed"]
 
-    pending = Lookup(pending_archives(offered, downloads.create().held()).drop("key_count"), ["object_key"])
+    pending = Lookup(pending_archives(offered, downloads.create().history()).drop("key_count"), ["object_key"])
     steps, reports = max(1, math.ceil(pending.row_count / step_archives)), []
     for step in range(steps):
         in_step = F.pmod(F.hash(feed), F.lit(steps)) == step
         wanted = Lookup(pending.table.where(in_step), ["object_key"]) if steps > 1 else pending
-        fetched = downloads.fetch(wanted, store)
-        with stage_files(fetched, rule, zipped=True, synthetic_ids=False) as staged:
-            reports.append(materialise(decide_months(wanted.table, staged, table, precedence, feed)))
-            append_months(staged, reports[-1].where(F.col("status") == ADDED), table, feed=feed)
-        downloads.record(fetched)
+        fetched, volume = downloads.fetch(wanted, store)
+        with stage_files(fetched, rule, zipped=True, synthetic_ids=False, volume=volume) as staged:
+            decided = decide_months(wanted.table, staged, table, precedence, feed)
+            reports.append(append_months(staged, decided, F.col("status") == ADDED, table, feed=feed))
+        downloads.record(fetched, volume)
     report = reduce(DataFrame.unionByName, reports)
     log_outcomes("incremental ingest", report)
     return report
@@ -88,40 +87,36 @@ def decide_months(
     ``feed`` reads the feed from ``object_key``, if not in the usual way.
     """
     feed = feed_of("object_key") if feed is None else feed
-    groups = staged.groups.withColumnRenamed("source_file", "object_key")
-    offers = groups.where(F.isnull("fault") & F.isnotnull("year")).join(archives, "object_key")
-    claims = claim_months(offers.withColumn("feed", feed), table.feed_months(staged.months), precedence)
-
-    totals = staged.file_totals().withColumnRenamed("source_file", "object_key")
-    reason = F.when(F.isnull("valid_rows"), NOT_FOUND).otherwise(F.coalesce("fault", F.lit(NO_ROWS)))
-    barren = (
-        archives.join(totals, "object_key", "left")
-        .where(F.zeroifnull("valid_rows") == 0)
-        .select("object_key", reason.alias("status"), F.lit(0).alias("row_count"))
-    )
-    return claims.select(MONTH_REPORT.names).unionByName(barren, allowMissingColumns=True)
+    totals, months = staged.month_totals()
+    offers = archives.join(totals.withColumnRenamed("source_file", "object_key"), "object_key", "left")
+    claims = claim_months(offers.withColumn("feed", feed), table.feed_months(months), precedence)
+    barren = F.when(F.isnull("row_count"), NOT_FOUND).when(F.isnull("year"), F.coalesce("fault", F.lit(NO_ROWS)))
+    outcome = {"status": F.coalesce(barren, "status"), "row_count": F.zeroifnull("row_count")}
+    return claims.withColumns(outcome).select(MONTH_REPORT.names)
 
 
 def append_months(
     staged: StagedFiles,
-    chosen: DataFrame,
+    report: DataFrame,
+    chosen: Column,
     table: TripTable,
     write_id: WriteId | None = None,
     staged_as: str = "object_key",
     feed: Column | None = None,
-) -> None:
-    """Append the staged records of the chosen ``object_key``, ``year`` and ``month`` values, all or none.
+) -> DataFrame:
+    """Append the staged records of a report's ``chosen`` rows of ``object_key``, ``year`` and ``month``, all or none.
 
-    ``staged_as`` is the column with the name under which a file was staged, if that isn't its key.
+    ``staged_as`` is the column with the name under which a file was staged, if that isn't its key. Returns a stored
+    copy of the report, which outlasts the staged files.
     """
-    keys = ["source_file", "year", "month"]
     feed = feed_of("object_key") if feed is None else feed
-    chosen = chosen.withColumns({"source_file": F.col(staged_as), "feed": feed})
-    months = Lookup(chosen.select(*keys, "feed", "object_key"), keys)
+    keyed = report.withColumns({"source_file": F.col(staged_as), "feed": feed})
+    months = Lookup(keyed, ["source_file", "year", "month"], where=chosen)
     if months.row_count:
         records = months.match(staged.records.withColumns(period_of_time()))
         records = records.withColumns({"member_casual": rider_type(), "source_file": F.col("object_key")})
         table.append(records, write_id, clustered=months.is_broadcast)
+    return months.stored.select(report.columns)
 
 
 def retry_unloaded_downloads(store: DataFrame, downloads: DownloadFolder, table: TripTable) -> DataFrame:
@@ -133,12 +128,13 @@ def retry_unloaded_downloads(store: DataFrame, downloads: DownloadFolder, table:
     held = downloads.create().held().withColumns(named_feed_month("file_name")).where(F.isnotnull("year"))
     unloaded = held.join(table.feed_months(months_of(held)), FEED_MONTH, "left_anti")
     due = Lookup(unloaded.withColumn("object_key", F.col("file_name")), ["object_key"])
-    fetched = downloads.fetch(due, store)
+    fetched, volume = downloads.fetch(due, store)
 
-    with stage_files(fetched, loose_headers, zipped=True, synthetic_ids=False) as staged:
+    with stage_files(fetched, loose_headers, zipped=True, synthetic_ids=False, volume=volume) as staged:
         named = named_feed_month("source_file")
-        usable = F.isnull("fault") & (F.col("year") == named["year"]) & (F.col("month") == named["month"])
-        found = staged.groups.groupBy(F.col("source_file").alias("object_key"), "fault").agg(
+        usable = (F.col("year") == named["year"]) & (F.col("month") == named["month"])
+        totals, _ = staged.month_totals()
+        found = totals.groupBy(F.col("source_file").alias("object_key"), "fault").agg(
             F.sum(F.when(usable, F.col("row_count")).otherwise(0)).alias("usable_rows")
         )
         lower_names = Window.partitionBy(FEED_MONTH).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
@@ -148,19 +144,19 @@ def retry_unloaded_downloads(store: DataFrame, downloads: DownloadFolder, table:
             F.when(F.sum("usable_rows").over(lower_names) > 0, ALREADY_LOADED),
             F.lit(LOADED),
         )
-        report = materialise(
+        decided = (
             due.table.join(fetched.select("object_key", "size"), "object_key", "left")
             .join(found, "object_key", "left")
             .withColumn("status", status)
             .select(
-                "file_name",
+                "object_key",
                 *FEED_MONTH,
                 (F.col("size") != F.col("size_bytes")).alias("size_differs"),
                 "status",
                 F.when(F.col("status") == LOADED, F.col("usable_rows")).otherwise(0).alias("rows_added"),
             )
         )
-        append_months(staged, report.where(F.col("rows_added") > 0).withColumnRenamed("file_name", "object_key"), table)
-    downloads.record(fetched)
-    log_outcomes("retry", report, "file_name")
-    return report
+        report = append_months(staged, decided, F.col("rows_added") > 0, table)
+    downloads.record(fetched, volume)
+    log_outcomes("retry", report)
+    return report.withColumnRenamed("object_key", "file_name")

@@ -16,52 +16,64 @@ from spokehouse.operators.harmonise import type_blocks
 from spokehouse.outcomes import ADDED, ALREADY_LOADED, SUPERSEDED
 from spokehouse.schema import FEED_MONTH
 from spokehouse.sources.exports import fault_name, fault_rank, read_blocks
+from spokehouse.sources.files import Volume
 from spokehouse.sources.scratch import materialise, materialise_measured, temporary_folder
 
 
 @dataclass(frozen=True)
 class StagedFiles:
-    """Decoded files that wait for a loader's decision.
+    """Decoded files that wait for a loader's decision. Each ``source_file`` has at least one of the ``rows``."""
 
-    ``records`` are the typed records with two valid times, with ``source_file`` and ``row_index``. A fault can show
-    late in a file, so they still include records of faulty files; loaders keep only those of the files that they
-    choose.
+    rows: DataFrame
 
-    ``groups`` has, per ``source_file``, its ``fault`` and the ``row_count`` of each ``year`` and ``month`` in which its
-    records start. Records without two valid times are counted under a null year and month. ``months`` lists the month
-    indexes that occur.
-    """
+    @property
+    def records(self) -> DataFrame:
+        """The typed records with two valid times, with ``source_file`` and ``row_index``.
 
-    records: DataFrame
-    groups: DataFrame
-    months: list[int]
+        A fault can show late in a file, so they still include records of faulty files; loaders keep only those of the
+        files that they choose.
+        """
+        return self.rows.where(has_both_times()).drop("fault")
 
     def file_totals(self) -> DataFrame:
         """Per ``source_file``, its ``fault``, ``valid_rows`` and ``invalid_rows``. A faulty file has none of either."""
+        fault = fault_name(F.min(fault_rank()))
+
+        def count(condition: Column) -> Column:
+            return F.when(fault.isNull(), F.count_if(F.isnotnull("row_index") & condition)).otherwise(0)
+
+        valid, invalid = count(has_both_times()).alias("valid_rows"), count(~has_both_times()).alias("invalid_rows")
+        return self.rows.groupBy("source_file").agg(fault.alias("fault"), valid, invalid)
 
-        def rows(condition: Column) -> Column:
-            return F.sum(F.when(F.isnull("fault") & condition, F.col("row_count")).otherwise(0))
+    def month_totals(self) -> tuple[DataFrame, list[int]]:
+        """Per ``source_file``, the ``row_count`` of each ``year`` and ``month`` in which its valid records start.
 
-        return self.groups.groupBy("source_file", "fault").agg(
-            rows(F.isnotnull("year")).alias("valid_rows"), rows(F.isnull("year")).alias("invalid_rows")
+        A file without any, as a file with a ``fault`` is, has one row with no month and a count of 0. The month indexes
+        that occur are returned too.
+        """
+        file, period = Window.partitionBy("source_file"), F.struct("year", "month")
+        usable = F.isnull("fault") & F.isnotnull("year")
+        totals = (
+            self.rows.withColumns(period_of_time(F.when(has_both_times(), F.col("started_at"))))
+            .groupBy("source_file", "year", "month")
+            .agg(F.count("row_index").alias("row_count"), F.min(fault_rank()).alias("fault"))
+            .withColumns({"fault": fault_name(F.min("fault").over(file)), "last": F.max(period).over(file)})
+            .where(usable | (period == F.col("last")))
+            .withColumns({name: F.when(usable, F.col(name)) for name in ("year", "month", "row_count")})
+            .select("source_file", "fault", "year", "month", F.zeroifnull("row_count").alias("row_count"))
         )
+        totals, measured = materialise_measured(totals, months=F.collect_set(month_index()))
+        return totals, measured["months"]
 
 
 @contextmanager
-def stage_files(files: DataFrame, rule: HeaderRule, *, zipped: bool, synthetic_ids: bool) -> Iterator[StagedFiles]:
+def stage_files(
+    files: DataFrame, rule: HeaderRule, *, zipped: bool, synthetic_ids: bool, volume: Volume | None = None
+) -> Iterator[StagedFiles]:
     """Decode and type the files of a file frame into shared scratch space, which is freed when the block ends."""
-    typed = type_blocks(read_blocks(files, zipped=zipped), rule, synthetic_ids=synthetic_ids)
+    typed = type_blocks(read_blocks(files, zipped=zipped, volume=volume), rule, synthetic_ids=synthetic_ids)
     with temporary_folder(files.sparkSession) as folder:
-        staged = materialise(typed, f"{folder}/records")
-        file_fault = fault_name(F.min("fault_rank").over(Window.partitionBy("source_file")))
-        groups = (
-            staged.withColumns(period_of_time(F.when(has_both_times(), F.col("started_at"))))
-            .groupBy("source_file", "year", "month")
-            .agg(F.count("row_index").alias("row_count"), F.min(fault_rank()).alias("fault_rank"))
-            .select("source_file", file_fault.alias("fault"), "year", "month", "row_count")
-        )
-        groups, measured = materialise_measured(groups, months=F.collect_set(month_index()))
-        yield StagedFiles(staged.where(has_both_times()).drop("fault"), groups, measured["months"])
+        yield StagedFiles(materialise(typed, f"{folder}/records"))
 
 
 def mark_loaded(rows: DataFrame, loaded: DataFrame) -> DataFrame:

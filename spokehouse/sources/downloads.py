@@ -13,7 +13,7 @@ from spokehouse.operators.joins import Lookup
 from spokehouse.operators.merge import latest_per_key
 from spokehouse.schema import HELD_FILES
 from spokehouse.sources import paths
-from spokehouse.sources.files import list_files, save_files
+from spokehouse.sources.files import Volume, list_files, save_files
 from spokehouse.sources.table import Table
 
 # Up to this many keys are handed to the scan of a store, which then skips the row groups that have none of them.
@@ -37,18 +37,22 @@ class DownloadFolder:
             paths.make_folder(self.spark, self.path)
             if not held_files:
                 present = list_files(self.spark, self.path).where(is_zip("object_key"))
-                self.record(present.withColumnRenamed("object_key", "file_name"))
+                self.record(present.withColumnRenamed("object_key", "file_name"), Volume.of(present))
             self._register.create(base=held_files)
         return self
 
     def held(self) -> DataFrame:
         """The latest download of each ``file_name``, with ``downloaded_at`` and ``size_bytes``."""
-        return latest_per_key(self._register.read(), ["file_name"], ["downloaded_at"])
+        return latest_per_key(self.history(), ["file_name"], ["downloaded_at"])
 
-    def fetch(self, wanted: Lookup, store: DataFrame) -> DataFrame:
+    def history(self) -> DataFrame:
+        """Like :meth:`held`, with a row for every time that a file was downloaded."""
+        return self._register.read()
+
+    def fetch(self, wanted: Lookup, store: DataFrame) -> tuple[DataFrame, Volume]:
         """Copy the wanted ``object_key`` values from the store's file frame here, each under its ``file_name``.
 
-        Returns the file frame of the copies. Keys that the store lacks are absent from it.
+        Returns the file frame of the copies and its volume. Keys that the store lacks are absent from it.
         """
         columns = ["object_key", "content"] if "content" in store.columns else ["object_key", "path", "size"]
         if "content" in columns and wanted.row_count <= _KEYS_TO_PUSH_DOWN:
@@ -57,9 +61,9 @@ class DownloadFolder:
         found = wanted.match(store.select(columns)).select("file_name", *columns)
         return save_files(found, "file_name", self.path)
 
-    def record(self, fetched: DataFrame) -> None:
-        """Enter fetched files in the register."""
-        if not fetched.isEmpty():
+    def record(self, fetched: DataFrame, volume: Volume) -> None:
+        """Enter fetched files in the register. Nothing is written if there are none."""
+        if volume.files:
             self._register.append(
                 fetched.withColumns({"downloaded_at": F.localtimestamp(), "size_bytes": F.col("size")})
             )

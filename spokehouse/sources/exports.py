@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType
 from spokehouse.functions.cells import RECORD_PATTERN, split_cells
 from spokehouse.schema import LONG, STRING, struct
 from spokehouse.sources.archives import BAD_ARCHIVE, NO_CSV, Archive, FileFault
-from spokehouse.sources.files import BYTES_PER_TASK, CHUNK_BYTES, TaskFiles, task_count
+from spokehouse.sources.files import BYTES_PER_TASK, CHUNK_BYTES, TaskFiles, Volume, task_count
 
 BAD_CSV = "bad_csv"
 MISSING_COLUMNS = "missing_columns"
@@ -164,10 +164,10 @@ def _share_out(blocks: DataFrame, min_tasks: int = 1) -> DataFrame:
     return blocks.repartitionById(tasks, F.pmod(F.hash("object_key") + stretch, tasks).cast("int"))
 
 
-def _decode_evenly(files: DataFrame, zipped: bool) -> DataFrame:
+def _decode_evenly(files: DataFrame, zipped: bool, volume: Volume) -> DataFrame:
     """Deal files out in name order, which keeps a month's exports together, and split up the records of large ones."""
     spark = files.sparkSession
-    count, total, largest = (value or 0 for value in files.agg(F.count("*"), F.sum("size"), F.max("size")).first())
+    count, total, largest = volume
     fair_share = min(2 * BYTES_PER_TASK, total // spark.sparkContext.defaultParallelism)
     limit = max(fair_share, _SMALL_FILE_BYTES)
     small, large = files.where(F.col("size") <= limit), files.where(F.col("size") > limit)
@@ -175,7 +175,7 @@ def _decode_evenly(files: DataFrame, zipped: bool) -> DataFrame:
     if largest <= limit:
         return blocks
 
-    count, total = large.agg(F.count("*"), F.sum("size")).first()
+    count, total, _ = Volume.of(large)
     large_blocks = _decode(large.repartitionByRange(count, "object_key"), zipped)
     return blocks.union(_share_out(large_blocks, total // BYTES_PER_TASK))
 
@@ -186,7 +186,7 @@ def _decode_in_place(files: DataFrame, zipped: bool) -> DataFrame:
     return _decode(files.where(~is_large), zipped).union(_share_out(_decode(files.where(is_large), zipped)))
 
 
-def read_blocks(files: DataFrame, *, zipped: bool, one_pass: bool = False) -> DataFrame:
+def read_blocks(files: DataFrame, *, zipped: bool, one_pass: bool = False, volume: Volume | None = None) -> DataFrame:
     """Cut each file of a file frame into blocks of whole records. Every file gives at least one block.
 
     A block has its file's ``object_key``, ``member_name`` and ``header`` (an array), the texts of its ``records``, and
@@ -194,13 +194,13 @@ def read_blocks(files: DataFrame, *, zipped: bool, one_pass: bool = False) -> Da
     ``fault``; callers must discard its earlier blocks.
 
     Setting apart the large ones among files given by content takes a second scan. ``one_pass`` saves it, for callers
-    that do little with each record.
+    that do little with each record. Files given by path are measured first, unless their ``volume`` is known.
     """
     if "content" in files.columns:
         content = F.coalesce("content", F.lit(b"")).alias("content")
         blocks = (_decode if one_pass else _decode_in_place)(files.select("object_key", content), zipped)
     else:
-        blocks = _decode_evenly(files.select("object_key", "path", "size"), zipped)
+        blocks = _decode_evenly(files.select("object_key", "path", "size"), zipped, volume or Volume.of(files))
     return blocks.withColumn("header", split_cells("header"))
 
 

@@ -18,16 +18,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 from itertools import islice
-from typing import Any, BinaryIO
+from typing import Any, BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.schema import LONG, STRING, struct
 from spokehouse.sources import paths
-from spokehouse.sources.scratch import materialise, materialise_measured
+from spokehouse.sources.scratch import materialise_measured
 
 CHUNK_BYTES = 1 << 20
 # Zipped, this is about half a million trips.
@@ -124,6 +124,28 @@ def inside(folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
+class Volume(NamedTuple):
+    """How many ``files`` a file frame has, their ``total`` bytes, and the bytes of the ``largest``."""
+
+    files: int = 0
+    total: int = 0
+    largest: int = 0
+
+    @staticmethod
+    def measures() -> dict[str, Column]:
+        """The aggregate that gives each field."""
+        return {"files": F.count("*"), "total": F.zeroifnull(F.sum("size")), "largest": F.zeroifnull(F.max("size"))}
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Volume:
+        """Measure files given by path."""
+        return cls(*files.agg(*cls.measures().values()).first())
+
+    def plus(self, other: Volume) -> Volume:
+        """The volume of both sets of files."""
+        return Volume(self.files + other.files, self.total + other.total, max(self.largest, other.largest))
+
+
 def task_count(spark: SparkSession, files: int, total_bytes: int) -> int:
     """How many tasks should share some files: enough to use every core, and to keep each task short."""
     by_volume = math.ceil((total_bytes + files * _OPEN_COST_BYTES) / BYTES_PER_TASK)
@@ -134,8 +156,8 @@ def spread(files: DataFrame) -> DataFrame:
     """Deal files given by path out to tasks. Files given by content stay in the tasks that read them."""
     if "content" in files.columns:
         return files
-    count, total_bytes = files.agg(F.count("*"), F.sum("size")).first()
-    return files.repartition(task_count(files.sparkSession, count, total_bytes or 0))
+    volume = Volume.of(files)
+    return files.repartition(task_count(files.sparkSession, volume.files, volume.total))
 
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
@@ -166,10 +188,10 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) ->
         folders = level.where(F.isnull("size")).repartition(task_count(spark, measured["folders"], 0))
 
 
-def save_files(files: DataFrame, name_column: str, folder: str) -> DataFrame:
+def save_files(files: DataFrame, name_column: str, folder: str) -> tuple[DataFrame, Volume]:
     """Copy every file of a file frame to ``folder``, under the relative name in ``name_column``.
 
-    Returns the file frame of the copies, with the other columns carried along.
+    Returns the file frame of the copies, with the other columns carried along, and their volume.
     """
     folder = paths.make_folder(files.sparkSession, folder)
     carried = files.drop("content", "path", "size").schema
@@ -186,4 +208,6 @@ def save_files(files: DataFrame, name_column: str, folder: str) -> DataFrame:
             copies = batch.select(carried.names).append_column("path", pa.array(locations, pa.string()))
             yield copies.append_column("size", pa.array(sizes, pa.int64()))
 
-    return materialise(spread(files).mapInArrow(copy, struct(carried, path=STRING, size=LONG)))
+    copies = spread(files).mapInArrow(copy, struct(carried, path=STRING, size=LONG))
+    copies, measured = materialise_measured(copies, **Volume.measures())
+    return copies, Volume(**measured)

@@ -75,7 +75,7 @@ def start_archive_ingest(landing: Landing, table: TripTable, report: Table) -> S
             labels = {"version": F.col("object_key"), "object_key": key, "micro_batch": F.lit(batch)}
             report.append(decided.withColumns(labels), write_id)
             decided = report.read().where(F.col("micro_batch") == batch)
-            append_months(staged, decided.where(F.col("status") == ADDED), table, write_id, staged_as="version")
+            append_months(staged, decided, F.col("status") == ADDED, table, write_id, staged_as="version")
         log_outcomes("archive stream", decided)
 
     return landing.start(_landed(landing.files("*.zip"), landing), load)

@@ -37,6 +37,12 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcast, method, how
     assert_same_rows(getattr(Lookup(table, ["key"]), method)(rows), rows.join(table, "key", how))
 
 
+def test_lookup_joins_and_measures_only_its_chosen_entries(spark):
+    lookup = Lookup(spark.range(10).toDF("key"), ["key"], where=F.col("key") < 3)
+    assert (lookup.row_count, lookup.stored.count()) == (3, 10)
+    assert sorted(lookup.keep(spark.range(1, 20).toDF("key")).collect()) == [(1,), (2,)]
+
+
 def test_salted_lookup_spreads_hot_and_null_keys(spark, without_broadcast):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = Lookup(spark.range(600).toDF("key"), ["key"]).attach(skewed_rows(spark))
