@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions.headers import loose_headers
 from spokehouse.functions.names import is_zip
+from spokehouse.functions.times import epoch_us
+from spokehouse.operators.ranking import rows_at_positions
 from spokehouse.outcomes import ADDED, log_outcomes
-from spokehouse.plans.incremental import MONTH_REPORT, append_months, decide_months
+from spokehouse.plans.incremental import MONTH_REPORT, STEP_ARCHIVES, append_months, decide_months
 from spokehouse.plans.staging import stage_files
 from spokehouse.schema import BUCKET_LISTINGS, STRING, TIME, struct
 from spokehouse.sources import paths
 from spokehouse.sources.archives import BAD_ARCHIVE
-from spokehouse.sources.files import list_files, save_files
+from spokehouse.sources.files import Volume, list_files, save_files
 from spokehouse.sources.listings import listed_archives
 from spokehouse.sources.scratch import materialise_measured
 from spokehouse.sources.table import Table, WriteId
@@ -31,6 +35,9 @@ _STAMPED = r"^(\d{4}-\d\d-\d\dT\d\d_\d\d_\d\d(?:\.\d+)?)~([^/]+(?:/~[^/]+)*)\z"
 _RUNS_ON = "/~"
 _FULL_NAME = "(.{180})(?=.{4})"
 
+# A write is numbered by its micro-batch and, in the lowest bits, by how many of the batch's archives are done with it.
+_ARCHIVE_BITS = 32
+
 
 def land_archives(archives: DataFrame, folder: str) -> None:
     """Put a file frame with ``object_key`` and ``published_at`` into a landing folder.
@@ -55,29 +62,48 @@ def _landed(files: DataFrame, landing: Landing) -> DataFrame:
     )
 
 
-def start_archive_ingest(landing: Landing, table: TripTable, report: Table) -> StreamingQuery:
+def _steps(archives: DataFrame, step_archives: int) -> Iterator[tuple[int, DataFrame, Volume | None]]:
+    """The archives by their ``turn``, in steps. Each comes with the count up to its end, and its volume if known."""
+    volume, rest = Volume.of(archives), archives
+    if ends := range(step_archives, volume.files, step_archives):
+        for end, row in zip(ends, rows_at_positions(archives.select("turn"), "turn", ends)):
+            next_turn = F.struct(*(F.lit(value).alias(name) for name, value in row["turn"].asDict().items()))
+            yield end, rest.where(F.col("turn") < next_turn), None
+            rest = archives.where(F.col("turn") >= next_turn)
+    yield volume.files, rest, None if ends else volume
+
+
+def start_archive_ingest(
+    landing: Landing, table: TripTable, report: Table, step_archives: int = STEP_ARCHIVES
+) -> StreamingQuery:
     """Append the archives that land to the table. A feed-month goes to the first archive that has any row of it.
 
-    Within a batch, archives rank by publication time, or else by when their file was modified, and then by key. What
-    became of each goes to ``report``, a table with the schema :data:`STREAM_REPORT`. It is written before the rows are,
-    so a batch that is replayed carries out the decisions it has already made.
+    Within a batch, archives rank by publication time, or else by when their file was modified, and then by key. A
+    backlog is published in that order, ``step_archives`` at a time, so a stop costs one step at most. What became of
+    each archive goes to ``report``, a table with the schema :data:`STREAM_REPORT`. It is written before the rows are,
+    so a step that is replayed carries out the decisions it has already made.
     """
+    key = F.regexp_replace("object_key", r"@\w+\z", "")
 
-    def load(archives: DataFrame, write_id: WriteId) -> None:
-        if table.has_applied(write_id):
-            return
-        batch = f"{write_id.writer}/{write_id.number}"
-        versions = archives.withColumn("object_key", F.concat_ws("@", "object_key", F.md5("path")))
-        key = F.regexp_replace("object_key", r"@\w+\z", "")
-        with stage_files(versions, loose_headers, zipped=True, synthetic_ids=False) as staged:
-            arrival = F.coalesce("published_at", F.col("modified_at").cast("timestamp_ntz"))
-            decided = decide_months(versions, staged, table, [arrival, key])
-            labels = {"version": F.col("object_key"), "object_key": key, "micro_batch": F.lit(batch)}
+    def load_step(versions: DataFrame, volume: Volume | None, write_id: WriteId) -> None:
+        step = f"{write_id.writer}/{write_id.number}"
+        with stage_files(versions, loose_headers, zipped=True, synthetic_ids=False, volume=volume) as staged:
+            decided = decide_months(versions, staged, table, ["turn"])
+            labels = {"version": F.col("object_key"), "object_key": key, "micro_batch": F.lit(step)}
             report.append(decided.withColumns(labels), write_id)
-            decided = report.read().where(F.col("micro_batch") == batch)
-            append_months(staged, decided, F.col("status") == ADDED, table, write_id, staged_as="version")
+            decided = report.read().where(F.col("micro_batch") == step)
+            decided = append_months(staged, decided, F.col("status") == ADDED, table, write_id, staged_as="version")
         log_outcomes("archive stream", decided)
 
+    def load(archives: DataFrame, batch: WriteId) -> None:
+        arrival = epoch_us(F.coalesce("published_at", F.col("modified_at").cast("timestamp_ntz")))
+        versions = archives.withColumn("turn", F.struct(arrival.alias("arrival"), "object_key", "path"))
+        versions = versions.withColumn("object_key", F.concat_ws("@", "object_key", F.md5("path")))
+        for done, step, volume in _steps(versions, step_archives):
+            write_id = WriteId(batch.writer, batch.number << _ARCHIVE_BITS | done)
+            if not table.has_applied(write_id):
+                load_step(step, volume, write_id)
+
     return landing.start(_landed(landing.files("*.zip"), landing), load)
 
 

@@ -84,6 +84,30 @@ def test_archives_load_in_order_of_arrival_once_and_faults_are_reported(spark, t
     assert dict(outcomes.collect()) == {"added": 3, "superseded": 1, "already_loaded": 1, "bad_archive": 2}
 
 
+@pytest.mark.parametrize("resumed_step", [2, 1])
+def test_a_stopped_backlog_keeps_its_finished_steps(spark, landing, out, resumed_step):
+    table, report = TripTable(spark, f"{out}/trips"), Table(spark, f"{out}/report", archives.STREAM_REPORT)
+    backlog = [
+        {
+            "object_key": f"{name}-demo-tripdata.zip",
+            "published_at": datetime(2021, 6, day),
+            "content": zipped(export(f"2021-0{month}-01", f"2021-0{month + 1}-01")),
+        }
+        for month, (name, day) in enumerate([("z", 1), ("a", 2), ("b", 2)], start=1)
+    ]
+    archives.land_archives(frame(spark, backlog, TRIP_ARCHIVES), landing.folder)
+
+    def loaded():
+        return sorted(table.read().selectExpr("month", "left(source_file, 1)").collect())
+
+    with stop_at_publish(table.path, after=1):
+        archives.start_archive_ingest(landing, table, report, step_archives=2).awaitTermination()
+    assert loaded() == [(1, "z"), (2, "z"), (3, "a")]
+    archives.start_archive_ingest(landing, table, report, resumed_step).awaitTermination()
+    assert loaded() == [(1, "z"), (2, "z"), (3, "a"), (4, "b")]
+    assert report.read().count() == 6
+
+
 @pytest.mark.parametrize("folder", ["", "_архив поездок/" * 12], ids=["short key", "long key"])
 def test_two_versions_of_one_key_in_a_batch_load_as_they_would_one_after_the_other(spark, landing, out, folder):
     key, table = f"{folder}202101-demo-tripdata.zip", TripTable(spark, f"{out}/trips")
