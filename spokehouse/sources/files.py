@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import io
 import math
+import os
 import posixpath
 import re
 import shutil
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import reduce
 from itertools import islice
 from typing import Any, BinaryIO, NamedTuple
@@ -76,6 +77,24 @@ class _StoreFile(io.RawIOBase):
         super().close()
 
 
+def folder_entries(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The path and size of each finished file in a folder, and the path of each subfolder.
+
+    A mounted folder is read as it is consumed. Arrow offers the listing of any other store only as a whole.
+    """
+    if not isinstance(store, fs.LocalFileSystem):
+        for info in store.get_file_info(fs.FileSelector(folder)):
+            if not _DRAFT_NAME.fullmatch(info.base_name):
+                yield info.path, info.size if info.is_file else None
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if not _DRAFT_NAME.fullmatch(entry.name):
+                # A file can be gone by now, and a link can lead nowhere.
+                with suppress(FileNotFoundError):
+                    yield entry.path, None if entry.is_dir() else entry.stat().st_size
+
+
 class TaskFiles:
     """File access inside one task, with one connection per store."""
 
@@ -170,12 +189,10 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) ->
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = TaskFiles().locate(folder)
         for subfolder in (name for batch in batches for name in batch["object_key"].to_pylist()):
-            listed = store.get_file_info(fs.FileSelector(f"{root}/{subfolder}".rstrip("/")))
-            found = (info for info in listed if not _DRAFT_NAME.fullmatch(info.base_name))
-            while infos := list(islice(found, _LISTING_BATCH_ROWS)):
-                keys = [info.path[len(root) + 1 :] for info in infos]
-                sizes = pa.array([info.size if info.is_file else None for info in infos], pa.int64())
-                yield pa.record_batch({"object_key": keys, "size": sizes})
+            found = folder_entries(store, f"{root}/{subfolder}".rstrip("/"))
+            while page := list(islice(found, _LISTING_BATCH_ROWS)):
+                keys, sizes = [path[len(root) + 1 :] for path, _ in page], [size for _, size in page]
+                yield pa.record_batch({"object_key": keys, "size": pa.array(sizes, pa.int64())})
 
     levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
     while True:

@@ -4,13 +4,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from spokehouse.operators.merge import upsert
 from spokehouse.schema import HELD_FILES, TRIPS
 from spokehouse.sources import paths
 from spokehouse.sources.archives import unpack_archives
-from spokehouse.sources.files import TaskFiles, inside, list_files
+from spokehouse.sources.files import TaskFiles, folder_entries, inside, list_files
 from spokehouse.sources.scratch import materialise, scratch_path, scratch_scope
 from spokehouse.sources.table import Table, WriteId
 from spokehouse.sources.trip_table import TripTable
@@ -196,3 +197,18 @@ def test_a_file_is_listed_only_once_it_is_complete(spark, tmp_path):
 def test_names_cannot_lead_out_of_their_folder(name):
     with pytest.raises(ValueError):
         inside("file:/data", name)
+
+
+def test_mounted_and_other_stores_list_the_same_entries(tmp_path):
+    folder = folder_with(tmp_path, {"a.csv": "1234", "empty.zip": b"", "sub/b.csv": "1", f".{'0' * 32}.draft": "1"})
+    (tmp_path / "dangling").symlink_to(tmp_path / "absent")
+    for store in fs.LocalFileSystem(), fs.SubTreeFileSystem("/", fs.LocalFileSystem()):
+        listed = {Path(path).name: size for path, size in folder_entries(store, folder)}
+        assert listed == {"a.csv": 4, "empty.zip": 0, "sub": None}
+
+
+def test_a_mounted_folder_is_listed_as_it_is_consumed(tmp_path):
+    entries = folder_entries(fs.LocalFileSystem(), folder_with(tmp_path, {"a.csv": "", "b.csv": ""}))
+    assert next(entries)[1] == 0
+    folder_with(tmp_path, {"a.csv": "123", "b.csv": "123"})
+    assert [size for _, size in entries] == [3]
