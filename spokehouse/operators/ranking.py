@@ -51,12 +51,11 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, its ``row_count`` n and, for each of ``percents``, the value at position ceil(n * percent / 100).
 
-    Rows are reduced to counts per value and those to counts per bucket. The buckets show where each position falls, and
-    only the values of those few buckets are put in order. Rows with a null value or group are left out.
+    A first pass counts the rows of each bucket, which shows where each position falls. A second takes the values of
+    those few buckets, and only they are shuffled and put in order. Rows with a null value or group are left out.
     """
-    values = materialise(rows.groupBy(*groups, value).agg(F.count("*").alias("rows")))
-    values = values.dropna().withColumn("bucket", F.floor(F.col(value) / bucket_width))
-    buckets = values.groupBy(*groups, "bucket").agg(F.sum("rows").alias("rows"))
+    values = rows.select(*groups, value).dropna().withColumn("bucket", F.floor(F.col(value) / bucket_width))
+    buckets = values.groupBy(*groups, "bucket").agg(F.count("*").alias("rows"))
     buckets = buckets.withColumns(
         {"before": _count_before("rows", groups, "bucket"), "row_count": F.sum("rows").over(Window.partitionBy(groups))}
     )
@@ -66,7 +65,8 @@ def exact_percentiles(
         return (F.col("before") < position) & (position <= F.col("before") + F.col("rows"))
 
     wanted = buckets.where(F.array_contains(F.array(*map(covers, percents.values())), True)).drop("rows")
-    inside = values.join(wanted, [*groups, "bucket"])
+    inside = Lookup(wanted, [*groups, "bucket"]).match(values)
+    inside = inside.groupBy(*wanted.columns, value).agg(F.count("*").alias("rows"))
     inside = inside.withColumn("before", F.col("before") + _count_before("rows", [*groups, "bucket"], value))
     picks = [F.max(F.when(covers(percent), F.col(value))).alias(name) for name, percent in percents.items()]
     return inside.groupBy(*groups, "row_count").agg(*picks)
