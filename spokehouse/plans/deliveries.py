@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -108,11 +108,13 @@ def quarantine_invalid_rows(legacy_rows: DataFrame, modern_rows: DataFrame, acce
 
     Rows with two valid times go to ``accepted``, typed. The others go to a :data:`QUARANTINE` table with their raw
     cells and the reason, so that they can be mended. Each table takes a delivery once, so the job can be run again.
+    A delivery is known by all its cells, so the same lines count as a new one once they are mended.
     """
-    lines = legacy_rows.select(DELIVERY.names).union(modern_rows.select(DELIVERY.names))
-    checksum = lines.agg(F.sum(F.xxhash64(*DELIVERY.names).cast("decimal(38, 0)"))).first()[0]
-    delivery = WriteId(f"delivery {checksum}", 0)
-    rejected = _delivered_times(legacy_rows, modern_rows).where(~has_both_times())
+    checksum = F.sum(F.xxhash64(*DELIVERY.names, F.to_json("cells")).cast("decimal(38, 0)")).cast("string")
+    all_rows = Observation()
+    delivered = _delivered_times(legacy_rows, modern_rows).observe(all_rows, checksum.alias("checksum"))
+    rejected = materialise(delivered.where(~has_both_times()))
+    delivery = WriteId(f"delivery {all_rows.get['checksum']}", 0)
     quarantine.append(rejected.withColumn("reason", rejection_reason()), delivery)
     accepted.append(valid_records(unify_legacy(legacy_rows).unionByName(modern_rows)), delivery)
 

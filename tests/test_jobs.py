@@ -131,6 +131,15 @@ def test_a_quarantine_that_is_stopped_and_run_again_holds_each_row_once(spark, t
     assert accepted.read().count() == quarantine.read().count() == 2
 
 
+def test_a_rejected_delivery_is_accepted_once_its_cells_are_mended(spark, tmp_path):
+    accepted = Table(spark, str(tmp_path / "accepted"), DELIVERED_TRIPS, monthly=True)
+    quarantine = Table(spark, str(tmp_path / "rejected"), deliveries.QUARANTINE)
+    for start in ("01.01.2021", "2021-01-01"):
+        rows = frame(spark, [delivered("a.csv", 2, start)], MODERN_ROWS)
+        deliveries.quarantine_invalid_rows(frame(spark, [], LEGACY_ROWS), rows, accepted, quarantine)
+    assert accepted.read().count() == quarantine.read().count() == 1
+
+
 def test_a_csv_folder_that_has_grown_adds_only_its_new_files(tmp_path, table):
     for name in ("1-demo-a.csv", "2-demo-b.csv"):
         report = load_csv_folder(folder_with(tmp_path / "in", {name: export("2021-01-01")}), table)
