@@ -7,13 +7,19 @@ gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm import bpe, language, line_dedup, mixing, simhash
 from spokehouse.llm.corpus import DOCUMENT_COLUMNS, WORD, read_corpus
 from spokehouse.llm.queries import RECIPE, SOURCE_WEIGHTS, VOCABULARY
-from spokehouse.sources.scratch import materialise, scratch_path, scratch_scope
+from spokehouse.session import build_session
+from spokehouse.sources import paths
+from spokehouse.sources.scratch import materialise, scratch_path, scratch_scope, temporary_folder
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -61,10 +67,43 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents. Each is stored in the shared folder, and its working files freed."""
+    """Apply the stages to a dataset's documents. The result lasts as long as the application.
+
+    Each stage is stored in the shared folder. Its working files and the stage before it are then freed.
+    """
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            docs = materialise(stage(spark, docs, sf_dir), path)
+    with ExitStack() as to_free:
+        for number, (name, stage) in enumerate(STAGES, 1):
+            with to_free.pop_all():
+                is_last = number == len(STAGES)
+                folder = scratch_path(spark, "corpus") if is_last else to_free.enter_context(temporary_folder(spark))
+                with scratch_scope(spark):
+                    docs = materialise(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output_dir: str) -> str:
+    """Like :func:`run`, but keep every stage below ``output_dir``. Returns the folder of the last one.
+
+    A stage counts once the file ``<stage>.done`` names its folder, so a build that has stopped goes on after its last
+    finished stage. Nothing there is overwritten or removed: documents that have changed need a new ``output_dir``.
+    """
+    docs, output_dir = read_corpus(spark, data_dir), paths.literal(spark, output_dir)
+    for name, stage in STAGES:
+        marker = f"{output_dir}/{name}.done"
+        if not paths.exists(spark, marker):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, data_dir).write.parquet(f"{output_dir}/{attempt}")
+            paths.publish_text(spark, marker, attempt)
+        folder = f"{output_dir}/{paths.read_text(spark, marker)}"
+        docs = spark.read.parquet(folder)
+    return folder
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("output_dir", help="folder for the stages; give the same one again to resume")
+    arguments = parser.parse_args()
+    print(build(build_session(), arguments.data_dir, arguments.output_dir))
