@@ -3,11 +3,13 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spokehouse.llm import queries
 from spokehouse.llm.bpe import Codec
 from spokehouse.llm.corpus import DOCUMENT_COLUMNS
+from spokehouse.sources import paths
 from tests.llm.corpora import CLASHING, write_corpus
 from tests.llm.test_bpe import library_encoding
 from tests.llm.test_line_dedup import plain_dedup
@@ -76,6 +78,42 @@ def test_last_stage_encodes_every_row_of_the_mix(flow):
     assert Counter((row["doc_id"], *row["ids"]) for row in encoded) == expected
 
 
+@pytest.fixture
+def stage_inputs(monkeypatch):
+    """The name and input file of each stage that runs. The stages are three that just add their names to the texts."""
+    inputs = []
+
+    def signing(name):
+        def stage(spark, docs, folder):
+            inputs.append((name, docs.inputFiles()[0]))
+            return docs.select("doc_id", F.concat("text", F.lit(name)).alias("text"))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [signing(name) for name in "abc"])
+    return inputs
+
+
+def test_a_run_frees_all_but_its_input_and_its_result(spark, tmp_path, stage_inputs):
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[(1, "text ")]))
+    assert texts_of(rows_of(result)) == [(1, "text abc")]
+    assert [paths.exists(spark, file) for _, file in stage_inputs] == [True, False, False]
+
+
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, tmp_path, stage_inputs):
+    data_dir, output_dir = write_corpus(tmp_path, documents=[(1, "text ")]), str(tmp_path / "built")
+    first, _, last = corpus_pipeline.STAGES
+    failing = "b", lambda spark, docs, folder: docs.withColumn("text", F.raise_error("stopped").cast("string"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(corpus_pipeline, "STAGES", [first, failing, last])
+        corpus_pipeline.build(spark, data_dir, output_dir)
+
+    folder = corpus_pipeline.build(spark, data_dir, output_dir)
+    assert corpus_pipeline.build(spark, data_dir, output_dir) == folder
+    assert texts_of(rows_of(spark.read.parquet(folder))) == [(1, "text abc")]
+    assert [name for name, _ in stage_inputs] == ["a", "b", "c"]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(tmp_path)
     functions = [each for name, each in inspect.getmembers(queries, inspect.isfunction) if name[0] != "_"]
