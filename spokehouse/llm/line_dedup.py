@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.corpus import bound, document_key
+from spokehouse.llm.corpus import SPACE, bound, document_key
 from spokehouse.llm.running import with_running
 from spokehouse.llm.suffix_array import SuffixArray, numbered, suffix_array
 from spokehouse.sources.scratch import materialise, scratch_path, scratch_scope
@@ -36,18 +36,22 @@ def _lines(text: Column) -> Column:
 def _stretches(docs: DataFrame, long_line_chars: int) -> DataFrame:
     """Each longest stretch of lines that all occur twice or more: ``doc``, ``start`` and the lines' ids as ``symbols``.
 
-    The id of a long line is odd.
+    The id is odd if the line is long or frequent enough to be deleted on its own.
     """
     line = F.btrim("line", F.lit(_SPACES))
     is_long = F.length(line) >= long_line_chars
+    phrase_chars = F.when(~is_long & line.rlike(SPACE), F.length(line)).otherwise(0).alias("phrase_chars")
     lines = materialise(
         docs.select(document_key(), "text")
         .select("doc", F.posexplode(_lines(F.col("text"))).alias("place", "line"))
         .where(line != "")
-        .select("doc", "place", F.unhex(F.md5(line)).alias("digest"), is_long.alias("is_long"))
+        .select("doc", "place", F.unhex(F.md5(line)).alias("digest"), is_long.alias("is_long"), phrase_chars)
     )
-    symbol = F.monotonically_increasing_id() * 2 + F.col("is_long").cast("long")
-    repeated = lines.groupBy("digest", "is_long").count().where("count > 1")
+    # A phrase, a short line of several words, is judged by its count, to which repeated rows must not add.
+    counted = lines.where("phrase_chars = 0").union(lines.where("phrase_chars > 0").distinct())
+    repeated = counted.groupBy("digest", "is_long", "phrase_chars").count().where("count > 1")
+    is_frequent = (F.col("count") - 1) * F.col("phrase_chars") >= long_line_chars
+    symbol = F.monotonically_increasing_id() * 2 + (F.col("is_long") | is_frequent).cast("long")
     ids = materialise(repeated.select("digest", symbol.alias("symbol")))
     return materialise(
         lines.join(ids, "digest")
@@ -144,11 +148,12 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Delete from each ``text`` what it repeats, and add the counts ``deleted_runs`` and ``deleted_lines``.
 
-    A line goes if it lies in a run of at least ``min_lines`` lines that also starts at an earlier place, or if it has
-    at least ``long_line_chars`` characters and stands earlier itself. Earlier means in a document with a smaller
-    ``doc_id``, null last, or further up in the same one. So the first copy of every line stays, and so does a short
-    line that recurs by chance. Lines are compared without the white space around them, and blank lines go with the line
-    before them.
+    A line goes if it lies in a run of at least ``min_lines`` lines that also starts at an earlier place. It goes on its
+    own if it stands earlier itself and has at least ``long_line_chars`` characters, or has several words and that many
+    characters in all its later copies together: the shorter a line is, the more often it must recur. Earlier means in
+    a document with a smaller ``doc_id``, null last, or further up in the same one. So the first copy of every line
+    stays, and so does a single short word or a rare short line, which can recur by chance. Lines are compared without
+    the white space around them, and blank lines go with the line before them.
 
     Every row comes back, with an empty text if nothing is left. Null and empty texts stay as they are, and texts of any
     length are read whole. Rows equal in id and text are one document, and each gets the same result. Columns with the

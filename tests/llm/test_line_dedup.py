@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 from itertools import pairwise
 
 from spokehouse.llm import line_dedup, queries
@@ -24,11 +25,14 @@ def lines_of(text):
 def plain_dedup(documents, min_lines=2, long_line_chars=50):
     """The text that is left of each (id, text), and how many lines went."""
     seen, cleaned = set(), {}
-    for doc_id, text in sorted({row[:2] for row in documents}, key=lambda row: (row[0] is None, row[0])):
+    distinct = sorted({row[:2] for row in documents}, key=lambda row: (row[0] is None, row[0]))
+    counts = Counter(line.strip(SPACES) for _, text in distinct for line in lines_of(text or ""))
+    for doc_id, text in distinct:
         lines = lines_of(text or "")
         bare, gone = [line.strip(SPACES) for line in lines], set()
         for place, line in enumerate(bare):
-            for length in {min_lines, 1 if len(line) >= long_line_chars else min_lines}:
+            copies = counts[line] - 1 if len(line.encode().split()) > 1 else 1
+            for length in {min_lines, 1 if copies * len(line) >= long_line_chars else min_lines}:
                 if line and len(run := tuple(bare[place : place + length])) == length:
                     gone.update(range(place, place + length) if run in seen else ())
                     seen.add(run)
@@ -63,6 +67,19 @@ def test_query_matches_brute_force(spark, corpus_dir, documents):
     assert_same_rows(queries.deduplicated_lines(spark, corpus_dir).drop("deleted_runs"), expected)
 
 
+def test_frequent_short_lines_go_on_their_own_and_chance_repeats_stay(spark):
+    # The documents are made up for the test.
+    notice, rare = "Sign up for our weekly letter.", "This one stands in two places."
+    assert len(notice) == len(rare) == 30
+    middles = [notice] * 20 + ["Read more"] * 7 + ["Thank you"] * 6 + ["Of."] * 40 + [rare] * 2
+    documents = [(n, f"top {n}\n{middle}\nend {n}") for n, middle in enumerate(middles)]
+    documents += documents[-1:] * 5
+    shortened = {n: f"top {n}\nend {n}" for n in [*range(1, 20), *range(21, 27)]}
+    expected = [dict(doc_id=n, text=shortened.get(n, text), deleted_lines=int(n in shortened)) for n, text in documents]
+    cleaned = line_dedup.drop_repeated_lines(spark.createDataFrame(table("documents", documents)))
+    assert_same_rows(cleaned.select("doc_id", "text", "deleted_lines"), expected)
+
+
 def test_overlapping_periodic_and_hot_runs_across_sections(spark, monkeypatch):
     generator = random.Random(1)
     choices = ["a", "b", " a\r", "c", "d", "", "long one", "long two"]
