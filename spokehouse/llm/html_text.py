@@ -41,9 +41,8 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tbody tr ul".split())
 
 # How much a density sum gains where the page declares its article, and the share of the best sum that a further part
-# needs if it has the same class as the best, or if neither has one.
+# needs if neither a class nor a parent ties it to the best.
 _DECLARED_WEIGHT = 3.0
-_NAMED_PART_SHARE = 0.1
 _UNNAMED_PART_SHARE = 0.5
 
 
@@ -133,16 +132,23 @@ def _is_frame(node: Node) -> bool:
     return not prose_blocks(node) and any(prose_blocks(child) > 1 for child in node.children)
 
 
-def _continues(node: Node, article: Node) -> bool:
-    """Whether a dense node is the article's title or lead, or a further part built like it."""
+def _continues(node: Node, article: Node, is_bare: bool) -> bool:
+    """Whether a dense node is the article's title or lead, or a further part built like it.
+
+    An article ``is_bare`` if it has no paragraph elements.
+    """
     if node.parent is article.parent and node.tag in _PROSE:
         return node.tag == "h1" or article.tag != "article" and node.parent.tag != "body"
     if (node.tag, node.attributes.get("class")) != (article.tag, article.attributes.get("class")):
         return False
-    if node.tag == "section" and node.parent is article.parent and node.parent.tag != "body":
+    is_sibling = node.parent is article.parent
+    if "class" in node.attributes or is_sibling and node.tag == "section" and node.parent.tag != "body":
         return True
-    share = _NAMED_PART_SHARE if "class" in node.attributes else _UNNAMED_PART_SHARE
-    return node.density_sum >= share * article.density_sum and sum(child.tag == "p" for child in node.children) > 1
+    # Without a class, only its build tells a part from an unmarked notice or reply.
+    if is_sibling:
+        return any(child.tag in _PROSE or is_bare and not child.tag for child in node.children)
+    paragraphs = sum(child.tag == "p" for child in node.children)
+    return node.density_sum >= _UNNAMED_PART_SHARE * article.density_sum and paragraphs > 1
 
 
 def _is_link_list(node: Node, threshold: float) -> bool:
@@ -167,7 +173,8 @@ def main_text(markup: str) -> str:
     article = next((node for node in containers if node.tag == "article"), containers[0])
 
     sparse = _with_descendants(nodes, {node for node in nodes if node.density < threshold})
-    parts = {node for node in nodes if node not in sparse and _continues(node, article)}.difference(path)
+    is_bare = all(child.tag != "p" for child in article.children)
+    parts = {node for node in nodes if node not in sparse and _continues(node, article, is_bare)}.difference(path)
     link_lists = {node for node in nodes if _is_link_list(node, threshold)}.difference(path if best.density_sum else ())
     content = _with_descendants(nodes, parts | {article}) - _with_descendants(nodes, link_lists) - furniture
     return "\n".join(line for node in nodes if node.parts and node in content and (line := node.line()))

@@ -42,6 +42,24 @@ def test_further_parts_must_pass_the_threshold_all_the_way_down():
     assert main_text(page) == f"{ONE}\n{TWO}\n{THREE}\n{FOUR}"
 
 
+@pytest.mark.parametrize("head, tail", [(5, 1), (30, 2), (1, 5)])
+@pytest.mark.parametrize(
+    "box, block",
+    [
+        ("<div class=text>{}</div>", "<p>{}</p>"),
+        ("<div><div class=text>{}</div></div>", "<p>{}</p>"),
+        ("<div>{}</div>", "<p>{}</p>"),
+        ("<div>{}</div>", "{}<br>"),
+    ],
+    ids=["same class", "wrapped", "no class", "bare lines"],
+)
+def test_a_dense_further_part_is_kept_however_short(box, block, head, tail):
+    # The page is made up for the test.
+    texts = [prose(n, 60) for n in range(head + tail)]
+    first, second = (box.format("".join(map(block.format, part))) for part in (texts[:head], texts[head:]))
+    assert main_text(f"<nav>{LINKS}</nav>{first}<div class=ad>Buy this</div>{second}") == "\n".join(texts)
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
