@@ -121,14 +121,20 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn filters of ``2 ** slot_bits`` slots for up to 512 languages from ``text`` and ``lang``.
 
-    A language with more than ``texts_per_language`` rows is learned from a sample of about that many, chosen by the
-    hash of the text. Copies of a text count once. Rows without a language or without a letter teach nothing.
+    A language with more than ``texts_per_language`` distinct texts is learned from a sample of about that many, chosen
+    by the hash of the text. Copies of a text count once. Rows without a language or without a letter teach nothing.
 
     Texts quote other languages and labels err. So a language is given an n-gram only if it uses it at least
     ``relative_rate`` times as often as the language that uses it most.
     """
     labelled = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_MAX_LANGUAGES + 1)
+    sizes = (
+        labelled.groupBy("lang")
+        .agg(F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+        .orderBy(F.desc("rows"), "lang")
+        .select("lang", "texts")
+        .take(_MAX_LANGUAGES + 1)
+    )
     if len(sizes) > _MAX_LANGUAGES or slot_bits > _MAX_SLOT_BITS:
         raise ValueError(f"at most {_MAX_LANGUAGES} languages and {_MAX_SLOT_BITS} slot bits are supported")
 

@@ -52,6 +52,18 @@ def test_ties_go_to_the_commoner_language_and_neighbouring_rows_have_no_say(spar
     assert filters.hit_rates(texts).tolist() == [filters.hit_rates([text])[0].tolist() for text in texts]
 
 
+@pytest.mark.parametrize("texts", [15, 100], ids=["all texts", "a sample"])
+def test_copies_of_one_text_do_not_shrink_the_sample(spark, texts):
+    # The documents are made up for the test.
+    distinct = [(n, prose(n, 10), "aa") for n in range(texts)]
+    copies = [(texts + n, *distinct[0][1:]) for n in range(5000)]
+    alone, crowded = (
+        fit_language_filters(spark.createDataFrame(table("documents", rows)), texts_per_language=20).table
+        for rows in (distinct, distinct + copies)
+    )
+    assert alone.any() and (crowded == alone).all()
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = spark.createDataFrame(table("documents", [(1, "words"), (2, "42"), (3, None)]))
     kept = rows_of(keep_identified(docs, fit_language_filters(docs)))
