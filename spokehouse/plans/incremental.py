@@ -80,16 +80,24 @@ def decide_months(
     table: TripTable,
     precedence: Sequence[Column | str],
     feed: Column | None = None,
+    loaded: DataFrame | None = None,
 ) -> DataFrame:
     """The :data:`MONTH_REPORT` of some archives against the table as it is now.
 
     ``precedence`` orders the archives that compete for a feed-month and may use any column of ``archives``.
-    ``feed`` reads the feed from ``object_key``, if not in the usual way.
+    ``feed`` reads the feed from ``object_key``, if not in the usual way. A caller that knows the table's feed-months
+    passes them as ``loaded``, each once, and spares a scan of its trips.
     """
     feed = feed_of("object_key") if feed is None else feed
     totals, months = staged.month_totals()
-    offers = archives.join(totals.withColumnRenamed("source_file", "object_key"), "object_key", "left")
-    claims = claim_months(offers.withColumn("feed", feed), table.feed_months(months), precedence)
+    totals = totals.withColumnRenamed("source_file", "object_key")
+    if loaded is None:
+        loaded = table.feed_months(months)
+    else:
+        offered = F.broadcast(totals.withColumn("feed", feed).select(FEED_MONTH))
+        loaded = loaded.join(offered, FEED_MONTH, "left_semi")
+    offers = archives.join(totals, "object_key", "left")
+    claims = claim_months(offers.withColumn("feed", feed), loaded, precedence)
     barren = F.when(F.isnull("row_count"), NOT_FOUND).when(F.isnull("year"), F.coalesce("fault", F.lit(NO_ROWS)))
     outcome = {"status": F.coalesce(barren, "status"), "row_count": F.zeroifnull("row_count")}
     return claims.withColumns(outcome).select(MONTH_REPORT.names)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +79,23 @@ def stage_files(
         yield StagedFiles(materialise(typed, f"{folder}/records"))
 
 
+def stage_ahead(stagings: Sequence[AbstractContextManager[StagedFiles]]) -> Iterator[StagedFiles]:
+    """Enter some :func:`stage_files` blocks in turn, decoding the next while the caller works on the present one.
+
+    Deciding and publishing are a chain of small jobs that leave most cores idle. Close the iterator when done with it.
+    """
+    with ExitStack() as upcoming, ThreadPoolExecutor(1) as pool:
+        decoding = None
+        for staging, following in zip(stagings, [*stagings[1:], None]):
+            staged = decoding.result() if decoding else upcoming.enter_context(staging)
+            with upcoming.pop_all():
+                if following:
+                    # The thread takes over the caller's job group and scratch scope.
+                    enter = inheritable_thread_target(staged.rows.sparkSession)(upcoming.enter_context)
+                    decoding = pool.submit(copy_context().run, enter, following)
+                yield staged
+
+
 def mark_loaded(rows: DataFrame, loaded: DataFrame) -> DataFrame:
     """Add ``is_loaded``: whether the row's feed-month is among the ``loaded`` ones."""
     marked = rows.join(loaded.withColumn("is_loaded", F.lit(True)), FEED_MONTH, "left")

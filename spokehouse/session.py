@@ -9,6 +9,9 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
+# A file stream would otherwise start one task per file of a batch just to look it up.
+_FEW_LOOKUP_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -20,8 +23,7 @@ _SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression takes longer than a small report does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A file stream would otherwise start one task per file of a batch just to look it up.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    **_FEW_LOOKUP_TASKS,
 }
 
 SETTINGS_LOCK = RLock()
@@ -77,3 +79,11 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep adaptive execution from merging a small shuffle into one task, for steps that cost a lot per byte."""
     return session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"})
+
+
+def for_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let file streams look up a batch's files in a few tasks, and not cache what they will never ask for again.
+
+    A file source reads these settings from the caller's session in every batch, so the block must outlast the stream.
+    """
+    return session_defaults(spark, {**_FEW_LOOKUP_TASKS, "spark.sql.hive.filesourcePartitionFileCacheSize": "0"})

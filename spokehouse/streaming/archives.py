@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from contextlib import closing
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions.headers import loose_headers
-from spokehouse.functions.names import is_zip
+from spokehouse.functions.names import feed_of, is_zip
 from spokehouse.functions.times import epoch_us
 from spokehouse.operators.ranking import rows_at_positions
 from spokehouse.outcomes import ADDED, log_outcomes
 from spokehouse.plans.incremental import MONTH_REPORT, STEP_ARCHIVES, append_months, decide_months
-from spokehouse.plans.staging import stage_files
-from spokehouse.schema import BUCKET_LISTINGS, STRING, TIME, struct
+from spokehouse.plans.staging import StagedFiles, stage_ahead, stage_files
+from spokehouse.schema import BUCKET_LISTINGS, FEED_MONTH, STRING, TIME, struct
 from spokehouse.sources import paths
 from spokehouse.sources.archives import BAD_ARCHIVE
 from spokehouse.sources.files import Volume, list_files, save_files
 from spokehouse.sources.listings import listed_archives
-from spokehouse.sources.scratch import materialise_measured
+from spokehouse.sources.scratch import materialise, materialise_measured, scratch_path
 from spokehouse.sources.table import Table, WriteId
 from spokehouse.sources.trip_table import TripTable
 from spokehouse.streaming.landing import Landing
@@ -62,15 +65,51 @@ def _landed(files: DataFrame, landing: Landing) -> DataFrame:
     )
 
 
-def _steps(archives: DataFrame, step_archives: int) -> Iterator[tuple[int, DataFrame, Volume | None]]:
-    """The archives by their ``turn``, in steps. Each comes with the count up to its end, and its volume if known."""
-    volume, rest = Volume.of(archives), archives
-    if ends := range(step_archives, volume.files, step_archives):
-        for end, row in zip(ends, rows_at_positions(archives.select("turn"), "turn", ends)):
-            next_turn = F.struct(*(F.lit(value).alias(name) for name, value in row["turn"].asDict().items()))
-            yield end, rest.where(F.col("turn") < next_turn), None
-            rest = archives.where(F.col("turn") >= next_turn)
-    yield volume.files, rest, None if ends else volume
+class _Step(NamedTuple):
+    """Archives that are published together."""
+
+    archives: DataFrame
+    volume: Volume
+    write_id: WriteId
+
+    @property
+    def name(self) -> str:
+        return f"{self.write_id.writer}/{self.write_id.number}"
+
+
+def _step_number(first_turns: Sequence[Row], lowest: int = 0) -> Column:
+    """The step of a ``turn``, by bisecting the ``first_turns`` of the steps after the ``lowest``."""
+    if not first_turns:
+        return F.lit(lowest)
+    middle = len(first_turns) // 2
+    turn = F.struct(*(F.lit(value).alias(name) for name, value in first_turns[middle].asDict().items()))
+    later = _step_number(first_turns[middle + 1 :], lowest + middle + 1)
+    return F.when(F.col("turn") < turn, _step_number(first_turns[:middle], lowest)).otherwise(later)
+
+
+def _steps(archives: DataFrame, batch: WriteId, step_archives: int) -> list[_Step]:
+    """A batch's archives by their ``turn``, in steps. These are stored apart, so that none reads the whole backlog."""
+
+    def write_id(done: int) -> WriteId:
+        return WriteId(batch.writer, batch.number << _ARCHIVE_BITS | done)
+
+    spark, volume = archives.sparkSession, Volume.of(archives)
+    if not (ends := range(step_archives, volume.files, step_archives)):
+        return [_Step(archives, volume, write_id(volume.files))]
+    first_turns = [row["turn"] for row in rows_at_positions(archives.select("turn"), "turn", ends)]
+    numbered, folder = archives.withColumn("step", _step_number(first_turns)), scratch_path(spark, "steps")
+    numbered.repartition(len(ends) + 1, "step").write.partitionBy("step").parquet(folder)
+    measured = numbered.groupBy("step").agg(*Volume.measures().values()).collect()
+    return [
+        _Step(spark.read.schema(archives.schema).parquet(f"{folder}/step={number}"), Volume(*sizes), write_id(done))
+        for done, (number, *sizes) in zip([*ends, volume.files], sorted(measured), strict=True)
+    ]
+
+
+def _added_months(report: Table, steps: Sequence[_Step]) -> DataFrame:
+    """The feed-months that some published steps brought to the table."""
+    added = report.read().where(F.col("micro_batch").isin([step.name for step in steps]) & (F.col("status") == ADDED))
+    return added.withColumn("feed", feed_of("object_key")).select(FEED_MONTH)
 
 
 def start_archive_ingest(
@@ -79,30 +118,41 @@ def start_archive_ingest(
     """Append the archives that land to the table. A feed-month goes to the first archive that has any row of it.
 
     Within a batch, archives rank by publication time, or else by when their file was modified, and then by key. A
-    backlog is published in that order, ``step_archives`` at a time, so a stop costs one step at most. What became of
-    each archive goes to ``report``, a table with the schema :data:`STREAM_REPORT`. It is written before the rows are,
-    so a step that is replayed carries out the decisions it has already made.
+    backlog is published in that order, ``step_archives`` at a time, so a stop costs at most one step and the decoding
+    of the next. The table's trips are scanned once per batch, however many steps it has. What became of each archive
+    goes to ``report``, a table with the schema :data:`STREAM_REPORT`. It is written before the rows are, so a step that
+    is replayed carries out the decisions it has already made.
     """
     key = F.regexp_replace("object_key", r"@\w+\z", "")
+    stage = partial(stage_files, rule=loose_headers, zipped=True, synthetic_ids=False)
+
+    def decide(step: _Step, staged: StagedFiles, loaded: DataFrame | None) -> None:
+        decided = decide_months(step.archives, staged, table, ["turn"], loaded=loaded)
+        labels = {"version": F.col("object_key"), "object_key": key, "micro_batch": F.lit(step.name)}
+        report.append(decided.withColumns(labels), step.write_id)
 
-    def load_step(versions: DataFrame, volume: Volume | None, write_id: WriteId) -> None:
-        step = f"{write_id.writer}/{write_id.number}"
-        with stage_files(versions, loose_headers, zipped=True, synthetic_ids=False, volume=volume) as staged:
-            decided = decide_months(versions, staged, table, ["turn"])
-            labels = {"version": F.col("object_key"), "object_key": key, "micro_batch": F.lit(step)}
-            report.append(decided.withColumns(labels), write_id)
-            decided = report.read().where(F.col("micro_batch") == step)
-            decided = append_months(staged, decided, F.col("status") == ADDED, table, write_id, staged_as="version")
+    def publish(step: _Step, staged: StagedFiles) -> None:
+        decided = report.read().where(F.col("micro_batch") == step.name)
+        decided = append_months(staged, decided, F.col("status") == ADDED, table, step.write_id, staged_as="version")
         log_outcomes("archive stream", decided)
 
+    def load_steps(steps: list[_Step]) -> None:
+        scanned, since_scan = None, []
+        with closing(stage_ahead([stage(step.archives, volume=step.volume) for step in steps])) as stagings:
+            for step, staged in zip(steps, stagings):
+                if not report.has_applied(step.write_id):
+                    # A single step does better to scan only the months that it has rows of.
+                    if scanned is None and len(steps) > 1:
+                        scanned = materialise(table.feed_months())
+                    decide(step, staged, None if scanned is None else scanned.union(_added_months(report, since_scan)))
+                    since_scan.append(step)
+                publish(step, staged)
+
     def load(archives: DataFrame, batch: WriteId) -> None:
         arrival = epoch_us(F.coalesce("published_at", F.col("modified_at").cast("timestamp_ntz")))
         versions = archives.withColumn("turn", F.struct(arrival.alias("arrival"), "object_key", "path"))
         versions = versions.withColumn("object_key", F.concat_ws("@", "object_key", F.md5("path")))
-        for done, step, volume in _steps(versions, step_archives):
-            write_id = WriteId(batch.writer, batch.number << _ARCHIVE_BITS | done)
-            if not table.has_applied(write_id):
-                load_step(step, volume, write_id)
+        load_steps([step for step in _steps(versions, batch, step_archives) if not table.has_applied(step.write_id)])
 
     return landing.start(_landed(landing.files("*.zip"), landing), load)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.session import for_many_files
 from spokehouse.streaming.landing import Landing
 
 
@@ -36,6 +37,7 @@ def backfill(
     cuts = (history.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [])[:-1]
     for cut in [*sorted(set(cuts)), None]:
         land(history if cut is None else history.where(arrival <= cut), landing.folder)
-        start(landing).awaitTermination()
+        with for_many_files(landing.spark):
+            start(landing).awaitTermination()
         if cut is not None:
             history = history.where(arrival > cut)

@@ -10,11 +10,13 @@ from functools import partial
 
 import pytest
 
+from spokehouse.functions.times import epoch_us
 from spokehouse.schema import BUCKET_LISTINGS, DELIVERED_TRIPS, HELD_FILES, MODERN_ROWS, TRIP_ARCHIVES, TRIPS
+from spokehouse.session import session_settings
 from spokehouse.sources.table import Table
 from spokehouse.sources.trip_table import TripTable
 from spokehouse.streaming import archives, records, trips
-from spokehouse.streaming.backfill import land_rows
+from spokehouse.streaming.backfill import backfill, land_rows
 from spokehouse.streaming.landing import Landing
 from tests.support import delivered, export, folder_with, frame, stop_at_publish, trip, zipped
 
@@ -108,6 +110,61 @@ def test_a_stopped_backlog_keeps_its_finished_steps(spark, landing, out, resumed
     assert report.read().count() == 6
 
 
+def test_a_backlog_scans_the_trips_once_and_its_steps_see_each_others_months(spark, landing, out, monkeypatch):
+    table, report = TripTable(spark, f"{out}/trips"), Table(spark, f"{out}/report", archives.STREAM_REPORT)
+    table.append(frame(spark, [{"feed": "demo", "year": 2021, "month": 4}], TRIPS))
+    months_by_name = {"d-demo": [1], "c-Demo": [1, 2], "b-other": [2, 4], "a-demo": [2, 3, 4]}
+    backlog = [
+        {
+            "object_key": f"{name}-tripdata.zip",
+            "published_at": datetime(2021, 6, day),
+            "content": zipped(export(*(f"2021-0{month}-01" for month in months))),
+        }
+        for day, (name, months) in enumerate(months_by_name.items(), start=1)
+    ]
+    archives.land_archives(frame(spark, backlog, TRIP_ARCHIVES), landing.folder)
+    with stop_at_publish(report.path, published=True):
+        archives.start_archive_ingest(landing, table, report, step_archives=1).awaitTermination()
+
+    scans, feed_months = [], table.feed_months
+    monkeypatch.setattr(table, "feed_months", lambda *months: scans.append(months) or feed_months(*months))
+    archives.start_archive_ingest(landing, table, report, step_archives=1).awaitTermination()
+
+    assert sorted(report.read().selectExpr("left(object_key, 1)", "month", "status").collect()) == [
+        ("a", 2, "already_loaded"),
+        ("a", 3, "added"),
+        ("a", 4, "already_loaded"),
+        ("b", 2, "added"),
+        ("b", 4, "added"),
+        ("c", 1, "already_loaded"),
+        ("c", 2, "added"),
+        ("d", 1, "added"),
+    ]
+    added = table.read().where("source_file IS NOT NULL").selectExpr("left(source_file, 1)", "month")
+    assert sorted(added.collect()) == [("a", 3), ("b", 2), ("b", 4), ("c", 2), ("d", 1)]
+    assert len(scans) == 1
+
+
+def test_a_backfill_starts_no_task_per_file_in_a_session_with_default_settings(spark, landing):
+    files = [{"object_key": f"{n}.zip", "published_at": datetime(2021, 1, 1), "content": b"PK"} for n in range(300)]
+    runs, counts, setting = [], [], "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+    def start(landing):
+        runs.append(landing.start(landing.files("*.zip"), lambda batch, _: counts.append(batch.count())))
+        return runs[-1]
+
+    with session_settings(spark, {setting: spark.conf.get(setting)}):
+        spark.conf.unset(setting)
+        history = frame(spark, files, TRIP_ARCHIVES)
+        backfill(history, epoch_us("published_at"), landing, start, land=archives.land_archives)
+        assert spark.conf.get(setting, None) is None
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for run in runs for job in tracker.getJobIdsForGroup(run.runId)]
+    assert counts == [len(files)]
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < len(files)
+
+
 @pytest.mark.parametrize("folder", ["", "_архив поездок/" * 12], ids=["short key", "long key"])
 def test_two_versions_of_one_key_in_a_batch_load_as_they_would_one_after_the_other(spark, landing, out, folder):
     key, table = f"{folder}202101-demo-tripdata.zip", TripTable(spark, f"{out}/trips")
